@@ -1,0 +1,214 @@
+"""Jaccard similarity among many sets, without comparing all pairs.
+
+Sets are given as distinct rows of ``(set_id, item)`` and are never gathered into one row, so a
+set may be of any size.
+"""
+
+import math
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trailsift.operators.dedup import keep_first
+from trailsift.operators.joins import join_lookup
+from trailsift.operators.ordered import running_max, running_sum, scan_in_order
+from trailsift.stores.scratch import materialize
+
+_BITMAP_WORDS = 4
+_SHELF_PART_ROWS = 500
+_MIN_HASHES = 32
+_SIGNATURE_LENGTH = 8
+
+# A set of 13 items has 378 subsets that can be its overlap at a threshold of 0.7.
+_MAX_SUBSETS = 400
+_MAX_SMALL_SIZE = 16
+
+
+def _jaccard(shared: Column, size: Column | str, other_size: Column | str) -> Column:
+    return shared / (F.try_add(size, other_size) - shared)
+
+
+def _size_and_bitmap() -> list[Column]:
+    """Each item flips one bit, so two bitmaps differ in no more bits than their sets in items."""
+    bit = f"pmod(xxhash64(item), {64 * _BITMAP_WORDS})"
+    words = [
+        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))")
+        for word in range(_BITMAP_WORDS)
+    ]
+    return [F.count("*").alias("size"), F.array(*words).alias("bitmap")]
+
+
+def _postings(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members with the columns of their set and ``rest``, the count of items no rarer than they."""
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    ranked = scan_in_order(
+        join_lookup(members, frequencies, ["item"]),
+        ["set_id"],
+        [F.desc("frequency"), "item"],
+        rest=running_sum(F.lit(1)),
+    )
+    return join_lookup(ranked, sets, ["set_id"])
+
+
+def _with_similarity(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of pairs ``(set_id, size, other_id, other_size)`` that overlap."""
+    items = join_lookup(pairs.distinct(), members, ["set_id"])
+    others = members.withColumnRenamed("set_id", "other_id")
+    shared = join_lookup(items, others, ["other_id", "item"], "left_semi")
+    similarity = _jaccard(F.count("*"), "size", "other_size").alias("similarity")
+    return shared.groupBy(*pairs.columns).agg(similarity).select("set_id", "other_id", "similarity")
+
+
+def _exact_matches(postings: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Every pair that reaches the ``wanted`` similarity of its first set, at least ``threshold``.
+
+    A pair is found under the rarest item that it shares, and then overlaps in no more than the
+    ``rest`` of either set (Xiao et al., 2008). Postings are shelved by item, size and rest, and
+    a set visits only the shelves that can reach its bar. Large shelves are salted, and bitmaps
+    discard nearly all misses inside the join. Sets of one ``clique`` are not compared.
+    """
+    best_case = F.col("rest") / F.col("size")
+    postings = postings.where((F.col("frequency") > 1) & (best_case >= threshold))
+    postings = materialize(postings, "postings")
+    others = postings.select(
+        "item",
+        F.col("set_id").alias("other_id"),
+        *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "clique", "bitmap")),
+    )
+    shelf = ["item", "other_size", "other_rest", "other_clique"]
+    shelves = others.groupBy(*shelf).agg(F.ceil(F.count("*") / _SHELF_PART_ROWS).alias("parts"))
+    shelved = join_lookup(others, shelves, shelf)
+    shelved = shelved.withColumn("part", F.pmod(F.xxhash64("other_id"), "parts")).drop("parts")
+
+    def can_reach(shared: Column) -> Column:
+        return _jaccard(shared, "size", "other_size") >= F.col("wanted")
+
+    visits = (
+        join_lookup(postings.where(best_case >= F.col("wanted")), shelves, ["item"])
+        .where(can_reach(F.least("rest", "other_rest")))
+        .where("(clique = other_clique) IS NOT TRUE")
+        .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    )
+    differing_bits = reduce(
+        operator.add,
+        (F.expr(f"bit_count(bitmap[{w}] ^ other_bitmap[{w}])") for w in range(_BITMAP_WORDS)),
+    )
+    candidates = join_lookup(visits, shelved, [*shelf, "part"]).where(
+        (F.col("set_id") != F.col("other_id"))
+        & can_reach((F.col("size") + F.col("other_size") - differing_bits) / 2)
+    )
+    pairs = candidates.select("set_id", "size", "other_id", "other_size")
+    return _with_similarity(pairs, members).where(F.col("similarity") >= threshold)
+
+
+def _likely_pairs(sets: DataFrame) -> DataFrame:
+    """Sets that are next to each other when sorted by some of their min-hashes (Charikar, 2002)."""
+    signatures = F.array(
+        *(
+            F.array(*(F.col("min_hashes")[(start + 5 * i) % _MIN_HASHES] for i in range(_SIGNATURE_LENGTH)))
+            for start in range(0, _MIN_HASHES, 2)
+        )
+    )
+    placed = sets.select("set_id", "size", F.posexplode(signatures).alias("order_no", "signature"))
+    previous = running_max(F.struct("signature", "set_id", "size"), includes_own_row=False)
+    adjacent = scan_in_order(placed, ["order_no"], ["signature", "set_id"], previous=previous)
+    pairs = adjacent.where("previous IS NOT NULL").select("set_id", "size", "previous.set_id", "previous.size")
+    return pairs.toDF("set_id", "size", "other_id", "other_size")
+
+
+def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """For each set with a peer of at least ``threshold``, one within ``tolerance`` of its best.
+
+    Equal sets are each other's peers and go on as one. A linear pass over min-hashes finds a
+    good peer for most of the others. An exact search then looks only for peers that would be
+    better by more than the tolerance, which leaves it little to do.
+    """
+    members = materialize(members, "members")
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(-seed), "item")) for seed in (1, 2)))
+    min_hashes = F.array(*(F.min(F.hash(F.lit(seed), "item")) for seed in range(_MIN_HASHES)))
+    sets = members.groupBy("set_id").agg(
+        *_size_and_bitmap(), fingerprint.alias("fingerprint"), min_hashes.alias("min_hashes")
+    )
+    equals = sets.groupBy("fingerprint").agg(
+        F.min("set_id").alias("first_id"), F.max("set_id").alias("last_id")
+    )
+    sets = materialize(join_lookup(sets, equals, ["fingerprint"]), "sets")
+    twins = sets.where("first_id <> last_id").selectExpr(
+        "set_id", "if(set_id = first_id, last_id, first_id) AS other_id", "1D AS similarity"
+    )
+    distinct_sets = sets.where("set_id = first_id")
+
+    likely = _with_similarity(_likely_pairs(distinct_sets), members)
+    likely = materialize(likely.where(F.col("similarity") >= threshold), "likely-peers")
+    found = twins.union(likely).union(likely.select("other_id", "set_id", "similarity"))
+
+    bars = found.groupBy("set_id").agg((F.max("similarity") + tolerance).alias("wanted"))
+    seekers = distinct_sets.select("set_id", "size", "bitmap").join(bars, "set_id", "left")
+    seekers = seekers.fillna({"wanted": threshold}).withColumn("clique", F.lit(None).cast("string"))
+    distinct_members = join_lookup(members, distinct_sets, ["set_id"], "left_semi")
+    better = _exact_matches(_postings(distinct_members, seekers), members, threshold)
+    return keep_first(found.union(better), ["set_id"], [-F.col("similarity"), "other_id"])
+
+
+def alike_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Edges that connect exactly the sets that a chain of alike pairs connects.
+
+    ``sets`` has a ``set_id`` and a sorted array of distinct ``items``. Two sets are alike if
+    their similarity is at least ``threshold``. Sets that are all alike give a star of edges
+    and not one for each pair.
+    """
+    small_size = _largest_small_size(threshold)
+    links = _links_through_subsets(sets.where(F.size("items") <= small_size), small_size, threshold)
+    if sets.where(F.size("items") > small_size).isEmpty():
+        return links
+    in_reach_of_large = sets.where(F.size("items") / (small_size + 1) >= threshold)
+    return links.union(_links_by_search(in_reach_of_large, threshold))
+
+
+def _largest_small_size(threshold: float) -> int:
+    def subsets(size: int) -> int:
+        return sum(math.comb(size, kept) for kept in range(size + 1) if kept / size >= threshold)
+
+    return max(size for size in range(1, _MAX_SMALL_SIZE + 1) if subsets(size) <= _MAX_SUBSETS)
+
+
+def _links_through_subsets(sets: DataFrame, max_size: int, threshold: float) -> DataFrame:
+    """Link small sets through the subsets that could be their overlap with another.
+
+    Among the sets that contain a subset, whichever is alike to any other through it is also
+    alike to the smallest, so a link to that one is enough.
+    """
+    size, mask = F.col("size"), F.col("mask")
+    masks = (
+        sets.sparkSession.range(1, max_size + 1, numPartitions=1)
+        .selectExpr("int(id) AS size", "explode(sequence(1, shiftleft(1, int(id)) - 1)) AS mask")
+        .where(F.bit_count(mask) / size >= threshold)
+    )
+    # At most _MAX_SUBSETS masks for each of at most _MAX_SMALL_SIZE sizes.
+    masked = sets.withColumn("size", F.size("items")).join(F.broadcast(masks), "size")
+    subset = F.filter("items", lambda _, place: F.getbit(mask, place) == 1)
+    subsets = masked.select("set_id", "size", subset.alias("subset"))
+    smallest = subsets.groupBy("subset").agg(F.min(F.struct("size", "set_id")).alias("smallest"))
+    linked = join_lookup(subsets, smallest, ["subset"]).where(
+        _jaccard(F.size("subset"), "size", "smallest.size") >= threshold
+    )
+    return linked.select("set_id", "smallest.set_id").toDF("src", "dst")
+
+
+def _links_by_search(sets: DataFrame, threshold: float) -> DataFrame:
+    """Link large sets. Those that differ only in their few rarest items form a clique at once."""
+    members = materialize(sets.select("set_id", F.explode("items").alias("item")), "members")
+    postings = _postings(members, members.groupBy("set_id").agg(*_size_and_bitmap()))
+    postings = materialize(postings, "ranked-members")
+    in_core = _jaccard(F.col("rest") - 1, "size", "size") < threshold
+    cores = postings.where(in_core).groupBy("set_id", "size")
+    cores = cores.agg(F.sort_array(F.collect_list("item")).alias("core"))
+    cliques = cores.groupBy("size", "core").agg(F.min("set_id").alias("head"), F.count("*").alias("n"))
+    heads = join_lookup(cores, cliques, ["size", "core"])
+    # Naming small cliques would only scatter the shelves.
+    named = heads.select("set_id", F.when(F.col("n") >= 32, F.col("head")).alias("clique"))
+    postings = join_lookup(postings, named, ["set_id"]).withColumn("wanted", F.lit(threshold))
+    across = _exact_matches(postings, members, threshold).select("set_id", "other_id")
+    return heads.select("set_id", "head").union(across).toDF("src", "dst")

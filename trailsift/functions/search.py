@@ -1,13 +1,19 @@
 """Predicates with the meaning that a search server gives to its clauses."""
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r"[\p{L}\p{N}_]++(?:[.'][\p{L}\p{N}_]++)*+"
+# Letters, numbers and '_', which Python's own patterns call \w.
+_WORD = r"\p{L}\p{N}_"
+_TOKEN = rf"[{_WORD}]++(?:[.'][{_WORD}]++)*+"
+_QUERY_TOKEN = re.compile(r"\w+(?:[.']\w+)*")
+_BEFORE_TOKEN = rf"(?:^[.']?|[^{_WORD}.']|[^{_WORD}][.'])"
+_AFTER_TOKEN = rf"(?![.']?[{_WORD}])"
 
 
 def tokens(text: Column | str) -> Column:
@@ -21,11 +27,17 @@ def term(field: str, value: str) -> Column:
 
 
 def match(field: str, text: str) -> Column:
-    """The field and the text share a token."""
-    wanted = tokens(F.lit(text))
-    # A plain substring search spares most rows the tokenizer. Tokens never hold a backslash.
-    any_wanted = F.concat(F.lit(r"\Q"), F.array_join(wanted, r"\E|\Q"), F.lit(r"\E"))
-    return F.rlike(F.lower(field), any_wanted) & F.arrays_overlap(tokens(field), wanted)
+    """The field and the text share a token.
+
+    The field is not tokenized. A substring search dismisses most rows, and a pattern checks
+    the token's boundaries in the rest.
+    """
+    wanted = sorted(set(_QUERY_TOKEN.findall(text.lower())))
+    lowered = F.lower(field)
+    alternatives = "|".join(map(re.escape, wanted))
+    return any_of(map(lowered.contains, wanted)) & lowered.rlike(
+        f"{_BEFORE_TOKEN}(?:{alternatives}){_AFTER_TOKEN}"
+    )
 
 
 def all_of(clauses: Iterable[Column]) -> Column:
@@ -33,6 +45,10 @@ def all_of(clauses: Iterable[Column]) -> Column:
     return reduce(operator.and_, clauses, F.lit(True))
 
 
+def any_of(clauses: Iterable[Column]) -> Column:
+    return reduce(operator.or_, clauses, F.lit(False))
+
+
 def is_account(account: str, by_word: bool = False) -> Column:
     """The event is the account's: by its exact name, or by any name that has it as a word."""
     return (match if by_word else term)("user_name", account)

@@ -33,6 +33,9 @@ class Audit:
     A run publishes its rows together with the list of indices that they cover, and then copies
     that list to the ledger. If it stops in between, the next run finishes the copy before it
     looks for work, so rows are neither lost nor repeated.
+
+    A ``sheet`` is an audit of its own in ``<output_dir>/sheet=<label>``, and has its header
+    before it has any rows.
     """
 
     def __init__(
@@ -43,10 +46,12 @@ class Audit:
         earlier_ledger: str | None = None,
         sheet: str | None = None,
     ):
+        if sheet is not None:
+            output_dir = f"{output_dir}/sheet={sheet.replace('/', '%2F')}"
         self._spark = spark
         self._output_dir = output_dir
         self._is_sheet = sheet is not None
-        self.report = Report(spark, f"{output_dir}/report", earlier_report, sheet)
+        self.report = Report(spark, f"{output_dir}/report", earlier_report)
         self.ledger = Ledger(spark, f"{output_dir}/ledger", earlier_ledger)
 
     def begin(self, catalog: DataFrame) -> IndexSet:
@@ -102,6 +107,20 @@ def audit_actions(
     return appended
 
 
+def audit_per_index(
+    audit: Audit, events: DataFrame, catalog: DataFrame, wanted: Column
+) -> DataFrame:
+    """Audit each pending index by itself. The number of its matches goes to ``match_counts``."""
+    pending = audit.begin(catalog)
+    actions = extract_lenient(events.where(wanted))
+    if not pending.is_empty:
+        counts = pending.keep(actions).groupBy("index_name").agg(F.count("*").alias("matches"))
+        audit.set_aside(pending.table.join(counts, "index_name", "left").fillna(0), "match_counts")
+    appended = audit.write_report(actions, pending, rules.once_per_index)
+    audit.settle_ledger()
+    return appended
+
+
 def catalog_actions(
     audit: Audit, events: DataFrame, catalog: DataFrame, wanted: Column
 ) -> DataFrame:

@@ -20,6 +20,8 @@ from trailsift.stores.csv_files import csv_reader, csv_writer
 from trailsift.stores.report import MAX_SHEET_ROWS, read_report_csv, with_headers, write_report_csv
 from trailsift.stores.scratch import materialize
 
+SHEET_ROWS = 10_000
+
 
 def host_report_lines(hosts: DataFrame, account: str) -> DataFrame:
     """The numbered lines of the report on ``hosts``, which has each host's first event."""
@@ -73,7 +75,7 @@ def report_domain_actions(events: DataFrame, domain: str, output_dir: str) -> Da
 
 
 def export_sheets(
-    events: DataFrame, account: str, output_dir: str, sheet_rows: int = 10_000
+    events: DataFrame, account: str, output_dir: str, sheet_rows: int = SHEET_ROWS
 ) -> DataFrame:
     """Write the account's whole trail in arrival order to ``sheets``, one CSV file for each sheet."""
     if not 1 <= sheet_rows <= MAX_SHEET_ROWS:

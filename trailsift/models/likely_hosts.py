@@ -60,10 +60,11 @@ def _recommend(visits: DataFrame, choices: int) -> DataFrame:
         [F.desc("count"), F.desc("machine_partners"), "machine"],
         place=running_sum(F.lit(1)),
     )
-    # An account that has visited n machines finds its choices among the first n + choices.
-    places = F.sequence(F.lit(1).cast("bigint"), F.col("user_name_partners") + choices)
-    accounts = visits.select("user_name", "team", "user_name_partners").distinct()
-    offers = join_lookup(accounts.withColumn("place", F.explode(places)), charts, ["team", "place"])
+    # The first places that an account has not visited lie just below the top or a visited one.
+    visited = join_lookup(visits, charts.select("team", "machine", "place"), ["team", "machine"])
+    anchors = visited.select("user_name", "team", F.explode(F.array(F.lit(0), "place")).alias("at"))
+    places = F.explode(F.sequence(F.col("at") + 1, F.col("at") + choices)).alias("place")
+    offers = join_lookup(anchors.select("user_name", "team", places), charts, ["team", "place"])
     offers = offers.groupBy("user_name", "machine").agg(
         F.min(F.struct(F.isnull("team"), "place")).alias("standing")
     )

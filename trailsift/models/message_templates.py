@@ -23,13 +23,17 @@ def _line_id(line: str) -> Column:
     return F.unhex(F.md5(line))
 
 
+def _words(line: str) -> Column:
+    return F.regexp_extract_all(line, F.lit(_WORD), 0)
+
+
 def learn_slots(lines: DataFrame, min_values: int) -> DataFrame:
     """For each distinct ``line`` with slots, its ``line_id`` and the ``slot_places`` of its words."""
     words = lines.select(
         _line_id("line").alias("line_id"),
         F.xxhash64(F.regexp_replace("line", _WORD, "w")).alias("layout"),
-        F.regexp_extract_all("line", F.lit(_WORD), 0).alias("words"),
-    ).select("line_id", "layout", F.posexplode("words").alias("place", "word"))
+        "line",
+    ).select("line_id", "layout", F.posexplode(_words("line")).alias("place", "word"))
     words = materialize(words, "line-words")
     cell = ["layout", "place", "word"]
     words = join_lookup(words, words.groupBy(*cell).agg(F.count("*").alias("lines")), cell)
@@ -51,7 +55,7 @@ def learn_slots(lines: DataFrame, min_values: int) -> DataFrame:
 
 def _apply_slots(lines: DataFrame, slots: DataFrame) -> DataFrame:
     lines = lines.withColumn("line_id", _line_id("line")).join(slots, "line_id")
-    lines = lines.withColumn("words", F.regexp_extract_all("line", F.lit(_WORD), 0))
+    lines = lines.withColumn("words", _words("line"))
 
     def is_slot(_word: Column, place: Column) -> Column:
         return F.array_contains("slot_places", place)

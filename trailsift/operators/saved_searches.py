@@ -5,15 +5,17 @@ A search is the rows of a clause table that share a ``search_id``. A document mu
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trailsift.functions.search import all_of, term, tokens
+from trailsift.functions.search import all_of, match, term, tokens
 from trailsift.operators.joins import join_lookup
 from trailsift.schemas import EVENT_FIELDS
 
 MAX_INLINE_CLAUSES = 300
 
+_MAX_INLINE_TEXT = 400
+_CLAUSE_KINDS = {"term": term, "match": match}
 _TEXT_COLUMNS = ("message", "outcome", "host_name", "user_name", "user_domain", "workstation")
 _COLUMN_OF_PATH = {EVENT_FIELDS[name]: name for name in _TEXT_COLUMNS}
 _DOCUMENT = ("index_name", "seq", "host_name")
@@ -24,45 +26,38 @@ def run_searches(
 ) -> DataFrame:
     """One row for each search and each document that it finds.
 
-    Up to ``max_inline`` clauses become predicates on the scan, and only the results are
-    shuffled. More clauses than that are joined to the documents' values and tokens.
+    Up to ``max_inline`` short clauses become predicates on the scan, and only the results are
+    shuffled. Beyond that, the clauses are joined to the documents' values and tokens.
     """
     listed = clauses.take(max_inline + 1)
-    found = _by_predicates(events, listed) if len(listed) <= max_inline else _by_join(events, clauses)
+    longest = max((len(clause.query_text or "") for clause in listed), default=0)
+    if len(listed) <= max_inline and longest <= _MAX_INLINE_TEXT:
+        found = _by_predicates(events, listed)
+    else:
+        found = _by_join(events, clauses)
     return found.select("search_id", *_DOCUMENT).distinct()
 
 
+def _predicate(clause: Row) -> Column:
+    holds = _CLAUSE_KINDS.get(clause.clause_kind)
+    column = _COLUMN_OF_PATH.get(clause.field_path)
+    if holds is None or column is None or clause.query_text is None:
+        return F.lit(False)
+    return holds(column, clause.query_text)
+
+
 def _by_predicates(events: DataFrame, clauses: list[Row]) -> DataFrame:
-    conditions = defaultdict(list)
-    query_texts = defaultdict(list)
-    for clause in sorted(set(clauses), key=lambda clause: clause.clause_kind != "term"):
-        column = _COLUMN_OF_PATH.get(clause.field_path)
-        if column is None or clause.query_text is None:
-            condition = F.lit(False)
-        elif clause.clause_kind == "term":
-            condition = term(column, clause.query_text)
-        elif clause.clause_kind == "match":
-            query_texts[column].append(clause.query_text)
-            condition = F.arrays_overlap(f"{column}_tokens", tokens(F.lit(clause.query_text)))
-        else:
-            condition = F.lit(False)
-        conditions[clause.search_id].append(condition)
-
-    # Each field is tokenized once, and only the tokens that some clause asks for are kept.
-    asked_tokens = {
-        f"{column}_tokens": F.filter(
-            tokens(column), lambda token: F.array_contains(tokens(F.lit(" ".join(texts))), token)
-        )
-        for column, texts in query_texts.items()
-    }
-    hits = F.array(*(F.when(all_of(c), search_id) for search_id, c in conditions.items()))
-    searched = events.withColumns(asked_tokens)
-    searched = searched.withColumn("search_id", F.explode(hits.cast("array<bigint>")))
-    return searched.where("search_id IS NOT NULL")
+    searches = defaultdict(list)
+    # Clauses on short fields go first, so that most documents never have their message searched.
+    for clause in sorted(clauses, key=lambda clause: clause.field_path == "message"):
+        searches[clause.search_id].append(_predicate(clause))
+    hits = F.array(*(F.when(all_of(tests), search_id) for search_id, tests in searches.items()))
+    searched = events.select(*_DOCUMENT, hits.cast("array<bigint>").alias("hits"))
+    return searched.withColumn("search_id", F.explode_outer("hits")).where("search_id IS NOT NULL")
 
 
 def _by_join(events: DataFrame, clauses: DataFrame) -> DataFrame:
-    def keys_of(text: str):
+    def keys_of(text: str) -> Column:
         kind = F.col("clause_kind")
         words = F.when(kind == "match", F.array_distinct(tokens(text)))
         return F.explode(words.when(kind == "term", F.array(text)))
@@ -76,7 +71,7 @@ def _by_join(events: DataFrame, clauses: DataFrame) -> DataFrame:
     offered = (
         events.select(*_DOCUMENT, F.explode(fields).alias("field_path", "text"))
         .where("text IS NOT NULL")
-        .withColumn("clause_kind", F.explode(F.lit(["term", "match"])))
+        .withColumn("clause_kind", F.explode(F.lit([*_CLAUSE_KINDS])))
         .select(*_DOCUMENT, "clause_kind", "field_path", keys_of("text").alias("key"))
     )
     met = join_lookup(offered, wanted, ["clause_kind", "field_path", "key"])

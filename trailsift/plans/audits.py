@@ -43,7 +43,7 @@ def action_audit_per_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new action of the account on each host, once for every pending index that has it."""
     data = Snapshot(spark, data_dir)
     job, wanted = _resumed_audit(data), is_account(DEFAULT_ACCOUNT)
-    return audit.audit_actions(job, data.events(), data.catalog(), wanted, rules.once_per_index)
+    return audit.audit_per_index(job, data.events(), data.catalog(), wanted)
 
 
 ACTION_AUDIT_PER_INDEX_SQL = f"""

@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -49,10 +52,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends, unless it is renamed."""
+def _make_new_folder(spark: SparkSession, path: str):
     file_system, located = _locate(spark, path)
     if file_system.exists(located):
         raise FileExistsError(path)
     file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+    return file_system, located
+
+
+def make_folder_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet, to be removed when the application ends."""
+    file_system, made = _make_new_folder(spark, path)
+    file_system.deleteOnExit(made)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that does not exist yet, and remove it after the block."""
+    file_system, made = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(made, True)

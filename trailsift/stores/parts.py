@@ -57,11 +57,12 @@ class Parts:
     @contextmanager
     def publishing(self, number: int, base: bool = False) -> Iterator[str]:
         """Yield a path to write to; it becomes the part if the block succeeds."""
-        staged = f"{self.path}/_staging/{uuid4().hex}"
-        yield staged
-        if base:
-            files.touch(self.spark, f"{staged}/{_BASE_MARKER}")
-        files.rename(self.spark, staged, self.path_of(number))
+        with files.temporary_folder(self.spark, f"{self.path}/_staging-{uuid4().hex}") as hidden:
+            staged = f"{hidden}/part"
+            yield staged
+            if base:
+                files.touch(self.spark, f"{staged}/{_BASE_MARKER}")
+            files.rename(self.spark, staged, self.path_of(number))
 
     def read_parquet(self, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
         """Rows of the given parts, or of the live ones, with their number in column ``label``."""

@@ -1,7 +1,7 @@
 """The action report: CSV files under five fixed headers, one folder for each run."""
 
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,19 +75,10 @@ class Report:
     ``inherited`` names a CSV report from before the job took over. It is only ever read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        inherited: str | None = None,
-        sheet: str | None = None,
-        rows_per_file: int = MAX_SHEET_ROWS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, inherited: str | None = None):
         self._spark = spark
         self._inherited = inherited
-        self._rows_per_file = rows_per_file
-        folder = path if sheet is None else f"{path}/sheet={quote(sheet, safe=' ')}"
-        self.runs = Parts(spark, folder, "run_no")
+        self.runs = Parts(spark, path, "run_no")
 
     def initialize(self) -> None:
         """Create a header-only report, unless there is a report already."""
@@ -100,7 +91,7 @@ class Report:
         """Publish rows, together with the list of indices that they cover, as a new run."""
         run_no = self.runs.next_number() if run_no is None else run_no
         with self.runs.publishing(run_no) as path:
-            write_report_csv(rows, path, self._rows_per_file)
+            write_report_csv(rows, path)
             if covers is not None:
                 write_index_names(covers, f"{path}/{_COVERED_INDICES}")
         return run_no
@@ -108,7 +99,7 @@ class Report:
     def replace(self, rows: DataFrame) -> None:
         """Publish rows that take the place of the whole report, inherited rows included."""
         with self.runs.publishing(self.runs.next_number(), base=True) as path:
-            write_report_csv(rows, path, self._rows_per_file)
+            write_report_csv(rows, path)
 
     def covered_indices(self, run_no: int) -> DataFrame | None:
         path = f"{self.runs.path_of(run_no)}/{_COVERED_INDICES}"

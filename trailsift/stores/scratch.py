@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +12,37 @@ from trailsift.stores import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"trailsift-{uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-@cache
-def _own_name(application_id: str) -> str:
-    return f"trailsift-{application_id}-{uuid4().hex[:8]}"
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a folder that this application makes, and that ends with it."""
+    folder = _scope.get() or f"{_shared_folder(spark)}/{_OWN_FOLDER}"
+    if not files.exists(spark, folder):
+        files.make_folder_until_exit(spark, folder)
+    return f"{folder}/{label}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a folder of this application's own, which ends with it."""
-    root = f"{_shared_folder(spark).rstrip('/')}/{_own_name(spark.sparkContext.applicationId)}"
-    if not files.exists(spark, root):
-        files.make_temporary_folder(spark, root)
-    return f"{root}/{label}-{uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """End the working files made inside a block with that block, as a long-lived job must."""
+    with files.temporary_folder(spark, scratch_path(spark, "scope")) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -32,6 +32,6 @@ class NewActions:
         """All rows that the stream has reported."""
         return shape_report(self._report.rows_of(self._report.runs.live()))
 
-    def _store(self, actions: DataFrame, batch_no: int) -> None:
-        if batch_no not in self._report.runs:
-            self._report.append(once_ever(actions, self._report.rows(), ARRIVAL), run_no=batch_no)
+    def _store(self, actions: DataFrame, _batch_no: int) -> None:
+        # A batch that is repeated after a stop finds its pairs in the report and adds nothing.
+        self._report.append(once_ever(actions, self._report.rows(), ARRIVAL))

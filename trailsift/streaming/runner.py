@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.stores import files
+from trailsift.stores.scratch import scratch_scope
 
 
 def read_arriving(
@@ -34,11 +35,16 @@ def start_batches(
     publishes under that number, and skips what is already there. The checkpoint lies beside
     the tables because their numbers are meaningful only together.
     """
+
+    def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(store)
+        .foreachBatch(store_and_tidy)
         .start()
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from trailsift.operators.extract import flatten
+from trailsift.sources.snapshot import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 4, 9)
 
@@ -77,7 +78,7 @@ def arrow_table(table, rows):
 
 
 def frame(spark, table, rows):
-    return spark.createDataFrame(arrow_table(table, rows))
+    return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
 
 
 def events_of(spark, documents):

@@ -11,6 +11,16 @@ from trailsift.stores.ledger import ledger_entries
 from trailsift.stores.report import write_report_csv
 from trailsift.stores.scratch import scratch_path
 
+TABLE_SCHEMAS = {
+    "winlog_docs": schemas.DOCUMENTS,
+    "export_lines": schemas.EXPORT_LINES,
+    "result_pages": schemas.RESULT_PAGES,
+    "prior_report": schemas.REPORT,
+    "index_catalog": schemas.INDEX_CATALOG,
+    "ledger_lines": schemas.LEDGER_LINES,
+    "search_clauses": schemas.SEARCH_CLAUSES,
+}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -26,36 +36,36 @@ class Snapshot:
     def path_of(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(table))
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path_of(table))
 
     def documents(self) -> DataFrame:
-        return self._read("winlog_docs", schemas.DOCUMENTS)
+        return self._read("winlog_docs")
 
     def events(self) -> DataFrame:
         return flatten(self.documents())
 
     def catalog(self) -> DataFrame:
-        return self._read("index_catalog", schemas.INDEX_CATALOG)
+        return self._read("index_catalog")
 
     def export_lines(self) -> DataFrame:
-        return self._read("export_lines", schemas.EXPORT_LINES)
+        return self._read("export_lines")
 
     def result_pages(self) -> DataFrame:
-        return self._read("result_pages", schemas.RESULT_PAGES)
+        return self._read("result_pages")
 
     def search_clauses(self) -> DataFrame:
-        return self._read("search_clauses", schemas.SEARCH_CLAUSES)
+        return self._read("search_clauses")
 
     def prior_report(self) -> DataFrame:
-        return self._read("prior_report", schemas.REPORT)
+        return self._read("prior_report")
 
     def ledger(self) -> DataFrame:
-        return ledger_entries(self._read("ledger_lines", schemas.LEDGER_LINES))
+        return ledger_entries(self._read("ledger_lines"))
 
     def restore_ledger(self) -> str:
         path = scratch_path(self.spark, "ledger")
-        self._read("ledger_lines", schemas.LEDGER_LINES).select("raw_line").write.text(path)
+        self._read("ledger_lines").select("raw_line").write.text(path)
         return path
 
     def restore_report(self) -> str:

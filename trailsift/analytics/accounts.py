@@ -10,7 +10,7 @@ from trailsift.functions.text import machine_of
 from trailsift.functions.times import TICK
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.extract import extract_lenient, having
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.joins import join_lookup, roughly_near
 from trailsift.operators.ordered import running_max, running_sum, scan_in_order
 from trailsift.operators.sessions import busy_spans, merge_spans
 from trailsift.schemas import ARRIVAL, HOST_ACTION
@@ -68,8 +68,9 @@ def shared_account_attribution(
 
     This as-of join is one pass in time order over the distinct instants of each host.
     """
-    own = events.where(is_account(account)).select(*ARRIVAL, "host_name", "ts").distinct()
+    own = events.where(is_account(account)).select(*ARRIVAL, "host_name", "ts")
     named = having(events, "host_name", "ts").where(~F.col("user_name").isin("", "-"))
+    named = roughly_near(named, own, ["host_name"], before=look_back, after=timedelta(0))
     instants = named.groupBy("host_name", "ts").agg(
         F.min(F.nullif("user_name", F.lit(account))).alias("other_user"),
         F.bool_or(is_account(account)).alias("is_asked"),
@@ -81,7 +82,7 @@ def shared_account_attribution(
         .select("host_name", "ts", "latest.other_user", "latest.ts")
         .toDF("host_name", "ts", "previous_user", "previous_ts")
     )
-    return join_lookup(own, answers, ["host_name", "ts"], "left")
+    return join_lookup(own.distinct(), answers, ["host_name", "ts"], "left")
 
 
 def concurrent_hosts(events: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:

@@ -10,7 +10,7 @@ from trailsift.functions.text import action_key, first_sentence, letter_words, m
 from trailsift.functions.times import TICK, instant
 from trailsift.operators.extract import account_actions, having
 from trailsift.operators.graph import connected_components
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.joins import join_lookup, roughly_near
 from trailsift.operators.ordered import running_max, running_sum, scan_in_order
 from trailsift.operators.ranges import aggregate_covering
 from trailsift.operators.similarity import alike_links
@@ -140,7 +140,8 @@ def new_action_context(
     timed = having(events, "user_name", "host_name", "ts")
     debuts = account_actions(timed, account).groupBy(*HOST_ACTION).agg(F.min("ts").alias("ts"))
     debuts = materialize(debuts, "debuts")
-    timeline = _number_debuts(debuts, timed.where(~is_account(account)), reach)
+    others = roughly_near(timed.where(~is_account(account)), debuts, ["host_name"], reach, reach)
+    timeline = materialize(_number_debuts(debuts, others, reach), "timeline")
     nearby = aggregate_covering(
         timeline.where("user_name IS NULL").select("host_name", "ts", "point"),
         _steady_ranges(timeline.where("user_name IS NOT NULL")),

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from trailsift.functions.search import is_account, is_failure
 from trailsift.functions.text import action_of
-from trailsift.functions.times import is_office_hours
+from trailsift.functions.times import is_office_hours, time_cell
 from trailsift.operators.extract import account_actions, extract_lenient, having
 from trailsift.operators.joins import join_lookup
 from trailsift.operators.ordered import running_sum, scan_in_order
 from trailsift.operators.sessions import busy_spans, with_session_start
-from trailsift.schemas import ARRIVAL, HOST_ACTION
+from trailsift.schemas import ACCOUNT_HOST, ARRIVAL, HOST_ACTION
 from trailsift.stores.scratch import materialize
 
-_ACCOUNT_HOST = ("user_name", "host_name")
-
 
 def activity_times(events: DataFrame) -> DataFrame:
     """When and how often each account performed each action on each host."""
@@ -49,32 +47,24 @@ def activity_rollup(events: DataFrame, account: str) -> DataFrame:
 
 def activity_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Periods of continuous work of each account on each host."""
-    actions = having(events, *_ACCOUNT_HOST, "ts").withColumn("action", action_of("message"))
-    in_order = F.struct("ts", *ARRIVAL)
-    spans = busy_spans(
-        actions,
-        [*_ACCOUNT_HOST, "action"],
-        gap,
-        documents=F.count("*"),
-        first=F.min(in_order),
-        last=F.max(in_order),
-    )
-    spans = materialize(spans, "action-spans")
-    cell = [*_ACCOUNT_HOST, "cell"]
-    cells = spans.groupBy(*cell).agg(
-        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+    actions = having(events, *ACCOUNT_HOST, "ts").withColumn("action", action_of("message"))
+    in_order = F.struct("ts", *ARRIVAL, "action")
+    summaries = {"documents": F.count("*"), "first": F.min(in_order), "last": F.max(in_order)}
+    spans = busy_spans(actions, ACCOUNT_HOST, gap, **summaries)
+    spans = materialize(with_session_start(spans, ACCOUNT_HOST, gap), "session-spans")
+    session, cell = [*ACCOUNT_HOST, "session_ts"], [*ACCOUNT_HOST, "cell"]
+    sessions = spans.groupBy(*session).agg(
+        F.max("end_ts").alias("end_ts"),
+        F.sum("documents").alias("documents"),
+        F.min("first")["action"].alias("first_action"),
+        F.max("last")["action"].alias("last_action"),
     )
-    session_of_cell = with_session_start(cells, _ACCOUNT_HOST, gap).select(*cell, "session_ts")
-    return (
-        join_lookup(spans, session_of_cell, cell)
-        .groupBy(*_ACCOUNT_HOST, F.col("session_ts").alias("start_ts"))
-        .agg(
-            F.max("end_ts").alias("end_ts"),
-            F.sum("documents").alias("documents"),
-            F.count_distinct("action").alias("actions"),
-            F.min_by("action", "first").alias("first_action"),
-            F.max_by("action", "last").alias("last_action"),
-        )
+    uses = actions.select(*ACCOUNT_HOST, time_cell(F.col("ts"), gap).alias("cell"), "action")
+    variety = join_lookup(uses, spans.select(*cell, "session_ts"), cell).groupBy(*session)
+    return sessions.join(variety.agg(F.count_distinct("action").alias("actions")), session).select(
+        *ACCOUNT_HOST,
+        F.col("session_ts").alias("start_ts"),
+        *("end_ts", "documents", "actions", "first_action", "last_action"),
     )
 
 
@@ -127,9 +117,9 @@ def volume_spikes(
     events: DataFrame, history_days: int = 14, min_documents: int = 20, factor: int = 5
 ) -> DataFrame:
     """Days on which an account had over ``factor`` times its usual events on a host."""
-    timed = having(events, *_ACCOUNT_HOST, "ts").withColumn("event_day", F.to_date("ts"))
-    daily = timed.groupBy(*_ACCOUNT_HOST, "event_day").agg(F.count("*").alias("documents"))
-    days_before = Window.partitionBy(*_ACCOUNT_HOST).orderBy(F.unix_date("event_day"))
+    timed = having(events, *ACCOUNT_HOST, "ts").withColumn("event_day", F.to_date("ts"))
+    daily = timed.groupBy(*ACCOUNT_HOST, "event_day").agg(F.count("*").alias("documents"))
+    days_before = Window.partitionBy(*ACCOUNT_HOST).orderBy(F.unix_date("event_day"))
     history = F.sum("documents").over(days_before.rangeBetween(-history_days, -1))
     first_day = timed.agg(F.min("event_day")).scalar()
     spikes = daily.withColumn("history", F.coalesce(history, F.lit(0))).where(

@@ -12,11 +12,9 @@ from trailsift.operators import graph
 from trailsift.operators.extract import having
 from trailsift.operators.joins import join_lookup
 from trailsift.operators.ordered import running_sum, scan_in_order
-from trailsift.schemas import ARRIVAL
+from trailsift.schemas import ACCOUNT_HOST, ARRIVAL
 from trailsift.stores.scratch import materialize
 
-ACCOUNT_HOST = ("user_name", "host_name")
-
 
 def remote_sign_ins(events: DataFrame) -> DataFrame:
     """Successful sign-ins as edges from the machine ``src`` to another machine ``dst``."""

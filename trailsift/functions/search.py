@@ -27,17 +27,19 @@ def term(field: str, value: str) -> Column:
 
 
 def match(field: str, text: str) -> Column:
-    """The field and the text share a token.
+    """The field and the text share a token."""
+    return match_lowered(F.lower(field), text)
 
-    The field is not tokenized. A substring search dismisses most rows, and a pattern checks
+
+def match_lowered(lowered: Column, text: str) -> Column:
+    """``match`` for a value that is in lower case already.
+
+    The value is not tokenized. A substring search dismisses most rows, and a pattern checks
     the token's boundaries in the rest.
     """
     wanted = sorted(set(_QUERY_TOKEN.findall(text.lower())))
-    lowered = F.lower(field)
-    alternatives = "|".join(map(re.escape, wanted))
-    return any_of(map(lowered.contains, wanted)) & lowered.rlike(
-        f"{_BEFORE_TOKEN}(?:{alternatives}){_AFTER_TOKEN}"
-    )
+    pattern = f"{_BEFORE_TOKEN}(?:{'|'.join(map(re.escape, wanted))}){_AFTER_TOKEN}"
+    return any_of(map(lowered.contains, wanted)) & lowered.rlike(pattern)
 
 
 def all_of(clauses: Iterable[Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.functions.text import mask_numbers
+from trailsift.functions.text import letter_words, mask_numbers
 from trailsift.functions.times import instant
 from trailsift.operators.extract import having
 from trailsift.schemas import ARRIVAL
@@ -19,28 +19,25 @@ _FEATURES = 2**14
 _SMOOTHING = 0.01
 
 
-def _terms(message: str) -> Column:
+def _terms(masked_message: Column) -> Column:
     """The words of the whole message, and again those of its first line, which names the event."""
-    text = F.lower(mask_numbers(message))
+    text = F.lower(masked_message)
     first_line = F.regexp_extract(text, r"\p{L}.*", 0)
-
-    def words(of: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(of, F.lit(r"\p{L}++"), 0))
-
-    leading = F.transform(words(first_line), lambda word: F.concat(F.lit("^"), word))
-    return F.concat(words(text), leading, F.array(first_line))
+    leading = F.transform(letter_words(first_line), lambda word: F.concat(F.lit("^"), word))
+    return F.concat(letter_words(text), leading, F.array(first_line))
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
     """Fit a model to distinct documents with ``message`` and ``event_id``; None without any."""
-    examples = labelled.groupBy(_terms("message").alias("terms"), "event_id").count()
+    texts = labelled.groupBy(mask_numbers("message").alias("text"), "event_id").count()
+    examples = texts.select(_terms(F.col("text")).alias("terms"), "event_id", "count")
     examples = materialize(examples, "examples")
     if examples.isEmpty():
         return None
     codes = StringIndexer(inputCol="event_id", outputCol="label", stringOrderType="alphabetAsc")
     codes = codes.fit(examples)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING)
+    bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
     bayes = bayes.fit(hashing.transform(codes.transform(examples)))
     decoding = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
     return PipelineModel([hashing, bayes, decoding])
@@ -48,7 +45,7 @@ def train(labelled: DataFrame) -> PipelineModel | None:
 
 def predict(model: PipelineModel, documents: DataFrame) -> DataFrame:
     """Add ``predicted_id`` to documents that have a ``message``."""
-    scored = model.transform(documents.withColumn("terms", _terms("message")))
+    scored = model.transform(documents.withColumn("terms", _terms(mask_numbers("message"))))
     return scored.select(*documents.columns, F.col("code").cast("int").alias("predicted_id"))
 
 

@@ -18,6 +18,9 @@ SLOT = "<*>"
 
 _WORD = r"\S++"
 
+# A line keeps its line break and any empty lines after it.
+_LINE = r"[^\n]++[\r\n]*+|[\r\n]++|^\z"
+
 
 def _line_id(line: str) -> Column:
     return F.unhex(F.md5(line))
@@ -72,8 +75,9 @@ def learned_message_templates(events: DataFrame, min_values: int = 5) -> DataFra
 
     A place becomes a slot once ``min_values`` different words have followed the same wording.
     """
-    messages = materialize(having(events, "message").select(*ARRIVAL, "message").distinct(), "messages")
-    lines = messages.select(*ARRIVAL, F.posexplode(F.split("message", "\n")).alias("line_no", "line"))
+    messages = having(events, "message").select(*ARRIVAL, "message").distinct()
+    numbered = F.posexplode(F.regexp_extract_all("message", F.lit(_LINE), 0))
+    lines = materialize(messages, "messages").select(*ARRIVAL, numbered.alias("line_no", "line"))
     distinct_lines = materialize(lines.select("line").distinct(), "lines")
     patterns = _apply_slots(distinct_lines, learn_slots(distinct_lines, min_values))
     part = F.struct(
@@ -81,9 +85,10 @@ def learned_message_templates(events: DataFrame, min_values: int = 5) -> DataFra
         F.coalesce("pattern", "line").alias("pattern"),
         F.coalesce("values", F.array()).alias("values"),
     )
-    documents = join_lookup(lines, patterns, ["line"], "left").groupBy(*ARRIVAL)
-    documents = documents.agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    template = F.array_join("parts.pattern", "\n")
+    # Collecting lines before the shuffle would only sort them twice, so they are shuffled first.
+    parts = join_lookup(lines, patterns, ["line"], "left").repartition(*ARRIVAL)
+    documents = parts.groupBy(*ARRIVAL).agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    template = F.array_join("parts.pattern", "")
     return documents.select(
         *ARRIVAL,
         F.xxhash64(template).alias("template_id"),

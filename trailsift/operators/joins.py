@@ -1,10 +1,13 @@
-"""The join used wherever one key may hold a large share of the rows."""
+"""The joins used wherever one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.functions.times import time_cell
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +22,18 @@ def join_lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def roughly_near(
+    rows: DataFrame, anchors: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta
+) -> DataFrame:
+    """The rows whose ``ts`` is in reach of an anchor with their keys, and some just beyond it.
+
+    This compares time cells only, and thins out the rows ahead of an exact and dearer step.
+    """
+    width = max(before + after, timedelta(seconds=1))
+    ts = F.col("ts")
+    cells = F.sequence(time_cell(ts - F.lit(before), width), time_cell(ts + F.lit(after), width))
+    wanted = anchors.select(*keys, F.explode(cells).alias("_cell")).distinct()
+    placed = rows.withColumn("_cell", time_cell(ts, width))
+    return join_lookup(placed, wanted, wanted.columns, "left_semi").drop("_cell")

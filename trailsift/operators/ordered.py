@@ -5,10 +5,10 @@ their order, so a large group spans many slices. The window runs inside each sli
 with one row for each slice carries a group's total from its earlier slices into the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailsift.operators.joins import join_lookup
@@ -23,6 +23,10 @@ class Running(NamedTuple):
     merge: Callable[[Column, Column], Column]
     includes_own_row: bool = True
 
+    def over(self, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_own_row else -1)
+        return self.aggregate(self.value).over(frame)
+
 
 def running_sum(value: Column, includes_own_row: bool = True) -> Running:
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), includes_own_row)
@@ -43,34 +47,39 @@ def scan_in_order(
     sliced = rows.repartitionByRange(*keys, *order).withColumns(
         {"_slice": F.spark_partition_id(), "_whole": F.lit(0)}
     )
-    # The cuts come from a sample. Writing the slices makes both readers below see the same ones.
+    # The cuts come from a sample. Writing the slices makes every reader see the same ones.
     sliced = materialize(sliced, "slices")
     group = [*keys] or ["_whole"]
+    in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
+    scanned = sliced.withColumns({name: out.over(in_slice) for name, out in outputs.items()})
+    if len(sliced.inputFiles()) <= 1:
+        return scanned.select(*rows.columns, *outputs)
+
+    # Only one group can continue across a cut, so fewer rows are carried than there are slices.
+    carried = F.broadcast(_carried_into_slices(sliced, group, outputs))
+    return join_lookup(scanned, carried, ["_slice", *group], "left").select(
+        *rows.columns,
+        *(out.merge(F.col("_carried")[n], F.col(n)).alias(n) for n, out in outputs.items()),
+    )
 
+
+def _carried_into_slices(
+    sliced: DataFrame, group: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    """For each slice that continues a group, the group's aggregates over its earlier slices."""
     totals = sliced.groupBy("_slice", *group).agg(
         *(out.aggregate(out.value).alias(name) for name, out in outputs.items())
     )
     slices = Window.partitionBy(*group).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
+    carried = (out.aggregate(F.col(n)).over(earlier).alias(n) for n, out in outputs.items())
+    return totals.select(
         "_slice",
         *group,
+        F.struct(*carried).alias("_carried"),
         (F.row_number().over(slices) > 1).alias("_continues"),
-        *(out.aggregate(F.col(n)).over(earlier).alias(f"_before_{n}") for n, out in outputs.items()),
     ).where("_continues")
 
-    def within_slice(out: Running) -> Column:
-        window = Window.partitionBy("_slice", *group).orderBy(*order)
-        last_row = 0 if out.includes_own_row else -1
-        return out.aggregate(out.value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
-
-    scanned = sliced.withColumns({name: within_slice(out) for name, out in outputs.items()})
-    # Only one group can continue across a cut, so ``carried`` has fewer rows than there are slices.
-    return join_lookup(scanned, F.broadcast(carried), ["_slice", *group], "left").select(
-        *rows.columns,
-        *(out.merge(F.col(f"_before_{n}"), F.col(n)).alias(n) for n, out in outputs.items()),
-    )
-
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 in ``order``, in which they must be distinct."""

@@ -8,14 +8,14 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trailsift.functions.search import all_of, match, term, tokens
+from trailsift.functions.search import all_of, match_lowered, term, tokens
 from trailsift.operators.joins import join_lookup
 from trailsift.schemas import EVENT_FIELDS
 
 MAX_INLINE_CLAUSES = 300
 
 _MAX_INLINE_TEXT = 400
-_CLAUSE_KINDS = {"term": term, "match": match}
+_CLAUSE_KINDS = ("term", "match")
 _TEXT_COLUMNS = ("message", "outcome", "host_name", "user_name", "user_domain", "workstation")
 _COLUMN_OF_PATH = {EVENT_FIELDS[name]: name for name in _TEXT_COLUMNS}
 _DOCUMENT = ("index_name", "seq", "host_name")
@@ -39,11 +39,12 @@ def run_searches(
 
 
 def _predicate(clause: Row) -> Column:
-    holds = _CLAUSE_KINDS.get(clause.clause_kind)
     column = _COLUMN_OF_PATH.get(clause.field_path)
-    if holds is None or column is None or clause.query_text is None:
+    if clause.clause_kind not in _CLAUSE_KINDS or column is None or clause.query_text is None:
         return F.lit(False)
-    return holds(column, clause.query_text)
+    if clause.clause_kind == "term":
+        return term(column, clause.query_text)
+    return match_lowered(F.col(f"lowered_{column}"), clause.query_text)
 
 
 def _by_predicates(events: DataFrame, clauses: list[Row]) -> DataFrame:
@@ -52,8 +53,8 @@ def _by_predicates(events: DataFrame, clauses: list[Row]) -> DataFrame:
     for clause in sorted(clauses, key=lambda clause: clause.field_path == "message"):
         searches[clause.search_id].append(_predicate(clause))
     hits = F.array(*(F.when(all_of(tests), search_id) for search_id, tests in searches.items()))
-    searched = events.select(*_DOCUMENT, hits.cast("array<bigint>").alias("hits"))
-    return searched.withColumn("search_id", F.explode_outer("hits")).where("search_id IS NOT NULL")
+    lowered = events.withColumns({f"lowered_{name}": F.lower(name) for name in _TEXT_COLUMNS})
+    return lowered.withColumn("search_id", F.explode(F.array_compact(hits.cast("array<bigint>"))))
 
 
 def _by_join(events: DataFrame, clauses: DataFrame) -> DataFrame:

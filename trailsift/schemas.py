@@ -40,3 +40,6 @@ ARRIVAL = ("index_name", "seq")
 
 # What the action audit reports once.
 HOST_ACTION = ("host_name", "short_message")
+
+# What sessions, sign-in attempts and daily counts are kept apart by.
+ACCOUNT_HOST = ("user_name", "host_name")

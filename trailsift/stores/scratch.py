@@ -52,7 +52,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the true size of the rows.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailsift.analytics.sign_ins import ACCOUNT_HOST, failures_then_success, sign_in_attempts
+from trailsift.analytics.sign_ins import failures_then_success, sign_in_attempts
 from trailsift.functions.search import is_failure
 from trailsift.functions.times import instant, time_cell
 from trailsift.operators.joins import join_lookup
-from trailsift.schemas import ARRIVAL
+from trailsift.schemas import ACCOUNT_HOST, ARRIVAL
 from trailsift.stores.keyed_table import KeyedTable
 from trailsift.stores.parts import Parts
 from trailsift.streaming.runner import start_batches

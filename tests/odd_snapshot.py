@@ -107,7 +107,8 @@ def _export_lines(rng):
     }
     lines["007"] += ["", "  ", "{}", f"  {sound} ", f"{sound}\r"]
     lines["damaged"] += [sound[:-1], f"{sound} x", sound * 2, f"{sound},{sound}", f"[{sound}]"]
-    lines["damaged"] += ["5", "null", "\t", "{'a':1}", '{"host":""}', '{"winlog":{"event_data":[]}}']
+    lines["damaged"] += ["5", "null", "\t", "{'a':1}"]
+    lines["damaged"] += ['{"host":""}', '{"winlog":{"event_data":[]}}']
     lines["blank"] = ["", " "]
     rows = [(index, 2 * n, line) for index, texts in lines.items() for n, line in enumerate(texts)]
     return rows + rng.sample(rows, 30) + rows[-5:]
@@ -120,7 +121,7 @@ def _result_pages(rng):
     def hits(number):
         return [{"_id": "x", "_source": _source(rng)} for _ in range(number)]
 
-    irregular = [{}, None, 5, "text", [], {"_source": 1}, {"_source": {"host": "h", "message": "m"}}]
+    irregular = [{}, None, 5, "t", [], {"_source": 1}, {"_source": {"host": "h", "message": "m"}}]
     rows = [
         (1, "whole", 1, page(hits(20), {"value": 27})),
         (1, "whole", 2, page(irregular, {"value": 27})),

@@ -49,9 +49,8 @@ def events(spark):
 @pytest.fixture
 def run(spark, events, tmp_path):
     def run_job(job="once_ever", indices=("idx-a", "idx-b", "idx-c", "idx-empty"), **options):
-        catalog = catalog_of(spark, *indices)
-        appended = JOBS[job](Audit(spark, str(tmp_path), **options), events, catalog, is_account("sa"))
-        return column(appended, "message")
+        state, catalog = Audit(spark, str(tmp_path), **options), catalog_of(spark, *indices)
+        return column(JOBS[job](state, events, catalog, is_account("sa")), "message")
 
     return run_job
 

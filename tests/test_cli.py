@@ -19,7 +19,9 @@ COMMANDS = {
     "all_accounts_audit": f"audit-all-accounts {LISTED} {HISTORY}",
     "action_audit_from_export": "audit-dump --dump {dump} --numbered",
     "action_audit_from_pages": "audit-pages --pages {pages}",
-    "late_document_backfill": f"backfill --documents {{documents}} {HISTORY} --closed-at 2024-02-19",
+    "late_document_backfill": (
+        f"backfill --documents {{documents}} {HISTORY} --closed-at 2024-02-19"
+    ),
     "compact_report": "compact-report --earlier-report {report}",
     "domain_users": "domain-users --documents {documents} --domain sa",
     "domain_user_actions": "domain-actions --documents {documents}",

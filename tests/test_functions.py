@@ -107,7 +107,7 @@ def test_zoned_times_become_utc(spark):
     check(spark, times.parse_zoned_time, cases)
 
 
-@pytest.mark.parametrize("moment", [datetime(2024, 3, 10, 2, 59, 59), datetime(1969, 12, 31, 23, 5)])
+@pytest.mark.parametrize("moment", [datetime(2024, 3, 10, 2, 59), datetime(1969, 12, 31, 23, 5)])
 def test_floor_time(spark, moment):
     floored = times.floor_time(times.instant(moment), timedelta(hours=1))
     assert spark.range(1).select(floored).first()[0] == moment.replace(minute=0, second=0)

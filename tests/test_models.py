@@ -53,7 +53,8 @@ def distances_to_means(data_dir, rows):
     assert [row.documents for row in rows] == list(table.sum(axis=1))
     profiles = table / table.sum(axis=1, keepdims=True)
     groups = np.array([row.cluster_no for row in rows])
-    apart = {g: np.linalg.norm(profiles - profiles[groups == g].mean(axis=0), axis=1) for g in groups}
+    means = {group: profiles[groups == group].mean(axis=0) for group in set(groups)}
+    apart = {group: np.linalg.norm(profiles - mean, axis=1) for group, mean in means.items()}
     own = np.array([apart[group][n] for n, group in enumerate(groups)])
     assert [row.distance for row in rows] == pytest.approx(own, abs=1e-6)
     assert set(groups) <= set(range(8))
@@ -103,7 +104,7 @@ def test_expected_hosts_beat_the_most_visited_ones(spark, large_dir):
         for user in {user for user, _ in earlier}
         for machine in [m for m in by_visitors if (user, m) not in earlier][:5]
     }
-    offered = {(row.user_name, row.machine) for row in models.expected_hosts(spark, large_dir).collect()}
+    offered = set(bag(models.expected_hosts(spark, large_dir).drop("choice_no")))
     assert len(offered & later) > 1.5 * len(rival & later)
 
 
@@ -118,7 +119,8 @@ def test_forecast_beats_last_weeks_counts(spark, sample_dir):
 def test_forecast_covers_every_known_machine_and_ignores_the_future(spark, odd_dir):
     start, events = date(2024, 3, 25), Snapshot(spark, odd_dir).events()
     forecast = daily_volume_forecast(events, start).drop("documents").collect()
-    known = exact(odd_dir, f"SELECT DISTINCT machine FROM flat WHERE machine > '' AND ts < '{start}'")
+    query = f"SELECT DISTINCT machine FROM flat WHERE machine IS NOT NULL AND ts < '{start}'"
+    known = exact(odd_dir, query)
     assert bag(row[:2] for row in forecast) == bag(
         (machine, start + timedelta(day)) for (machine,) in known for day in range(7)
     )
@@ -137,12 +139,13 @@ def test_forecast_covers_every_known_machine_and_ignores_the_future(spark, odd_d
 )
 def test_a_planted_day_scores_highest(spark, change, reason):
     def day(host, week, **fields):
-        usual = {"message": "Backup 1 made.", "ts": START + timedelta(weeks=week), "workstation": "pc"}
+        ts = START + timedelta(weeks=week)
+        usual = {"message": "Backup 1 made.", "ts": ts, "workstation": "pc"}
         return [document(host=host, **usual | fields) for _ in range(10)]
 
     documents = [row for host in ("h1", "h2") for week in range(12) for row in day(host, week)]
     events = events_of(spark, documents + day("h1", 12, **change))
-    top, second, *_ = unusual_days.unusual_host_days(events, "sa").orderBy(F.desc("score")).collect()
+    top, second = unusual_days.unusual_host_days(events, "sa").orderBy(F.desc("score")).take(2)
     assert (top.host_name, top.event_day, top.main_reason) == ("h1", date(2024, 5, 27), reason)
     assert top.score > 10 * second.score
 

@@ -67,8 +67,8 @@ def test_a_large_family_gets_a_linear_number_of_links(spark, shared_words):
 def test_every_set_gets_a_peer_near_its_best(spark, tolerance):
     sets = related_sets(5, [*range(1, 16)] * 12, vocabulary=30)
     members = [(name, item) for name, items in sets.items() for item in items]
-    found = nearest_peers(spark.createDataFrame(members, "set_id string, item string"), 0.5, tolerance)
-    assert_peers_are_near_best(found.collect(), sets, tolerance)
+    table = spark.createDataFrame(members, "set_id string, item string")
+    assert_peers_are_near_best(nearest_peers(table, 0.5, tolerance).collect(), sets, tolerance)
 
 
 def test_similar_hosts_agree_with_brute_force(spark, data_dir):

@@ -53,13 +53,15 @@ def test_documents_are_read_from_json_folders(spark, tmp_path):
     (tmp_path / "index_name=007").mkdir()
     stored = {"seq": 1, "host": {"name": "h1"}, "winlog": document()["winlog"], "extra": 1}
     (tmp_path / "index_name=007" / "a.json").write_text(json.dumps(stored))
-    (event,) = flatten(read_documents(spark, str(tmp_path), "json")).collect()
-    assert (event.index_name, event.host_name, event.user_name, event.ts) == ("007", "h1", "sa", None)
+    events = flatten(read_documents(spark, str(tmp_path), "json"))
+    found = events.select("index_name", "host_name", "user_name", "ts").collect()
+    assert found == [("007", "h1", "sa", None)]
 
 
 @pytest.mark.parametrize("split_bytes", ["200", "1000000"])
-def test_plain_dump_lines_are_numbered_however_files_are_split(spark, tmp_path, configure, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+def test_dump_line_numbers_do_not_depend_on_splits(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    configure({"spark.sql.files.openCostInBytes": "1"})
     expected = []
     for index in ("007", "b"):
         lines = [json.dumps({"n": n}) if n % 9 else "" for n in range(120)]

@@ -86,7 +86,7 @@ def test_stops_and_batches_change_no_alert(spark, data_dir, tmp_path, monkeypatc
     assert_matches_sql(alerts, data_dir, streams.STREAM_FAILURES_THEN_SUCCESS_SQL)
 
 
-def test_each_new_action_is_reported_once_with_one_of_its_rows(spark, odd_dir, tmp_path, monkeypatch):
+def test_each_new_action_is_reported_once(spark, odd_dir, tmp_path, monkeypatch):
     earlier_report = Snapshot(spark, odd_dir).restore_report()
     inbox = Inbox(spark, tmp_path, lambda out: NewActions(spark, "sa", out, earlier_report))
     reported = inbox.deliver_roughly(odd_dir, monkeypatch)

@@ -10,8 +10,9 @@ def test_loading_an_index_again_replaces_only_that_index(spark, tmp_path):
         return bag(loaded.select("index_name", "seq")), bag(quarantine)
 
     # The corrupt lines are made up for this test.
-    first = load(("007", 1, "{}"), ("007", 2, "{cut"), ("8", 1, "{}"), ("8", 2, "5"), ("9", 1, "{}"))
-    assert first == (bag([("007", 1), ("8", 1), ("9", 1)]), bag([("007", 2, "{cut"), ("8", 2, "5")]))
+    corrupt = [("007", 2, "{cut"), ("8", 2, "5")]
+    first = load(("007", 1, "{}"), ("8", 1, "{}"), ("9", 1, "{}"), *corrupt)
+    assert first == (bag([("007", 1), ("8", 1), ("9", 1)]), bag(corrupt))
     second = load(("007", 3, "{}"), ("9", 1, " "))
     assert second == (bag([("007", 3), ("8", 1)]), bag([("8", 2, "5")]))
 
@@ -53,10 +54,8 @@ def test_seen_keys_are_kept_for_the_next_run(spark, tmp_path):
 
 
 def test_no_index_is_merged_twice(spark, tmp_path):
-    events = events_of(
-        spark,
-        [document(host=host, index=index) for index, hosts in [("a", "xy"), ("b", "yz")] for host in hosts],
-    )
+    visits = [("a", "x"), ("a", "y"), ("b", "y"), ("b", "z")]
+    events = events_of(spark, [document(host=host, index=index) for index, host in visits])
 
     def merge(rows, *indices):
         table = tables.upsert_account_hosts(rows, catalog_of(spark, *indices), str(tmp_path))

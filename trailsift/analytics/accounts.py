@@ -10,7 +10,7 @@ from trailsift.functions.text import machine_of
 from trailsift.functions.times import TICK
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.extract import extract_lenient, having
-from trailsift.operators.joins import join_lookup, roughly_near
+from trailsift.operators.joins import join_lookup, join_salted, roughly_near
 from trailsift.operators.ordered import running_max, running_sum, scan_in_order
 from trailsift.operators.sessions import busy_spans, merge_spans
 from trailsift.schemas import ARRIVAL, HOST_ACTION
@@ -25,8 +25,13 @@ def domain_users(events: DataFrame, domain: str) -> DataFrame:
 
 def domain_user_actions(events: DataFrame, domain: str) -> DataFrame:
     """Each action of the domain's users on each host, under any domain, with its times."""
-    users = domain_users(events, domain)
-    theirs = join_lookup(having(events, "user_name"), users, ["user_name"], "left_semi")
+    users = having(events, "user_name").groupBy("user_name")
+    users = users.agg(
+        F.count("*").alias("documents"), F.bool_or(term("user_domain", domain)).alias("in_domain")
+    )
+    users = materialize(users.where("in_domain").drop("in_domain"), "domain-users")
+    needed = events.select("user_name", "host_name", *ARRIVAL, "message", "ts")
+    theirs = join_salted(needed, users, ["user_name"], "documents")
     keys = ["user_name", *HOST_ACTION]
     actions = extract_lenient(theirs).select(*keys, *ARRIVAL, "message", "ts")
     return keep_first(actions, keys, first_ts=F.min("ts"), last_ts=F.max("ts")).drop("seq", "ts")
@@ -34,8 +39,8 @@ def domain_user_actions(events: DataFrame, domain: str) -> DataFrame:
 
 def account_spellings(events: DataFrame, account: str) -> DataFrame:
     """The names that a word search for the account finds, and the hosts that only they reach."""
-    visits = events.where(is_account(account, by_word=True)).groupBy("user_name", "host_name").count()
-    visits = materialize(visits, "spellings")
+    found = events.where(is_account(account, by_word=True))
+    visits = materialize(found.groupBy("user_name", "host_name").count(), "spellings")
     exact = visits.where(is_account(account)).select("host_name", F.lit(True).alias("is_audited"))
     return (
         join_lookup(visits, exact, ["host_name"], "left")

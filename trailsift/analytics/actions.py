@@ -84,13 +84,15 @@ def action_families(events: DataFrame, threshold: float = 0.7) -> DataFrame:
     keys = keys.withColumn("wordless_key", F.when(F.size("items") == 0, F.col("action_key")))
     keys = materialize(keys, "action-keys")
     wording = ["items", "wordless_key"]
-    wordings = keys.groupBy(*wording).agg(F.min("action_key").alias("set_id"), F.count("*").alias("n"))
+    wordings = keys.groupBy(*wording).agg(
+        F.min("action_key").alias("set_id"), F.count("*").alias("key_count")
+    )
     wordings = materialize(wordings, "wordings")
 
     components = connected_components(alike_links(wordings, threshold)).toDF("set_id", "component")
     named = wordings.join(components, "set_id", "left")
     named = named.withColumn("family_name", F.coalesce("component", "set_id"))
-    sizes = named.groupBy("family_name").agg(F.sum("n").alias("family_size"))
+    sizes = named.groupBy("family_name").agg(F.sum("key_count").alias("family_size"))
     families = join_lookup(keys, join_lookup(named, sizes, ["family_name"]), wording)
     return families.select("action_key", "family_name", "family_size", "documents")
 
@@ -118,8 +120,8 @@ def action_transitions(
 def review_sample(events: DataFrame, account: str, size: int = 5, seed: int = 0) -> DataFrame:
     """``size`` documents of each of the account's actions, drawn by a hash of their identity."""
     own = having(events.where(is_account(account)), "message")
-    documents = own.select(*ARRIVAL, action_key("message").alias("action_key"), "host_name", "message")
-    documents = documents.distinct()
+    key = action_key("message").alias("action_key")
+    documents = own.select(*ARRIVAL, key, "host_name", "message").distinct()
     lot = F.xxhash64(F.lit(seed), *ARRIVAL)
     # Spark applies a limit on the row number before the shuffle too.
     place = F.row_number().over(Window.partitionBy("action_key").orderBy(lot, *ARRIVAL))

@@ -9,7 +9,7 @@ from trailsift.functions.search import is_account, is_failure
 from trailsift.functions.text import action_of
 from trailsift.functions.times import is_office_hours, time_cell
 from trailsift.operators.extract import account_actions, extract_lenient, having
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.joins import join_salted
 from trailsift.operators.ordered import running_sum, scan_in_order
 from trailsift.operators.sessions import busy_spans, with_session_start
 from trailsift.schemas import ACCOUNT_HOST, ARRIVAL, HOST_ACTION
@@ -60,8 +60,9 @@ def activity_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30))
         F.max("last")["action"].alias("last_action"),
     )
     uses = actions.select(*ACCOUNT_HOST, time_cell(F.col("ts"), gap).alias("cell"), "action")
-    variety = join_lookup(uses, spans.select(*cell, "session_ts"), cell).groupBy(*session)
-    return sessions.join(variety.agg(F.count_distinct("action").alias("actions")), session).select(
+    uses = join_salted(uses, spans.select(*cell, "session_ts", "documents"), cell, "documents")
+    variety = uses.groupBy(*session).agg(F.count_distinct("action").alias("actions"))
+    return sessions.join(variety, session).select(
         *ACCOUNT_HOST,
         F.col("session_ts").alias("start_ts"),
         *("end_ts", "documents", "actions", "first_action", "last_action"),

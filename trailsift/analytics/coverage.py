@@ -62,7 +62,7 @@ def ledger_reconcile(events: DataFrame, catalog: DataFrame, ledger: DataFrame) -
 def audit_run_summary(
     events: DataFrame, catalog: DataFrame, ledger: DataFrame, report: DataFrame, account: str
 ) -> DataFrame:
-    """For each pending index, how many matches are already reported, new, or repeats of new ones."""
+    """For each pending index, how many matches are already reported, new or repeated."""
     pending = IndexSet(pending_indices(catalog, ledger))
     actions = account_actions(pending.keep(events), account)
     counts = actions.groupBy(*HOST_ACTION, "index_name").agg(F.count("*").alias("matches"))

@@ -39,7 +39,7 @@ def approx_hosts_per_account(events: DataFrame) -> DataFrame:
 
 def index_key_sketches(events: DataFrame) -> DataFrame:
     """For each index, its ``documents`` and a ``sketch`` of its distinct (user, host, action)."""
-    keys = extract_lenient(events).select("index_name", F.xxhash64("user_name", *HOST_ACTION).alias("key"))
+    keys = extract_lenient(events).withColumn("key", F.xxhash64("user_name", *HOST_ACTION))
     return keys.groupBy("index_name").agg(
         F.count("*").alias("documents"), _distinct_sketch(F.col("key")).alias("sketch")
     )

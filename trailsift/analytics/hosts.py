@@ -48,14 +48,16 @@ def host_profiles(events: DataFrame, account: str, top: int = 3) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
     )
     # Spark applies a limit on the row number before the shuffle too, so a busy host stays small.
-    place = F.row_number().over(Window.partitionBy("host_name").orderBy(F.desc("documents"), "action"))
+    by_use = Window.partitionBy("host_name").orderBy(F.desc("documents"), "action")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "action")))
     commonest = (
-        actions.withColumn("place", place)
+        actions.withColumn("place", F.row_number().over(by_use))
         .where(F.col("place") <= top)
         .groupBy("host_name")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "action")))["action"].alias("top_actions"))
+        .agg(in_order["action"].alias("top_actions"))
     )
-    profiles = totals.join(commonest, "host_name").join(located.groupBy("host_name").count(), "host_name")
+    whole_log = located.groupBy("host_name").count()
+    profiles = totals.join(commonest, "host_name").join(whole_log, "host_name")
     share = (F.col("sa_documents") / F.col("count")).alias("sa_share")
     return profiles.select(
         "host_name", "sa_documents", share, "actions", "top_actions", "first_ts", "last_ts"

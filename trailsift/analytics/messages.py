@@ -10,7 +10,7 @@ from trailsift.schemas import ARRIVAL
 
 def message_fields(events: DataFrame, account: str) -> DataFrame:
     """One row for each ``<tab>Label: value`` line of the account's messages, with its heading."""
-    messages = events.where(is_account(account)).select(*ARRIVAL, "message").dropDuplicates([*ARRIVAL])
+    messages = events.where(is_account(account)).select(*ARRIVAL, "message").distinct()
     lines = messages.select(*ARRIVAL, F.posexplode(F.split("message", "\n")).alias("place", "line"))
     line = F.col("line")
     is_indented = line.startswith("\t")

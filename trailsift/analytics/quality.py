@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.json_values import json_type, parse_object
@@ -101,14 +101,15 @@ def record_gaps(events: DataFrame) -> DataFrame:
     before = running_max(F.col("highest"), includes_own_row=False)
     words = scan_in_order(words, ["machine"], ["base"], before=before)
 
-    def numbers_in(bits: str):
-        return F.expr(f"transform(filter(sequence(0, 63), i -> getbit({bits}, i) = 1), i -> base + i)")
+    def numbers_in(bits: str) -> Column:
+        offsets = F.expr(f"filter(sequence(0, 63), i -> getbit({bits}, i) = 1)")
+        return F.transform(offsets, lambda offset: F.col("base") + offset)
 
     run_starts = numbers_in("bits & ~shiftleft(bits, 1)")
     run_ends = F.concat(F.array("before"), numbers_in("bits & ~shiftrightunsigned(bits, 1)"))
     neighbours = F.arrays_zip(run_ends.alias("low_id"), run_starts.alias("high_id"))
-    gaps = words.select("machine", F.inline(neighbours))
-    return gaps.withColumn("missing_records", F.expr("high_id - 1 - low_id")).where("missing_records > 0")
+    gaps = words.select("machine", F.inline(neighbours)).where("high_id - low_id > 1")
+    return gaps.withColumn("missing_records", F.expr("high_id - low_id - 1"))
 
 
 def ingest_lag_quantiles(events: DataFrame, rank_error: float = 0.0002) -> DataFrame:

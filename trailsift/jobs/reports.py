@@ -26,8 +26,9 @@ SHEET_ROWS = 10_000
 def host_report_lines(hosts: DataFrame, account: str) -> DataFrame:
     """The numbered lines of the report on ``hosts``, which has each host's first event."""
     body = with_position(hosts, ARRIVAL)
-    head = [F.lit(labels.HOST_REPORT_TITLE % account), F.lit(labels.HOST_REPORT_RULE), F.lit("")]
-    foot = [F.lit(""), F.lit(labels.HOST_REPORT_RULE), F.format_string(labels.HOST_REPORT_TOTAL, "n")]
+    rule, blank = F.lit(labels.HOST_REPORT_RULE), F.lit("")
+    head = [F.lit(labels.HOST_REPORT_TITLE % account), rule, blank]
+    foot = [blank, rule, F.format_string(labels.HOST_REPORT_TOTAL, "n")]
     frame = body.agg(F.count("*").alias("n")).select(
         "n", F.posexplode(F.array(*head, *foot)).alias("place", "line_text")
     )
@@ -77,7 +78,7 @@ def report_domain_actions(events: DataFrame, domain: str, output_dir: str) -> Da
 def export_sheets(
     events: DataFrame, account: str, output_dir: str, sheet_rows: int = SHEET_ROWS
 ) -> DataFrame:
-    """Write the account's whole trail in arrival order to ``sheets``, one CSV file for each sheet."""
+    """Write the account's whole trail in arrival order to ``sheets``, a CSV file for each."""
     if not 1 <= sheet_rows <= MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} rows, not {sheet_rows}")
     spark, path = events.sparkSession, f"{output_dir}/sheets"

@@ -37,7 +37,9 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     codes = StringIndexer(inputCol="event_id", outputCol="label", stringOrderType="alphabetAsc")
     codes = codes.fit(examples)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
+    bayes = NaiveBayes(
+        weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
+    )
     bayes = bayes.fit(hashing.transform(codes.transform(examples)))
     decoding = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
     return PipelineModel([hashing, bayes, decoding])

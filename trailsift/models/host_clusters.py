@@ -28,14 +28,16 @@ def host_behaviour_clusters(
 
 def _assign(shares: DataFrame, clusters: int, seed: int, max_dimensions: int) -> DataFrame:
     """Give each code a dimension of its own, or hash the codes if there are too many for that."""
-    codes = sorted(row.event_id for row in shares.select("event_id").distinct().take(max_dimensions + 1))
+    listed = shares.select("event_id").distinct().take(max_dimensions + 1)
+    codes = sorted(row.event_id for row in listed)
     if not codes:
         return shares.select("machine", F.lit(0).alias("cluster_no"))
     if len(codes) <= max_dimensions:
         dimension = F.array_position(F.lit(codes), F.col("event_id")) - 1
     else:
         dimension = F.pmod(F.xxhash64("event_id"), F.lit(max_dimensions))
-    entries = shares.groupBy("machine", dimension.alias("dimension")).agg(F.sum("share").alias("share"))
+    entries = shares.groupBy("machine", dimension.alias("dimension"))
+    entries = entries.agg(F.sum("share").alias("share"))
     profiles = entries.groupBy("machine").agg(
         F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile")
     )
@@ -43,8 +45,8 @@ def _assign(shares: DataFrame, clusters: int, seed: int, max_dimensions: int) ->
     dense = F.transform(dimensions, lambda d: F.coalesce(F.col("profile")[d], F.lit(0.0)))
     vectors = profiles.select("machine", array_to_vector(dense).alias("features"))
     vectors = materialize(vectors.sortWithinPartitions("machine"), "profiles")
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_no").fit(vectors)
-    return model.transform(vectors).select("machine", "cluster_no")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_no")
+    return k_means.fit(vectors).transform(vectors).select("machine", "cluster_no")
 
 
 def _with_distance(shares: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.operators.extract import having
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.joins import join_lookup, join_salted
 from trailsift.schemas import ARRIVAL
 from trailsift.stores.scratch import materialize
 
@@ -22,28 +22,25 @@ _WORD = r"\S++"
 _LINE = r"[^\n]++[\r\n]*+|[\r\n]++|^\z"
 
 
-def _line_id(line: str) -> Column:
-    return F.unhex(F.md5(line))
-
-
 def _words(line: str) -> Column:
     return F.regexp_extract_all(line, F.lit(_WORD), 0)
 
 
-def learn_slots(lines: DataFrame, min_values: int) -> DataFrame:
-    """For each distinct ``line`` with slots, its ``line_id`` and the ``slot_places`` of its words."""
-    words = lines.select(
-        _line_id("line").alias("line_id"),
-        F.xxhash64(F.regexp_replace("line", _WORD, "w")).alias("layout"),
-        "line",
-    ).select("line_id", "layout", F.posexplode(_words("line")).alias("place", "word"))
+def _find_slots(lines: DataFrame, min_values: int) -> DataFrame:
+    """For each ``line_id`` with words, an array ``is_slot`` with one flag for each word."""
+    layout = F.xxhash64(F.regexp_replace("line", _WORD, "w"))
+    words = lines.withColumn("layout", layout).select(
+        "line_id", "layout", F.posexplode(_words("line")).alias("place", "word")
+    )
     words = materialize(words, "line-words")
     cell = ["layout", "place", "word"]
-    words = join_lookup(words, words.groupBy(*cell).agg(F.count("*").alias("lines")), cell)
+    counts = words.groupBy(*cell).agg(F.count("*").alias("lines"))
+    counts = materialize(counts.withColumn("support", F.col("lines")), "word-counts")
 
-    along_path = Window.partitionBy("line_id").orderBy(F.desc("lines"), "place")
+    along_path = Window.partitionBy("line_id").orderBy(F.desc("support"), "place")
     trunk = F.bit_xor(F.xxhash64(*cell)).over(along_path.rowsBetween(Window.unboundedPreceding, -1))
-    steps = materialize(words.withColumn("trunk", trunk), "line-paths")
+    steps = join_salted(words, counts, cell, "lines").withColumn("trunk", trunk)
+    steps = materialize(steps, "line-paths")
     forks = (
         having(steps, "trunk")
         .groupBy("trunk", "place")
@@ -52,21 +49,22 @@ def learn_slots(lines: DataFrame, min_values: int) -> DataFrame:
     )
     # A word that looks like the slot sign has to be a slot, or the template would be ambiguous.
     is_slot = F.max("fans_out").over(along_path) | F.col("word").contains(SLOT)
-    slots = join_lookup(steps, forks, ["trunk", "place"], "left").withColumn("is_slot", is_slot)
-    return slots.where("is_slot").groupBy("line_id").agg(F.collect_list("place").alias("slot_places"))
+    flagged = join_lookup(steps, forks, ["trunk", "place"], "left").withColumn("is_slot", is_slot)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "is_slot")))
+    return flagged.groupBy("line_id").agg(in_order["is_slot"].alias("is_slot"))
 
 
-def _apply_slots(lines: DataFrame, slots: DataFrame) -> DataFrame:
-    lines = lines.withColumn("line_id", _line_id("line")).join(slots, "line_id")
-    lines = lines.withColumn("words", _words("line"))
-
-    def is_slot(_word: Column, place: Column) -> Column:
-        return F.array_contains("slot_places", place)
-
-    shown = F.transform("words", lambda word, place: F.when(is_slot(word, place), SLOT).otherwise(word))
+def learn_line_templates(lines: DataFrame, min_values: int) -> DataFrame:
+    """Add the ``pattern`` and the slot ``values`` to a table with each ``line`` once."""
+    keyed = lines.withColumn("line_id", F.unhex(F.md5("line")))
+    flagged = keyed.join(_find_slots(keyed, min_values), "line_id", "left")
+    shown = F.zip_with("words", "is_slot", lambda word, slot: F.when(slot, SLOT).otherwise(word))
+    hidden = F.zip_with("words", "is_slot", lambda word, slot: F.when(slot, word))
     spaced = F.zip_with(F.split("line", _WORD), shown, lambda gap, word: F.concat_ws("", gap, word))
-    return lines.select(
-        "line", F.array_join(spaced, "").alias("pattern"), F.filter("words", is_slot).alias("values")
+    return flagged.withColumn("words", _words("line")).select(
+        *lines.columns,
+        F.coalesce(F.array_join(spaced, ""), "line").alias("pattern"),
+        F.coalesce(F.array_compact(hidden), F.array()).alias("values"),
     )
 
 
@@ -78,17 +76,13 @@ def learned_message_templates(events: DataFrame, min_values: int = 5) -> DataFra
     messages = having(events, "message").select(*ARRIVAL, "message").distinct()
     numbered = F.posexplode(F.regexp_extract_all("message", F.lit(_LINE), 0))
     lines = materialize(messages, "messages").select(*ARRIVAL, numbered.alias("line_no", "line"))
-    distinct_lines = materialize(lines.select("line").distinct(), "lines")
-    patterns = _apply_slots(distinct_lines, learn_slots(distinct_lines, min_values))
-    part = F.struct(
-        "line_no",
-        F.coalesce("pattern", "line").alias("pattern"),
-        F.coalesce("values", F.array()).alias("values"),
-    )
+    distinct_lines = materialize(lines.groupBy("line").count(), "lines")
+    patterns = materialize(learn_line_templates(distinct_lines, min_values), "line-templates")
     # Collecting lines before the shuffle would only sort them twice, so they are shuffled first.
-    parts = join_lookup(lines, patterns, ["line"], "left").repartition(*ARRIVAL)
-    documents = parts.groupBy(*ARRIVAL).agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    parts = join_salted(lines, patterns, ["line"], "count").repartition(*ARRIVAL)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "pattern", "values")))
     template = F.array_join("parts.pattern", "")
+    documents = parts.groupBy(*ARRIVAL).agg(in_order.alias("parts"))
     return documents.select(
         *ARRIVAL,
         F.xxhash64(template).alias("template_id"),

@@ -18,9 +18,9 @@ _PATTERN_PRIOR = 2000.0
 
 def daily_volume_forecast(events: DataFrame, start: date, days: int = 7) -> DataFrame:
     """Forecasts for ``days`` days from ``start``, learned before it, beside the true counts."""
-    dated = events.select(machine_of("host_name").alias("machine"), F.to_date("ts").alias("event_day"))
-    daily = having(dated, *dated.columns).groupBy(*dated.columns).agg(F.count("*").alias("documents"))
-    daily = materialize(daily, "daily-counts")
+    dated = having(events.withColumn("machine", machine_of("host_name")), "machine", "ts")
+    daily = dated.groupBy("machine", F.to_date("ts").alias("event_day"))
+    daily = materialize(daily.agg(F.count("*").alias("documents")), "daily-counts")
     forecasts = _forecast(daily.where(F.col("event_day") < F.lit(start)), start, days)
     compared = forecasts.join(daily, ["machine", "event_day"], "left").fillna({"documents": 0})
     return compared.select("machine", "event_day", "documents", "expected_documents")

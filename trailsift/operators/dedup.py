@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.text import normalize_text
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.joins import join_lookup, join_salted
 from trailsift.schemas import ARRIVAL, HOST_ACTION
+from trailsift.stores.scratch import materialize
 
 
 def keep_first(
@@ -54,10 +55,11 @@ def first_per_action(rows: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFra
 
 def debut_index_rows(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """All rows of each host and action in the first index that has it, less ``known`` pairs."""
-    debuts = rows.groupBy(*HOST_ACTION).agg(F.min("index_name").alias("index_name"))
+    counts = rows.groupBy(*HOST_ACTION, "index_name").count()
+    debuts = keep_first(counts, HOST_ACTION, ["index_name"])
     if known is not None:
         debuts = exclude_known(debuts, known)
-    return join_lookup(rows, debuts, debuts.columns, "left_semi")
+    return join_salted(rows, materialize(debuts, "debuts"), [*HOST_ACTION, "index_name"], "count")
 
 
 def merge_keys(history: DataFrame, found: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailsift.functions.search import all_of, is_account
 from trailsift.functions.text import first_sentence
 from trailsift.labels import UNKNOWN
-from trailsift.schemas import EVENT_FIELDS, REPORT_COLUMNS
+from trailsift.schemas import ARRIVAL, EVENT_FIELDS, REPORT_COLUMNS
 
 
 def flatten(documents: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> DataFrame:
@@ -40,7 +40,7 @@ def strict_rejects(events: DataFrame, required: Sequence[str]) -> DataFrame:
     """The events that ``extract_strict`` leaves out, with the paths of their missing fields."""
     missing = [F.when(F.col(name).isNull(), EVENT_FIELDS[name]) for name in required]
     incomplete = events.where(" OR ".join(f"{name} IS NULL" for name in required))
-    return incomplete.select("index_name", "seq", F.concat_ws(",", *missing).alias("missing_fields"))
+    return incomplete.select(*ARRIVAL, F.concat_ws(",", *missing).alias("missing_fields"))
 
 
 def account_actions(events: DataFrame, account: str) -> DataFrame:

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.times import time_cell
+from trailsift.stores.scratch import materialize
+
+ROWS_PER_SALT = 20_000
+
+_MAX_SALTED_KEYS = 10_000
+_MAX_SALTS = 10_000
 
 
 def join_lookup(
@@ -17,13 +23,44 @@ def join_lookup(
     Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits
     a hot key's rows over many tasks. It splits only a join that has shuffles of its own, and
     a plain equi-join shares them with a neighbouring aggregation on the same keys. Null-safe
-    keys are shared with nothing, so this join can always be split.
+    keys are not shared with aggregations, so this join can be split.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_count: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join raw rows back to their own aggregate, whose column ``row_count`` shows the hot keys.
+
+    The rows of the heaviest keys are dealt out over salts, and their lookup rows are repeated
+    once for each salt. Any other key is small or holds under a ten-thousandth of the rows.
+    Pass a materialized lookup: it is read twice, and a small one then spares ``rows`` the shuffle.
+    """
+    key_hash = F.xxhash64(*keys)
+    salts = F.least(F.ceil(F.max(row_count) / rows_per_salt), F.lit(_MAX_SALTS))
+    heavy = lookup.where(F.col(row_count) > rows_per_salt)
+    heavy = heavy.groupBy(key_hash.alias("_hash")).agg(salts.alias("_salts"))
+    heaviest = F.broadcast(heavy.orderBy(F.desc("_salts"), "_hash").limit(_MAX_SALTED_KEYS))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_hash", key_hash)
+        return hashed.join(heaviest, "_hash", "left").fillna({"_salts": 1})
+
+    # The input partition tells even exact copies apart and, unlike a random salt, is the same
+    # when a lost task runs again.
+    dealt = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    repeated = with_salts(lookup).withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
+    sides = (side.drop("_hash", "_salts") for side in (dealt, repeated.drop(row_count)))
+    return join_lookup(*sides, [*keys, "_salt"]).drop("_salt")
+
+
 def roughly_near(
     rows: DataFrame, anchors: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta
 ) -> DataFrame:
@@ -34,6 +71,6 @@ def roughly_near(
     width = max(before + after, timedelta(seconds=1))
     ts = F.col("ts")
     cells = F.sequence(time_cell(ts - F.lit(before), width), time_cell(ts + F.lit(after), width))
-    wanted = anchors.select(*keys, F.explode(cells).alias("_cell")).distinct()
+    wanted = materialize(anchors.select(*keys, F.explode(cells).alias("_cell")).distinct(), "cells")
     placed = rows.withColumn("_cell", time_cell(ts, width))
     return join_lookup(placed, wanted, wanted.columns, "left_semi").drop("_cell")

@@ -18,6 +18,7 @@ from trailsift.stores.scratch import materialize
 
 _BITMAP_WORDS = 4
 _SHELF_PART_ROWS = 500
+_MIN_NAMED_CLIQUE = 32
 _MIN_HASHES = 32
 _SIGNATURE_LENGTH = 8
 
@@ -105,17 +106,18 @@ def _exact_matches(postings: DataFrame, members: DataFrame, threshold: float) ->
 
 def _likely_pairs(sets: DataFrame) -> DataFrame:
     """Sets that are next to each other when sorted by some of their min-hashes (Charikar, 2002)."""
-    signatures = F.array(
-        *(
-            F.array(*(F.col("min_hashes")[(start + 5 * i) % _MIN_HASHES] for i in range(_SIGNATURE_LENGTH)))
-            for start in range(0, _MIN_HASHES, 2)
-        )
-    )
+
+    def signature(start: int) -> Column:
+        picks = ((start + 5 * step) % _MIN_HASHES for step in range(_SIGNATURE_LENGTH))
+        return F.array(*(F.col("min_hashes")[pick] for pick in picks))
+
+    signatures = F.array(*map(signature, range(0, _MIN_HASHES, 2)))
     placed = sets.select("set_id", "size", F.posexplode(signatures).alias("order_no", "signature"))
     previous = running_max(F.struct("signature", "set_id", "size"), includes_own_row=False)
     adjacent = scan_in_order(placed, ["order_no"], ["signature", "set_id"], previous=previous)
-    pairs = adjacent.where("previous IS NOT NULL").select("set_id", "size", "previous.set_id", "previous.size")
-    return pairs.toDF("set_id", "size", "other_id", "other_size")
+    return adjacent.where("previous IS NOT NULL").selectExpr(
+        "set_id", "size", "previous.set_id AS other_id", "previous.size AS other_size"
+    )
 
 
 def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
@@ -205,10 +207,13 @@ def _links_by_search(sets: DataFrame, threshold: float) -> DataFrame:
     in_core = _jaccard(F.col("rest") - 1, "size", "size") < threshold
     cores = postings.where(in_core).groupBy("set_id", "size")
     cores = cores.agg(F.sort_array(F.collect_list("item")).alias("core"))
-    cliques = cores.groupBy("size", "core").agg(F.min("set_id").alias("head"), F.count("*").alias("n"))
+    cliques = cores.groupBy("size", "core").agg(
+        F.min("set_id").alias("head"), F.count("*").alias("clique_size")
+    )
     heads = join_lookup(cores, cliques, ["size", "core"])
     # Naming small cliques would only scatter the shelves.
-    named = heads.select("set_id", F.when(F.col("n") >= 32, F.col("head")).alias("clique"))
+    clique = F.when(F.col("clique_size") >= _MIN_NAMED_CLIQUE, F.col("head"))
+    named = heads.select("set_id", clique.alias("clique"))
     postings = join_lookup(postings, named, ["set_id"]).withColumn("wanted", F.lit(threshold))
     across = _exact_matches(postings, members, threshold).select("set_id", "other_id")
     return heads.select("set_id", "head").union(across).toDF("src", "dst")

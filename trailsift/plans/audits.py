@@ -136,7 +136,7 @@ INCREMENTAL_RUN_SQL = f"""
 
 
 def action_audit_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The action audit of saved result pages. An index with an unreadable page waits for a retry."""
+    """The action audit of saved result pages. An index with an unreadable page stays pending."""
     job = Audit(spark, scratch_path(spark, "audit"))
     return audit.audit_pages(job, Snapshot(spark, data_dir).result_pages())
 
@@ -150,7 +150,7 @@ ACTION_AUDIT_FROM_PAGES_SQL = f"""
 
 
 def action_audit_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The action audit of a JSON-lines dump. An index with a corrupt line waits for a retry."""
+    """The action audit of a JSON-lines dump. An index with a corrupt line stays pending."""
     lines = read_numbered_dump(spark, Snapshot(spark, data_dir).restore_dump())
     job = Audit(spark, scratch_path(spark, "audit"))
     return audit.audit_dump(job, lines, is_account(DEFAULT_ACCOUNT))

@@ -55,7 +55,9 @@ EVENTS = f"""
 """
 
 LEDGER = f"""
-    ledger AS (SELECT trim(raw_line, {SPACES}) AS index_name FROM ledger_lines WHERE index_name <> ''),
+    ledger AS (
+        SELECT trim(raw_line, {SPACES}) AS index_name FROM ledger_lines WHERE index_name <> ''
+    ),
     pending AS (SELECT index_name FROM index_catalog EXCEPT SELECT index_name FROM ledger)
 """
 

@@ -15,6 +15,7 @@ from trailsift.stores.scratch import cached
 from trailsift.streaming.runner import start_batches
 
 _HOST = ["host_name"]
+_KEYS = ["host_name", "start_ts"]
 _SESSIONS = """
     host_name string, start_ts timestamp_ntz, end_ts timestamp_ntz,
     documents bigint, failures bigint
@@ -38,11 +39,12 @@ class AccountSessions:
         self._account = account
         self._output_dir = output_dir
         self._gap = gap
-        self._sessions = KeyedTable(spark, f"{output_dir}/sessions", _SESSIONS, [*_HOST, "start_ts"])
+        self._sessions = KeyedTable(spark, f"{output_dir}/sessions", _SESSIONS, _KEYS)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         own = having(events.where(is_account(self._account)), "host_name", "ts")
-        return start_batches(own.select(*_HOST, "ts", "outcome"), self._output_dir, self._store, every)
+        rows = own.select(*_HOST, "ts", "outcome")
+        return start_batches(rows, self._output_dir, self._store, every)
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -51,7 +51,8 @@ class HourlyActivity:
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         own = having(events.where(is_account(self._account)), "ts").fillna({"host_name": UNKNOWN})
         is_late = (F.col("ingested_at") > F.col("ts") + F.lit(self._late_after)).eqNullSafe(True)
-        rows = own.select(*ARRIVAL, "host_name", "ts", "ingested_at", "outcome", is_late.alias("is_late"))
+        rows = own.select(*ARRIVAL, "host_name", "ts", "ingested_at", "outcome")
+        rows = rows.withColumn("is_late", is_late)
         return start_batches(rows, self._output_dir, self._store, every)
 
     def result(self) -> DataFrame:

@@ -67,4 +67,5 @@ class SignInAlerts:
         recent = stored.where(F.col("ts") >= instant(earliest) - F.lit(2 * self._within))
         nearby = join_lookup(recent.withColumn("cell", cell), touched, [*ACCOUNT_HOST, "cell"])
         nearby = nearby.where(F.col("is_judged") | is_failure()).select(*stored.columns).distinct()
-        self._alerts.upsert(batch_no, failures_then_success(nearby, self._within, self._min_failures))
+        alerts = failures_then_success(nearby, self._within, self._min_failures)
+        self._alerts.upsert(batch_no, alerts)

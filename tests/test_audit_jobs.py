@@ -21,7 +21,9 @@ from trailsift.functions.search import is_account
 from trailsift.jobs import audit, rules
 from trailsift.jobs.audit import Audit
 from trailsift.labels import REPORT_HEADERS
+from trailsift.sources.exports import write_numbered_dump
 from trailsift.stores import files
+from trailsift.stores.scratch import scratch_path
 
 JOBS = {
     "once_ever": audit.audit_actions,
@@ -120,6 +122,7 @@ def test_missing_history_is_empty(run, tmp_path):
     assert len(run(earlier_ledger=f"{tmp_path}/no.txt", earlier_report=f"{tmp_path}/no.csv")) == 3
 
 
+# Both unreadable files are made up for the test.
 @pytest.mark.parametrize("content", [b"a,b,c,d,e\n1,2,3,4,5\n", b"\x00\xff not a table"])
 def test_unreadable_history_is_an_error(run, tmp_path, content):
     (tmp_path / "old.csv").write_bytes(content)
@@ -152,6 +155,7 @@ def test_the_catalogue_sets_incomplete_documents_aside(spark, tmp_path):
     assert column(rejects, "missing_fields") == ["host.name", "host.name,message"]
 
 
+# The damaged line and the damaged page below are made up for the test.
 def source(message):
     return {"message": message, "winlog": {"event_data": {"SubjectUserName": "sa"}}}
 
@@ -159,7 +163,8 @@ def source(message):
 def audit_dump(job, spark, damaged):
     lines = [(index, 1, json.dumps(source(index))) for index in ("good", "bad")]
     lines += [("quiet", 1, "{}"), ("bad", 2, "{" if damaged else "{}")]
-    return audit.audit_dump(job, frame(spark, "export_lines", lines), is_account("sa"))
+    dump = write_numbered_dump(frame(spark, "export_lines", lines), scratch_path(spark, "dump"))
+    return audit.audit_dump(job, dump, is_account("sa"))
 
 
 def audit_pages(job, spark, damaged):

@@ -15,7 +15,7 @@ COMMANDS = {
     "first_per_host_action": "action-audit --documents {documents}",
     "action_audit_per_index": f"audit-per-index {LISTED} {HISTORY}",
     "action_debut_report": f"debut-report {LISTED} {HISTORY}",
-    "action_catalog": f"action-catalog {LISTED} --earlier-ledger {{ledger}} --sheet Отдел",
+    "action_catalog": f"action-catalog {LISTED} --earlier-ledger {{ledger}} --sheet Цех:[1]*",
     "all_accounts_audit": f"audit-all-accounts {LISTED} {HISTORY}",
     "action_audit_from_export": "audit-dump --dump {dump} --numbered",
     "action_audit_from_pages": "audit-pages --pages {pages}",
@@ -50,7 +50,7 @@ def paths(spark, odd_dir):
         "pages": data.path_of("result_pages"),
         "report": data.restore_report(),
         "ledger": data.restore_ledger(),
-        "dump": data.restore_dump(),
+        "dump": data.restore_dump().path,
     }
 
 

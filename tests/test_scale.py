@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import catalog_of, column, document, frame
 from trailsift.functions.search import is_account
-from trailsift.jobs.audit import Audit, audit_actions
+from trailsift.jobs.audit import Audit, audit_actions, audit_dump
 from trailsift.operators import dedup
 from trailsift.operators.extract import account_actions, flatten, shape_report
 from trailsift.operators.joins import join_lookup, join_salted
@@ -58,16 +58,31 @@ def test_an_audit_never_opens_the_files_of_a_finished_index(spark, tmp_path):
         return column(audit_actions(job, events, catalog, is_account("sa")), "message")
 
     assert run("1") == ["1"]
+    # A damaged file, made up for this test, that would fail any read of the index.
     (tmp_path / "logs" / "index_name=1" / "unreadable.parquet").write_text("not Parquet")
     assert run("1", "2") == ["2"]
 
 
+def test_a_dump_audit_never_opens_the_files_of_a_finished_index(spark, tmp_path):
+    # The file of the finished index is made up so that it cannot be unpacked.
+    for index, name in [("done", "a.json.gz"), ("007", "a.json")]:
+        folder = tmp_path / "dump" / f"index_name={index}"
+        folder.mkdir(parents=True)
+        (folder / name).write_text('{"winlog":{"event_data":{"SubjectUserName":"sa"}}}')
+    (tmp_path / "done.txt").write_text("done")
+    job = Audit(spark, f"{tmp_path}/out", earlier_ledger=f"{tmp_path}/done.txt")
+    appended = audit_dump(job, exports.Dump(spark, f"{tmp_path}/dump"), is_account("sa"))
+    assert column(appended, "index_name") == ["007"]
+
+
 def test_repeats_are_combined_before_the_only_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(steps.first_per_host_action(spark, sample_dir))
     assert "partial_min_by" in plan and plan.count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("query", [actions.rare_actions, actions.review_sample, hosts.host_profiles])
+@pytest.mark.parametrize(
+    "query", [actions.rare_actions, actions.review_sample, hosts.host_profiles]
+)
 def test_the_top_of_a_group_is_taken_before_the_shuffle(spark, sample_dir, plan_of, query):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(query(spark, sample_dir)))
 

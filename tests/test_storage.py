@@ -9,7 +9,7 @@ from tests.support import bag, column, document, frame, part_files, read_csv
 from trailsift.labels import REPORT_HEADERS
 from trailsift.operators.extract import flatten
 from trailsift.sources.documents import read_documents
-from trailsift.sources.exports import read_plain_dump
+from trailsift.sources.exports import Dump
 from trailsift.stores import files, scratch
 from trailsift.stores.keyed_table import KeyedTable
 from trailsift.stores.ledger import read_ledger
@@ -70,7 +70,7 @@ def test_dump_line_numbers_do_not_depend_on_splits(spark, tmp_path, configure, s
         folder.mkdir()
         for name, chunk in [("2.jsonl", lines[100:]), ("1.jsonl", lines[:100])]:
             (folder / name).write_text("".join(f"{line}\n" for line in chunk))
-    lines = read_plain_dump(spark, str(tmp_path))
+    lines = Dump(spark, str(tmp_path)).lines()
     assert bag(lines) == bag(expected)
     assert bag(lines.where("index_name = 'b' AND raw_line <> ''")) == bag(
         row for row in expected if row[0] == "b" and row[2]

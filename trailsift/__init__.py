@@ -1,3 +1 @@
 """Audit what an account did, and where, in a large collection of Windows event logs."""
-
-__version__ = "0.1.0"

@@ -9,6 +9,7 @@ from trailsift.functions.json_values import json_type, parse_object
 from trailsift.functions.search import is_account
 from trailsift.functions.text import machine_of
 from trailsift.functions.times import seconds_between
+from trailsift.operators.extract import having
 from trailsift.operators.ordered import running_max, scan_in_order
 from trailsift.session import session_setting
 from trailsift.sources.pages import parse_pages
@@ -76,9 +77,13 @@ def field_census(lines: DataFrame) -> DataFrame:
         members = materialize(members, "json-members")
         leaves.append(members.where(~has_members))
         parents = members.where(has_members)
+    # A key with '/' in it can give one shape the same path twice, which counts once.
     return (
         reduce(DataFrame.union, leaves)
-        .groupBy("index_name", "leaf_path", json_type(F.col("node")).alias("json_type"))
+        .withColumn("json_type", json_type(F.col("node")))
+        .drop("node")
+        .distinct()
+        .groupBy("index_name", "leaf_path", "json_type")
         .agg(F.sum("documents").alias("documents"), F.min("first_seq").alias("first_seq"))
     )
 
@@ -91,7 +96,7 @@ def record_gaps(events: DataFrame) -> DataFrame:
     """
     records = events.select(machine_of("host_name").alias("machine"), "record_id")
     words = (
-        records.where("machine IS NOT NULL AND record_id IS NOT NULL")
+        having(records, "machine", "record_id")
         .groupBy("machine", F.expr("record_id & -64").alias("base"))
         .agg(
             F.expr("bit_or(shiftleft(1L, int(record_id & 63)))").alias("bits"),
@@ -114,7 +119,7 @@ def record_gaps(events: DataFrame) -> DataFrame:
 
 def ingest_lag_quantiles(events: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """For each index, how many seconds its documents took to arrive."""
-    timed = events.where("ts IS NOT NULL AND ingested_at IS NOT NULL")
+    timed = having(events, "ts", "ingested_at")
     lag = seconds_between(F.col("ts"), F.col("ingested_at"))
     quantiles = F.percentile_approx(lag, [0.5, 0.95, 0.99], int(1 / rank_error))
     return timed.groupBy("index_name").agg(
@@ -122,3 +127,21 @@ def ingest_lag_quantiles(events: DataFrame, rank_error: float = 0.0002) -> DataF
         *(quantiles[i].alias(name) for i, name in enumerate(("p50_lag", "p95_lag", "p99_lag"))),
         F.max(lag).alias("max_lag"),
     )
+
+
+def fast_clocks(events: DataFrame, step_minutes: int = 15, min_documents: int = 10) -> DataFrame:
+    """Machines that date most of their events the same ``offset_minutes`` after their arrival.
+
+    A clock that is behind cannot be told from slow shipping, so it is not reported.
+    """
+    timed = having(events.withColumn("machine", machine_of("host_name")), "ts", "ingested_at")
+    steps_ahead = seconds_between(F.col("ingested_at"), F.col("ts")) / (60 * step_minutes)
+    offset = F.floor(steps_ahead + 0.5) * step_minutes
+    counts = having(timed, "machine").groupBy("machine", offset.alias("offset_minutes")).count()
+    machines = counts.groupBy("machine").agg(
+        F.max_by("offset_minutes", "count").alias("offset_minutes"),
+        F.sum("count").alias("documents"),
+        (F.max("count") / F.sum("count")).alias("offset_share"),
+    )
+    is_ahead = (F.col("offset_minutes") > 0) & (F.col("offset_share") > 0.5)
+    return machines.where(is_ahead & (F.col("documents") >= min_documents))

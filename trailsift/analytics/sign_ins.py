@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.search import is_account, is_failure, is_success
@@ -53,7 +53,7 @@ def exposure_spread(events: DataFrame, account: str) -> DataFrame:
 def paths_to_account_hosts(events: DataFrame, account: str) -> DataFrame:
     """The fewest sign-ins that lead from each machine to one on which the account is used."""
 
-    def route(hops, target):
+    def route(hops: Column, target: Column) -> Column:
         return F.struct(hops.alias("hops"), target.alias("nearest_target"))
 
     targets = _machines_of(events, account).withColumn("value", route(F.lit(0), F.col("node")))
@@ -69,6 +69,28 @@ def host_rank(events: DataFrame) -> DataFrame:
     return ranks.toDF("machine", "rank_score", "in_links", "out_links")
 
 
+def account_origins(events: DataFrame, account: str) -> DataFrame:
+    """The machines from which the account was signed in to others, or tried to be."""
+    attempts = events.where(is_account(account)).withColumns(
+        {"origin": machine_of("workstation"), "target": machine_of("host_name")}
+    )
+    routes = attempts.where("origin <> target").groupBy("origin", "target")
+    routes = routes.agg(
+        F.count_if(is_success()).alias("accepted"),
+        F.count_if(is_failure()).alias("refused"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return routes.groupBy("origin").agg(
+        F.sum("accepted").alias("accepted"),
+        F.sum("refused").alias("refused"),
+        F.count("*").alias("machines_tried"),
+        F.count_if(F.col("accepted") > 0).alias("machines_reached"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 def sign_in_attempts(events: DataFrame) -> DataFrame:
     """Accepted and refused sign-ins whose account, host and time are known."""
     attempts = having(events, "workstation", *ACCOUNT_HOST, "ts").where(is_success() | is_failure())

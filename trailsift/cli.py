@@ -15,7 +15,7 @@ from trailsift.operators.indices import list_indices
 from trailsift.plans.registry import all_plans
 from trailsift.session import build_session
 from trailsift.sources.documents import read_catalog, read_documents
-from trailsift.sources.exports import read_numbered_dump, read_plain_dump
+from trailsift.sources.exports import Dump
 from trailsift.sources.pages import read_pages
 from trailsift.stores.parts import publish_version
 from trailsift.streaming.account_sessions import AccountSessions
@@ -77,8 +77,8 @@ def _listed_events(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFram
     return events, read_catalog(spark, args.catalog) if args.catalog else list_indices(events)
 
 
-def _dump(spark: SparkSession, args: Args) -> DataFrame:
-    return (read_numbered_dump if args.numbered else read_plain_dump)(spark, args.dump)
+def _dump(spark: SparkSession, args: Args) -> Dump:
+    return Dump(spark, args.dump, args.numbered)
 
 
 def _wanted(args: Args) -> Column:
@@ -180,13 +180,13 @@ def export_sheets(spark: SparkSession, args: Args) -> DataFrame:
 @_command("--dump", "--numbered")
 def load_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Load a dump into a flat log table, with corrupt lines set aside."""
-    return tables.load_dump(_dump(spark, args), args.output)
+    return tables.load_dump(_dump(spark, args).lines(), args.output)
 
 
 @_command("--dump", "--numbered")
 def check_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Give each index of a dump a status, and record the undamaged ones."""
-    return tables.check_dump(_dump(spark, args), args.output)
+    return tables.check_dump(_dump(spark, args).lines(), args.output)
 
 
 @_command(*_DOCUMENTS)

@@ -5,6 +5,7 @@ Every function returns the rows that its run appended, as read back from the rep
 
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ class Audit:
         sheet: str | None = None,
     ):
         if sheet is not None:
-            output_dir = f"{output_dir}/sheet={sheet.replace('/', '%2F')}"
+            label = "".join(c if c.isalnum() else quote(c, safe=" ") for c in sheet)
+            output_dir = f"{output_dir}/sheet={label}"
         self._spark = spark
         self._output_dir = output_dir
         self._is_sheet = sheet is not None
@@ -135,12 +137,12 @@ def catalog_actions(
     return appended
 
 
-def audit_dump(audit: Audit, lines: DataFrame, wanted: Column) -> DataFrame:
+def audit_dump(audit: Audit, dump: exports.Dump, wanted: Column) -> DataFrame:
     """Audit a JSON-lines dump. An index with a corrupt line fails and stays pending."""
-    parsed = exports.parse_lines(audit.begin(lines).keep(lines))
+    parsed = exports.parse_lines(dump.lines(audit.begin(dump.indices())))
     is_wanted = (F.col("line_status") == exports.SOUND) & wanted
     texts = (F.when(is_wanted, F.col(c)).alias(c) for c in ("host_name", "user_name", "message"))
-    # An index is judged by all of its lines, but only the wanted ones need their texts.
+    # The status rests on all lines, but only the wanted ones need their texts.
     parsed = parsed.select(*ARRIVAL, "line_status", is_wanted.alias("is_wanted"), *texts)
     parsed = materialize(parsed, "parsed-lines")
     status = exports.dump_index_status(parsed)
@@ -149,7 +151,7 @@ def audit_dump(audit: Audit, lines: DataFrame, wanted: Column) -> DataFrame:
 
 def audit_pages(audit: Audit, saved_pages: DataFrame) -> DataFrame:
     """Audit search results that the server has filtered. An unreadable page fails its index."""
-    pending = audit.begin(saved_pages)
+    pending = audit.begin(list_indices(saved_pages))
     parsed = materialize(pages.parse_pages(pending.keep(saved_pages)), "parsed-pages")
     status = pages.page_index_status(parsed)
     return _audit_sound_indices(audit, pages.explode_hits(parsed), status, pages.HIT_ORDER)

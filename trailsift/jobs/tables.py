@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailsift import schemas
 from trailsift.operators.dedup import drop_resent, merge_keys
-from trailsift.operators.indices import IndexSet, pending_indices
+from trailsift.operators.indices import IndexSet, named_by_folder, pending_indices
 from trailsift.sources import exports, pages
 from trailsift.sources.documents import write_documents
 from trailsift.stores.ledger import Ledger, read_index_names, write_index_names
@@ -54,7 +54,7 @@ def clean_documents(documents: DataFrame, output_dir: str) -> DataFrame:
     with versions.publishing(versions.next_number(), base=True) as path:
         write_documents(drop_resent(documents), path)
     cleaned = versions.read_parquet(f"{schemas.DOCUMENTS}, copies bigint")
-    return cleaned.fillna({"index_name": ""}).drop("version")
+    return named_by_folder(cleaned).drop("version")
 
 
 def update_seen_keys(reported: DataFrame, found: DataFrame, output_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ from trailsift.stores.scratch import materialize
 MAX_LISTED_NAMES = 5_000
 
 
+def named_by_folder(rows: DataFrame) -> DataFrame:
+    """Rows read from a folder for each index. Such folders turn the empty name into null."""
+    return rows.fillna({"index_name": ""})
+
+
 def list_indices(rows: DataFrame) -> DataFrame:
     return rows.select("index_name").distinct()
 

@@ -12,7 +12,6 @@ from trailsift.jobs.audit import Audit
 from trailsift.labels import DEFAULT_ACCOUNT, DEFAULT_SHEET
 from trailsift.operators.extract import account_actions
 from trailsift.plans import sql_views as sql
-from trailsift.sources.exports import read_numbered_dump
 from trailsift.sources.snapshot import Snapshot
 from trailsift.stores.scratch import scratch_path
 
@@ -151,9 +150,9 @@ ACTION_AUDIT_FROM_PAGES_SQL = f"""
 
 def action_audit_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action audit of a JSON-lines dump. An index with a corrupt line stays pending."""
-    lines = read_numbered_dump(spark, Snapshot(spark, data_dir).restore_dump())
+    dump = Snapshot(spark, data_dir).restore_dump()
     job = Audit(spark, scratch_path(spark, "audit"))
-    return audit.audit_dump(job, lines, is_account(DEFAULT_ACCOUNT))
+    return audit.audit_dump(job, dump, is_account(DEFAULT_ACCOUNT))
 
 
 ACTION_AUDIT_FROM_EXPORT_SQL = f"""

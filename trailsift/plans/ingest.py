@@ -17,7 +17,7 @@ from trailsift.stores.scratch import scratch_path
 
 def scan_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON-lines dump loaded into a typed, flat table, without its corrupt lines."""
-    lines = exports.read_numbered_dump(spark, Snapshot(spark, data_dir).restore_dump())
+    lines = Snapshot(spark, data_dir).restore_dump().lines()
     return tables.load_dump(lines, scratch_path(spark, "load"))
 
 

@@ -82,3 +82,20 @@ RECORD_GAPS_SQL = f"""
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late documents reach each index, to decide how long to wait before closing it."""
     return quality.ingest_lag_quantiles(Snapshot(spark, data_dir).events())
+
+
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines whose clock runs ahead, so that the times of their activity cannot be trusted."""
+    return quality.fast_clocks(Snapshot(spark, data_dir).events())
+
+
+FAST_CLOCKS_SQL = f"""
+    WITH {sql.EVENTS}
+    SELECT machine,
+        floor((epoch_us(ts) - epoch_us(ingested_at)) / 9e8 + 0.5)::BIGINT * 15 AS offset_minutes,
+        sum(count(*)) OVER (PARTITION BY machine)::BIGINT AS documents,
+        count(*) / documents AS offset_share
+    FROM flat WHERE machine IS NOT NULL AND offset_minutes IS NOT NULL
+    GROUP BY machine, offset_minutes
+    QUALIFY offset_minutes > 0 AND offset_share > 0.5 AND documents >= 10
+"""

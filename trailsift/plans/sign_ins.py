@@ -70,3 +70,20 @@ PATHS_TO_ACCOUNT_HOSTS_SQL = f"""
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines ranked by how much remote sign-ins converge on them."""
     return sign_ins.host_rank(Snapshot(spark, data_dir).events())
+
+
+def account_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines from which the account signs in to others, which is where its users sit."""
+    return sign_ins.account_origins(Snapshot(spark, data_dir).events(), DEFAULT_ACCOUNT)
+
+
+ACCOUNT_ORIGINS_SQL = f"""
+    WITH {sql.EVENTS}
+    SELECT {sql.machine("workstation")} AS origin,
+        count(*) FILTER (outcome = 'success') AS accepted,
+        count(*) FILTER (outcome = 'failure') AS refused,
+        count(DISTINCT machine) AS machines_tried,
+        count(DISTINCT machine) FILTER (outcome = 'success') AS machines_reached,
+        min(ts) AS first_ts, max(ts) AS last_ts
+    FROM own WHERE origin <> machine GROUP BY origin
+"""

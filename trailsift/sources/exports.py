@@ -1,17 +1,25 @@
 """JSON-lines dumps: one folder ``index_name=<name>`` for each index, one document on each line."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailsift import schemas
 from trailsift.functions.json_values import json_digits, json_integer, once, parse_object
 from trailsift.functions.times import parse_zoned_time
+from trailsift.operators.indices import IndexSet, list_indices, named_by_folder
+from trailsift.schemas import ARRIVAL
+from trailsift.stores import files
 from trailsift.stores.scratch import materialize
 
 SOUND = "sound"
 CORRUPT = "corrupt"
 BLANK = "blank"
 
+_LISTING = """
+    path string, modificationTime timestamp, length bigint, content binary, index_name string
+"""
 _DOCUMENT_FIELDS = """
     `@timestamp`: string, message: string, outcome: string, host: struct<name: string>,
     winlog: struct<
@@ -20,16 +28,40 @@ _DOCUMENT_FIELDS = """
 """
 
 
-def read_plain_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a dump of bare documents. ``seq`` counts through an index's files in name order.
+@dataclass(frozen=True)
+class Dump:
+    """A dump's folder.
 
-    A first pass counts the lines of each file split, so no line has to be shuffled to be
-    numbered.
+    In a ``numbered`` dump each line is ``{"seq": ..., "raw_line": ...}``. Otherwise each line
+    is a bare document, and ``seq`` counts through the files of its index in name order.
     """
-    text = spark.read.schema("value string, index_name string").text(path)
-    lines = text.fillna({"index_name": ""}).select(
-        "index_name",
-        F.col("value").alias("raw_line"),
+
+    spark: SparkSession
+    path: str
+    numbered: bool = False
+
+    def indices(self) -> DataFrame:
+        """The indices that have files, from the names of their folders."""
+        if not any("index_name=" in name for name in files.child_names(self.spark, self.path)):
+            return list_indices(self.lines())
+        listing = self.spark.read.format("binaryFile").schema(_LISTING).load(self.path)
+        return list_indices(named_by_folder(listing))
+
+    def lines(self, indices: IndexSet | None = None) -> DataFrame:
+        """``index_name``, ``seq`` and ``raw_line`` of the given indices, or of all."""
+        if self.numbered:
+            rows = self.spark.read.schema(schemas.EXPORT_LINES).json(self.path, mode="FAILFAST")
+        else:
+            rows = self.spark.read.schema("raw_line string, index_name string").text(self.path)
+        rows = named_by_folder(rows)
+        rows = rows if indices is None else indices.keep(rows)
+        return (rows if self.numbered else _with_line_numbers(rows)).select(*ARRIVAL, "raw_line")
+
+
+def _with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Count the lines of each file split, then shift each line's place by the lines before it."""
+    lines = rows.select(
+        "*",
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("split"),
         F.monotonically_increasing_id().alias("place"),
@@ -38,19 +70,13 @@ def read_plain_dump(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy(*split_keys).agg(F.count("*").alias("n"), F.max("place").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy("index_name").orderBy("file", "split"))
     shifts = splits.select(*split_keys, (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(materialize(shifts, "split-shifts"), split_keys).select(
-        "index_name", (F.col("place") + F.col("shift")).alias("seq"), "raw_line"
-    )
-
-
-def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a dump that keeps their numbers, each as ``{"seq": ..., "raw_line": ...}``."""
-    lines = spark.read.schema(schemas.EXPORT_LINES).json(path, mode="FAILFAST")
-    return lines.fillna({"index_name": ""}).select("index_name", "seq", "raw_line")
+    shifted = lines.join(materialize(shifts, "split-shifts"), split_keys)
+    return shifted.withColumn("seq", F.col("place") + F.col("shift"))
 
 
-def write_numbered_dump(lines: DataFrame, path: str) -> None:
-    lines.select("index_name", "seq", "raw_line").write.partitionBy("index_name").json(path)
+def write_numbered_dump(lines: DataFrame, path: str) -> Dump:
+    lines.select(*ARRIVAL, "raw_line").write.partitionBy("index_name").json(path)
+    return Dump(lines.sparkSession, path, numbered=True)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trailsift import schemas
 from trailsift.functions.json_values import json_integer, once, parse_leniently, parse_object
 
-PAGE_KEY = ("scan_id", "page_no")
 HIT_ORDER = ("index_name", "scan_id", "page_no", "hit_no")
 
 # Hits stay text at first, so that an irregular one cannot make its whole page unreadable.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailsift import schemas
 from trailsift.operators.extract import flatten
-from trailsift.sources.exports import write_numbered_dump
+from trailsift.sources.exports import Dump, write_numbered_dump
 from trailsift.stores.ledger import ledger_entries
 from trailsift.stores.report import write_report_csv
 from trailsift.stores.scratch import scratch_path
@@ -27,7 +27,7 @@ class Snapshot:
     """Reads the tables ``<data_dir>/<name>.parquet``, each a file or a folder.
 
     Jobs read ledgers, reports and dumps as text, CSV and JSON lines. The ``restore`` methods
-    unpack a table to that form, row for row, and return the path.
+    unpack a table to that form, row for row.
     """
 
     spark: SparkSession
@@ -73,7 +73,5 @@ class Snapshot:
         write_report_csv(self.prior_report(), path)
         return path
 
-    def restore_dump(self) -> str:
-        path = scratch_path(self.spark, "dump")
-        write_numbered_dump(self.export_lines(), path)
-        return path
+    def restore_dump(self) -> Dump:
+        return write_numbered_dump(self.export_lines(), scratch_path(self.spark, "dump"))

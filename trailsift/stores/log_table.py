@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsift.operators.indices import named_by_folder
 from trailsift.operators.joins import join_lookup
 from trailsift.sources.exports import CORRUPT, SOUND
 from trailsift.stores.parts import Parts
+from trailsift.stores.scratch import materialize
 
 LOG_COLUMNS = (
     "index_name",
@@ -51,8 +53,7 @@ class LogTable:
 
     def all_lines(self) -> DataFrame:
         """The lines of every load, for a table whose loads add to their indices."""
-        # A partition folder cannot tell the empty name from null.
-        return self.loads.read_parquet(_SCHEMA).fillna({"index_name": ""})
+        return named_by_folder(self.loads.read_parquet(_SCHEMA))
 
     def latest_lines(self) -> DataFrame:
         """Each index as it was last loaded, for a table whose loads replace their indices."""
@@ -60,4 +61,4 @@ class LogTable:
         if len(self.loads.numbers()) < 2:
             return lines
         latest = lines.groupBy("index_name").agg(F.max("load_no").alias("load_no"))
-        return join_lookup(lines, latest, ["index_name", "load_no"], "left_semi")
+        return join_lookup(lines, materialize(latest, "latest-loads"), latest.columns, "left_semi")

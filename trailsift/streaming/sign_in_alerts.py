@@ -23,7 +23,7 @@ _ALERTS = f"{_SIGN_IN}, failures bigint, first_failure_ts timestamp_ntz"
 class SignInAlerts:
     """Keeps all sign-ins in ``attempts`` and upserts into ``alerts``.
 
-    A refusal can arrive long after the success that it preceded. Each batch therefore judges
+    A refusal can arrive long after the success that it preceded. Each batch therefore checks
     again the successes that are close in time to its own attempts, and no others.
     """
 
@@ -61,11 +61,11 @@ class SignInAlerts:
         touched = (
             arrived.select(*ACCOUNT_HOST, "ts", F.explode(F.lit([-1, 0, 1])).alias("step"))
             .groupBy(*ACCOUNT_HOST, (cell + F.col("step")).alias("cell"))
-            .agg((F.max("step") >= 0).alias("is_judged"))
+            .agg((F.max("step") >= 0).alias("is_checked"))
         )
         stored = self._attempts.read_parquet(_ATTEMPTS).drop("batch_no")
         recent = stored.where(F.col("ts") >= instant(earliest) - F.lit(2 * self._within))
         nearby = join_lookup(recent.withColumn("cell", cell), touched, [*ACCOUNT_HOST, "cell"])
-        nearby = nearby.where(F.col("is_judged") | is_failure()).select(*stored.columns).distinct()
+        nearby = nearby.where(F.col("is_checked") | is_failure()).select(*stored.columns).distinct()
         alerts = failures_then_success(nearby, self._within, self._min_failures)
         self._alerts.upsert(batch_no, alerts)

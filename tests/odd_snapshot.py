@@ -150,8 +150,8 @@ def _prior_report(rng):
     return [*rows, *rows[:5], ("gone.example", None, None, None, None), (None,) * 5]
 
 
-def odd_tables():
-    rng = random.Random(7)
+def odd_tables(seed=7):
+    rng = random.Random(seed)
     user = "winlog.event_data.SubjectUserName"
     listed = [*INDICES[:-1], "without documents"]
     ledger = ["done", "", " done\r", "\t007\xa0", "IDX-10", "idx-", "deleted", " \t"]

@@ -26,7 +26,7 @@ def test_components_of_long_chains_and_a_hub(spark):
 
 
 def test_paths_follow_a_long_chain_to_the_smallest_target(spark):
-    chain = [f"m{n:02}" for n in range(30)]
+    chain = [f"m{n:02}" for n in range(600)]
     documents = [document(host="t2"), document(host="t1"), sign_in("t1", "downstream")]
     documents += [sign_in("m00", "t2"), sign_in("m00", "t1")]
     documents += [sign_in(further, nearer) for nearer, further in pairwise(chain)]
@@ -56,6 +56,14 @@ def test_exposure_only_moves_forward_in_time(spark):
     )
 
 
+def test_exposure_along_a_long_chain_ends_where_time_runs_backwards(spark):
+    times = [*range(300), 298, *range(301, 400)]
+    documents = [sign_in(f"m{n}", f"m{n + 1}", at) for n, at in enumerate(times)]
+    exposed = sign_ins.exposure_spread(events_of(spark, [document(host="m0"), *documents]), "sa")
+    expected = [("m0", minutes(0)), *((f"m{n + 1}", minutes(n)) for n in range(300))]
+    assert bag(exposed.drop("first_sa_ts")) == bag(expected)
+
+
 def test_ranks_are_within_one_percent_of_the_exact_solution(spark, data_dir):
     ranks = host_rank(spark, data_dir).collect()
     place, size = {row.machine: n for n, row in enumerate(ranks)}, len(ranks)

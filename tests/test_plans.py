@@ -1,8 +1,10 @@
 """Every plan against its DuckDB SQL, on sample data, on awkward rows and on no rows."""
 
+import math
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, document, write_snapshot
 from trailsift.plans.registry import all_plans, sql_of
 
 PLANS = all_plans()
@@ -33,3 +35,10 @@ def test_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", INEXACT)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", INEXACT)
+def test_one_kind_of_event_is_enough_to_learn_from(spark, tmp_path, name):
+    documents = [document("", event_id=code, workstation="pc") for code in (7, None)]
+    rows = PLANS[name](spark, write_snapshot(tmp_path, winlog_docs=documents)).collect()
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

@@ -13,7 +13,7 @@ def test_host_report_is_written_in_order_and_replaced(spark, tmp_path):
     for hosts in ([f"h{n}" for n in range(60, 0, -1)], ["only"], []):
         events = events_of(spark, [document(host=host, user="ann") for host in [*hosts * 2, None]])
         reports.host_inventory(events, catalog_of(spark, "idx-a"), "ann", str(tmp_path))
-        assert read_text(tmp_path / "report").splitlines() == [
+        assert read_text(tmp_path / "host_report").splitlines() == [
             "Отчет по пользователям ann",
             "=" * 50,
             "",
@@ -22,7 +22,8 @@ def test_host_report_is_written_in_order_and_replaced(spark, tmp_path):
             "=" * 50,
             f"Всего найдено уникальных хостов: {len(hosts)}",
         ]
-        assert column(spark.read.parquet(f"{tmp_path}/rejects"), "missing_fields") == ["host.name"]
+        rejects = spark.read.parquet(f"{tmp_path}/host_rejects")
+        assert column(rejects, "missing_fields") == ["host.name"]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -54,7 +55,7 @@ def test_an_export_without_rows_is_one_header(spark, tmp_path):
     events = events_of(spark, [document(), document()])
     reports.export_sheets(events, "sa", str(tmp_path), sheet_rows=1)
     assert reports.export_sheets(events, "nobody", str(tmp_path)).isEmpty()
-    assert list(map(read_csv, part_files(tmp_path))) == [[list(REPORT_HEADERS)]]
+    assert list(map(read_csv, part_files(tmp_path / "sheets"))) == [[list(REPORT_HEADERS)]]
 
 
 @pytest.mark.parametrize("sheet_rows", [0, MAX_SHEET_ROWS + 1])

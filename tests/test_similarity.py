@@ -4,7 +4,8 @@ from itertools import combinations
 import pytest
 
 from tests.support import run_sql
-from trailsift.operators.similarity import alike_links, nearest_peers
+from trailsift.operators.similarity.links import alike_links
+from trailsift.operators.similarity.peers import nearest_peers
 from trailsift.plans import sql_views
 from trailsift.plans.hosts import similar_hosts
 

@@ -1,11 +1,12 @@
 import csv
 import json
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, column, document, frame, part_files, read_csv
+from tests.support import bag, column, document, frame, part_files, read_csv, read_text
 from trailsift.labels import REPORT_HEADERS
 from trailsift.operators.extract import flatten
 from trailsift.sources.documents import read_documents
@@ -13,7 +14,7 @@ from trailsift.sources.exports import Dump
 from trailsift.stores import files, scratch
 from trailsift.stores.keyed_table import KeyedTable
 from trailsift.stores.ledger import read_ledger
-from trailsift.stores.parts import Parts
+from trailsift.stores.parts import Parts, overwriting
 from trailsift.stores.report import read_foreign_report, read_report_csv, write_report_csv
 
 AWKWARD_VALUES = [
@@ -33,6 +34,15 @@ def test_every_value_survives_the_report(spark, tmp_path):
     assert as_others_read_it == bag([value or "" for value in row] for row in rows)
 
 
+def test_every_short_mix_of_special_characters_survives_the_report(spark, tmp_path):
+    values = map("".join, product(["", *'a",\\\r\n #\0', "\N{BYTE ORDER MARK}"], repeat=4))
+    rows = [(value, "", value, None, value) for value in set(values)]
+    write_report_csv(frame(spark, "prior_report", rows), f"{tmp_path}/out")
+    report = read_report_csv(spark, f"{tmp_path}/out")
+    assert bag(report) == bag(rows)
+    assert bag(report.select("index_name")) == bag(row[2:3] for row in rows)
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("row_end", ["\n", "\r\n"])
 def test_reports_of_other_tools_are_read_exactly(spark, tmp_path, row_end, encoding):
@@ -91,6 +101,17 @@ def test_a_part_appears_whole_and_is_never_overwritten(spark, tmp_path):
     assert column(parts.read_parquet("id bigint"), "id") == [0, 1]
 
 
+def test_overwriting_never_loses_an_output(spark, tmp_path):
+    for size in (1, 2):
+        with overwriting(spark, str(tmp_path), "list") as path:
+            spark.range(size).write.csv(path)
+    with pytest.raises(InterruptedError), overwriting(spark, str(tmp_path), "list") as path:
+        spark.range(3).write.csv(path)
+        raise InterruptedError
+    kept = {folder.name: read_text(folder) for folder in tmp_path.iterdir()}
+    assert kept == {"list": "0\n1\n", "_earlier_list=000001": "0\n"}
+
+
 def test_keyed_table_folds_its_changes(spark, tmp_path):
     schema = "key int, value int"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"], max_parts=3), {}

@@ -13,7 +13,7 @@ from trailsift.operators.graph import connected_components
 from trailsift.operators.joins import join_lookup, roughly_near
 from trailsift.operators.ordered import running_max, running_sum, scan_in_order
 from trailsift.operators.ranges import aggregate_covering
-from trailsift.operators.similarity import alike_links
+from trailsift.operators.similarity.links import alike_links
 from trailsift.schemas import ARRIVAL, HOST_ACTION
 from trailsift.stores.scratch import materialize
 

@@ -9,7 +9,7 @@ from trailsift.functions.search import is_account
 from trailsift.functions.text import action_key, action_of, machine_of
 from trailsift.labels import UNKNOWN
 from trailsift.operators.extract import having
-from trailsift.operators.similarity import nearest_peers
+from trailsift.operators.similarity.peers import nearest_peers
 from trailsift.stores.scratch import materialize
 
 

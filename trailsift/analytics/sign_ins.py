@@ -1,5 +1,6 @@
 """Sign-ins: the graph that remote ones draw between machines, and guessed passwords."""
 
+import operator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +43,18 @@ def linked_host_groups(events: DataFrame, account: str) -> DataFrame:
 
 def exposure_spread(events: DataFrame, account: str) -> DataFrame:
     """The earliest time each machine could be reached from the account's, going forward in time."""
+
+    def trip(departs: Column, arrives: Column) -> Column:
+        return F.struct(departs.alias("departs"), arrives.alias("arrives"))
+
     timed = having(events, "ts")
     origins = materialize(_machines_of(timed, account), "origins")
-    edges = materialize(remote_sign_ins(timed).distinct(), "edges")
-    if_exposed_by_then = F.when(F.col("value") <= F.col("ts"), F.col("ts"))
-    exposed = graph.spread_minimum(origins.toDF("node", "value"), edges, if_exposed_by_then)
+    exposed = graph.spread_minimum(
+        origins.toDF("node", "value"),
+        remote_sign_ins(timed).withColumn("step", trip(F.col("ts"), F.col("ts"))),
+        passed_on=lambda exposed_at, step: F.when(exposed_at <= step.departs, step.arrives),
+        in_series=lambda a, b: F.when(a.arrives <= b.departs, trip(a.departs, b.arrives)),
+    )
     return exposed.join(origins, "node", "left").toDF("machine", "exposed_at", "first_sa_ts")
 
 
@@ -56,10 +64,12 @@ def paths_to_account_hosts(events: DataFrame, account: str) -> DataFrame:
     def route(hops: Column, target: Column) -> Column:
         return F.struct(hops.alias("hops"), target.alias("nearest_target"))
 
-    targets = _machines_of(events, account).withColumn("value", route(F.lit(0), F.col("node")))
-    backwards = remote_sign_ins(events).selectExpr("dst AS src", "src AS dst").distinct()
-    one_further = route(F.col("value.hops") + 1, F.col("value.nearest_target"))
-    routes = graph.spread_minimum(targets, materialize(backwards, "edges"), one_further)
+    routes = graph.spread_minimum(
+        _machines_of(events, account).withColumn("value", route(F.lit(0), F.col("node"))),
+        remote_sign_ins(events).selectExpr("dst AS src", "src AS dst", "1 AS step"),
+        passed_on=lambda known, hops: route(known.hops + hops, known.nearest_target),
+        in_series=operator.add,
+    )
     return routes.select(F.col("node").alias("machine"), "value.*")
 
 

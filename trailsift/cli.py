@@ -11,7 +11,7 @@ from trailsift import labels, schemas
 from trailsift.functions.search import is_account
 from trailsift.jobs import audit, reports, rules, tables
 from trailsift.operators.extract import flatten
-from trailsift.operators.indices import list_indices
+from trailsift.operators.indices import list_indices, named_by_folder
 from trailsift.plans.registry import all_plans
 from trailsift.session import build_session
 from trailsift.sources.documents import read_catalog, read_documents
@@ -50,12 +50,14 @@ _OPTIONS = {
     "--numbered": {"action": "store_true", "help": "each line holds a seq and a raw_line"},
     "--pages": {"required": True, "help": "table of saved result pages"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up)"},
+    "--batch-bytes": {"type": int, "help": "input size of a batch (default: all that is new)"},
     "--data-dir": {"required": True, "help": "folder of the snapshot's tables"},
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of: %(choices)s"},
 }
 _DOCUMENTS = ("--documents", "--format")
 _ACCOUNT = ("--account", "--by-word")
 _HISTORY = ("--earlier-report", "--earlier-ledger")
+_PACE = ("--every", "--batch-bytes")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -90,10 +92,11 @@ def _audit(spark: SparkSession, args: Args) -> audit.Audit:
     return audit.Audit(spark, args.output, **given)
 
 
-def _follow(spark: SparkSession, args: Args, job) -> DataFrame:
-    events = flatten(read_arriving(spark, args.documents, schemas.DOCUMENTS, args.format))
-    job.start(events, args.every).awaitTermination()
-    return job.result()
+def _arriving_events(spark: SparkSession, args: Args) -> DataFrame:
+    documents = read_arriving(
+        spark, args.documents, schemas.DOCUMENTS, args.format, maxBytesPerTrigger=args.batch_bytes
+    )
+    return flatten(documents)
 
 
 @_command(*_DOCUMENTS, "--catalog", "--account")
@@ -201,43 +204,48 @@ def account_hosts(spark: SparkSession, args: Args) -> DataFrame:
     return tables.upsert_account_hosts(*_listed_events(spark, args), args.output)
 
 
-@_command(*_DOCUMENTS, "--account", "--earlier-report", "--every")
+@_command(*_DOCUMENTS, "--account", "--earlier-report", *_PACE)
 def stream_actions(spark: SparkSession, args: Args) -> DataFrame:
     """Report each action on each host once ever, as files arrive."""
-    return _follow(spark, args, NewActions(spark, args.account, args.output, args.earlier_report))
+    job = NewActions(spark, args.account, args.output, args.earlier_report)
+    return job.run(_arriving_events(spark, args), args.every)
 
 
-@_command(*_DOCUMENTS, "--account", "--every")
+@_command(*_DOCUMENTS, "--account", *_PACE)
 def stream_hosts(spark: SparkSession, args: Args) -> DataFrame:
     """Keep a live table of the account's hosts."""
-    return _follow(spark, args, HostInventory(spark, args.account, args.output))
+    job = HostInventory(spark, args.account, args.output)
+    return job.run(_arriving_events(spark, args), args.every)
 
 
-@_command(*_DOCUMENTS, "--account", "--every")
+@_command(*_DOCUMENTS, "--account", *_PACE)
 def stream_hours(spark: SparkSession, args: Args) -> DataFrame:
     """Keep hourly counts of the account's events on each host."""
-    return _follow(spark, args, HourlyActivity(spark, args.account, args.output))
+    job = HourlyActivity(spark, args.account, args.output)
+    return job.run(_arriving_events(spark, args), args.every)
 
 
-@_command(*_DOCUMENTS, "--account", "--every")
+@_command(*_DOCUMENTS, "--account", *_PACE)
 def stream_sessions(spark: SparkSession, args: Args) -> DataFrame:
     """Keep a table of the account's working sessions."""
-    return _follow(spark, args, AccountSessions(spark, args.account, args.output))
+    job = AccountSessions(spark, args.account, args.output)
+    return job.run(_arriving_events(spark, args), args.every)
 
 
-@_command(*_DOCUMENTS, "--every")
+@_command(*_DOCUMENTS, *_PACE)
 def stream_alerts(spark: SparkSession, args: Args) -> DataFrame:
     """Raise alerts for sign-ins that succeed right after several refusals."""
-    return _follow(spark, args, SignInAlerts(spark, args.output))
+    job = SignInAlerts(spark, args.output)
+    return job.run(_arriving_events(spark, args), args.every)
 
 
-@_command("--dump", "--account", "--every")
+@_command("--dump", "--account", *_PACE)
 def stream_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Load the files of a numbered dump as they land, each line once."""
     job = ExportIngest(spark, args.account, args.output)
-    lines = read_arriving(spark, args.dump, schemas.EXPORT_LINES, "json", mode="FAILFAST")
-    job.start(lines, args.every).awaitTermination()
-    return job.result()
+    options = {"mode": "FAILFAST", "maxBytesPerTrigger": args.batch_bytes}
+    lines = read_arriving(spark, args.dump, schemas.EXPORT_LINES, "json", **options)
+    return job.run(named_by_folder(lines), args.every)
 
 
 @_command("plan", "--data-dir")

@@ -1,6 +1,6 @@
 """Reports that each run writes anew: hosts, users of a domain, and spreadsheet exports.
 
-Each job writes to folders of fixed names inside ``output_dir`` and replaces only those.
+Each job overwrites folders of fixed names inside ``output_dir``, and nothing else.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,9 +14,10 @@ from trailsift.operators.dedup import keep_first
 from trailsift.operators.extract import account_actions, extract_strict, strict_rejects
 from trailsift.operators.indices import IndexSet
 from trailsift.operators.ordered import running_sum, scan_in_order, with_position
-from trailsift.schemas import ARRIVAL, REPORT_COLUMNS
+from trailsift.schemas import ARRIVAL, REPORT, REPORT_COLUMNS
 from trailsift.stores import files
 from trailsift.stores.csv_files import csv_reader, csv_writer
+from trailsift.stores.parts import no_rows, overwriting
 from trailsift.stores.report import MAX_SHEET_ROWS, read_report_csv, with_headers, write_report_csv
 from trailsift.stores.scratch import materialize
 
@@ -40,10 +41,10 @@ def host_report_lines(hosts: DataFrame, account: str) -> DataFrame:
 
 
 def write_host_report(hosts: DataFrame, account: str, output_dir: str) -> DataFrame:
-    """Write ``report``, text whose files follow each other in name order, and return its lines."""
+    """Write ``host_report``, text files that follow in name order, and return its lines."""
     lines = materialize(host_report_lines(hosts, account), "host-report")
-    text = lines.orderBy("line_no").select("line_text")
-    text.write.mode("overwrite").text(f"{output_dir}/report")
+    with overwriting(hosts.sparkSession, output_dir, "host_report") as path:
+        lines.orderBy("line_no").select("line_text").write.text(path)
     return lines
 
 
@@ -52,10 +53,11 @@ def host_inventory(
 ) -> DataFrame:
     """Report every host on which the account was active, in order of first appearance.
 
-    Its events without a host go to ``rejects``.
+    Its events without a host go to ``host_rejects``.
     """
     own = IndexSet(catalog).keep(events).where(is_account(account))
-    strict_rejects(own, ["host_name"]).write.mode("overwrite").parquet(f"{output_dir}/rejects")
+    with overwriting(events.sparkSession, output_dir, "host_rejects") as path:
+        strict_rejects(own, ["host_name"]).write.parquet(path)
     visits = extract_strict(own, ["host_name"]).select("host_name", "user_name", *ARRIVAL)
     return write_host_report(keep_first(visits, ["host_name"]), account, output_dir)
 
@@ -63,16 +65,17 @@ def host_inventory(
 def list_domain_users(events: DataFrame, domain: str, output_dir: str) -> DataFrame:
     """Write the domain's users to ``users``, one on each line, and return them."""
     users = materialize(accounts.domain_users(events, domain), "domain-users")
-    users.orderBy("user_name").write.mode("overwrite").text(f"{output_dir}/users")
+    with overwriting(events.sparkSession, output_dir, "users") as path:
+        users.orderBy("user_name").write.text(path)
     return users
 
 
 def report_domain_actions(events: DataFrame, domain: str, output_dir: str) -> DataFrame:
     """Write the actions of the domain's users, with their times, to the CSV ``actions``."""
-    path = f"{output_dir}/actions"
     actions = accounts.domain_user_actions(events, domain)
-    csv_writer(actions).mode("overwrite").save(path)
-    return csv_reader(events.sparkSession, actions.schema).load(path)
+    with overwriting(events.sparkSession, output_dir, "actions") as path:
+        csv_writer(actions).save(path)
+    return csv_reader(events.sparkSession, actions.schema).load(f"{output_dir}/actions")
 
 
 def export_sheets(
@@ -81,15 +84,14 @@ def export_sheets(
     """Write the account's whole trail in arrival order to ``sheets``, a CSV file for each."""
     if not 1 <= sheet_rows <= MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} rows, not {sheet_rows}")
-    spark, path = events.sparkSession, f"{output_dir}/sheets"
+    spark = events.sparkSession
     trail = account_actions(events, account).select(*REPORT_COLUMNS, "seq")
-    writer = csv_writer(with_headers(_cut_into_sheets(trail, sheet_rows), "sheet_no"))
-    writer.mode("overwrite").partitionBy("sheet_no").save(
-        path, maxRecordsPerFile=0, partitionOverwriteMode="static"
-    )
-    if not files.exists(spark, f"{path}/sheet_no=1"):
-        write_report_csv(trail.limit(0), f"{path}/sheet_no=1")
-    return read_sheets(spark, path)
+    sheets = with_headers(_cut_into_sheets(trail, sheet_rows), "sheet_no")
+    with overwriting(spark, output_dir, "sheets") as path:
+        csv_writer(sheets).partitionBy("sheet_no").save(path, maxRecordsPerFile=sheet_rows)
+        if not files.exists(spark, f"{path}/sheet_no=1"):
+            write_report_csv(no_rows(spark, REPORT), f"{path}/sheet_no=1")
+    return read_sheets(spark, f"{output_dir}/sheets")
 
 
 def _cut_into_sheets(trail: DataFrame, sheet_rows: int) -> DataFrame:

@@ -5,15 +5,20 @@ aggregations only, so the neighbours of a hub are never gathered, and its result
 so a lost executor costs one pass at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.operators.dedup import keep_first
 from trailsift.operators.joins import join_lookup
 from trailsift.stores.scratch import materialize
 
+Combine = Callable[[Column, Column], Column]
 
-def _edge(src: Column | str, dst: Column | str) -> Column:
-    return F.named_struct(F.lit("src"), src, F.lit("dst"), dst)
+# Shortcuts only save passes and never change a result. Most graphs are done before they pay off.
+_PASSES_BEFORE_SHORTCUTS = 12
+_MAX_DOUBLINGS = 12
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,27 +53,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = materialize(downward.distinct(), "stars")
     while not _is_star_forest(stars):
         stars = materialize(_small_star(_large_star(stars)).distinct(), "stars")
-    members = F.array(_edge("src", "dst"), _edge("dst", "dst"))
-    return stars.select(F.inline(members)).toDF("node", "component").distinct()
+    members = stars.select(F.explode(F.array("src", "dst")), "dst")
+    return members.toDF("node", "component").distinct()
 
 
-def spread_minimum(seeds: DataFrame, edges: DataFrame, passed_on: Column) -> DataFrame:
+def spread_minimum(
+    seeds: DataFrame, edges: DataFrame, passed_on: Combine, in_series: Combine
+) -> DataFrame:
     """The smallest ``value`` that reaches each ``node`` from the seeds, one row for each node.
 
-    ``passed_on`` is what an edge hands to its ``dst``, given its own columns and the ``value``
-    of its ``src``; null hands on nothing. Only nodes that have just improved send.
+    Each edge has a ``step``. ``passed_on(value, step)`` is what it hands from ``src`` to
+    ``dst``, and ``in_series(first, second)`` is the step of two edges in a row. Either is null
+    where there is no way through. Only nodes that have just improved send.
     """
+    edges = materialize(edges.select("src", "dst", "step").distinct(), "edges")
     reached = materialize(seeds.select("node", "value", F.lit(True).alias("improved")), "reached")
+    passes = 0
     while not (frontier := reached.where("improved")).isEmpty():
-        senders = frontier.select(F.col("node").alias("src"), "value")
-        offers = join_lookup(edges, senders, ["src"]).select("dst", passed_on, F.lit(True))
+        if passes == _PASSES_BEFORE_SHORTCUTS:
+            edges = _with_shortcuts(edges, in_series)
+        sent = join_lookup(edges, frontier.selectExpr("node AS src", "value"), ["src"])
+        offers = sent.select("dst", passed_on(F.col("value"), F.col("step")), F.lit(True))
         offers = offers.toDF(*reached.columns).where("value IS NOT NULL")
         both = reached.withColumn("improved", F.lit(False)).union(offers)
-        best = both.groupBy("node").agg(F.min(F.struct("value", "improved")).alias("best"))
-        reached = materialize(best.select("node", "best.*"), "reached")
+        reached = materialize(keep_first(both, ["node"], ["value", "improved"]), "reached")
+        passes += 1
     return reached.select("node", "value")
 
 
+def _with_shortcuts(edges: DataFrame, in_series: Combine) -> DataFrame:
+    """Add jumps over 2, 4, 8, ... edges along chains of nodes that have only one way in.
+
+    A node gains one jump of each length at most, and a chain is then crossed in a logarithmic
+    number of passes.
+    """
+    jumps = keep_first(edges, ["dst"], ["src"], ways_in=F.count("*")).where("ways_in = 1")
+    for _ in range(_MAX_DOUBLINGS):
+        firsts = jumps.selectExpr("src AS start", "dst AS src", "step AS first")
+        step = in_series(F.col("first"), F.col("step"))
+        doubled = join_lookup(jumps, firsts, ["src"]).select("start", "dst", step)
+        jumps = materialize(doubled.toDF(*edges.columns).where("step IS NOT NULL"), "jumps")
+        if jumps.isEmpty():
+            break
+        edges = edges.union(jumps)
+    return materialize(edges, "edges")
+
+
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009, steps_per_pass: int = 7
 ) -> DataFrame:

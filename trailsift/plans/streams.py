@@ -26,8 +26,7 @@ def stream_new_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action of the account on each host, reported once as documents arrive."""
     earlier_report = Snapshot(spark, data_dir).restore_report()
     job = NewActions(spark, DEFAULT_ACCOUNT, scratch_path(spark, "stream"), earlier_report)
-    job.start(_arriving_events(spark, data_dir)).awaitTermination()
-    return job.result()
+    return job.run(_arriving_events(spark, data_dir))
 
 
 STREAM_NEW_ACTIONS_SQL = f"""
@@ -40,8 +39,7 @@ STREAM_NEW_ACTIONS_SQL = f"""
 def stream_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of the account's hosts, with its latest action on each."""
     job = HostInventory(spark, DEFAULT_ACCOUNT, scratch_path(spark, "stream"))
-    job.start(_arriving_events(spark, data_dir)).awaitTermination()
-    return job.result()
+    return job.run(_arriving_events(spark, data_dir))
 
 
 STREAM_HOST_INVENTORY_SQL = f"""
@@ -55,8 +53,7 @@ STREAM_HOST_INVENTORY_SQL = f"""
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's events for each host and hour, with very late ones counted apart."""
     job = HourlyActivity(spark, DEFAULT_ACCOUNT, scratch_path(spark, "stream"))
-    job.start(_arriving_events(spark, data_dir)).awaitTermination()
-    return job.result()
+    return job.run(_arriving_events(spark, data_dir))
 
 
 STREAM_HOURLY_ACTIVITY_SQL = f"""
@@ -75,8 +72,7 @@ STREAM_HOURLY_ACTIVITY_SQL = f"""
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's working sessions on each host, from events that arrive out of order."""
     job = AccountSessions(spark, DEFAULT_ACCOUNT, scratch_path(spark, "stream"))
-    job.start(_arriving_events(spark, data_dir)).awaitTermination()
-    return job.result()
+    return job.run(_arriving_events(spark, data_dir))
 
 
 STREAM_ACCOUNT_SESSIONS_SQL = f"""
@@ -96,8 +92,7 @@ STREAM_ACCOUNT_SESSIONS_SQL = f"""
 def stream_failures_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sign-ins that succeed right after several refused attempts."""
     job = SignInAlerts(spark, scratch_path(spark, "stream"))
-    job.start(_arriving_events(spark, data_dir)).awaitTermination()
-    return job.result()
+    return job.run(_arriving_events(spark, data_dir))
 
 
 STREAM_FAILURES_THEN_SUCCESS_SQL = f"""
@@ -116,8 +111,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines loaded and quarantined for each index, as dump files land."""
     path = Snapshot(spark, data_dir).path_of("export_lines")
     job = ExportIngest(spark, DEFAULT_ACCOUNT, scratch_path(spark, "stream"))
-    job.start(read_arriving(spark, path, schemas.EXPORT_LINES)).awaitTermination()
-    return job.result()
+    return job.run(read_arriving(spark, path, schemas.EXPORT_LINES))
 
 
 STREAM_EXPORT_INGEST_SQL = f"""

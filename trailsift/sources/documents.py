@@ -17,9 +17,9 @@ def read_documents(
     return reader.options(**options).load(path)
 
 
-def write_documents(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_documents(documents: DataFrame, path: str) -> None:
     """Write Parquet with a folder for each index. A large index is written by many tasks."""
-    documents.hint("rebalance", "index_name").write.partitionBy("index_name").parquet(path, mode)
+    documents.hint("rebalance", "index_name").write.partitionBy("index_name").parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

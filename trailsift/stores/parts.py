@@ -18,6 +18,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet().where(F.lit(False))
 
 
+@contextmanager
+def _staging(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An unused path inside the folder that readers of the folder do not see."""
+    with files.temporary_folder(spark, f"{folder}/_staging-{uuid4().hex}") as hidden:
+        yield f"{hidden}/part"
+
+
 @dataclass(frozen=True)
 class Parts:
     """Subfolders ``<label>=<number>`` that appear whole or not at all, and never change.
@@ -57,8 +64,7 @@ class Parts:
     @contextmanager
     def publishing(self, number: int, base: bool = False) -> Iterator[str]:
         """Yield a path to write to; it becomes the part if the block succeeds."""
-        with files.temporary_folder(self.spark, f"{self.path}/_staging-{uuid4().hex}") as hidden:
-            staged = f"{hidden}/part"
+        with _staging(self.spark, self.path) as staged:
             yield staged
             if base:
                 files.touch(self.spark, f"{staged}/{_BASE_MARKER}")
@@ -81,3 +87,18 @@ def publish_version(rows: DataFrame, path: str) -> DataFrame:
     with versions.publishing(number, base=True) as staged:
         rows.write.parquet(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(versions.path_of(number))
+
+
+@contextmanager
+def overwriting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Yield a path to write to; it takes the place of ``<folder>/<name>`` if the block succeeds.
+
+    Spark's overwrite mode deletes before it writes. Here a failed write leaves the old output
+    in place, and a replaced one is kept as ``_earlier_<name>=<n>``.
+    """
+    with _staging(spark, folder) as staged:
+        yield staged
+        target, earlier = f"{folder}/{name}", Parts(spark, folder, f"_earlier_{name}")
+        if files.exists(spark, target):
+            files.rename(spark, target, earlier.path_of(earlier.next_number()))
+        files.rename(spark, staged, target)

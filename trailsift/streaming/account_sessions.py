@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.functions.search import is_account, is_failure
 from trailsift.functions.times import instant
@@ -12,7 +11,7 @@ from trailsift.operators.extract import having
 from trailsift.operators.sessions import busy_spans, merge_spans
 from trailsift.stores.keyed_table import KeyedTable
 from trailsift.stores.scratch import cached
-from trailsift.streaming.runner import start_batches
+from trailsift.streaming.runner import StreamJob
 
 _HOST = ["host_name"]
 _KEYS = ["host_name", "start_ts"]
@@ -22,7 +21,7 @@ _SESSIONS = """
 """
 
 
-class AccountSessions:
+class AccountSessions(StreamJob):
     """Merges each batch into the table ``sessions``.
 
     ``session_window`` needs a watermark and drops what falls behind it. Here a late event
@@ -36,20 +35,19 @@ class AccountSessions:
         output_dir: str,
         gap: timedelta = timedelta(minutes=30),
     ):
+        super().__init__(output_dir)
         self._account = account
-        self._output_dir = output_dir
         self._gap = gap
         self._sessions = KeyedTable(spark, f"{output_dir}/sessions", _SESSIONS, _KEYS)
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        own = having(events.where(is_account(self._account)), "host_name", "ts")
-        rows = own.select(*_HOST, "ts", "outcome")
-        return start_batches(rows, self._output_dir, self._store, every)
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        own = having(arriving.where(is_account(self._account)), "host_name", "ts")
+        return own.select(*_HOST, "ts", "outcome")
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self._sessions.batches:
             return
         counts = {"documents": F.count("*"), "failures": F.count_if(is_failure())}

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.functions.search import is_account
 from trailsift.operators.indices import IndexSet, list_indices
 from trailsift.schemas import ARRIVAL
 from trailsift.sources.exports import BLANK, CORRUPT, SOUND, parse_lines
 from trailsift.stores.log_table import LogTable
-from trailsift.streaming.runner import start_batches
+from trailsift.streaming.runner import StreamJob
 
 
-class ExportIngest:
+class ExportIngest(StreamJob):
     """Appends documents and corrupt lines to the table ``logs``.
 
     A line may come again at any time. Keeping every line's key in streaming state would grow
@@ -20,12 +19,12 @@ class ExportIngest:
     """
 
     def __init__(self, spark: SparkSession, account: str, output_dir: str):
+        super().__init__(output_dir)
         self._account = account
-        self._output_dir = output_dir
         self.table = LogTable(spark, f"{output_dir}/logs")
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(lines, self._output_dir, self._store, every)
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return arriving
 
     def result(self) -> DataFrame:
         """For each index, how many lines are loaded and quarantined."""
@@ -42,7 +41,7 @@ class ExportIngest:
             )
         )
 
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self.table.loads:
             return
         new_lines = batch.dropDuplicates([*ARRIVAL])

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.functions.search import is_account
 from trailsift.functions.text import action_of
 from trailsift.operators.extract import having
 from trailsift.schemas import ARRIVAL
 from trailsift.stores.keyed_table import KeyedTable
-from trailsift.streaming.runner import start_batches
+from trailsift.streaming.runner import StreamJob
 
 _HOSTS = """
     host_name string, documents bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,
@@ -17,30 +16,31 @@ _HOSTS = """
 """
 
 
-class HostInventory:
+class HostInventory(StreamJob):
     """Keeps one row for each host in Spark's state, and upserts the changed ones into ``hosts``."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, account: str, output_dir: str):
+        super().__init__(output_dir)
         self._account = account
-        self._output_dir = output_dir
         self._hosts = KeyedTable(spark, f"{output_dir}/hosts", _HOSTS, ["host_name"])
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        own = having(events.where(is_account(self._account)), "host_name")
-        hosts = own.groupBy("host_name").agg(
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        own = having(arriving.where(is_account(self._account)), "host_name")
+        return own.groupBy("host_name").agg(
             F.count("*").alias("documents"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.max_by(action_of("message"), F.struct("ts", *ARRIVAL)).alias("last_action"),
         )
-        return start_batches(hosts, self._output_dir, self._store, every, output_mode="update")
 
     def result(self) -> DataFrame:
         return self._hosts.read()
 
-    def _store(self, changed: DataFrame, batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self._hosts.batches:
             # The table has this batch, but the state advances only if its rows are computed.
-            changed.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
         else:
-            self._hosts.upsert(batch_no, changed)
+            self._hosts.upsert(batch_no, batch)

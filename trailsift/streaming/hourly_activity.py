@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.functions.search import is_account, is_failure
 from trailsift.functions.times import floor_time, instant
@@ -14,7 +13,7 @@ from trailsift.schemas import ARRIVAL
 from trailsift.stores.keyed_table import KeyedTable
 from trailsift.stores.parts import Parts
 from trailsift.stores.scratch import cached
-from trailsift.streaming.runner import start_batches
+from trailsift.streaming.runner import StreamJob
 
 _KEYS = ["host_name", "hour_start"]
 _COUNTS = ["documents", "failures", "late_documents"]
@@ -28,7 +27,7 @@ _LATE_ROWS = """
 """
 
 
-class HourlyActivity:
+class HourlyActivity(StreamJob):
     """Adds each batch to the table ``hours`` and writes its late events to ``late_rows``.
 
     A watermark would drop events according to the order in which they happen to arrive.
@@ -42,18 +41,17 @@ class HourlyActivity:
         output_dir: str,
         late_after: timedelta = timedelta(hours=24),
     ):
+        super().__init__(output_dir)
         self._account = account
-        self._output_dir = output_dir
         self._late_after = late_after
         self._hours = KeyedTable(spark, f"{output_dir}/hours", _HOURS, _KEYS)
         self._late = Parts(spark, f"{output_dir}/late_rows", "batch_no")
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        own = having(events.where(is_account(self._account)), "ts").fillna({"host_name": UNKNOWN})
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        own = having(arriving.where(is_account(self._account)), "ts").fillna({"host_name": UNKNOWN})
         is_late = (F.col("ingested_at") > F.col("ts") + F.lit(self._late_after)).eqNullSafe(True)
         rows = own.select(*ARRIVAL, "host_name", "ts", "ingested_at", "outcome")
-        rows = rows.withColumn("is_late", is_late)
-        return start_batches(rows, self._output_dir, self._store, every)
+        return rows.withColumn("is_late", is_late)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -61,7 +59,7 @@ class HourlyActivity:
     def late_rows(self) -> DataFrame:
         return self._late.read_parquet(_LATE_ROWS).drop("batch_no")
 
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             if batch_no not in self._late:
                 with self._late.publishing(batch_no) as path:

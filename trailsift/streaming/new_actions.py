@@ -1,16 +1,15 @@
 """Report each action of an account on each host once ever, as documents arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.jobs.rules import once_ever
 from trailsift.operators.extract import account_actions, shape_report
 from trailsift.schemas import ARRIVAL, REPORT_COLUMNS
 from trailsift.stores.report import Report
-from trailsift.streaming.runner import start_batches
+from trailsift.streaming.runner import StreamJob
 
 
-class NewActions:
+class NewActions(StreamJob):
     """Appends to the CSV ``report``, which is also the memory of what has been reported.
 
     Streaming ``dropDuplicates`` would send every row of a flooding action to one task. A batch
@@ -20,18 +19,17 @@ class NewActions:
     def __init__(
         self, spark: SparkSession, account: str, output_dir: str, earlier_report: str | None = None
     ):
+        super().__init__(output_dir)
         self._account = account
-        self._output_dir = output_dir
         self._report = Report(spark, f"{output_dir}/report", earlier_report)
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        actions = account_actions(events, self._account).select(*REPORT_COLUMNS, "seq")
-        return start_batches(actions, self._output_dir, self._store, every)
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return account_actions(arriving, self._account).select(*REPORT_COLUMNS, "seq")
 
     def result(self) -> DataFrame:
         """All rows that the stream has reported."""
         return shape_report(self._report.rows_of(self._report.runs.live()))
 
-    def _store(self, actions: DataFrame, _batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         # A batch that is repeated after a stop finds its pairs in the report and adds nothing.
-        self._report.append(once_ever(actions, self._report.rows(), ARRIVAL))
+        self._report.append(once_ever(batch, self._report.rows(), ARRIVAL))

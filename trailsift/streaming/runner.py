@@ -1,6 +1,6 @@
 """Reading files as they land, and handing each batch to a job exactly once."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +10,7 @@ from trailsift.stores.scratch import scratch_scope
 
 
 def read_arriving(
-    spark: SparkSession, path: str, schema: str, source_format: str = "parquet", **options: str
+    spark: SparkSession, path: str, schema: str, source_format: str = "parquet", **options
 ) -> DataFrame:
     """A stream of the files in a folder, or of one file.
 
@@ -19,32 +19,50 @@ def read_arriving(
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so the name is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.format(source_format).schema(schema).options(**options).load(path)
+    given = {name: value for name, value in options.items() if value is not None}
+    return spark.readStream.format(source_format).schema(schema).options(**given).load(path)
 
 
-def start_batches(
-    rows: DataFrame,
-    output_dir: str,
-    store: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``store`` for each batch, at intervals such as "1 minute" or until caught up.
+class StreamJob(ABC):
+    """A stream that keeps its tables, and the checkpoint that numbers their batches, in one folder.
 
-    After a restart Spark repeats the unfinished batch with the same rows and number. Each job
-    publishes under that number, and skips what is already there. The checkpoint lies beside
-    the tables because their numbers are meaningful only together.
+    After a restart Spark repeats the unfinished batch with the same rows and number, so
+    ``store`` must add nothing that it has already published.
     """
 
-    def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
+    output_mode = "append"
+
+    def __init__(self, output_dir: str):
+        self._checkpoint = f"{output_dir}/checkpoint"
+
+    @abstractmethod
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        """The streaming part of the job."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        """Merge a batch of prepared rows into the tables."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's table as it stands now."""
+
+    def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Take a batch at intervals such as "1 minute", or else until the job has caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(arriving)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(self._store_and_tidy)
+            .start()
+        )
+
+    def run(self, arriving: DataFrame, every: str | None = None) -> DataFrame:
+        self.start(arriving, every).awaitTermination()
+        return self.result()
+
+    def _store_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(batch.sparkSession):
-            store(batch, batch_no)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(store_and_tidy)
-        .start()
-    )
+            self.store(batch, batch_no)

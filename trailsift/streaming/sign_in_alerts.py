@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailsift.analytics.sign_ins import failures_then_success, sign_in_attempts
 from trailsift.functions.search import is_failure
@@ -13,14 +12,14 @@ from trailsift.operators.joins import join_lookup
 from trailsift.schemas import ACCOUNT_HOST, ARRIVAL
 from trailsift.stores.keyed_table import KeyedTable
 from trailsift.stores.parts import Parts
-from trailsift.streaming.runner import start_batches
+from trailsift.streaming.runner import StreamJob
 
 _SIGN_IN = "index_name string, seq bigint, user_name string, host_name string, ts timestamp_ntz"
 _ATTEMPTS = f"{_SIGN_IN}, outcome string"
 _ALERTS = f"{_SIGN_IN}, failures bigint, first_failure_ts timestamp_ntz"
 
 
-class SignInAlerts:
+class SignInAlerts(StreamJob):
     """Keeps all sign-ins in ``attempts`` and upserts into ``alerts``.
 
     A refusal can arrive long after the success that it preceded. Each batch therefore checks
@@ -34,19 +33,19 @@ class SignInAlerts:
         within: timedelta = timedelta(minutes=10),
         min_failures: int = 3,
     ):
-        self._output_dir = output_dir
+        super().__init__(output_dir)
         self._within = within
         self._min_failures = min_failures
         self._attempts = Parts(spark, f"{output_dir}/attempts", "batch_no")
         self._alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERTS, ARRIVAL)
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(sign_in_attempts(events), self._output_dir, self._store, every)
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return sign_in_attempts(arriving)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no not in self._attempts:
             with self._attempts.publishing(batch_no) as path:
                 batch.write.parquet(path)

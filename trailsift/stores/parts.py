@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailsift.stores import files
 
@@ -15,7 +14,7 @@ _BASE_MARKER = "_REPLACES_EARLIER"
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().where(F.lit(False))
+    return spark.createDataFrame([], schema).limit(0)
 
 
 @contextmanager

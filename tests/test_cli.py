@@ -36,6 +36,8 @@ COMMANDS = {
     "stream_account_sessions": "stream-sessions --documents {documents}",
     "stream_failures_then_success": "stream-alerts --documents {documents}",
     "stream_export_ingest": "stream-dump --dump {dump}",
+    "rare_actions": "analyze rare_actions --documents {documents} --account sa",
+    "activity_times": "analyze activity_times --documents {documents}",
     "record_gaps": "query record_gaps --data-dir {snapshot}",
 }
 

@@ -49,6 +49,8 @@ def test_key_growth(spark, data_dir):
     assert_counts_are_close(estimates.approx_key_growth(spark, data_dir), exact(data_dir, query))
 
 
+# Only the large snapshot has more distinct pairs than the sketch can hold.
+@pytest.mark.parametrize("data_dir", ["odd_dir", "large_dir"], indirect=True)
 def test_heavy_pairs(spark, data_dir):
     truth = Counter(exact(data_dir, f"SELECT host_name, short_message FROM {sql.filled('flat')}"))
     total = truth.total()

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import START, bag, column, document, events_of, minutes, run_sql
@@ -39,7 +38,7 @@ def test_stored_classifier_reads_both_languages(spark, tmp_path):
     texts = {"Door 1 opened.": 1, "Дверь 2 открыта.": 1, "Disk wiped.": -2, "Диск стёрт.": -2}
     events = events_of(spark, [document(text, event_id=code) for text, code in texts.items()])
     assert event_codes.classify_events(events, minutes(1), str(tmp_path)).isEmpty()
-    model = PipelineModel.load(f"{tmp_path}/model/version=000001")
+    model = event_codes.load_model(spark, str(tmp_path))
     later = events_of(spark, [document("ДВЕРЬ 77 открыта"), document("Second disk wiped")])
     assert [row.predicted_id for row in event_codes.predict(model, later).collect()] == [1, -2]
 

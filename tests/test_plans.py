@@ -1,44 +1,63 @@
 """Every plan against its DuckDB SQL, on sample data, on awkward rows and on no rows."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, document, write_snapshot
 from trailsift.plans.registry import all_plans, sql_of
+from trailsift.session import session_setting
 
 PLANS = all_plans()
 EXACT = [name for name, plan in PLANS.items() if sql_of(plan)]
 INEXACT = [name for name in PLANS if name not in EXACT]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, sql_of(PLANS[name]))
+def side_by_side(request, check):
+    """Runs the check for each selected plan. One small plan would leave most cores idle."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = {item.callspec.params["name"] for item in tests}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, PLANS[name]) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(plan):
+        assert_matches_sql(plan(spark, data_dir), data_dir, sql_of(plan))
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    # The odd rows stay spread over partitions, as large data would be.
+    may_coalesce = str(request.param != "odd_dir")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", may_coalesce):
+        return side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", INEXACT)
-def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).collect() == []
+@pytest.fixture(scope="module")
+def results_of_no_events(request, spark, empty_dir):
+    return side_by_side(request, lambda plan: plan(spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_one_kind_of_event_is_enough_to_learn_from(spark, tmp_path, name):
+def test_nothing_is_estimated_from_empty_tables(results_of_no_events, name):
+    assert results_of_no_events[name].result() == []
+
+
+@pytest.fixture(scope="module")
+def results_of_one_event(request, spark, tmp_path_factory):
     documents = [document("", event_id=code, workstation="pc") for code in (7, None)]
-    rows = PLANS[name](spark, write_snapshot(tmp_path, winlog_docs=documents)).collect()
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    data_dir = write_snapshot(tmp_path_factory.mktemp("single"), winlog_docs=documents)
+    return side_by_side(request, lambda plan: plan(spark, data_dir).collect())
+
+
+@pytest.mark.parametrize("name", INEXACT)
+def test_one_kind_of_event_is_enough_to_learn_from(results_of_one_event, name):
+    values = [value for row in results_of_one_event[name].result() for value in row]
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))

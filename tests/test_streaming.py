@@ -10,6 +10,7 @@ from tests.support import arrow_table, assert_matches_sql, bag, column, document
 from trailsift import schemas
 from trailsift.operators.extract import flatten
 from trailsift.plans import steps, streams
+from trailsift.session import SETTINGS
 from trailsift.sources.snapshot import Snapshot
 from trailsift.stores import files
 from trailsift.stores.log_table import quarantined_lines
@@ -95,6 +96,29 @@ def test_each_new_action_is_reported_once(spark, odd_dir, tmp_path, monkeypatch)
     assert bag(reported) <= bag(run_sql(odd_dir, steps.SHAPE_REPORT_SQL).fetchall())
 
 
+def test_a_running_stream_picks_up_files_in_indices_seen_before(spark, tmp_path, configure):
+    def land(name, *messages):
+        table = arrow_table("winlog_docs", map(document, messages)).drop_columns("index_name")
+        pq.write_table(table, tmp_path / name)
+        (tmp_path / name).rename(folder / name)
+
+    configure({key: value for key, value in SETTINGS.items() if "stateStore" in key})
+    folder = tmp_path / "in" / "index_name=007"
+    folder.mkdir(parents=True)
+    land("1.parquet", "Opened. 1", "Opened. 2")
+    job = NewActions(spark, "sa", f"{tmp_path}/out")
+    events = flatten(read_arriving(spark, f"{tmp_path}/in", schemas.DOCUMENTS))
+    query = job.start(events, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land("2.parquet", "Opened. 3", "Closed. 4")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    reported = job.result().select("index_name", "message")
+    assert bag(reported) == bag([("007", "Opened. 1"), ("007", "Closed. 4")])
+
+
 def test_a_late_event_unites_two_sessions(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, lambda out: AccountSessions(spark, "sa", out))
     assert inbox.deliver([document(ts=minutes(at)) for at in (0, 60, 500)]).count() == 3

@@ -95,6 +95,7 @@ def host_discovery_curve(events: DataFrame, account: str) -> DataFrame:
     own = having(events.where(is_account(account)), "host_name", "ts")
     day = F.col("event_day")
     host_days = own.select("host_name", F.to_date("ts").alias("event_day")).distinct()
+    # A host has one row for each day here, however busy it is.
     days_of_host = Window.partitionBy("host_name").orderBy(day)
     # A visit keeps its host in the weekly count for seven days, or until the host's next visit.
     visits = host_days.select(
@@ -120,6 +121,7 @@ def volume_spikes(
     """Days on which an account had over ``factor`` times its usual events on a host."""
     timed = having(events, *ACCOUNT_HOST, "ts").withColumn("event_day", F.to_date("ts"))
     daily = timed.groupBy(*ACCOUNT_HOST, "event_day").agg(F.count("*").alias("documents"))
+    # A pair has one row for each day here, however busy it is.
     days_before = Window.partitionBy(*ACCOUNT_HOST).orderBy(F.unix_date("event_day"))
     history = F.sum("documents").over(days_before.rangeBetween(-history_days, -1))
     first_day = timed.agg(F.min("event_day")).scalar()

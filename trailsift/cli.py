@@ -8,8 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import labels, schemas
+from trailsift.analytics import (
+    accounts,
+    actions,
+    activity,
+    estimates,
+    hosts,
+    messages,
+    quality,
+    sign_ins,
+)
 from trailsift.functions.search import is_account
 from trailsift.jobs import audit, reports, rules, tables
+from trailsift.models import host_clusters, message_templates, unusual_days
 from trailsift.operators.extract import flatten
 from trailsift.operators.indices import list_indices, named_by_folder
 from trailsift.plans.registry import all_plans
@@ -29,6 +40,47 @@ from trailsift.streaming.sign_in_alerts import SignInAlerts
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame]
 
+_ACCOUNT_ANALYSES = (
+    accounts.account_blind_spots,
+    accounts.account_spellings,
+    accounts.shared_account_attribution,
+    actions.action_transitions,
+    actions.new_action_context,
+    actions.rare_actions,
+    actions.review_sample,
+    activity.activity_rollup,
+    activity.host_discovery_curve,
+    hosts.host_name_variants,
+    hosts.host_profiles,
+    hosts.similar_hosts,
+    messages.message_fields,
+    messages.source_addresses,
+    quality.field_completeness,
+    sign_ins.account_origins,
+    sign_ins.exposure_spread,
+    sign_ins.linked_host_groups,
+    sign_ins.paths_to_account_hosts,
+    unusual_days.unusual_host_days,
+)
+_FLEET_ANALYSES = (
+    accounts.concurrent_hosts,
+    actions.action_families,
+    actions.action_templates,
+    activity.activity_sessions,
+    activity.activity_times,
+    activity.off_hours_activity,
+    activity.volume_spikes,
+    estimates.approx_hosts_per_account,
+    estimates.heavy_host_actions,
+    host_clusters.host_behaviour_clusters,
+    message_templates.learned_message_templates,
+    quality.fast_clocks,
+    quality.ingest_lag_quantiles,
+    quality.record_gaps,
+    sign_ins.host_rank,
+)
+_ANALYSES = {analysis.__name__: analysis for analysis in _ACCOUNT_ANALYSES + _FLEET_ANALYSES}
+
 _OPTIONS = {
     "--output": {"required": True, "help": "folder that the job writes into"},
     "--documents": {"required": True, "help": "file or folder of nested documents"},
@@ -52,6 +104,7 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up)"},
     "--batch-bytes": {"type": int, "help": "input size of a batch (default: all that is new)"},
     "--data-dir": {"required": True, "help": "folder of the snapshot's tables"},
+    "analysis": {"choices": _ANALYSES, "metavar": "ANALYSIS", "help": "one of: %(choices)s"},
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of: %(choices)s"},
 }
 _DOCUMENTS = ("--documents", "--format")
@@ -248,6 +301,14 @@ def stream_dump(spark: SparkSession, args: Args) -> DataFrame:
     return job.run(named_by_folder(lines), args.every)
 
 
+@_command("analysis", *_DOCUMENTS, "--account")
+def analyze(spark: SparkSession, args: Args) -> DataFrame:
+    """Run an analysis of the documents for any account and store its result as Parquet."""
+    analysis, events = _ANALYSES[args.analysis], _events(spark, args)
+    result = analysis(events, args.account) if analysis in _ACCOUNT_ANALYSES else analysis(events)
+    return publish_version(result, f"{args.output}/{args.analysis}")
+
+
 @_command("plan", "--data-dir")
 def query(spark: SparkSession, args: Args) -> DataFrame:
     """Run a ready-made query over a snapshot and store its result as Parquet."""

@@ -13,7 +13,6 @@ from trailsift.stores.log_table import LogTable, loaded_documents
 from trailsift.stores.parts import Parts, publish_version
 from trailsift.stores.scratch import materialize
 
-_SEEN_KEYS = "host_name string, short_message string"
 _ACCOUNT_HOSTS = """
     user_name string, host_name string, documents bigint,
     first_ts timestamp_ntz, last_ts timestamp_ntz, change_kind string
@@ -60,8 +59,8 @@ def clean_documents(documents: DataFrame, output_dir: str) -> DataFrame:
 def update_seen_keys(reported: DataFrame, found: DataFrame, output_dir: str) -> DataFrame:
     """Merge a report's pairs and a run's pairs into the stored set ``seen_keys``."""
     path = f"{output_dir}/seen_keys"
-    stored = Parts(found.sparkSession, path, "version").read_parquet(_SEEN_KEYS).drop("version")
-    return publish_version(merge_keys(stored.unionByName(reported), found), path)
+    stored = Parts(found.sparkSession, path, "version").read_parquet(schemas.SEEN_KEYS)
+    return publish_version(merge_keys(stored.drop("version").unionByName(reported), found), path)
 
 
 def upsert_account_hosts(events: DataFrame, indices: DataFrame, output_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.text import letter_words, mask_numbers
@@ -51,10 +51,20 @@ def predict(model: PipelineModel, documents: DataFrame) -> DataFrame:
     return scored.select(*documents.columns, F.col("code").cast("int").alias("predicted_id"))
 
 
+def _versions(spark: SparkSession, output_dir: str) -> Parts:
+    return Parts(spark, f"{output_dir}/model", "version")
+
+
+def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+    """The model that ``classify_events`` last stored, for ``predict`` on later documents."""
+    versions = _versions(spark, output_dir)
+    return PipelineModel.load(versions.path_of(versions.next_number() - 1))
+
+
 def classify_events(events: DataFrame, trained_until: datetime, output_dir: str) -> DataFrame:
     """Learn from the coded documents before ``trained_until`` and predict all the others.
 
-    The model is stored as the next version under ``model``, for ``PipelineModel.load``.
+    The model is stored as the next version under ``model``.
     """
     documents = having(events, "message")
     is_training = F.isnotnull("event_id") & (F.col("ts") < instant(trained_until)).eqNullSafe(True)
@@ -63,7 +73,7 @@ def classify_events(events: DataFrame, trained_until: datetime, output_dir: str)
     model = train(documents.where(is_training).select(*columns).distinct())
     if model is None:
         return others.limit(0).select(*ARRIVAL, "event_id", F.col("event_id").alias("predicted_id"))
-    versions = Parts(events.sparkSession, f"{output_dir}/model", "version")
+    versions = _versions(events.sparkSession, output_dir)
     with versions.publishing(versions.next_number(), base=True) as path:
         model.save(path)
     return predict(model, others).drop("message")

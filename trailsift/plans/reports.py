@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsift import labels
 from trailsift.jobs import reports
 from trailsift.labels import DEFAULT_ACCOUNT, DEFAULT_DOMAIN
 from trailsift.plans import sql_views as sql
@@ -21,16 +20,8 @@ HOST_INVENTORY_SQL = f"""
     hosts AS (
         SELECT * FROM own SEMI JOIN index_catalog USING (index_name)
         WHERE host_name IS NOT NULL {sql.first_per("host_name")}
-    ),
-    report AS (
-        SELECT list_concat(
-            [printf('{labels.HOST_REPORT_TITLE}', 'sa'), repeat('=', 50), ''],
-            list(printf('{labels.HOST_REPORT_LINE}', host_name, 'sa') ORDER BY index_name, seq),
-            ['', repeat('=', 50), printf('{labels.HOST_REPORT_TOTAL}', count(*))]
-        ) AS lines
-        FROM hosts
     )
-    SELECT generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line_text FROM report
+    {sql.host_report("hosts")}
 """
 
 

@@ -1,7 +1,7 @@
 """Common table expressions that the plans' DuckDB SQL builds on."""
 
 from trailsift.functions.text import WHITE_SPACE
-from trailsift.labels import UNKNOWN
+from trailsift.labels import HOST_REPORT_LINE, HOST_REPORT_TITLE, HOST_REPORT_TOTAL, UNKNOWN
 
 SPACES = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
 REPORT_COLUMNS = "host_name, user_name, index_name, short_message, message"
@@ -40,6 +40,21 @@ def first_per(keys: str, order: str = "index_name, seq") -> str:
     return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1"
 
 
+def host_report(hosts: str) -> str:
+    """A query for the numbered lines of the host report, given each host's first event."""
+    return f"""
+        SELECT generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line_text
+        FROM (
+            SELECT list_concat(
+                [printf('{HOST_REPORT_TITLE}', 'sa'), repeat('=', 50), ''],
+                list(printf('{HOST_REPORT_LINE}', host_name, 'sa') ORDER BY index_name, seq),
+                ['', repeat('=', 50), printf('{HOST_REPORT_TOTAL}', count(*))]
+            ) AS lines
+            FROM {hosts}
+        )
+    """
+
+
 EVENTS = f"""
     flat AS (
         SELECT index_name, seq, ts, ingested_at, message, outcome, host.name AS host_name,

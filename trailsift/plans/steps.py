@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.functions import text
 from trailsift.functions.search import is_account
+from trailsift.jobs import reports
 from trailsift.labels import DEFAULT_ACCOUNT, HOST_REPORT_LINE
 from trailsift.operators import dedup, extract, indices
 from trailsift.operators.ordered import with_position
@@ -177,6 +178,15 @@ FORMAT_HOST_LINE_SQL = f"""
 """
 
 
+def write_host_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the host report over all stored indices, whether they are listed or not."""
+    hosts = first_per_host(spark, data_dir)
+    return reports.write_host_report(hosts, DEFAULT_ACCOUNT, scratch_path(spark, "hosts"))
+
+
+WRITE_HOST_REPORT_SQL = sql.host_report(f"({FIRST_PER_HOST_SQL})")
+
+
 def first_per_host_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's first document of each action on each host."""
     return dedup.keep_first(_own_actions(spark, data_dir), HOST_ACTION)

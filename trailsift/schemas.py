@@ -13,6 +13,7 @@ RESULT_PAGES = "scan_id bigint, index_name string, page_no bigint, body string"
 INDEX_CATALOG = "index_name string, created_at timestamp_ntz"
 LEDGER_LINES = "line_no bigint, raw_line string"
 SEARCH_CLAUSES = "search_id bigint, clause_kind string, field_path string, query_text string"
+SEEN_KEYS = "host_name string, short_message string"
 REPORT = """
     host_name string, user_name string, index_name string, short_message string, message string
 """

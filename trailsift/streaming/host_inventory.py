@@ -8,7 +8,7 @@ from trailsift.functions.text import action_of
 from trailsift.operators.extract import having
 from trailsift.schemas import ARRIVAL
 from trailsift.stores.keyed_table import KeyedTable
-from trailsift.streaming.runner import StreamJob
+from trailsift.streaming.runner import StreamJob, advance_state
 
 _HOSTS = """
     host_name string, documents bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,
@@ -40,7 +40,6 @@ class HostInventory(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self._hosts.batches:
-            # The table has this batch, but the state advances only if its rows are computed.
-            batch.write.format("noop").mode("append").save()
+            advance_state(batch)
         else:
             self._hosts.upsert(batch_no, batch)

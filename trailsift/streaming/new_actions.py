@@ -1,35 +1,51 @@
 """Report each action of an account on each host once ever, as documents arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailsift.jobs.rules import once_ever
-from trailsift.operators.extract import account_actions, shape_report
-from trailsift.schemas import ARRIVAL, REPORT_COLUMNS
-from trailsift.stores.report import Report
-from trailsift.streaming.runner import StreamJob
+from trailsift.operators.dedup import exclude_known, keep_first
+from trailsift.operators.extract import account_actions
+from trailsift.schemas import HOST_ACTION, REPORT_COLUMNS, SEEN_KEYS
+from trailsift.stores.parts import Parts, publish_version
+from trailsift.stores.report import Report, read_foreign_report, report_keys
+from trailsift.streaming.runner import StreamJob, advance_state
 
 
 class NewActions(StreamJob):
-    """Appends to the CSV ``report``, which is also the memory of what has been reported.
+    """Remembers each pair in Spark's state and appends the new ones to the CSV ``report``.
 
-    Streaming ``dropDuplicates`` would send every row of a flooding action to one task. A batch
-    aggregation combines them first, and picks the earliest row of the batch.
+    ``dropDuplicates`` would send every row of a flooding action to one task, so the state is
+    an aggregation, which combines them first. "Once ever" rules out a watermark: the state
+    grows as the report does. The pairs of ``earlier_report`` are copied once, to ``earlier_keys``.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, account: str, output_dir: str, earlier_report: str | None = None
     ):
         super().__init__(output_dir)
         self._account = account
-        self._report = Report(spark, f"{output_dir}/report", earlier_report)
+        self._report = Report(spark, f"{output_dir}/report")
+        self._earlier_keys = Parts(spark, f"{output_dir}/earlier_keys", "version")
+        if earlier_report is not None and not self._earlier_keys.numbers():
+            keys = report_keys(read_foreign_report(spark, earlier_report)).distinct()
+            publish_version(keys, self._earlier_keys.path)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return account_actions(arriving, self._account).select(*REPORT_COLUMNS, "seq")
+        actions = account_actions(arriving, self._account).select(*REPORT_COLUMNS, "seq")
+        # In a stream this is the start of the batch, and stays the same if the batch is repeated.
+        actions = actions.withColumn("batch_time", F.current_timestamp())
+        is_first_batch = F.min("batch_time") == F.max("batch_time")
+        return keep_first(actions, HOST_ACTION, is_new=is_first_batch).where("is_new")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        if batch_no in self._report.runs:
+            advance_state(batch)
+        else:
+            known = self._earlier_keys.read_parquet(SEEN_KEYS).select(*HOST_ACTION)
+            self._report.append(exclude_known(batch, known), run_no=batch_no)
 
     def result(self) -> DataFrame:
         """All rows that the stream has reported."""
-        return shape_report(self._report.rows_of(self._report.runs.live()))
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        # A batch that is repeated after a stop finds its pairs in the report and adds nothing.
-        self._report.append(once_ever(batch, self._report.rows(), ARRIVAL))
+        return self._report.rows()

@@ -23,6 +23,11 @@ def read_arriving(
     return spark.readStream.format(source_format).schema(schema).options(**given).load(path)
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Compute a repeated batch that is already stored, since only that updates Spark's state."""
+    batch.write.format("noop").mode("append").save()
+
+
 class StreamJob(ABC):
     """A stream that keeps its tables, and the checkpoint that numbers their batches, in one folder.
 

@@ -153,5 +153,5 @@ def test_bloom_filter_knows_every_key_and_few_others(spark):
     bloom = build_filter(keys.where("id < 20000").select("a", "b"))
     probed = probe_filter(keys, ["a", "b"], bloom).groupBy(F.col("id") < 20_000)
     rates = dict(probed.agg(F.avg(F.col("maybe_known").cast("int"))).collect())
-    assert rates[True] == 1 and rates[False] < 0.01
-    assert bloom.count() < 20_000 / 3
+    assert rates[True] == 1 and rates[False] < 0.005
+    assert bloom.count() * 64 < 20_000 * 2

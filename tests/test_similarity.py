@@ -50,8 +50,9 @@ def assert_peers_are_near_best(found, sets, tolerance):
         assert similarity >= max(0.5, best[name] - tolerance)
 
 
-def test_links_connect_what_all_pairs_would(spark):
-    sets = related_sets(4, [*range(1, 31), *range(1, 31), 200], vocabulary=400)
+@pytest.mark.parametrize("sizes", [[3, 12, 14, 25], [*range(1, 31), *range(1, 31), 200]])
+def test_links_connect_what_all_pairs_would(spark, sizes):
+    sets = related_sets(4, sizes, vocabulary=400)
     alike = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.7]
     assert groups(sets, links_of(spark, sets)) == groups(sets, alike)
 
@@ -64,6 +65,13 @@ def test_a_large_family_gets_a_linear_number_of_links(spark, shared_words):
     assert len(links) <= 3 * len(sets)
 
 
+def test_large_variants_of_one_wording_are_not_compared_pair_by_pair(spark):
+    sets = {f"s{n}": {*map(str, range(20)), f"kind{n % 3}", f"own{n // 3}"} for n in range(1500)}
+    links = links_of(spark, sets)
+    assert len(groups(sets, links)) == 1
+    assert len(links) <= 3 * len(sets)
+
+
 @pytest.mark.parametrize("tolerance", [1e-9, 0.1])
 def test_every_set_gets_a_peer_near_its_best(spark, tolerance):
     sets = related_sets(5, [*range(1, 16)] * 12, vocabulary=30)

@@ -1,6 +1,6 @@
 """Incremental audits: report the actions in the indices that no earlier run has finished.
 
-Every function returns the rows that its run appended, as read back from the report.
+Every audit returns the rows that its run appended, as read back from the report.
 """
 
 from collections.abc import Sequence
@@ -180,8 +180,9 @@ def backfill_late_documents(
     is_late = F.coalesce(F.col("ingested_at") >= instant(closed_at), F.lit(False))
     actions = actions.select(*REPORT_COLUMNS, "seq", is_late.alias("is_late"))
     missed = keep_first(actions, HOST_ACTION, all_late=F.bool_and("is_late")).where("all_late")
-    run_no = audit.report.append(exclude_known(missed, report_keys(audit.report.rows())))
-    return shape_report(audit.report.rows_of([run_no]))
+    missed = materialize(exclude_known(missed, report_keys(audit.report.rows())), "missed")
+    written = [] if missed.isEmpty() else [audit.report.append(missed)]
+    return shape_report(audit.report.rows_of(written))
 
 
 def compact_report(audit: Audit) -> DataFrame:

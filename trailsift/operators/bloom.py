@@ -1,6 +1,6 @@
-"""A Bloom filter kept as a table of 64-bit words, so that it may outgrow any one machine.
+"""A Bloom filter kept as a table of 512-bit blocks, so that it may outgrow any one machine.
 
-All bits of a key lie in one word. Building is one aggregation and probing is one join.
+A key sets one bit in each word of one block. Building is one aggregation and probing is one join.
 """
 
 import math
@@ -9,37 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Together these give about one false positive in 200.
-_BITS_PER_KEY = 16
-_BITS_SET = 6
+from trailsift.functions.search import all_of
 
+# Together these give about one false positive in 500.
+_BITS_PER_KEY = 14
+_WORDS_PER_BLOCK = 8
 
-def _word_no(keys: Sequence[str], words: Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), words)
 
+def _block_no(keys: Sequence[str], blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(*keys), blocks)
 
-def _pattern(keys: Sequence[str]) -> Column:
-    digest = F.xxhash64(F.lit("pattern"), *keys)
-    pattern = F.lit(0).cast("bigint")
-    for i in range(_BITS_SET):
-        bit = F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int")
-        pattern = pattern.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    return pattern
+
+def _bit_in_word(keys: Sequence[str], word: int) -> Column:
+    return F.shiftright(F.xxhash64(F.lit("bits"), *keys), 6 * word).bitwiseAND(63).cast("int")
 
 
 def build_filter(keys: DataFrame) -> DataFrame:
-    """The filter of a table of keys: ``word_no``, ``bits`` and the number of ``words``."""
+    """The filter of a table of keys: ``block_no``, its ``words``, and the number of ``blocks``."""
     distinct_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0]
-    words = F.lit(max(1, math.ceil(distinct_keys * _BITS_PER_KEY / 64))).cast("bigint")
-    return keys.groupBy(_word_no(keys.columns, words).alias("word_no")).agg(
-        F.bit_or(_pattern(keys.columns)).alias("bits"), words.alias("words")
+    blocks = F.lit(max(1, math.ceil(distinct_keys * _BITS_PER_KEY / (64 * _WORDS_PER_BLOCK))))
+    words = (
+        F.bit_or(F.call_function("shiftleft", F.expr("1L"), _bit_in_word(keys.columns, word)))
+        for word in range(_WORDS_PER_BLOCK)
+    )
+    return keys.groupBy(_block_no(keys.columns, blocks).alias("block_no")).agg(
+        F.array(*words).alias("words"), blocks.cast("bigint").alias("blocks")
     )
 
 
 def probe_filter(rows: DataFrame, keys: Sequence[str], bloom: DataFrame) -> DataFrame:
     """Add ``maybe_known`` to rows with distinct keys. It is false only for a key that is new."""
-    words = bloom.select("words").limit(1).scalar()
-    placed = rows.withColumn("word_no", _word_no(keys, words))
-    all_set = F.col("bits").bitwiseAND(_pattern(keys)).eqNullSafe(_pattern(keys))
-    found = placed.join(bloom.select("word_no", "bits"), "word_no", "left")
+    placed = rows.withColumn("block_no", _block_no(keys, bloom.agg(F.max("blocks")).scalar()))
+    all_set = all_of(
+        F.getbit(F.col("words")[word], _bit_in_word(keys, word)).eqNullSafe(1)
+        for word in range(_WORDS_PER_BLOCK)
+    )
+    found = placed.join(bloom.select("block_no", "words"), "block_no", "left")
     return found.select(*rows.columns, all_set.alias("maybe_known"))

@@ -5,13 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.operators.graph import connected_components
 from trailsift.operators.joins import join_lookup
-from trailsift.operators.similarity.search import (
-    build_postings,
-    exact_matches,
-    jaccard,
-    size_and_bitmap,
-)
+from trailsift.operators.similarity.min_hash import likely_matches, min_hashes
+from trailsift.operators.similarity.search import exact_matches, jaccard, size_and_bitmap
 from trailsift.stores.scratch import materialize
 
 # A set is small while it has at most this many subsets that can be its overlap with an alike
@@ -19,7 +16,8 @@ from trailsift.stores.scratch import materialize
 _MAX_SUBSETS = 400
 _MAX_SMALL_SIZE = 16
 
-_MIN_NAMED_CLIQUE = 32
+# Among fewer sets than this, skipping comparisons saves less than it costs.
+_MIN_GROUP = 32
 
 
 def alike_links(sets: DataFrame, threshold: float) -> DataFrame:
@@ -70,22 +68,22 @@ def _links_through_subsets(sets: DataFrame, max_size: int, threshold: float) ->
 def _links_by_search(sets: DataFrame, small_size: int, threshold: float) -> DataFrame:
     """Link the large sets to all that are alike.
 
-    Sets that differ only in their few rarest items are a clique, linked without any comparison.
+    A linear pass first connects the crowds of alike sets. The exact search then compares no two
+    sets of one crowd, which is where nearly all alike pairs are.
     """
     members = materialize(sets.select("set_id", F.explode("items").alias("item")), "members")
-    postings = build_postings(members, members.groupBy("set_id").agg(*size_and_bitmap()))
-    postings = materialize(postings, "ranked-members")
-    in_core = jaccard(F.col("rest") - 1, "size", "size") < threshold
-    cores = postings.where(in_core).groupBy("set_id", "size")
-    cores = cores.agg(F.sort_array(F.collect_list("item")).alias("core"))
-    cliques = cores.groupBy("size", "core").agg(
-        F.min("set_id").alias("head"), F.count("*").alias("clique_size")
-    )
-    heads = join_lookup(cores, cliques, ["size", "core"])
-    # Naming small cliques would only scatter the shelves.
-    clique = F.when(F.col("clique_size") >= _MIN_NAMED_CLIQUE, F.col("head"))
-    named = heads.select("set_id", clique.alias("clique"))
-    wanted = F.when(F.col("size") > small_size, threshold)
-    postings = join_lookup(postings, named, ["set_id"]).withColumn("wanted", wanted)
-    across = exact_matches(postings, members, threshold).select("set_id", "other_id")
-    return heads.select("set_id", "head").union(across).toDF("src", "dst")
+    summaries = members.groupBy("set_id").agg(*size_and_bitmap(), min_hashes())
+    seekers = summaries.drop("min_hashes")
+    seekers = seekers.withColumn("wanted", F.when(F.col("size") > small_size, threshold))
+    if sets.count() < _MIN_GROUP:
+        return _as_edges(exact_matches(seekers, members, threshold))
+
+    likely = _as_edges(likely_matches(summaries, members, threshold))
+    groups = connected_components(likely).toDF("set_id", "group")
+    crowds = groups.groupBy("group").count().where(F.col("count") >= _MIN_GROUP)
+    seekers = seekers.join(join_lookup(groups, crowds, ["group"], "left_semi"), "set_id", "left")
+    return _as_edges(exact_matches(seekers, members, threshold)).union(groups)
+
+
+def _as_edges(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr("set_id AS src", "other_id AS dst")

@@ -1,38 +1,14 @@
 """The most similar other set for each set, within a guaranteed tolerance."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.joins import join_lookup
-from trailsift.operators.ordered import running_max, scan_in_order
-from trailsift.operators.similarity.search import (
-    build_postings,
-    exact_matches,
-    size_and_bitmap,
-    with_similarity,
-)
+from trailsift.operators.similarity.min_hash import likely_matches, min_hashes
+from trailsift.operators.similarity.search import exact_matches, size_and_bitmap
 from trailsift.stores.scratch import materialize
 
-_MIN_HASHES = 32
-_SIGNATURE_LENGTH = 8
-
-
-def _likely_pairs(sets: DataFrame) -> DataFrame:
-    """Sets that are next to each other when sorted by some of their min-hashes (Charikar, 2002)."""
-
-    def signature(start: int) -> Column:
-        picks = ((start + 5 * step) % _MIN_HASHES for step in range(_SIGNATURE_LENGTH))
-        return F.expr(f"array({', '.join(f'min_hashes[{pick}]' for pick in picks)})")
-
-    signatures = F.array(*map(signature, range(0, _MIN_HASHES, 2)))
-    placed = sets.select("set_id", "size", F.posexplode(signatures).alias("order_no", "signature"))
-    previous = running_max(F.struct("signature", "set_id", "size"), includes_own_row=False)
-    adjacent = scan_in_order(placed, ["order_no"], ["signature", "set_id"], previous=previous)
-    return adjacent.where("previous IS NOT NULL").selectExpr(
-        "set_id", "size", "previous.set_id AS other_id", "previous.size AS other_size"
-    )
-
 
 def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """For each set with a peer of at least ``threshold``, one within ``tolerance`` of its best.
@@ -43,9 +19,8 @@ def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> Dat
     """
     members = materialize(members, "members")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(-seed), "item")) for seed in (1, 2)))
-    min_hashes = F.array(*(F.min(F.hash(F.lit(seed), "item")) for seed in range(_MIN_HASHES)))
     sets = members.groupBy("set_id").agg(
-        *size_and_bitmap(), fingerprint.alias("fingerprint"), min_hashes.alias("min_hashes")
+        *size_and_bitmap(), fingerprint.alias("fingerprint"), min_hashes()
     )
     equals = sets.groupBy("fingerprint").agg(
         F.min("set_id").alias("first_id"), F.max("set_id").alias("last_id")
@@ -56,13 +31,11 @@ def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> Dat
     )
     distinct_sets = sets.where("set_id = first_id")
 
-    likely = with_similarity(_likely_pairs(distinct_sets), members)
-    likely = materialize(likely.where(F.col("similarity") >= threshold), "likely-peers")
+    likely = materialize(likely_matches(distinct_sets, members, threshold), "likely-peers")
     found = twins.union(likely).union(likely.select("other_id", "set_id", "similarity"))
 
     bars = found.groupBy("set_id").agg((F.max("similarity") + tolerance).alias("wanted"))
     seekers = distinct_sets.select("set_id", "size", "bitmap").join(bars, "set_id", "left")
-    seekers = seekers.fillna({"wanted": threshold}).withColumn("clique", F.lit(None).cast("string"))
-    distinct_members = join_lookup(members, distinct_sets, ["set_id"], "left_semi")
-    better = exact_matches(build_postings(distinct_members, seekers), members, threshold)
+    seekers = seekers.fillna({"wanted": threshold})
+    better = exact_matches(seekers, members, threshold)
     return keep_first(found.union(better), ["set_id"], [-F.col("similarity"), "other_id"])

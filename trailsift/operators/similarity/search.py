@@ -29,8 +29,9 @@ def size_and_bitmap() -> list[Column]:
     return [F.count("*").alias("size"), F.array(*words).alias("bitmap")]
 
 
-def build_postings(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Members with the columns of their set and ``rest``, the count of items no rarer than they."""
+    members = join_lookup(members, sets.select("set_id"), ["set_id"], "left_semi")
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     ranked = scan_in_order(
         join_lookup(members, frequencies, ["item"]),
@@ -50,23 +51,28 @@ def with_similarity(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return shared.groupBy(*pairs.columns).agg(similarity).select("set_id", "other_id", "similarity")
 
 
-def exact_matches(postings: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def exact_matches(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Every pair that reaches the ``wanted`` similarity of its first set, at least ``threshold``.
 
+    ``sets`` has the columns of ``size_and_bitmap``, ``wanted``, and perhaps a ``group`` whose
+    sets need not be compared with each other.
+
     A pair is found under the rarest item that it shares, and then overlaps in no more than the
     ``rest`` of either set (Xiao et al., 2008). Postings are shelved by item, size and rest, and
     a set visits only the shelves that can reach its bar. Large shelves are salted, and bitmaps
-    discard nearly all misses inside the join. Sets of one ``clique`` are not compared.
+    discard nearly all misses inside the join.
     """
+    if "group" not in sets.columns:
+        sets = sets.withColumn("group", F.lit(None).cast("string"))
     best_case = F.col("rest") / F.col("size")
-    postings = postings.where((F.col("frequency") > 1) & (best_case >= threshold))
+    postings = _postings(sets, members).where((F.col("frequency") > 1) & (best_case >= threshold))
     postings = materialize(postings, "postings")
     others = postings.select(
         "item",
         F.col("set_id").alias("other_id"),
-        *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "clique", "bitmap")),
+        *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "group", "bitmap")),
     )
-    shelf = ["item", "other_size", "other_rest", "other_clique"]
+    shelf = ["item", "other_size", "other_rest", "other_group"]
     shelves = others.groupBy(*shelf).agg(F.ceil(F.count("*") / _SHELF_PART_ROWS).alias("parts"))
     shelved = join_lookup(others, shelves, shelf)
     shelved = shelved.withColumn("part", F.pmod(F.xxhash64("other_id"), "parts")).drop("parts")
@@ -77,7 +83,7 @@ def exact_matches(postings: DataFrame, members: DataFrame, threshold: float) ->
     visits = (
         join_lookup(postings.where(best_case >= F.col("wanted")), shelves, ["item"])
         .where(can_reach(F.least("rest", "other_rest")))
-        .where("(clique = other_clique) IS NOT TRUE")
+        .where("(`group` = other_group) IS NOT TRUE")
         .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     )
     differing_bits = sum(

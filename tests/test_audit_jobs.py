@@ -22,6 +22,7 @@ from trailsift.jobs import audit, rules
 from trailsift.jobs.audit import Audit
 from trailsift.labels import REPORT_HEADERS
 from trailsift.sources.exports import write_numbered_dump
+from trailsift.sources.snapshot import Snapshot
 from trailsift.stores import files
 from trailsift.stores.scratch import scratch_path
 
@@ -109,6 +110,20 @@ def test_a_later_run_leaves_out_what_an_earlier_one_reported(run, job):
     assert run(job) == ["NA", "OPENED. 4"]
 
 
+@pytest.mark.parametrize("job", ["once_ever", "debut"])
+def test_two_runs_over_ascending_indices_equal_one(spark, odd_dir, tmp_path, job):
+    data = Snapshot(spark, odd_dir)
+
+    def report_after(name, *catalogs):
+        state = Audit(spark, f"{tmp_path}/{name}")
+        for catalog in catalogs:
+            JOBS[job](state, data.events(), catalog, is_account("sa"))
+        return bag(state.report.rows())
+
+    first_half = data.catalog().where("index_name < 'done'")
+    assert report_after("two", first_half, data.catalog()) == report_after("one", data.catalog())
+
+
 def test_an_audit_goes_on_from_another_tools_files(run, tmp_path):
     ledger, report = tmp_path / "done.txt", tmp_path / "old.csv"
     ledger.write_bytes(b"\n  idx-a \r\nidx-gone\n")

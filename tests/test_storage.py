@@ -68,6 +68,12 @@ def test_documents_are_read_from_json_folders(spark, tmp_path):
     assert found == [("007", "h1", "sa", None)]
 
 
+def test_documents_without_a_seq_are_refused(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"index_name": "a", "message": "No seq."}')
+    with pytest.raises(Exception, match="has no seq"):
+        read_documents(spark, str(tmp_path), "json").collect()
+
+
 @pytest.mark.parametrize("split_bytes", ["200", "1000000"])
 def test_dump_line_numbers_do_not_depend_on_splits(spark, tmp_path, configure, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})

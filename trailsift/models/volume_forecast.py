@@ -12,8 +12,9 @@ from trailsift.stores.scratch import materialize
 # The weight that a week has relative to the week after it.
 _DECAY = 0.8
 
-# A machine's own weekly pattern counts as much as the fleet's once it rests on this many events.
-_PATTERN_PRIOR = 2000.0
+# With this many events behind it, a narrow estimate counts as much as a broad one: a machine's
+# weekly pattern as much as the fleet's, and its last week as much as its smoothed level.
+_ENOUGH_EVENTS = 2000.0
 
 
 def daily_volume_forecast(events: DataFrame, start: date, days: int = 7) -> DataFrame:
@@ -37,7 +38,10 @@ def _forecast(history: DataFrame, start: date, days: int) -> DataFrame:
     # Idle weeks count as zero from the machine's first week on.
     weeks = (1 - F.pow(F.lit(_DECAY), F.max(weeks_back) + 1)) / (1 - _DECAY)
     machines = history.groupBy("machine").agg(
-        F.sum(weighted).alias("total"), weeks.alias("weeks"), by_weekday().alias("by_weekday")
+        F.sum(weighted).alias("total"),
+        by_weekday().alias("by_weekday"),
+        (F.sum(weighted) / weeks).alias("usual_week"),
+        F.sum(F.when(weeks_back == 0, F.col("documents")).otherwise(0)).alias("last_week"),
     )
     fleet = history.agg(F.struct(F.sum(weighted).alias("total"), by_weekday().alias("by_weekday")))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
@@ -45,8 +49,10 @@ def _forecast(history: DataFrame, start: date, days: int) -> DataFrame:
 
     weekday = F.weekday("event_day")
     fleet_share = F.try_divide(F.col("fleet.by_weekday")[weekday], "fleet.total")
-    share = (F.col("by_weekday")[weekday] + _PATTERN_PRIOR * fleet_share) / (
-        F.col("total") + _PATTERN_PRIOR
+    share = (F.col("by_weekday")[weekday] + _ENOUGH_EVENTS * fleet_share) / (
+        F.col("total") + _ENOUGH_EVENTS
     )
-    expected = F.coalesce(F.col("total") / F.col("weeks") * share, F.lit(0.0))
+    usual = F.col("usual_week")
+    level = usual + (F.col("last_week") - usual) * usual / (usual + _ENOUGH_EVENTS)
+    expected = F.coalesce(level * share, F.lit(0.0))
     return rows.select("machine", "event_day", F.round(expected, 6).alias("expected_documents"))

@@ -1,6 +1,7 @@
 """Stored event-log documents and the list of their indices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailsift import schemas
 
@@ -11,10 +12,12 @@ def read_documents(
     """Nested documents in any format that Spark reads.
 
     The declared schema saves a pass over the files, gives null for fields that an index
-    lacks, and keeps a folder such as ``index_name=007`` text.
+    lacks, and keeps a folder such as ``index_name=007`` text. Documents without a ``seq``
+    would all count as copies of each other, so using one is an error.
     """
     reader = spark.read.format(source_format).schema(schemas.DOCUMENTS)
-    return reader.options(**options).load(path)
+    seq = F.coalesce("seq", F.raise_error(f"a document in {path} has no seq"))
+    return reader.options(**options).load(path).withColumn("seq", seq)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:

@@ -38,6 +38,7 @@ COMMANDS = {
     "stream_export_ingest": "stream-dump --dump {dump}",
     "rare_actions": "analyze rare_actions --documents {documents} --account sa",
     "activity_times": "analyze activity_times --documents {documents}",
+    "action_changes": "analyze action_changes --documents {documents} --cutoff 2024-03-04",
     "record_gaps": "query record_gaps --data-dir {snapshot}",
 }
 
@@ -62,3 +63,11 @@ def test_command(paths, odd_dir, tmp_path, capsys, plan):
     rows = len(run_sql(odd_dir, sql_of(all_plans()[plan])).fetchall())
     assert capsys.readouterr().out == f"{rows} rows in {tmp_path}\n"
     assert any(tmp_path.iterdir())
+
+
+def test_an_analysis_that_predicts_needs_its_cutoff(paths, tmp_path):
+    command = ["analyze", "daily_volume_forecast", "--documents", paths["documents"]]
+    with pytest.raises(SystemExit, match="--cutoff"):
+        main([*command, "--output", str(tmp_path)])
+    main([*command, "--output", str(tmp_path), "--cutoff", "2024-03-25"])
+    assert (tmp_path / "daily_volume_forecast").exists()

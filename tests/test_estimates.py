@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, run_sql
+from tests.support import bag, document, events_of, run_sql
 from trailsift.analytics import actions
+from trailsift.jobs import summaries
 from trailsift.plans import estimates, quality
 from trailsift.plans import sql_views as sql
 from trailsift.sources.snapshot import Snapshot
@@ -62,6 +63,13 @@ def test_heavy_pairs(spark, data_dir):
         assert truth[pair] >= total / 2000 and abs(count - truth[pair]) <= total / 2000
 
 
+def test_an_index_is_sketched_once(spark, tmp_path):
+    summaries.track_key_growth(events_of(spark, map(document, "ab")), str(tmp_path))
+    later = [document("never read"), *(document(text, index="idx-b") for text in "bcc")]
+    growth = summaries.track_key_growth(events_of(spark, later), str(tmp_path))
+    assert sorted(growth.collect()) == [("idx-a", 2, 2, 2), ("idx-b", 3, 2, 3)]
+
+
 def test_lag_quantiles(spark, data_dir):
     query = """
         SELECT index_name, list_sort(list((epoch_us(ingested_at) - epoch_us(ts)) / 1e6))

@@ -1,18 +1,17 @@
-"""What was done: rare, changing, related and successive actions, and their surroundings."""
+"""What was done: rare, changing, related and successive actions."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailsift.functions.search import is_account, is_failure
+from trailsift.functions.search import is_account
 from trailsift.functions.text import action_key, first_sentence, letter_words, mask_numbers
-from trailsift.functions.times import TICK, instant
+from trailsift.functions.times import instant
 from trailsift.operators.extract import account_actions, having
 from trailsift.operators.graph import connected_components
-from trailsift.operators.joins import join_lookup, roughly_near
-from trailsift.operators.ordered import running_max, running_sum, scan_in_order
-from trailsift.operators.ranges import aggregate_covering
+from trailsift.operators.joins import join_lookup
+from trailsift.operators.ordered import running_max, scan_in_order
 from trailsift.operators.similarity.links import alike_links
 from trailsift.schemas import ARRIVAL, HOST_ACTION
 from trailsift.stores.scratch import materialize
@@ -36,9 +35,9 @@ def rare_actions(events: DataFrame, account: str, max_hosts: int = 3) -> DataFra
     return actions.where((F.size("host_names") <= max_hosts) & (F.col("sa_documents") > 0))
 
 
-def action_changes(events: DataFrame, account: str, boundary: datetime) -> DataFrame:
-    """The actions that the account began, stopped or kept on each host from ``boundary`` on."""
-    is_earlier = F.col("ts") < instant(boundary)
+def action_changes(events: DataFrame, account: str, cutoff: datetime) -> DataFrame:
+    """The actions that the account began, stopped or kept on each host from ``cutoff`` on."""
+    is_earlier = F.col("ts") < instant(cutoff)
     pairs = account_actions(having(events, "ts"), account).groupBy(*HOST_ACTION)
     pairs = pairs.agg(
         F.count_if(is_earlier).alias("earlier_rows"), F.count_if(~is_earlier).alias("later_rows")
@@ -128,74 +127,3 @@ def review_sample(events: DataFrame, account: str, size: int = 5, seed: int = 0)
     drawn = documents.withColumn("place", place).where(F.col("place") <= size)
     populations = documents.groupBy("action_key").agg(F.count("*").alias("population"))
     return drawn.join(populations, "action_key").select(*documents.columns, "population")
-
-
-def new_action_context(
-    events: DataFrame, account: str, reach: timedelta = timedelta(minutes=5)
-) -> DataFrame:
-    """What other accounts did on a host within ``reach`` of the account's first use of an action.
-
-    A busy host has many first uses and many events near each, so the two are never paired.
-    A host's first uses are numbered in time order, and each other account contributes the
-    ranges of those numbers over which its count of nearby events stays the same.
-    """
-    timed = having(events, "user_name", "host_name", "ts")
-    debuts = account_actions(timed, account).groupBy(*HOST_ACTION).agg(F.min("ts").alias("ts"))
-    debuts = materialize(debuts, "debuts")
-    others = roughly_near(timed.where(~is_account(account)), debuts, ["host_name"], reach, reach)
-    timeline = materialize(_number_debuts(debuts, others, reach), "timeline")
-    nearby = aggregate_covering(
-        timeline.where("user_name IS NULL").select("host_name", "ts", "point"),
-        _steady_ranges(timeline.where("user_name IS NOT NULL")),
-        ["host_name"],
-        nearby_rows=F.sum,
-        nearby_failures=F.sum,
-        nearby_accounts=F.sum,
-        busiest=F.min,
-    )
-    counts = ["nearby_rows", "nearby_failures", "nearby_accounts"]
-    return join_lookup(debuts, nearby.fillna(0, counts), ["host_name", "ts"]).select(
-        *HOST_ACTION,
-        F.col("ts").alias("first_ts"),
-        *counts,
-        F.col("busiest.user_name").alias("busiest_account"),
-    )
-
-
-def _number_debuts(debuts: DataFrame, others: DataFrame, reach: timedelta) -> DataFrame:
-    """The debut instants, which have no user, and the times when events come in and out of reach.
-
-    ``point`` is the number of the host's debut instants up to and including the row.
-    """
-    enters, leaves = F.col("ts") - F.lit(reach), F.col("ts") + F.lit(reach + TICK)
-    edges = others.select(
-        "host_name",
-        "user_name",
-        is_failure().alias("is_failure"),
-        F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("ts", "change"),
-    )
-    timeline = edges.unionByName(debuts.select("host_name", "ts"), allowMissingColumns=True)
-    timeline = timeline.groupBy("host_name", "ts", "user_name").agg(
-        F.sum("change").alias("rows"),
-        F.sum(F.when(F.col("is_failure"), F.col("change")).otherwise(0)).alias("failures"),
-    )
-    order = ["ts", F.asc_nulls_last("user_name")]
-    is_debut = F.isnull("user_name").cast("int")
-    return scan_in_order(timeline, ["host_name"], order, point=running_sum(is_debut))
-
-
-def _steady_ranges(changes: DataFrame) -> DataFrame:
-    """For each host and account, ranges of debut numbers with the account's counts in them."""
-    steps = changes.groupBy("host_name", "user_name", (F.col("point") + 1).alias("high"))
-    steps = steps.agg(F.sum("rows").alias("rows"), F.sum("failures").alias("failures"))
-    ranges = scan_in_order(
-        steps.where("rows <> 0 OR failures <> 0"),
-        ["host_name", "user_name"],
-        ["high"],
-        low=running_max(F.col("high"), includes_own_row=False),
-        nearby_rows=running_sum(F.col("rows"), includes_own_row=False),
-        nearby_failures=running_sum(F.col("failures"), includes_own_row=False),
-    )
-    return ranges.where("nearby_rows > 0").withColumns(
-        {"nearby_accounts": F.lit(1), "busiest": F.struct(-F.col("nearby_rows"), "user_name")}
-    )

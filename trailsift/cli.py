@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job, taking the account and the paths."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from trailsift.analytics import (
     accounts,
     actions,
     activity,
+    context,
     estimates,
     hosts,
     messages,
@@ -19,8 +21,15 @@ from trailsift.analytics import (
     sign_ins,
 )
 from trailsift.functions.search import is_account
-from trailsift.jobs import audit, reports, rules, tables
-from trailsift.models import host_clusters, message_templates, unusual_days
+from trailsift.jobs import audit, reports, rules, summaries, tables
+from trailsift.models import (
+    event_codes,
+    host_clusters,
+    likely_hosts,
+    message_templates,
+    unusual_days,
+    volume_forecast,
+)
 from trailsift.operators.extract import flatten
 from trailsift.operators.indices import list_indices, named_by_folder
 from trailsift.plans.registry import all_plans
@@ -40,46 +49,52 @@ from trailsift.streaming.sign_in_alerts import SignInAlerts
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame]
 
-_ACCOUNT_ANALYSES = (
-    accounts.account_blind_spots,
-    accounts.account_spellings,
-    accounts.shared_account_attribution,
-    actions.action_transitions,
-    actions.new_action_context,
-    actions.rare_actions,
-    actions.review_sample,
-    activity.activity_rollup,
-    activity.host_discovery_curve,
-    hosts.host_name_variants,
-    hosts.host_profiles,
-    hosts.similar_hosts,
-    messages.message_fields,
-    messages.source_addresses,
-    quality.field_completeness,
-    sign_ins.account_origins,
-    sign_ins.exposure_spread,
-    sign_ins.linked_host_groups,
-    sign_ins.paths_to_account_hosts,
-    unusual_days.unusual_host_days,
-)
-_FLEET_ANALYSES = (
-    accounts.concurrent_hosts,
-    actions.action_families,
-    actions.action_templates,
-    activity.activity_sessions,
-    activity.activity_times,
-    activity.off_hours_activity,
-    activity.volume_spikes,
-    estimates.approx_hosts_per_account,
-    estimates.heavy_host_actions,
-    host_clusters.host_behaviour_clusters,
-    message_templates.learned_message_templates,
-    quality.fast_clocks,
-    quality.ingest_lag_quantiles,
-    quality.record_gaps,
-    sign_ins.host_rank,
-)
-_ANALYSES = {analysis.__name__: analysis for analysis in _ACCOUNT_ANALYSES + _FLEET_ANALYSES}
+# Each takes flat events, and then any of the options that its parameters name.
+_ANALYSES = {
+    analysis.__name__: analysis
+    for analysis in (
+        accounts.account_blind_spots,
+        accounts.account_spellings,
+        accounts.concurrent_hosts,
+        accounts.shared_account_attribution,
+        actions.action_changes,
+        actions.action_families,
+        actions.action_templates,
+        actions.action_transitions,
+        actions.rare_actions,
+        actions.review_sample,
+        activity.activity_rollup,
+        activity.activity_sessions,
+        activity.activity_times,
+        activity.host_discovery_curve,
+        activity.off_hours_activity,
+        activity.volume_spikes,
+        context.new_action_context,
+        estimates.approx_hosts_per_account,
+        estimates.heavy_host_actions,
+        event_codes.classify_events,
+        host_clusters.host_behaviour_clusters,
+        hosts.host_name_variants,
+        hosts.host_profiles,
+        hosts.similar_hosts,
+        likely_hosts.expected_hosts,
+        message_templates.learned_message_templates,
+        messages.message_fields,
+        messages.source_addresses,
+        quality.fast_clocks,
+        quality.field_completeness,
+        quality.ingest_lag_quantiles,
+        quality.record_gaps,
+        sign_ins.account_origins,
+        sign_ins.exposure_spread,
+        sign_ins.host_rank,
+        sign_ins.linked_host_groups,
+        sign_ins.paths_to_account_hosts,
+        summaries.track_key_growth,
+        unusual_days.unusual_host_days,
+        volume_forecast.daily_volume_forecast,
+    )
+}
 
 _OPTIONS = {
     "--output": {"required": True, "help": "folder that the job writes into"},
@@ -98,6 +113,10 @@ _OPTIONS = {
         "type": datetime.fromisoformat,
         "help": "UTC time at which the ledger was last written",
     },
+    "--cutoff": {
+        "type": datetime.fromisoformat,
+        "help": "UTC time that ends the earlier period, for analyses that compare or predict",
+    },
     "--dump": {"required": True, "help": "JSON-lines files in folders index_name=<name>"},
     "--numbered": {"action": "store_true", "help": "each line holds a seq and a raw_line"},
     "--pages": {"required": True, "help": "table of saved result pages"},
@@ -301,11 +320,21 @@ def stream_dump(spark: SparkSession, args: Args) -> DataFrame:
     return job.run(named_by_folder(lines), args.every)
 
 
-@_command("analysis", *_DOCUMENTS, "--account")
+@_command("analysis", *_DOCUMENTS, "--account", "--cutoff")
 def analyze(spark: SparkSession, args: Args) -> DataFrame:
     """Run an analysis of the documents for any account and store its result as Parquet."""
-    analysis, events = _ANALYSES[args.analysis], _events(spark, args)
-    result = analysis(events, args.account) if analysis in _ACCOUNT_ANALYSES else analysis(events)
+    analysis = _ANALYSES[args.analysis]
+    offered = {
+        "account": args.account,
+        "cutoff": args.cutoff,
+        "start": args.cutoff and args.cutoff.date(),
+        "output_dir": args.output,
+    }
+    parameters = inspect.signature(analysis).parameters
+    taken = {name: value for name, value in offered.items() if name in parameters}
+    if None in taken.values():
+        raise SystemExit(f"{args.analysis} needs --cutoff")
+    result = analysis(_events(spark, args), **taken)
     return publish_version(result, f"{args.output}/{args.analysis}")
 
 

@@ -61,13 +61,13 @@ def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
     return PipelineModel.load(versions.path_of(versions.next_number() - 1))
 
 
-def classify_events(events: DataFrame, trained_until: datetime, output_dir: str) -> DataFrame:
-    """Learn from the coded documents before ``trained_until`` and predict all the others.
+def classify_events(events: DataFrame, cutoff: datetime, output_dir: str) -> DataFrame:
+    """Learn from the coded documents before ``cutoff`` and predict all the others.
 
     The model is stored as the next version under ``model``.
     """
     documents = having(events, "message")
-    is_training = F.isnotnull("event_id") & (F.col("ts") < instant(trained_until)).eqNullSafe(True)
+    is_training = F.isnotnull("event_id") & (F.col("ts") < instant(cutoff)).eqNullSafe(True)
     columns = [*ARRIVAL, "event_id", "message"]
     others = documents.where(~is_training).select(*columns).distinct()
     model = train(documents.where(is_training).select(*columns).distinct())

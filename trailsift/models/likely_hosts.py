@@ -23,10 +23,10 @@ _TEAM_SIZE = 20
 
 
 def expected_hosts(
-    events: DataFrame, learned_until: datetime, choices: int = 5, passes: int = 4
+    events: DataFrame, cutoff: datetime, choices: int = 5, passes: int = 4
 ) -> DataFrame:
-    """For each account, the ``choices`` likeliest machines that it had not visited by then."""
-    earlier = events.where(F.col("ts") < instant(learned_until))
+    """The ``choices`` likeliest machines that each account had not visited by ``cutoff``."""
+    earlier = events.where(F.col("ts") < instant(cutoff))
     visits = earlier.select("user_name", machine_of("host_name").alias("machine"))
     visits = materialize(having(visits, "user_name", "machine").distinct(), "visits")
     weighted = visits

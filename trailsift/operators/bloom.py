@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from trailsift.functions.search import all_of
 
+FILTER = "block_no bigint, words array<bigint>, blocks bigint"
+
 # Together these give about one false positive in 500.
 _BITS_PER_KEY = 14
 _WORDS_PER_BLOCK = 8

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsift.analytics import actions, messages
+from trailsift.analytics import actions, context, messages
 from trailsift.labels import DEFAULT_ACCOUNT
 from trailsift.plans import sql_views as sql
 from trailsift.sources.snapshot import Snapshot
@@ -112,7 +112,7 @@ ACTION_TRANSITIONS_SQL = f"""
 
 def new_action_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What other accounts did on a host around the account's first use of each action there."""
-    return actions.new_action_context(Snapshot(spark, data_dir).events(), DEFAULT_ACCOUNT)
+    return context.new_action_context(Snapshot(spark, data_dir).events(), DEFAULT_ACCOUNT)
 
 
 NEW_ACTION_CONTEXT_SQL = f"""

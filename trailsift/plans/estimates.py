@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.analytics import estimates
+from trailsift.jobs import summaries
 from trailsift.labels import DEFAULT_ACCOUNT
-from trailsift.operators.bloom import build_filter
 from trailsift.sources.snapshot import Snapshot
-from trailsift.stores.parts import publish_version
-from trailsift.stores.report import report_keys
 from trailsift.stores.scratch import scratch_path
 
 
@@ -18,8 +16,8 @@ def approx_hosts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the set of seen keys grows, estimated from one small stored sketch for each index."""
-    sketches = estimates.index_key_sketches(Snapshot(spark, data_dir).events())
-    return estimates.key_growth(publish_version(sketches, scratch_path(spark, "sketches")))
+    events = Snapshot(spark, data_dir).events()
+    return summaries.track_key_growth(events, scratch_path(spark, "summaries"))
 
 
 def heavy_host_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +27,6 @@ def heavy_host_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's actions as surely new or possibly known, by a stored filter of the report."""
-    data = Snapshot(spark, data_dir)
-    report_filter = build_filter(report_keys(data.prior_report()))
-    stored = publish_version(report_filter, scratch_path(spark, "filter"))
-    return estimates.known_key_screen(data.events(), DEFAULT_ACCOUNT, stored)
+    data, output_dir = Snapshot(spark, data_dir), scratch_path(spark, "summaries")
+    summaries.store_report_filter(data.prior_report(), output_dir)
+    return summaries.screen_actions(data.events(), DEFAULT_ACCOUNT, output_dir)

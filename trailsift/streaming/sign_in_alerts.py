@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from trailsift.analytics.sign_ins import failures_then_success, sign_in_attempts
 from trailsift.functions.search import is_failure
-from trailsift.functions.times import instant, time_cell
+from trailsift.functions.times import time_cell
 from trailsift.operators.joins import join_lookup
 from trailsift.schemas import ACCOUNT_HOST, ARRIVAL
+from trailsift.stores import files
 from trailsift.stores.keyed_table import KeyedTable
-from trailsift.stores.parts import Parts
+from trailsift.stores.scratch import cached
 from trailsift.streaming.runner import StreamJob
 
+_WEEK = timedelta(weeks=1)
 _SIGN_IN = "index_name string, seq bigint, user_name string, host_name string, ts timestamp_ntz"
 _ATTEMPTS = f"{_SIGN_IN}, outcome string"
 _ALERTS = f"{_SIGN_IN}, failures bigint, first_failure_ts timestamp_ntz"
 
 
 class SignInAlerts(StreamJob):
-    """Keeps all sign-ins in ``attempts`` and upserts into ``alerts``.
+    """Keeps all sign-ins in ``attempts``, a folder for each week, and upserts into ``alerts``.
 
     A refusal can arrive long after the success that it preceded. Each batch therefore checks
     again the successes that are close in time to its own attempts, and no others.
@@ -36,7 +38,7 @@ class SignInAlerts(StreamJob):
         super().__init__(output_dir)
         self._within = within
         self._min_failures = min_failures
-        self._attempts = Parts(spark, f"{output_dir}/attempts", "batch_no")
+        self._attempts = f"{output_dir}/attempts"
         self._alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERTS, ARRIVAL)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -46,25 +48,34 @@ class SignInAlerts(StreamJob):
         return self._alerts.read()
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no not in self._attempts:
-            with self._attempts.publishing(batch_no) as path:
-                batch.write.parquet(path)
-        arrived = self._attempts.read_parquet(_ATTEMPTS, [batch_no])
-        earliest = arrived.agg(F.min("ts")).first()[0]
-        if earliest is None or batch_no in self._alerts.batches:
+        if batch_no in self._alerts.batches:
             return
+        with cached(batch):
+            if batch.isEmpty():
+                return
+            # A repeated batch is appended twice, which is harmless: copies count once.
+            by_week = batch.withColumn("week", time_cell(F.col("ts"), _WEEK))
+            by_week.write.mode("append").partitionBy("week").parquet(self._attempts)
+            alerts = failures_then_success(self._around(batch), self._within, self._min_failures)
+            self._alerts.upsert(batch_no, alerts)
 
-        # Cells are as wide as the look-back. An attempt bears on the successes of its own cell
-        # and the next, and those depend on the refusals from one cell earlier.
-        cell = time_cell(F.col("ts"), self._within)
+    def _around(self, batch: DataFrame) -> DataFrame:
+        """The stored successes that the batch can affect, and the refusals before those.
+
+        Time cells are as wide as the look-back. An attempt bears on the successes of its own
+        cell and the next, and those depend on the refusals from one cell earlier.
+        """
+        spark, ts, reach = batch.sparkSession, F.col("ts"), F.lit(2 * self._within)
+        weeks = F.explode(F.sequence(time_cell(ts - reach, _WEEK), time_cell(ts + reach, _WEEK)))
+        # One value for each calendar week that the batch touches.
+        paths = [f"{self._attempts}/week={n}" for (n,) in batch.select(weeks).distinct().collect()]
+        stored = spark.read.schema(_ATTEMPTS).parquet(*(p for p in paths if files.exists(spark, p)))
+
+        cell = time_cell(ts, self._within)
         touched = (
-            arrived.select(*ACCOUNT_HOST, "ts", F.explode(F.lit([-1, 0, 1])).alias("step"))
+            batch.select(*ACCOUNT_HOST, ts, F.explode(F.lit([-1, 0, 1])).alias("step"))
             .groupBy(*ACCOUNT_HOST, (cell + F.col("step")).alias("cell"))
             .agg((F.max("step") >= 0).alias("is_checked"))
         )
-        stored = self._attempts.read_parquet(_ATTEMPTS).drop("batch_no")
-        recent = stored.where(F.col("ts") >= instant(earliest) - F.lit(2 * self._within))
-        nearby = join_lookup(recent.withColumn("cell", cell), touched, [*ACCOUNT_HOST, "cell"])
-        nearby = nearby.where(F.col("is_checked") | is_failure()).select(*stored.columns).distinct()
-        alerts = failures_then_success(nearby, self._within, self._min_failures)
-        self._alerts.upsert(batch_no, alerts)
+        nearby = join_lookup(stored.withColumn("cell", cell), touched, [*ACCOUNT_HOST, "cell"])
+        return nearby.where(F.col("is_checked") | is_failure()).select(*stored.columns).distinct()

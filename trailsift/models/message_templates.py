@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.operators.extract import having
-from trailsift.operators.joins import join_lookup, join_salted
+from trailsift.operators.joins import join_salted
 from trailsift.schemas import ARRIVAL
 from trailsift.stores.scratch import materialize
 
@@ -41,15 +41,15 @@ def _find_slots(lines: DataFrame, min_values: int) -> DataFrame:
     trunk = F.bit_xor(F.xxhash64(*cell)).over(along_path.rowsBetween(Window.unboundedPreceding, -1))
     steps = join_salted(words, counts, cell, "lines").withColumn("trunk", trunk)
     steps = materialize(steps, "line-paths")
-    forks = (
-        having(steps, "trunk")
-        .groupBy("trunk", "place")
-        .agg((F.count_distinct("word") >= min_values).alias("fans_out"))
-        .where("fans_out")
-    )
+    # A line's most widely shared word has no trunk before it and is always fixed wording.
+    fans_out = F.isnotnull("trunk") & (F.count_distinct("word") >= min_values)
+    fork = ["trunk", "place"]
+    forks = steps.groupBy(*fork).agg(fans_out.alias("fans_out"), F.count("*").alias("lines"))
+    steps = join_salted(steps, materialize(forks, "forks"), fork, "lines")
+
     # A word that looks like the slot sign has to be a slot, or the template would be ambiguous.
     is_slot = F.max("fans_out").over(along_path) | F.col("word").contains(SLOT)
-    flagged = join_lookup(steps, forks, ["trunk", "place"], "left").withColumn("is_slot", is_slot)
+    flagged = steps.withColumn("is_slot", is_slot)
     in_order = F.sort_array(F.collect_list(F.struct("place", "is_slot")))
     return flagged.groupBy("line_id").agg(in_order["is_slot"].alias("is_slot"))
 

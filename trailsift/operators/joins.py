@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailsift.functions.times import time_cell
 from trailsift.stores.scratch import materialize
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 5_000
 
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
@@ -53,9 +53,10 @@ def join_salted(
         hashed = side.withColumn("_hash", key_hash)
         return hashed.join(heaviest, "_hash", "left").fillna({"_salts": 1})
 
-    # The input partition tells even exact copies apart and, unlike a random salt, is the same
+    # The input partition tells exact copies apart. Unlike a random salt, this one is the same
     # when a lost task runs again.
-    dealt = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
+    dealt = with_salts(rows).withColumn("_salt", F.when(F.col("_salts") > 1, salt).otherwise(0))
     repeated = with_salts(lookup).withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
     sides = (side.drop("_hash", "_salts") for side in (dealt, repeated.drop(row_count)))
     return join_lookup(*sides, [*keys, "_salt"]).drop("_salt")

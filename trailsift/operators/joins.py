@@ -30,6 +30,11 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast only if it has few enough."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

@@ -66,6 +66,12 @@ def make_folder_until_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(made)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run has named and made."""
+    file_system, made = _locate(spark, path)
+    file_system.delete(made, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Create a folder that does not exist yet, and remove it after the block."""

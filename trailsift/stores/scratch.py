@@ -5,15 +5,26 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailsift.session import session_settings
 from trailsift.stores import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WHILE_WRITING = {
+    # Hot join keys are split in any session, even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a table is written, the shuffles behind it only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _OWN_FOLDER = f"trailsift-{uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_working_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,15 +56,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a working table and read them back.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write rows to a working table, with any Parquet ``options``, and read them back.
 
     This cuts lineage, fixes values that a recomputation could change, and tells the planner
     the true size of the rows.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    with session_settings(spark, _WHILE_WRITING):
+        rows.write.options(**_NO_MARKER, **options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _working_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned in this run and that nothing will read again."""
+    for table in tables:
+        files.remove_own_folder(table.sparkSession, _working_tables.pop(table))
 
 
 @contextmanager

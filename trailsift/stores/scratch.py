@@ -1,9 +1,10 @@
 """Working files in the cluster's shared checkpoint folder, which outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -46,12 +47,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """End the working files made inside a block with that block, as a long-lived job must."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """End the working files made inside a block with that block, as a long-lived job must.
+
+    Yields a form of ``materialize`` for results that are to outlast the block.
+    """
+    outside = copy_context()
     with files.temporary_folder(spark, scratch_path(spark, "scope")) as folder:
         outer = _scope.set(folder)
         try:
-            yield
+            yield partial(outside.run, materialize)
         finally:
             _scope.reset(outer)
 

@@ -48,7 +48,8 @@ class Tile:
         is read off its signature.
         """
         at_best = np.minimum(self._shared[others], self._shared[doc])
-        others = others[self._similarity.is_reached(at_best, self._sizes[others] + self._sizes[doc])]
+        both_sizes = self._sizes[others] + self._sizes[doc]
+        others = others[self._similarity.is_reached(at_best, both_sizes)]
         collisions = (self._signatures[others] == self._signatures[doc]).sum(axis=1)
         order = np.argsort(-collisions)
         return others[order[collisions[order] >= self._min_matches]]

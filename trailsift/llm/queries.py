@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trailsift.llm.byte_pairs import BytePairVocabulary
 from trailsift.llm.exact_search import exact_top_k, quantize
 from trailsift.llm.language_model import score_documents
+from trailsift.llm.line_dedup import dedup_lines
 from trailsift.llm.mixing import plan_mix
 from trailsift.llm.multi_index import nearest_neighbours
 from trailsift.llm.near_duplicates import near_duplicate_components
@@ -140,6 +141,12 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text less the lines that equal or resemble an earlier line of the corpus."""
+    deduplicated = dedup_lines(read_table(spark, data_dir, "documents"))
+    return deduplicated.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources to their weights takes from each document."""
     planned = plan_mix(read_table(spark, data_dir, "documents"), **MIX)

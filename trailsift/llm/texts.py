@@ -1,13 +1,13 @@
 """Texts as flat bytes, and their words, without a Python object for each."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.llm.arrays import expand, mix, offsets_of, reduce_ranges, run_starts
@@ -26,6 +26,13 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator for its rows and texts only, so that no column that it adds can clash."""
+    read = ("doc_id", "text", "source")
+    names = [name if name in read else f"passing_{i}" for i, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def text_bytes() -> Column:
     """The column ``text`` as UTF-8 bytes, with null as empty."""
     return F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")

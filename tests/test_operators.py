@@ -4,7 +4,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, catalog_of, column, document, events_of
+from tests.support import assert_matches_sql, bag, catalog_of, column, document, events_of, frame
 from trailsift.functions.search import is_account
 from trailsift.operators import dedup, extract
 from trailsift.operators.bloom import build_filter, probe_filter
@@ -89,9 +89,9 @@ def test_known_keys_are_left_out(actions):
     assert labels(dedup.first_unreported(actions, known)) == "b2 b3 b4 b7"
 
 
-@pytest.mark.parametrize("max_listed", [1, 10])
-def test_index_set_as_filter_and_as_join(spark, trail, max_listed):
-    indices = IndexSet(catalog_of(spark, "a", "c", "absent"), max_listed)
+@pytest.mark.parametrize("page_size", [1, 10])
+def test_index_set_on_one_page_and_on_several(spark, trail, page_size):
+    indices = IndexSet(catalog_of(spark, "a", "c", "absent"), page_size)
     assert column(indices.table, "index_name") == ["a", "absent", "c"]
     assert labels(indices.keep(trail)) == "a1 a2 a3 a4 a5 c1"
     assert labels(indices.skip(trail)) == "b1 b2 b3 b4 b5 b6 b7"
@@ -103,6 +103,13 @@ def test_searches_beyond_the_inline_limit_are_joined(spark, data_dir):
     assert_matches_sql(found, data_dir, FILTER_ALL_SQL)
 
 
+@pytest.mark.parametrize("max_inline", [0, 10])
+def test_both_search_plans_split_recently_added_letters_alike(spark, max_inline):
+    text = "old\u2c5fnew"
+    clauses = frame(spark, "search_clauses", [(1, "match", "message", text)])
+    assert run_searches(events_of(spark, [document(text)]), clauses, max_inline).count() == 1
+
+
 def test_running_aggregates_carry_across_slices(spark):
     rng = random.Random(1)
     keys = ["hot"] * 1500 + [None] * 700 + [f"k{n // 3}" for n in range(300)]

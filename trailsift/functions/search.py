@@ -2,16 +2,14 @@
 
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters, numbers and '_', which Python's own patterns call \w.
 _WORD = r"\p{L}\p{N}_"
 _TOKEN = rf"[{_WORD}]++(?:[.'][{_WORD}]++)*+"
-_QUERY_TOKEN = re.compile(r"\w+(?:[.']\w+)*")
 _BEFORE_TOKEN = rf"(?:^[.']?|[^{_WORD}.']|[^{_WORD}][.'])"
 _AFTER_TOKEN = rf"(?![.']?[{_WORD}])"
 
@@ -28,16 +26,15 @@ def term(field: str, value: str) -> Column:
 
 def match(field: str, text: str) -> Column:
     """The field and the text share a token."""
-    return match_lowered(F.lower(field), text)
+    return F.arrays_overlap(tokens(field), tokens(F.lit(text)))
 
 
-def match_lowered(lowered: Column, text: str) -> Column:
-    """``match`` for a value that is in lower case already.
+def has_any_token(lowered: Column, wanted: Sequence[str]) -> Column:
+    """``match`` for a long value in lower case, and a text that ``tokens`` has split already.
 
     The value is not tokenized. A substring search dismisses most rows, and a pattern checks
     the token's boundaries in the rest.
     """
-    wanted = sorted(set(_QUERY_TOKEN.findall(text.lower())))
     pattern = f"{_BEFORE_TOKEN}(?:{'|'.join(map(re.escape, wanted))}){_AFTER_TOKEN}"
     return any_of(map(lowered.contains, wanted)) & lowered.rlike(pattern)
 

@@ -1,12 +1,14 @@
 """Working out which indices to read, and reading only those."""
 
+import json
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.joins import join_lookup
-from trailsift.stores.scratch import materialize
+from trailsift.functions.search import any_of
 
-MAX_LISTED_NAMES = 5_000
+NAMES_PER_PAGE = 10_000
 
 
 def named_by_folder(rows: DataFrame) -> DataFrame:
@@ -26,30 +28,23 @@ def pending_indices(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
 class IndexSet:
     """Distinct index names, fixed at the moment of construction.
 
-    Up to ``max_listed`` names become a literal filter, which prunes folders and row groups
-    before anything is read. A larger set stays a table and is joined.
+    They become a literal filter, page by page, which prunes folders and row groups before
+    anything is read. The driver holds one name for each index, as it does to list their folders.
     """
 
-    def __init__(self, indices: DataFrame, max_listed: int = MAX_LISTED_NAMES):
-        indices = indices.select("index_name")
-        names = [row.index_name for row in indices.take(max_listed + 1)]
+    def __init__(self, indices: DataFrame, page_size: int = NAMES_PER_PAGE):
+        names = [name for (name,) in indices.select("index_name").dropna().collect()]
         self.is_empty = not names
-        if len(names) <= max_listed:
-            self._is_member = F.col("index_name").isin(names)
-            listed = F.explode(F.lit(names).cast("array<string>")).alias("index_name")
-            self.table = indices.sparkSession.range(1, numPartitions=1).select(listed)
-        else:
-            self._is_member = None
-            self.table = materialize(indices, "indices")
+        pages = batched(names, page_size)
+        self._is_member = any_of(F.col("index_name").isin(*page) for page in pages)
+        listed = F.explode(F.from_json(F.lit(json.dumps(names)), "array<string>"))
+        one_row = indices.sparkSession.range(1, numPartitions=1)
+        self.table = one_row.select(listed.alias("index_name"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in these indices."""
-        if self._is_member is None:
-            return join_lookup(rows, self.table, ["index_name"], "left_semi")
         return rows.where(self._is_member)
 
     def skip(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in other indices."""
-        if self._is_member is None:
-            return join_lookup(rows, self.table, ["index_name"], "left_anti")
         return rows.where(~self._is_member)

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trailsift.functions.search import all_of, match_lowered, term, tokens
+from trailsift.functions.search import all_of, has_any_token, term, tokens
 from trailsift.operators.joins import join_lookup
 from trailsift.schemas import EVENT_FIELDS
 
@@ -27,9 +27,11 @@ def run_searches(
     """One row for each search and each document that it finds.
 
     Up to ``max_inline`` short clauses become predicates on the scan, and only the results are
-    shuffled. Beyond that, the clauses are joined to the documents' values and tokens.
+    shuffled. Beyond that, the clauses are joined to the documents' values and tokens. Both
+    plans split the clauses with the same expression, so they find the same documents.
     """
-    listed = clauses.take(max_inline + 1)
+    tokenized = clauses.withColumn("tokens", F.array_distinct(tokens("query_text")))
+    listed = tokenized.take(max_inline + 1)
     longest = max((len(clause.query_text or "") for clause in listed), default=0)
     if len(listed) <= max_inline and longest <= _MAX_INLINE_TEXT:
         found = _by_predicates(events, listed)
@@ -44,7 +46,7 @@ def _predicate(clause: Row) -> Column:
         return F.lit(False)
     if clause.clause_kind == "term":
         return term(column, clause.query_text)
-    return match_lowered(F.col(f"lowered_{column}"), clause.query_text)
+    return has_any_token(F.col(f"lowered_{column}"), clause.tokens)
 
 
 def _by_predicates(events: DataFrame, clauses: list[Row]) -> DataFrame:

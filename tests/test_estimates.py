@@ -63,11 +63,14 @@ def test_heavy_pairs(spark, data_dir):
         assert truth[pair] >= total / 2000 and abs(count - truth[pair]) <= total / 2000
 
 
-def test_an_index_is_sketched_once(spark, tmp_path):
-    summaries.track_key_growth(events_of(spark, map(document, "ab")), str(tmp_path))
-    later = [document("never read"), *(document(text, index="idx-b") for text in "bcc")]
+def test_only_new_and_grown_indices_are_sketched(spark, tmp_path):
+    first = [*map(document, "ab"), *(document(text, index="idx-b") for text in "bc")]
+    summaries.track_key_growth(events_of(spark, first), str(tmp_path))
+    later = [*first, *(document(text, index="idx-b") for text in "cde"), document("a", index="z")]
     growth = summaries.track_key_growth(events_of(spark, later), str(tmp_path))
-    assert sorted(growth.collect()) == [("idx-a", 2, 2, 2), ("idx-b", 3, 2, 3)]
+    assert sorted(growth.collect()) == [("idx-a", 2, 2, 2), ("idx-b", 5, 4, 5), ("z", 1, 1, 5)]
+    again = spark.read.parquet(f"{tmp_path}/key_sketches").where("run_no = 2").collect()
+    assert {row.index_name for row in again} == {"idx-b", "z"}
 
 
 def test_lag_quantiles(spark, data_dir):

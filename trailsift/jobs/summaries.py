@@ -1,9 +1,11 @@
 """Jobs that store small summaries and answer from those alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailsift.analytics import estimates
 from trailsift.operators import bloom
+from trailsift.operators.dedup import keep_first
 from trailsift.operators.indices import IndexSet
 from trailsift.stores.parts import Parts, publish_version
 from trailsift.stores.report import report_keys
@@ -12,12 +14,21 @@ _SKETCHES = "index_name string, documents bigint, sketch binary"
 
 
 def track_key_growth(events: DataFrame, output_dir: str) -> DataFrame:
-    """Add a sketch to ``key_sketches`` for each index that has none, and estimate from them all."""
+    """Keep a sketch of each index in ``key_sketches``, and estimate from the latest of each.
+
+    Messages are read only for indices that are new or whose number of rows has changed.
+    """
     runs = Parts(events.sparkSession, f"{output_dir}/key_sketches", "run_no")
-    new_events = IndexSet(runs.read_parquet(_SKETCHES)).skip(events)
+
+    def latest() -> DataFrame:
+        return keep_first(runs.read_parquet(_SKETCHES), ["index_name"], [-F.col("run_no")])
+
+    if runs.numbers():
+        sizes = events.groupBy("index_name").count()
+        events = IndexSet(sizes.subtract(latest().select("index_name", "documents"))).keep(events)
     with runs.publishing(runs.next_number()) as path:
-        estimates.index_key_sketches(new_events).write.parquet(path)
-    return estimates.key_growth(runs.read_parquet(_SKETCHES))
+        estimates.index_key_sketches(events).write.parquet(path)
+    return estimates.key_growth(latest())
 
 
 def store_report_filter(report: DataFrame, output_dir: str) -> None:

@@ -67,10 +67,23 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     assert (own**2).sum() <= 0.6 * spread_of_one_group
 
 
-def test_cluster_distances_stay_exact_when_codes_are_hashed(spark, sample_dir):
-    events = Snapshot(spark, sample_dir).events()
-    rows = host_clusters.host_behaviour_clusters(events, max_dimensions=16).collect()
-    distances_to_means(sample_dir, rows)
+def clusters_of(spark, codes_of_host, **options):
+    documents = [document(host=h, event_id=c) for h, codes in codes_of_host.items() for c in codes]
+    return host_clusters.host_behaviour_clusters(events_of(spark, documents), **options).collect()
+
+
+def test_fewer_machines_than_clusters_with_many_codes(spark):
+    rows = clusters_of(spark, {f"m{n}": range(n, 57, 5) for n in range(5)})
+    assert len({row.cluster_no for row in rows}) == 5 and {row.distance for row in rows} == {0}
+
+
+def test_thousands_of_codes_each_keep_their_own_dimension(spark):
+    # In a table of 1,024 hashed dimensions, these two codes would share one.
+    codes = spark.range(2_000).selectExpr("id", "pmod(xxhash64(int(id)), 1024) AS slot")
+    lists = codes.groupBy("slot").agg({"id": "collect_list"}).collect()
+    first, second = next(sharing for _, sharing in lists if len(sharing) == 2)
+    machines = {f"m{n}": [first if n % 2 else second] for n in range(20)} | {"all": range(2_000)}
+    assert {row.distance for row in clusters_of(spark, machines, clusters=3)} == {0}
 
 
 def visits(data_dir, comparison):

@@ -27,13 +27,19 @@ def _terms(masked_message: Column) -> Column:
     return F.concat(letter_words(text), leading, F.array(first_line))
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a model to distinct documents with ``message`` and ``event_id``; None without any."""
+def train(labelled: DataFrame, max_codes: int = 4_096) -> PipelineModel | None:
+    """Fit a model to distinct documents with ``message`` and ``event_id``; None without any.
+
+    The driver holds 128 kB of weights for each code, so more than ``max_codes`` are an error.
+    """
     texts = labelled.groupBy(mask_numbers("message").alias("text"), "event_id").count()
     examples = texts.select(_terms(F.col("text")).alias("terms"), "event_id", "count")
     examples = materialize(examples, "examples")
-    if examples.isEmpty():
+    code_count = examples.select("event_id").distinct().count()
+    if not code_count:
         return None
+    if code_count > max_codes:
+        raise ValueError(f"{code_count} event codes are more than a model of {max_codes} holds")
     codes = StringIndexer(inputCol="event_id", outputCol="label", stringOrderType="alphabetAsc")
     codes = codes.fit(examples)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)

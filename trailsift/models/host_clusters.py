@@ -1,52 +1,50 @@
 """Peer groups of machines with a similar mix of events."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailsift.functions.text import machine_of
 from trailsift.operators.extract import having
 from trailsift.operators.joins import join_lookup
+from trailsift.operators.ordered import with_position
 from trailsift.stores.scratch import materialize
 
-MAX_DIMENSIONS = 1024
 
-
-def host_behaviour_clusters(
-    events: DataFrame, clusters: int = 8, seed: int = 1, max_dimensions: int = MAX_DIMENSIONS
-) -> DataFrame:
+def host_behaviour_clusters(events: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Each machine's k-means group by its shares of event codes, and its distance from the mean."""
     coded = events.select(machine_of("host_name").alias("machine"), "event_id")
     counts = having(coded, "machine", "event_id").groupBy("machine", "event_id").count()
     totals = counts.groupBy("machine").agg(F.sum("count").alias("documents"))
     shares = counts.join(totals, "machine").withColumn("share", F.expr("count / documents"))
     shares = materialize(shares, "code-shares")
-    groups = _assign(shares, clusters, seed, max_dimensions)
+    groups = _assign(shares, clusters, seed)
     return _with_distance(materialize(shares.join(groups, "machine"), "grouped-shares"))
 
 
-def _assign(shares: DataFrame, clusters: int, seed: int, max_dimensions: int) -> DataFrame:
-    """Give each code a dimension of its own, or hash the codes if there are too many for that."""
-    listed = shares.select("event_id").distinct().take(max_dimensions + 1)
-    codes = sorted(row.event_id for row in listed)
-    if not codes:
+def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Cluster sparse vectors in which every code has a dimension of its own."""
+    dimensions = with_position(shares.select("event_id").distinct(), ["event_id"])
+    if not (size := dimensions.count()):
         return shares.select("machine", F.lit(0).alias("cluster_no"))
-    if len(codes) <= max_dimensions:
-        dimension = F.array_position(F.lit(codes), F.col("event_id")) - 1
-    else:
-        dimension = F.pmod(F.xxhash64("event_id"), F.lit(max_dimensions))
-    entries = shares.groupBy("machine", dimension.alias("dimension"))
-    entries = entries.agg(F.sum("share").alias("share"))
-    profiles = entries.groupBy("machine").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile")
-    )
-    dimensions = F.sequence(F.lit(0), F.lit(min(len(codes), max_dimensions) - 1))
-    dense = F.transform(dimensions, lambda d: F.coalesce(F.col("profile")[d], F.lit(0.0)))
-    vectors = profiles.select("machine", array_to_vector(dense).alias("features"))
+    entry = F.struct((F.col("position") - 1).alias("dimension"), "share")
+    profiles = join_lookup(shares, dimensions, ["event_id"]).groupBy("machine")
+    profiles = profiles.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    vector = _sparse_vector(size, F.col("entries.dimension"), F.col("entries.share"))
+    vectors = profiles.select("machine", vector.alias("features"))
     vectors = materialize(vectors.sortWithinPartitions("machine"), "profiles")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_no")
-    return k_means.fit(vectors).transform(vectors).select("machine", "cluster_no")
+    # The block solver fails where there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row")
+    return k_means.fit(vectors).transform(vectors).selectExpr("machine", "prediction AS cluster_no")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but ``from_json`` reads its stored form."""
+    stored = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in stored.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def _with_distance(shares: DataFrame) -> DataFrame:

@@ -62,9 +62,21 @@ def _recommend(visits: DataFrame, choices: int) -> DataFrame:
     )
     # The first places that an account has not visited lie just below the top or a visited one.
     visited = join_lookup(visits, charts.select("team", "machine", "place"), ["team", "machine"])
-    anchors = visited.select("user_name", "team", F.explode(F.array(F.lit(0), "place")).alias("at"))
-    places = F.explode(F.sequence(F.col("at") + 1, F.col("at") + choices)).alias("place")
-    offers = join_lookup(anchors.select("user_name", "team", places), charts, ["team", "place"])
+    below = F.explode(F.sequence(F.col("place") + 1, F.col("place") + choices)).alias("place")
+    wanted = visited.select("user_name", "team", below).where(F.col("place") > choices)
+    tops = charts.where(F.col("place") <= choices)
+    members = having(visits, "team").select("user_name", "team").distinct()
+    fleet = members.withColumn("team", F.lit(None).cast("long"))
+    # The fleet's top is ``choices`` rows, and every account is offered it.
+    fleet_top = F.collect_list(F.struct("place", "machine"))
+    fleet_top = tops.where(F.isnull("team")).agg(fleet_top).scalar()
+    columns = ["user_name", "team", "place", "machine"]
+    offers = (
+        join_lookup(wanted, charts, ["team", "place"])
+        .select(*columns)
+        .union(join_lookup(members, tops, ["team"]).select(*columns))
+        .union(fleet.withColumn("top", fleet_top).select("user_name", "team", F.inline("top")))
+    )
     offers = offers.groupBy("user_name", "machine").agg(
         F.min(F.struct(F.isnull("team"), "place")).alias("standing")
     )

@@ -51,9 +51,11 @@ def unusual_host_days(events: DataFrame, account: str) -> DataFrame:
         "host_n": ["host_name", "aspect", "value"],
         "host_total": ["host_name", "aspect"],
         "fleet_n": ["aspect", "value"],
-        "fleet_total": ["aspect"],
     }.items():
         compared = join_lookup(compared, counts.groupBy(*keys).agg(F.sum("n").alias(name)), keys)
+    # One row for each of the ASPECTS.
+    fleet_totals = counts.groupBy("aspect").agg(F.sum("n").alias("fleet_total"))
+    compared = compared.join(F.broadcast(fleet_totals), "aspect")
 
     n, day_total = F.col("n"), F.col("day_total")
     fleet_habit = (F.col("fleet_n") - n + 1) / (F.col("fleet_total") - day_total + 1)

@@ -1,11 +1,15 @@
+import math
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.support import run_sql
 from trailsift.operators.similarity.links import alike_links
+from trailsift.operators.similarity.min_hash import band_neighbours, min_hashes
 from trailsift.operators.similarity.peers import nearest_peers
+from trailsift.operators.similarity.search import candidate_pairs, size_and_bitmap
 from trailsift.plans import sql_views
 from trailsift.plans.hosts import similar_hosts
 
@@ -44,10 +48,16 @@ def groups(names, links):
 
 def assert_peers_are_near_best(found, sets, tolerance):
     best = {a: max((jaccard(sets[a], sets[b]) for b in sets if b != a), default=0) for a in sets}
-    assert sorted(name for name, *_ in found) == sorted(a for a in sets if best[a] >= 0.5)
+    assert len({name for name, *_ in found}) == len(found)
     for name, peer, similarity in found:
-        assert peer != name and similarity == jaccard(sets[name], sets[peer])
-        assert similarity >= max(0.5, best[name] - tolerance)
+        assert peer != name and similarity == jaccard(sets[name], sets[peer]) >= 0.5
+    near_best = sum(similarity >= best[name] - tolerance for name, _, similarity in found)
+    assert near_best >= 0.97 * sum(value >= 0.5 for value in best.values())
+
+
+def members_of(spark, sets):
+    rows = [(name, item) for name, items in sets.items() for item in items]
+    return spark.createDataFrame(pa.table([*zip(*rows)], names=["set_id", "item"]))
 
 
 @pytest.mark.parametrize("sizes", [[3, 12, 14, 25], [*range(1, 31), *range(1, 31), 200]])
@@ -73,11 +83,20 @@ def test_large_variants_of_one_wording_are_not_compared_pair_by_pair(spark):
 
 
 @pytest.mark.parametrize("tolerance", [1e-9, 0.1])
-def test_every_set_gets_a_peer_near_its_best(spark, tolerance):
+def test_nearly_every_set_gets_a_peer_near_its_best(spark, tolerance):
     sets = related_sets(5, [*range(1, 16)] * 12, vocabulary=30)
-    members = [(name, item) for name, items in sets.items() for item in items]
-    table = spark.createDataFrame(members, "set_id string, item string")
-    assert_peers_are_near_best(nearest_peers(table, 0.5, tolerance).collect(), sets, tolerance)
+    found = nearest_peers(members_of(spark, sets), 0.5).collect()
+    assert_peers_are_near_best(found, sets, tolerance)
+
+
+def test_sets_without_rare_items_are_not_compared_pair_by_pair(spark):
+    rng, count = random.Random(0), 4_000
+    members = members_of(spark, {n: rng.sample(range(200), 20) for n in range(count)})
+    sets = members.groupBy("set_id").agg(*size_and_bitmap(), min_hashes())
+    assert band_neighbours(sets, bands=32, neighbours=3).count() <= 32 * 3 * count
+    seekers = sets.drop("min_hashes").selectExpr("*", "0.7D AS wanted")
+    compared = candidate_pairs(seekers, members, 0.7, words=3).where("set_id < other_id")
+    assert compared.count() < 0.015 * math.comb(count, 2)
 
 
 def test_similar_hosts_agree_with_brute_force(spark, data_dir):

@@ -84,13 +84,11 @@ def silent_hosts(
     return silent.selectExpr("machine", "last_ts", "silent_for div INTERVAL 1 DAY AS silent_days")
 
 
-def similar_hosts(
-    events: DataFrame, account: str, threshold: float = 0.5, tolerance: float = 0.09
-) -> DataFrame:
+def similar_hosts(events: DataFrame, account: str, threshold: float = 0.5) -> DataFrame:
     """For each host, another on which the account did nearly the same things.
 
-    Every host with a peer of at least ``threshold`` gets one within ``tolerance`` of its best.
+    Nearly every host with a peer of at least ``threshold`` gets its best, or one close to it.
     """
     own = having(events.where(is_account(account)), "host_name", "message")
     members = own.select("host_name", action_key("message")).toDF("set_id", "item").distinct()
-    return nearest_peers(members, threshold, tolerance).toDF("host_name", "peer_name", "similarity")
+    return nearest_peers(members, threshold).toDF("host_name", "peer_name", "similarity")

@@ -19,6 +19,8 @@ _MAX_SMALL_SIZE = 16
 # Among fewer sets than this, skipping comparisons saves less than it costs.
 _MIN_GROUP = 32
 
+_SIGNATURE_WORDS = 3
+
 
 def alike_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Edges that connect exactly the sets that a chain of alike pairs connects.
@@ -75,14 +77,15 @@ def _links_by_search(sets: DataFrame, small_size: int, threshold: float) -> Data
     summaries = members.groupBy("set_id").agg(*size_and_bitmap(), min_hashes())
     seekers = summaries.drop("min_hashes")
     seekers = seekers.withColumn("wanted", F.when(F.col("size") > small_size, threshold))
+    words = max(1, min(_SIGNATURE_WORDS, int(threshold * (small_size + 1))))
     if sets.count() < _MIN_GROUP:
-        return _as_edges(exact_matches(seekers, members, threshold))
+        return _as_edges(exact_matches(seekers, members, threshold, words))
 
-    likely = _as_edges(likely_matches(summaries, members, threshold))
+    likely = _as_edges(likely_matches(summaries, members, threshold, bands=16, neighbours=1))
     groups = connected_components(likely).toDF("set_id", "group")
     crowds = groups.groupBy("group").count().where(F.col("count") >= _MIN_GROUP)
     seekers = seekers.join(join_lookup(groups, crowds, ["group"], "left_semi"), "set_id", "left")
-    return _as_edges(exact_matches(seekers, members, threshold)).union(groups)
+    return _as_edges(exact_matches(seekers, members, threshold, words)).union(groups)
 
 
 def _as_edges(matches: DataFrame) -> DataFrame:

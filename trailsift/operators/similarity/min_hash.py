@@ -1,13 +1,21 @@
-"""A linear pass that finds most similar pairs, so that the exact search has little left to do."""
+"""Banded MinHash: nearly all similar pairs, for a fixed number of comparisons per set."""
+
+import math
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.ordered import running_max, scan_in_order
+from trailsift.operators.joins import join_lookup
+from trailsift.operators.ordered import with_position
 from trailsift.operators.similarity.search import with_similarity
+from trailsift.stores.scratch import materialize
+
+BANDS = 32
 
-_MIN_HASHES = 32
-_SIGNATURE_LENGTH = 8
+_ROWS = 2
+_REFINING_ROWS = 6
+_MIN_HASHES = BANDS * _ROWS
 
 
 def min_hashes() -> Column:
@@ -16,22 +24,43 @@ def min_hashes() -> Column:
     return F.expr(f"array({', '.join(smallest)})").alias("min_hashes")
 
 
-def _signature(start: int) -> Column:
-    picks = (f"min_hashes[{(start + 5 * step) % _MIN_HASHES}]" for step in range(_SIGNATURE_LENGTH))
-    return F.expr(f"array({', '.join(picks)})")
+def _sort_key(band: int) -> str:
+    """The band's number and rows, which name the bucket, and then further min-hashes."""
+    own = range(band * _ROWS, (band + 1) * _ROWS)
+    others = [row for row in range(_MIN_HASHES) if row not in own]
+    rows = [*own, *random.Random(band).sample(others, _REFINING_ROWS)]
+    return f"array({band}, {', '.join(f'min_hashes[{row}]' for row in rows)})"
+
+
+def band_neighbours(sets: DataFrame, bands: int, neighbours: int) -> DataFrame:
+    """Pairs ``(set_id, other_id)`` that lie at most ``neighbours`` apart in some bucket.
+
+    A bucket is refined by sorting it on further min-hashes, which puts each set beside those
+    that agree with it longest (Bawa, Condie and Ganesan, 2005). However full the bucket is, all
+    its sets take part and the pairs grow in proportion to them.
+    """
+    keys = F.expr(f"explode(array({', '.join(map(_sort_key, range(bands)))}))").alias("key")
+    placed = with_position(sets.select("set_id", keys), ["key", "set_id"])
+    placed = placed.select("set_id", "position", F.slice("key", 1, 1 + _ROWS).alias("bucket"))
+    behind = F.explode(F.sequence(F.col("position") + 1, F.col("position") + neighbours))
+    others = placed.withColumn("position", behind).withColumnRenamed("set_id", "other_id")
+    pairs = placed.join(others, ["position", "bucket"])
+    ordered = pairs.select(F.least("set_id", "other_id"), F.greatest("set_id", "other_id"))
+    return ordered.toDF("set_id", "other_id").distinct()
 
 
-def likely_matches(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Some of the pairs with a ``similarity`` of at least ``threshold``.
+def likely_matches(
+    sets: DataFrame, members: DataFrame, threshold: float, bands: int = BANDS, neighbours: int = 3
+) -> DataFrame:
+    """Pairs of band neighbours with their exact ``similarity``, if that reaches ``threshold``.
 
-    The sets are sorted by several selections of their ``min_hashes``, and each is compared with
-    the one before it (Charikar, 2002).
+    ``sets`` has ``size`` and ``min_hashes``. A pair whose min-hashes agree over three standard
+    deviations less often than the threshold predicts is not compared item by item.
     """
-    signatures = F.array(*map(_signature, range(0, _MIN_HASHES, 2)))
-    placed = sets.select("set_id", "size", F.posexplode(signatures).alias("order_no", "signature"))
-    previous = running_max(F.struct("signature", "set_id", "size"), includes_own_row=False)
-    adjacent = scan_in_order(placed, ["order_no"], ["signature", "set_id"], previous=previous)
-    pairs = adjacent.where("previous IS NOT NULL").selectExpr(
-        "set_id", "size", "previous.set_id AS other_id", "previous.size AS other_size"
-    )
-    return with_similarity(pairs, members).where(F.col("similarity") >= threshold)
+    sets = materialize(sets.select("set_id", "size", "min_hashes"), "signatures")
+    pairs = join_lookup(band_neighbours(sets, bands, neighbours), sets, ["set_id"])
+    pairs = join_lookup(pairs, sets.toDF("other_id", "other_size", "other_hashes"), ["other_id"])
+    least = _MIN_HASHES * threshold - 3 * math.sqrt(_MIN_HASHES * threshold * (1 - threshold))
+    promising = pairs.where(F.size(F.array_intersect("min_hashes", "other_hashes")) >= least)
+    promising = promising.select("set_id", "size", "other_id", "other_size")
+    return with_similarity(promising, members).where(F.col("similarity") >= threshold)

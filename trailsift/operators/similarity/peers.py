@@ -1,4 +1,4 @@
-"""The most similar other set for each set, within a guaranteed tolerance."""
+"""The most similar other set for each set."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +6,19 @@ from pyspark.sql import functions as F
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.joins import join_lookup
 from trailsift.operators.similarity.min_hash import likely_matches, min_hashes
-from trailsift.operators.similarity.search import exact_matches, size_and_bitmap
 from trailsift.stores.scratch import materialize
 
 
-def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """For each set with a peer of at least ``threshold``, one within ``tolerance`` of its best.
+def nearest_peers(members: DataFrame, threshold: float) -> DataFrame:
+    """For each set, the best peer of at least ``threshold`` that banded MinHash finds.
 
-    Equal sets are each other's peers and go on as one. A linear pass over min-hashes finds a
-    good peer for most of the others. An exact search then looks only for peers that would be
-    better by more than the tolerance, which leaves it little to do.
+    Equal sets are each other's peers and go on as one. Every similarity is exact, and the work
+    grows in proportion to the sets. A few sets in a hundred miss their best peer.
     """
     members = materialize(members, "members")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(-seed), "item")) for seed in (1, 2)))
     sets = members.groupBy("set_id").agg(
-        *size_and_bitmap(), fingerprint.alias("fingerprint"), min_hashes()
+        F.count("*").alias("size"), fingerprint.alias("fingerprint"), min_hashes()
     )
     equals = sets.groupBy("fingerprint").agg(
         F.min("set_id").alias("first_id"), F.max("set_id").alias("last_id")
@@ -29,13 +27,8 @@ def nearest_peers(members: DataFrame, threshold: float, tolerance: float) -> Dat
     twins = sets.where("first_id <> last_id").selectExpr(
         "set_id", "if(set_id = first_id, last_id, first_id) AS other_id", "1D AS similarity"
     )
-    distinct_sets = sets.where("set_id = first_id")
-
-    likely = materialize(likely_matches(distinct_sets, members, threshold), "likely-peers")
-    found = twins.union(likely).union(likely.select("other_id", "set_id", "similarity"))
-
-    bars = found.groupBy("set_id").agg((F.max("similarity") + tolerance).alias("wanted"))
-    seekers = distinct_sets.select("set_id", "size", "bitmap").join(bars, "set_id", "left")
-    seekers = seekers.fillna({"wanted": threshold})
-    better = exact_matches(seekers, members, threshold)
-    return keep_first(found.union(better), ["set_id"], [-F.col("similarity"), "other_id"])
+    likely = likely_matches(sets.where("set_id = first_id"), members, threshold)
+    both_ways = likely.selectExpr(
+        "stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)", "similarity"
+    )
+    return keep_first(twins.union(both_ways), ["set_id"], [-F.col("similarity"), "other_id"])

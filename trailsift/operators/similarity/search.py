@@ -1,7 +1,7 @@
-"""The exact search for similar sets, through the rarest items that they share.
+"""The exact search for similar sets, through signatures of several rare items.
 
-Sets are given as ``members``, distinct rows of ``(set_id, item)``. They are never gathered into
-one row, so a set may be of any size.
+Sets are given as ``members``, distinct rows of ``(set_id, item)``. Only a dozen or so items are
+ever gathered into one row, so a set may be of any size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from trailsift.operators.ordered import running_sum, scan_in_order
 from trailsift.stores.scratch import materialize
 
 _BITMAP_WORDS = 4
+_OVERLAP_PER_CLASS = 8
 _SHELF_PART_ROWS = 500
 
 
@@ -29,17 +30,42 @@ def size_and_bitmap() -> list[Column]:
     return [F.count("*").alias("size"), F.array(*words).alias("bitmap")]
 
 
-def _postings(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Members with the columns of their set and ``rest``, the count of items no rarer than they."""
-    members = join_lookup(members, sets.select("set_id"), ["set_id"], "left_semi")
+def _signatures(sets: DataFrame, members: DataFrame, threshold: float, words: int) -> DataFrame:
+    """Each set's ``signature`` values, of which two similar sets are sure to share one.
+
+    Items are dealt into classes by their hashes. Two sets that share ``spare + 1`` items, where
+    ``spare`` is ``words - 1`` for each class, share ``words`` items of one class (Wang et al.,
+    2016). A signature is such a choice among a set's rarest items. Larger sets use more classes,
+    so signatures grow in proportion to the items, and a set also uses the classes of any larger
+    partner. ``rest`` is the most that it shares with a set that it first meets there.
+    """
+    members = join_lookup(members, sets.select("set_id", "size"), ["set_id"])
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    ranked = scan_in_order(
-        join_lookup(members, frequencies, ["item"]),
-        ["set_id"],
-        [F.desc("frequency"), "item"],
-        rest=running_sum(F.lit(1)),
-    )
-    return join_lookup(ranked, sets, ["set_id"])
+    shared = join_lookup(members, frequencies.where("frequency > 1"), ["item"])
+    order = [F.desc("frequency"), "item"]
+    ranked = scan_in_order(shared, ["set_id"], order, rest=running_sum(F.lit(1)))
+
+    def level(overlap: Column) -> Column:
+        return F.floor(F.log2(F.greatest(overlap / _OVERLAP_PER_CLASS, F.lit(1)))).cast("int")
+
+    size = F.col("size")
+    levels = F.explode(F.sequence(level(size * threshold), level(size + 0.5)))
+    classes = F.expr("shiftleft(1, level)")
+    rest = (F.col("rest") + classes * (words - 1)).alias("rest")
+    dealt = ranked.withColumn("level", levels).where(rest / size >= threshold)
+    item = F.xxhash64("item").alias("item")
+    groups = dealt.groupBy("set_id", "size", "level", F.pmod(item, classes))
+    chosen = groups.agg(F.sort_array(F.collect_list(F.struct(rest, item)), asc=False).alias("left"))
+    chosen = chosen.withColumn("signature", F.col("level").cast("long"))
+    for _ in range(words):
+        chosen = chosen.drop("at", "word").select("*", F.posexplode("left").alias("at", "word"))
+        chosen = chosen.withColumns(
+            {
+                "signature": F.xxhash64("signature", "word.item"),
+                "left": F.slice("left", F.col("at") + 2, F.size("left")),
+            }
+        )
+    return chosen.select("set_id", "signature", F.least("word.rest", "size").alias("rest"))
 
 
 def with_similarity(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -51,47 +77,53 @@ def with_similarity(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return shared.groupBy(*pairs.columns).agg(similarity).select("set_id", "other_id", "similarity")
 
 
-def exact_matches(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Every pair that reaches the ``wanted`` similarity of its first set, at least ``threshold``.
-
-    ``sets`` has the columns of ``size_and_bitmap``, ``wanted``, and perhaps a ``group`` whose
-    sets need not be compared with each other.
+def candidate_pairs(sets: DataFrame, members: DataFrame, threshold: float, words: int) -> DataFrame:
+    """The columns of two sets for each signature under which they could reach ``wanted``.
 
-    A pair is found under the rarest item that it shares, and then overlaps in no more than the
-    ``rest`` of either set (Xiao et al., 2008). Postings are shelved by item, size and rest, and
-    a set visits only the shelves that can reach its bar. Large shelves are salted, and bitmaps
-    discard nearly all misses inside the join.
+    Postings are shelved by signature, size and rest, and a set visits only the shelves that can
+    reach its bar (Xiao et al., 2008). Large shelves are salted.
     """
     if "group" not in sets.columns:
         sets = sets.withColumn("group", F.lit(None).cast("string"))
-    best_case = F.col("rest") / F.col("size")
-    postings = _postings(sets, members).where((F.col("frequency") > 1) & (best_case >= threshold))
-    postings = materialize(postings, "postings")
+    signatures = materialize(_signatures(sets, members, threshold, words), "signatures")
+    in_company = signatures.groupBy("signature").count().where("count > 1")
+    postings = join_lookup(signatures, in_company, ["signature"], "left_semi")
+    postings = materialize(join_lookup(postings, sets, ["set_id"]), "postings")
     others = postings.select(
-        "item",
+        "signature",
         F.col("set_id").alias("other_id"),
         *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "group", "bitmap")),
     )
-    shelf = ["item", "other_size", "other_rest", "other_group"]
+    shelf = ["signature", "other_size", "other_rest", "other_group"]
     shelves = others.groupBy(*shelf).agg(F.ceil(F.count("*") / _SHELF_PART_ROWS).alias("parts"))
     shelved = join_lookup(others, shelves, shelf)
     shelved = shelved.withColumn("part", F.pmod(F.xxhash64("other_id"), "parts")).drop("parts")
 
-    def can_reach(shared: Column) -> Column:
-        return jaccard(shared, "size", "other_size") >= F.col("wanted")
-
+    seeking = postings.where(F.col("rest") / F.col("size") >= F.col("wanted"))
     visits = (
-        join_lookup(postings.where(best_case >= F.col("wanted")), shelves, ["item"])
-        .where(can_reach(F.least("rest", "other_rest")))
+        join_lookup(seeking, shelves, ["signature"])
+        .where(_can_reach(F.least("rest", "other_rest")))
         .where("(`group` = other_group) IS NOT TRUE")
         .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     )
+    return join_lookup(visits, shelved, [*shelf, "part"]).where("set_id <> other_id")
+
+
+def _can_reach(shared: Column) -> Column:
+    return jaccard(shared, "size", "other_size") >= F.col("wanted")
+
+
+def exact_matches(sets: DataFrame, members: DataFrame, threshold: float, words: int) -> DataFrame:
+    """Every pair that reaches the ``wanted`` similarity of its first set, at least ``threshold``.
+
+    ``sets`` has the columns of ``size_and_bitmap``, ``wanted``, and perhaps a ``group`` whose
+    sets need not be compared with each other. Any such pair must share ``words`` items or more.
+    Bitmaps discard nearly all false candidates inside the join.
+    """
     differing_bits = sum(
         F.expr(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])") for word in range(_BITMAP_WORDS)
     )
-    candidates = join_lookup(visits, shelved, [*shelf, "part"]).where(
-        (F.col("set_id") != F.col("other_id"))
-        & can_reach((F.col("size") + F.col("other_size") - differing_bits) / 2)
-    )
+    at_best = (F.col("size") + F.col("other_size") - differing_bits) / 2
+    candidates = candidate_pairs(sets, members, threshold, words).where(_can_reach(at_best))
     pairs = candidates.select("set_id", "size", "other_id", "other_size")
     return with_similarity(pairs, members).where(F.col("similarity") >= threshold)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import bag, document, events_of, minutes
 from trailsift.analytics import sign_ins
+from trailsift.operators import graph
 from trailsift.operators.graph import connected_components
 from trailsift.plans.sign_ins import host_rank
 from trailsift.sources.snapshot import Snapshot
@@ -64,6 +65,18 @@ def test_exposure_along_a_long_chain_ends_where_time_runs_backwards(spark):
     assert bag(exposed.drop("first_sa_ts")) == bag(expected)
 
 
+@pytest.mark.parametrize("analysis", [sign_ins.exposure_spread, sign_ins.paths_to_account_hosts])
+def test_a_chain_of_repeated_two_way_links_takes_few_passes(spark, monkeypatch, analysis):
+    written, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda *a: written.append(a[1]) or materialize(*a))
+    links = [(f"m{n}", f"m{n + 1}", 2 * n + again) for n in range(200) for again in (0, 1)]
+    documents = [sign_in(*ends, at) for a, b, at in links for ends in ((a, b), (b, a))]
+    reached = analysis(events_of(spark, [document(host="m0"), *documents]), "sa").collect()
+    is_timed = analysis is sign_ins.exposure_spread
+    expected = {f"m{n}": minutes(max(2 * n - 2, 0)) if is_timed else n for n in range(201)}
+    assert dict(row[:2] for row in reached) == expected and written.count("frontier") < 20
+
+
 def test_ranks_are_within_one_percent_of_the_exact_solution(spark, data_dir):
     ranks = host_rank(spark, data_dir).collect()
     place, size = {row.machine: n for n, row in enumerate(ranks)}, len(ranks)

@@ -6,18 +6,21 @@ so a lost executor costs one pass at most.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.joins import join_lookup
-from trailsift.stores.scratch import materialize
+from trailsift.stores.scratch import materialize, release
 
 Combine = Callable[[Column, Column], Column]
 
-# Shortcuts only save passes and never change a result. Most graphs are done before they pay off.
-_PASSES_BEFORE_SHORTCUTS = 12
+# Tidying and shortcuts only save work and never change a result. Most graphs are done before.
+_PASSES_BETWEEN_TIDYING = 10
+_MAX_WAYS_IN = 16
 _MAX_DOUBLINGS = 12
 
 
@@ -52,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     stars = materialize(downward.distinct(), "stars")
     while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)).distinct(), "stars")
+        before, stars = stars, materialize(_small_star(_large_star(stars)).distinct(), "stars")
+        release(before)
     members = stars.select(F.explode(F.array("src", "dst")), "dst")
     return members.toDF("node", "component").distinct()
 
@@ -64,39 +68,62 @@ def spread_minimum(
 
     Each edge has a ``step``. ``passed_on(value, step)`` is what it hands from ``src`` to
     ``dst``, and ``in_series(first, second)`` is the step of two edges in a row. Either is null
-    where there is no way through. Only nodes that have just improved send.
+    where there is no way through, and no value is passed on smaller than it came.
+
+    Only nodes that have just improved send, and a pass writes only those that it improves. Every
+    few passes these tables are merged, and the edges that can improve nothing any more are dropped.
     """
     edges = materialize(edges.select("src", "dst", "step").distinct(), "edges")
-    reached = materialize(seeds.select("node", "value", F.lit(True).alias("improved")), "reached")
-    passes = 0
-    while not (frontier := reached.where("improved")).isEmpty():
-        if passes == _PASSES_BEFORE_SHORTCUTS:
-            edges = _with_shortcuts(edges, in_series)
+    found = [materialize(seeds.select("node", "value"), "frontier")]
+    for passes in count(1):
+        frontier, reached = found[-1], reduce(lambda a, b: a.union(b), found)
+        if frontier.isEmpty():
+            return keep_first(reached, ["node"], ["value"])
+        if passes % _PASSES_BETWEEN_TIDYING == 0:
+            reached = materialize(keep_first(reached, ["node"], ["value"]), "reached")
+            useful = materialize(_useful_edges(edges, frontier, reached, passed_on), "edges")
+            release(edges, *found[:-1])
+            is_first = passes == _PASSES_BETWEEN_TIDYING
+            edges = _with_shortcuts(useful, in_series) if is_first else useful
+            found = [reached, frontier]
         sent = join_lookup(edges, frontier.selectExpr("node AS src", "value"), ["src"])
-        offers = sent.select("dst", passed_on(F.col("value"), F.col("step")), F.lit(True))
-        offers = offers.toDF(*reached.columns).where("value IS NOT NULL")
-        both = reached.withColumn("improved", F.lit(False)).union(offers)
-        reached = materialize(keep_first(both, ["node"], ["value", "improved"]), "reached")
-        passes += 1
-    return reached.select("node", "value")
+        offered = F.min(passed_on(F.col("value"), F.col("step"))).alias("value")
+        offers = sent.groupBy(F.col("dst").alias("node")).agg(offered).where("value IS NOT NULL")
+        is_no_better = F.expr("node = known_node AND value >= known_value")
+        better = offers.join(reached.toDF("known_node", "known_value"), is_no_better, "left_anti")
+        found.append(materialize(better, "frontier"))
+
+
+def _useful_edges(
+    edges: DataFrame, frontier: DataFrame, reached: DataFrame, passed_on: Combine
+) -> DataFrame:
+    """The edges over which the smallest value still on its way would improve the target."""
+    aimed = join_lookup(edges, reached.toDF("dst", "known"), ["dst"], "left")
+    aimed = aimed.withColumn("smallest", frontier.agg(F.min("value")).scalar())
+    at_best = passed_on(F.col("smallest"), F.col("step"))
+    can_improve = F.coalesce(at_best < F.col("known"), at_best.isNotNull())
+    return aimed.where(can_improve).select(*edges.columns)
 
 
 def _with_shortcuts(edges: DataFrame, in_series: Combine) -> DataFrame:
-    """Add jumps over 2, 4, 8, ... edges along chains of nodes that have only one way in.
+    """Add jumps over 2, 4, 8, ... edges along chains, whose links may repeat and run both ways.
 
-    A node gains one jump of each length at most, and a chain is then crossed in a logarithmic
+    A node gains a few jumps of each length at most, and a chain is then crossed in a logarithmic
     number of passes.
     """
-    jumps = keep_first(edges, ["dst"], ["src"], ways_in=F.count("*")).where("ways_in = 1")
+    jumps = edges
     for _ in range(_MAX_DOUBLINGS):
+        ways_in = jumps.groupBy("dst").count().where(F.col("count") <= _MAX_WAYS_IN)
+        jumps = join_lookup(jumps, ways_in, ["dst"], "left_semi")
         firsts = jumps.selectExpr("src AS start", "dst AS src", "step AS first")
-        step = in_series(F.col("first"), F.col("step"))
-        doubled = join_lookup(jumps, firsts, ["src"]).select("start", "dst", step)
-        jumps = materialize(doubled.toDF(*edges.columns).where("step IS NOT NULL"), "jumps")
+        doubled = join_lookup(jumps, firsts, ["src"]).where("start <> dst")
+        step = F.min(in_series(F.col("first"), F.col("step"))).alias("step")
+        best = doubled.groupBy(F.col("start").alias("src"), "dst", "first").agg(step).drop("first")
+        jumps = materialize(best.where("step IS NOT NULL"), "jumps")
         if jumps.isEmpty():
             break
         edges = edges.union(jumps)
-    return materialize(edges, "edges")
+    return materialize(edges.distinct(), "edges")
 
 
 def page_rank(
@@ -133,7 +160,9 @@ def page_rank(
     state = materialize(first.withColumn("allowance", tolerance * F.col("mass")), "ranks")
     while True:
         before = state.select("node", "allowance", F.col("mass").alias("mass_before"))
-        state = materialize(advance(state, steps_per_pass).join(before, "node"), "ranks")
+        advanced = materialize(advance(state, steps_per_pass).join(before, "node"), "ranks")
+        release(state)
+        state = advanced
         if state.where("mass - mass_before > allowance").isEmpty():
             break
     score = F.col("mass") / state.agg(F.sum("mass")).scalar()

@@ -1,10 +1,14 @@
 """Strict JSON parsing on top of ``from_json``."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_trailsift_input"
+
+# No input can know this name, so none can fake its own end.
+_END = f"_end_{uuid4().hex}"
 
 
 def once(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Saved answers of a search server: each page of a paged scan is one JSON body."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import schemas
@@ -16,11 +16,25 @@ _HIT_FIELDS = """
         winlog: struct<event_data: struct<SubjectUserName: string, SubjectDomainName: string>>>
 """
 
+# A quote after which a string's text would read as the start of an object.
+_QUOTE_BEFORE_BRACE = r'"(?=(?: |\\[ntr]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB]))'
+
 
 def read_pages(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
     return spark.read.format(source_format).schema(schemas.RESULT_PAGES).load(path)
 
 
+def _without_strings(hits: Column, body: Column) -> Column:
+    """Put null for each hit that is a JSON string which holds the text of an object.
+
+    As text, it looks like that object. The rare body that may have one is parsed again with a
+    letter put in front of such strings, after which only true objects start with a brace.
+    """
+    spoiled = parse_object(F.regexp_replace(body, _QUOTE_BEFORE_BRACE, '"x'), _PAGE_FIELDS)
+    objects = F.zip_with(hits, spoiled.hits.hits, lambda hit, s: F.when(s.startswith("{"), hit))
+    return F.when(body.rlike(_QUOTE_BEFORE_BRACE), objects).otherwise(hits)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace each body by ``total_hits`` and ``hits``, which is null for an unreadable page.
 
@@ -32,7 +46,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "index_name",
         "page_no",
         json_integer(total).alias("total_hits"),
-        F.col("page.hits.hits").alias("hits"),
+        once(_without_strings(F.col("page.hits.hits"), F.col("body"))).alias("hits"),
     )
 
 

@@ -63,7 +63,7 @@ def stop_before(monkeypatch, folder):
     rename = files.rename
 
     def failing_rename(spark, source, target):
-        if f"/{folder}/" in target:
+        if f"/{folder}/" in f"{target}/":
             raise InterruptedError
         rename(spark, source, target)
 
@@ -137,15 +137,44 @@ def test_missing_history_is_empty(run, tmp_path):
     assert len(run(earlier_ledger=f"{tmp_path}/no.txt", earlier_report=f"{tmp_path}/no.csv")) == 3
 
 
-# Both unreadable files are made up for the test.
-@pytest.mark.parametrize("content", [b"a,b,c,d,e\n1,2,3,4,5\n", b"\x00\xff not a table"])
-def test_unreadable_history_is_an_error(run, tmp_path, content):
+HEADER_LINE = f"{','.join(REPORT_HEADERS)}\n".encode()
+CUT_IN_A_QUOTE = b'h1,sa,idx-0,"Cut off\n' + b"h2,sa,idx-0,Lost,Lost.\n" * 100
+
+
+# All these unreadable files are made up for the test.
+@pytest.mark.parametrize(
+    ("kind", "content"),
+    [
+        ("earlier_report", b"a,b,c,d,e\n1,2,3,4,5\n"),
+        ("earlier_report", b"\x00\xff not a table"),
+        ("earlier_report", HEADER_LINE + CUT_IN_A_QUOTE),
+        ("earlier_report", HEADER_LINE + CUT_IN_A_QUOTE * 2),
+        ("earlier_report", HEADER_LINE + "h1,sa,idx-0,Вход,Вход.\n".encode("cp1251")),
+        ("earlier_ledger", "idx-a\n".encode("utf-16")),
+        ("earlier_ledger", "idx-a\n".encode("utf-16-le")),
+    ],
+    ids=["header", "binary", "quote", "two quotes", "code page", "utf-16", "unmarked utf-16"],
+)
+def test_unreadable_history_is_an_error(run, tmp_path, kind, content):
     (tmp_path / "old.csv").write_bytes(content)
-    with pytest.raises(Exception, match="old.csv"):
-        run(earlier_report=f"{tmp_path}/old.csv")
+    for sheet in (None, "Data"):
+        with pytest.raises(Exception, match="old.csv"):
+            run(**{kind: f"{tmp_path}/old.csv"}, sheet=sheet)
     assert part_files(tmp_path) == []
 
 
+def test_an_inherited_report_is_parsed_again_only_if_it_changes(spark, tmp_path):
+    def copies_and_rows():
+        rows = Audit(spark, f"{tmp_path}/out", f"{tmp_path}/old.csv").report.rows()
+        assert not any(name.endswith(".csv") for name in rows.inputFiles())
+        return len([*(tmp_path / "out" / "report" / "_inherited").iterdir()]), rows.count()
+
+    (tmp_path / "old.csv").write_bytes(HEADER_LINE + b"h1\n")
+    assert copies_and_rows() == copies_and_rows() == (1, 1)
+    (tmp_path / "old.csv").write_bytes(HEADER_LINE + b"h1\nh2\n")
+    assert copies_and_rows() == (2, 2)
+
+
 def test_a_sheet_has_its_header_before_any_rows(run, tmp_path):
     assert run("debut", [], sheet="Data") == []
     (header_only,) = part_files(tmp_path / "sheet=Data")

@@ -35,10 +35,13 @@ COMMANDS = {
     "stream_hourly_activity": "stream-hours --documents {documents}",
     "stream_account_sessions": "stream-sessions --documents {documents}",
     "stream_failures_then_success": "stream-alerts --documents {documents}",
-    "stream_export_ingest": "stream-dump --dump {dump}",
+    "stream_export_ingest": "stream-dump --dump {dump} --numbered",
     "rare_actions": "analyze rare_actions --documents {documents} --account sa",
     "activity_times": "analyze activity_times --documents {documents}",
     "action_changes": "analyze action_changes --documents {documents} --cutoff 2024-03-04",
+    "count_matches_per_index": f"analyze count_matches_per_index {LISTED}",
+    "ledger_reconcile": f"analyze ledger_reconcile {LISTED} {HISTORY} --audit {{snapshot}}/none",
+    "audit_run_summary": f"analyze audit_run_summary {LISTED} {HISTORY} --audit {{snapshot}}/none",
     "record_gaps": "query record_gaps --data-dir {snapshot}",
 }
 

@@ -53,6 +53,13 @@ def test_reports_of_other_tools_are_read_exactly(spark, tmp_path, row_end, encod
     assert bag(read_foreign_report(spark, str(path)).fillna("")) == bag([*rows, ("cut", *[""] * 4)])
 
 
+def test_each_file_of_a_report_has_its_own_line_ending(spark, tmp_path):
+    for name, row_end in {"a.csv": "\n", "b[1].csv": "\r\n"}.items():
+        with (tmp_path / name).open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=row_end).writerows([REPORT_HEADERS, [name] * 5])
+    assert bag(read_foreign_report(spark, str(tmp_path))) == bag([["a.csv"] * 5, ["b[1].csv"] * 5])
+
+
 def test_ledger_lines_are_stripped(spark, tmp_path):
     (tmp_path / "done.txt").write_bytes("idx-a\n\n  idx-a \r\n\tжурнал\xa0\n \r\n007".encode())
     names = column(read_ledger(spark, f"{tmp_path}/done.txt"), "index_name")
@@ -127,7 +134,7 @@ def test_keyed_table_folds_its_changes(spark, tmp_path):
         table.upsert(batch_no, *frames)
         expected = {key: value for key, value in expected.items() if key not in removed} | changed
         assert bag(table.read()) == bag(expected.items())
-        assert len(table.batches.live()) <= 3
+        assert len(table.batches.numbers()) <= 3
 
 
 def test_working_files_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -14,6 +15,7 @@ from trailsift.analytics import (
     actions,
     activity,
     context,
+    coverage,
     estimates,
     hosts,
     messages,
@@ -30,13 +32,20 @@ from trailsift.models import (
     unusual_days,
     volume_forecast,
 )
-from trailsift.operators.extract import flatten
-from trailsift.operators.indices import list_indices, named_by_folder
+from trailsift.operators.extract import nest
+from trailsift.operators.indices import list_indices
 from trailsift.plans.registry import all_plans
 from trailsift.session import build_session
-from trailsift.sources.documents import read_catalog, read_documents
+from trailsift.sources.documents import (
+    as_events,
+    read_catalog,
+    read_documents,
+    read_events,
+    schema_of_events,
+)
 from trailsift.sources.exports import Dump
 from trailsift.sources.pages import read_pages
+from trailsift.stores.log_table import LogTable, quarantined_lines
 from trailsift.stores.parts import publish_version
 from trailsift.streaming.account_sessions import AccountSessions
 from trailsift.streaming.export_ingest import ExportIngest
@@ -70,6 +79,10 @@ _ANALYSES = {
         activity.off_hours_activity,
         activity.volume_spikes,
         context.new_action_context,
+        coverage.audit_run_summary,
+        coverage.backlog_progress,
+        coverage.count_matches_per_index,
+        coverage.ledger_reconcile,
         estimates.approx_hosts_per_account,
         estimates.heavy_host_actions,
         event_codes.classify_events,
@@ -98,7 +111,7 @@ _ANALYSES = {
 
 _OPTIONS = {
     "--output": {"required": True, "help": "folder that the job writes into"},
-    "--documents": {"required": True, "help": "file or folder of nested documents"},
+    "--documents": {"required": True, "help": "nested documents, or the logs of a loaded dump"},
     "--format": {"default": "parquet", "help": "Spark format of the input (default: parquet)"},
     "--catalog": {"help": "Parquet list of indices (default: those that hold documents)"},
     "--account": {"default": labels.DEFAULT_ACCOUNT, "help": "default: %(default)s"},
@@ -106,6 +119,7 @@ _OPTIONS = {
     "--domain": {"default": labels.DEFAULT_DOMAIN, "help": "default: %(default)s"},
     "--earlier-report": {"help": "CSV report to go on from; only read"},
     "--earlier-ledger": {"help": "text file of finished indices to go on from; only read"},
+    "--audit": {"help": "output folder of an audit, for the analyses of its progress"},
     "--sheet": {"default": labels.DEFAULT_SHEET, "help": "sheet label (default: %(default)s)"},
     "--sheet-rows": {"type": int, "default": reports.SHEET_ROWS, "help": "default: %(default)s"},
     "--closed-at": {
@@ -143,7 +157,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _events(spark: SparkSession, args: Args) -> DataFrame:
-    return flatten(read_documents(spark, args.documents, args.format))
+    return read_events(spark, args.documents, args.format)
 
 
 def _listed_events(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]:
@@ -165,10 +179,20 @@ def _audit(spark: SparkSession, args: Args) -> audit.Audit:
 
 
 def _arriving_events(spark: SparkSession, args: Args) -> DataFrame:
-    documents = read_arriving(
-        spark, args.documents, schemas.DOCUMENTS, args.format, maxBytesPerTrigger=args.batch_bytes
+    schema = schema_of_events(spark, args.documents, args.format)
+    rows = read_arriving(
+        spark, args.documents, schema, args.format, maxBytesPerTrigger=args.batch_bytes
     )
-    return flatten(documents)
+    return as_events(rows, args.documents)
+
+
+def _warn_of(indices: DataFrame, trouble: str) -> None:
+    for (name,) in list_indices(indices).orderBy("index_name").toLocalIterator():
+        print(f"index {name} {trouble}", file=sys.stderr)
+
+
+def _warn_of_failures(status: DataFrame) -> None:
+    _warn_of(status.where(F.col("index_status") == "failed"), "is damaged and stays pending")
 
 
 @_command(*_DOCUMENTS, "--catalog", "--account")
@@ -212,13 +236,19 @@ def audit_all_accounts(spark: SparkSession, args: Args) -> DataFrame:
 @_command("--dump", "--numbered", *_ACCOUNT, *_HISTORY)
 def audit_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Run the action audit from a JSON-lines dump."""
-    return audit.audit_dump(_audit(spark, args), _dump(spark, args), _wanted(args))
+    job = _audit(spark, args)
+    appended = audit.audit_dump(job, _dump(spark, args), _wanted(args))
+    _warn_of_failures(job.index_status)
+    return appended
 
 
 @_command("--pages", "--format", *_HISTORY)
 def audit_pages(spark: SparkSession, args: Args) -> DataFrame:
     """Run the action audit from saved result pages."""
-    return audit.audit_pages(_audit(spark, args), read_pages(spark, args.pages, args.format))
+    job = _audit(spark, args)
+    appended = audit.audit_pages(job, read_pages(spark, args.pages, args.format))
+    _warn_of_failures(job.index_status)
+    return appended
 
 
 @_command(*_DOCUMENTS, *_ACCOUNT, *_HISTORY, "--closed-at")
@@ -255,19 +285,27 @@ def export_sheets(spark: SparkSession, args: Args) -> DataFrame:
 @_command("--dump", "--numbered")
 def load_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Load a dump into a flat log table, with corrupt lines set aside."""
-    return tables.load_dump(_dump(spark, args).lines(), args.output)
+    loaded = tables.load_dump(_dump(spark, args).lines(), args.output, has_copies=args.numbered)
+    lines = LogTable(spark, f"{args.output}/logs").latest_lines()
+    _warn_of(quarantined_lines(lines), "has lines in quarantine")
+    return loaded
 
 
 @_command("--dump", "--numbered")
 def check_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Give each index of a dump a status, and record the undamaged ones."""
-    return tables.check_dump(_dump(spark, args).lines(), args.output)
+    status = tables.check_dump(_dump(spark, args).lines(), args.output)
+    _warn_of_failures(status)
+    return status
 
 
 @_command(*_DOCUMENTS)
 def clean_documents(spark: SparkSession, args: Args) -> DataFrame:
     """Write the documents with each event once."""
-    return tables.clean_documents(read_documents(spark, args.documents, args.format), args.output)
+    source = spark, args.documents, args.format
+    is_nested = schema_of_events(*source) == schemas.DOCUMENTS
+    documents = read_documents(*source) if is_nested else nest(read_events(*source))
+    return tables.clean_documents(documents, args.output)
 
 
 @_command(*_DOCUMENTS, "--catalog")
@@ -311,30 +349,36 @@ def stream_alerts(spark: SparkSession, args: Args) -> DataFrame:
     return job.run(_arriving_events(spark, args), args.every)
 
 
-@_command("--dump", "--account", *_PACE)
+@_command("--dump", "--numbered", "--account", *_PACE)
 def stream_dump(spark: SparkSession, args: Args) -> DataFrame:
-    """Load the files of a numbered dump as they land, each line once."""
-    job = ExportIngest(spark, args.account, args.output)
-    options = {"mode": "FAILFAST", "maxBytesPerTrigger": args.batch_bytes}
-    lines = read_arriving(spark, args.dump, schemas.EXPORT_LINES, "json", **options)
-    return job.run(named_by_folder(lines), args.every)
+    """Load the files of a dump as they land, each line once."""
+    pace = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    lines = _dump(spark, args).read(spark.readStream.options(**pace))
+    return ExportIngest(spark, args.account, args.output).run(lines, args.every)
 
 
-@_command("analysis", *_DOCUMENTS, "--account", "--cutoff")
+@_command("analysis", *_DOCUMENTS, "--catalog", "--account", "--cutoff", "--audit", *_HISTORY)
 def analyze(spark: SparkSession, args: Args) -> DataFrame:
     """Run an analysis of the documents for any account and store its result as Parquet."""
-    analysis = _ANALYSES[args.analysis]
+
+    def given(option: str):
+        return vars(args)[option] or sys.exit(f"{args.analysis} needs --{option}")
+
+    def history() -> audit.Audit:
+        return audit.Audit(spark, given("audit"), args.earlier_report, args.earlier_ledger)
+
+    analysis, (events, catalog) = _ANALYSES[args.analysis], _listed_events(spark, args)
     offered = {
-        "account": args.account,
-        "cutoff": args.cutoff,
-        "start": args.cutoff and args.cutoff.date(),
-        "output_dir": args.output,
+        "account": lambda: args.account,
+        "catalog": lambda: catalog,
+        "cutoff": lambda: given("cutoff"),
+        "start": lambda: given("cutoff").date(),
+        "ledger": lambda: history().ledger.entries(),
+        "report": lambda: history().report.rows(),
+        "output_dir": lambda: args.output,
     }
     parameters = inspect.signature(analysis).parameters
-    taken = {name: value for name, value in offered.items() if name in parameters}
-    if None in taken.values():
-        raise SystemExit(f"{args.analysis} needs --cutoff")
-    result = analysis(_events(spark, args), **taken)
+    result = analysis(events, **{name: offered[name]() for name in parameters if name in offered})
     return publish_version(result, f"{args.output}/{args.analysis}")
 
 

@@ -36,7 +36,8 @@ class Audit:
     looks for work, so rows are neither lost nor repeated.
 
     A ``sheet`` is an audit of its own in ``<output_dir>/sheet=<label>``, and has its header
-    before it has any rows.
+    before it has any rows. After a run on input that can be damaged, ``index_status`` tells
+    which of its indices are done and which failed.
     """
 
     def __init__(
@@ -55,13 +56,15 @@ class Audit:
         self._is_sheet = sheet is not None
         self.report = Report(spark, f"{output_dir}/report", earlier_report)
         self.ledger = Ledger(spark, f"{output_dir}/ledger", earlier_ledger)
+        self.index_status: DataFrame | None = None
 
     def begin(self, catalog: DataFrame) -> IndexSet:
         """Finish any interrupted run, and return the catalogue's pending indices."""
+        self.settle_ledger()
+        pending = IndexSet(pending_indices(catalog, self.ledger.entries()))
         if self._is_sheet:
             self.report.initialize()
-        self.settle_ledger()
-        return IndexSet(pending_indices(catalog, self.ledger.entries()))
+        return pending
 
     def write_report(
         self,
@@ -160,7 +163,7 @@ def audit_pages(audit: Audit, saved_pages: DataFrame) -> DataFrame:
 def _audit_sound_indices(
     audit: Audit, events: DataFrame, status: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    status = audit.set_aside(status, "index_status")
+    audit.index_status = status = audit.set_aside(status, "index_status")
     done = IndexSet(status.where(F.col("index_status") == "done"))
     appended = audit.write_report(extract_lenient(events), done, order=order)
     audit.settle_ledger()
@@ -190,6 +193,7 @@ def compact_report(audit: Audit) -> DataFrame:
 
     Rows that were cut short before their index go to ``cut_short``.
     """
+    audit.settle_ledger()
     rows = materialize(audit.report.rows(), "report-rows")
     audit.set_aside(rows.where(F.col("index_name").isNull()), "cut_short")
     whole = rows.where(F.col("index_name").isNotNull()).fillna("")

@@ -20,19 +20,22 @@ _ACCOUNT_HOSTS = """
 _MERGED_INDICES = "_covers/indices"
 
 
-def load_dump(lines: DataFrame, output_dir: str) -> DataFrame:
+def load_dump(lines: DataFrame, output_dir: str, has_copies: bool = True) -> DataFrame:
     """Load a dump into the table ``logs``, quarantining corrupt lines, and return the table.
 
-    An index that was loaded before is replaced, and all others stay as they are.
+    An index that was loaded before is replaced, and all others stay as they are. Lines that
+    were numbered as they were read have no copies, which saves a shuffle.
     """
     table = LogTable(lines.sparkSession, f"{output_dir}/logs")
-    table.add(exports.parse_lines(lines.distinct()))
+    parsed = exports.parse_lines(lines)
+    table.replace_indices(parsed.dropDuplicates([*schemas.ARRIVAL]) if has_copies else parsed)
     return loaded_documents(table.latest_lines())
 
 
 def load_pages(saved_pages: DataFrame, output_dir: str) -> DataFrame:
     """The hits of saved result pages, each page once. The rest go to ``unreadable_pages``."""
-    parsed = materialize(pages.parse_pages(saved_pages.distinct()), "parsed-pages")
+    parsed = pages.parse_pages(saved_pages).dropDuplicates(["scan_id", "page_no"])
+    parsed = materialize(parsed, "parsed-pages")
     publish_version(pages.unreadable_pages(parsed), f"{output_dir}/unreadable_pages")
     return pages.explode_hits(parsed)
 
@@ -72,9 +75,8 @@ def upsert_account_hosts(events: DataFrame, indices: DataFrame, output_dir: str)
     spark = events.sparkSession
     versions = Parts(spark, f"{output_dir}/account_hosts", "version")
     stored = versions.read_parquet(_ACCOUNT_HOSTS).drop("version", "change_kind")
-    covered = read_index_names(
-        spark, *(f"{versions.path_of(number)}/{_MERGED_INDICES}" for number in versions.live())
-    )
+    lists = (f"{versions.path_of(number)}/{_MERGED_INDICES}" for number in versions.numbers())
+    covered = read_index_names(spark, *lists)
     pending = IndexSet(pending_indices(indices, covered))
     if pending.is_empty:
         return stored.withColumn("change_kind", F.lit("unchanged"))

@@ -17,6 +17,17 @@ def flatten(documents: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> D
     return documents.selectExpr(*fields.values()).toDF(*fields)
 
 
+def nest(events: DataFrame) -> DataFrame:
+    """The nested documents that ``flatten`` would turn into these events."""
+    return events.selectExpr(
+        *(name for name, path in EVENT_FIELDS.items() if name == path),
+        "named_struct('name', host_name) AS host",
+        """named_struct('event_id', event_id, 'record_id', record_id, 'event_data', named_struct(
+            'SubjectUserName', user_name, 'SubjectDomainName', user_domain,
+            'WorkstationName', workstation)) AS winlog""",
+    )
+
+
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(all_of(map(F.isnotnull, columns)))

@@ -123,7 +123,7 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_up_to_ledger(2, catalog).settle_ledger()
     run_up_to_ledger(3, catalog).settle_ledger()
     report = Audit(spark, output_dir).report
-    return report.rows_of(report.runs.live())
+    return report.rows_of(report.runs.numbers())
 
 
 INCREMENTAL_RUN_SQL = f"""

@@ -8,6 +8,11 @@ DOCUMENTS = """
         event_data: struct<
             SubjectUserName: string, SubjectDomainName: string, WorkstationName: string>>
 """
+LOG_LINES = """
+    seq bigint, ts timestamp_ntz, ingested_at timestamp_ntz, host_name string, user_name string,
+    user_domain string, workstation string, event_id int, record_id bigint, outcome string,
+    message string, raw_line string, index_name string, line_status string
+"""
 EXPORT_LINES = "index_name string, seq bigint, raw_line string"
 RESULT_PAGES = "scan_id bigint, index_name string, page_no bigint, body string"
 INDEX_CATALOG = "index_name string, created_at timestamp_ntz"

@@ -4,20 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import schemas
+from trailsift.operators.extract import flatten, having
+from trailsift.operators.indices import named_by_folder
+from trailsift.sources.exports import SOUND, require_seq
 
 
 def read_documents(
     spark: SparkSession, path: str, source_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Nested documents in any format that Spark reads.
+    """Nested documents in any format that Spark reads. Using one without a ``seq`` is an error.
 
     The declared schema saves a pass over the files, gives null for fields that an index
-    lacks, and keeps a folder such as ``index_name=007`` text. Documents without a ``seq``
-    would all count as copies of each other, so using one is an error.
+    lacks, and keeps a folder such as ``index_name=007`` text.
     """
     reader = spark.read.format(source_format).schema(schemas.DOCUMENTS)
-    seq = F.coalesce("seq", F.raise_error(f"a document in {path} has no seq"))
-    return reader.options(**options).load(path).withColumn("seq", seq)
+    return require_seq(reader.options(**options).load(path), path)
+
+
+def as_events(rows: DataFrame, path: str) -> DataFrame:
+    """Flat events from a batch or stream of nested documents, or of the lines of a loaded dump."""
+    if "winlog" in rows.columns:
+        return flatten(require_seq(rows, path))
+    documents = rows.where(F.coalesce("line_status", F.lit(SOUND)) == SOUND)
+    return require_seq(named_by_folder(documents), path).select(*schemas.EVENT_FIELDS)
+
+
+def schema_of_events(spark: SparkSession, path: str, source_format: str = "parquet") -> str:
+    """Tell nested documents from a loaded dump by the first row that names an account.
+
+    An audit would find nothing in rows of neither kind and record them as done, so they are an
+    error.
+    """
+    for schema in (schemas.DOCUMENTS, schemas.LOG_LINES):
+        rows = spark.read.format(source_format).schema(schema).load(path)
+        if not having(as_events(rows, path), "user_name").isEmpty():
+            return schema
+    if rows.isEmpty():
+        return schemas.DOCUMENTS
+    account_fields = f"{schemas.EVENT_FIELDS['user_name']} or user_name"
+    raise ValueError(f"no row in {path} has an account, as {account_fields}")
+
+
+def read_events(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
+    """Flat events from nested documents or from the table that a dump was loaded into."""
+    schema = schema_of_events(spark, path, source_format)
+    return as_events(spark.read.format(source_format).schema(schema).load(path), path)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trailsift import schemas
 from trailsift.functions.json_values import json_digits, json_integer, once, parse_object
@@ -20,11 +21,14 @@ BLANK = "blank"
 _LISTING = """
     path string, modificationTime timestamp, length bigint, content binary, index_name string
 """
+_TEXT_COLUMNS = ("host_name", "user_name", "user_domain", "workstation", "outcome", "message")
 _DOCUMENT_FIELDS = """
-    `@timestamp`: string, message: string, outcome: string, host: struct<name: string>,
+    `@timestamp`: string, ingested_at: string, message: string, outcome: string,
+    host: struct<name: string>,
     winlog: struct<
-        event_id: variant,
-        event_data: struct<SubjectUserName: string, SubjectDomainName: string>>
+        event_id: variant, record_id: string,
+        event_data: struct<
+            SubjectUserName: string, SubjectDomainName: string, WorkstationName: string>>
 """
 
 
@@ -49,29 +53,50 @@ class Dump:
 
     def lines(self, indices: IndexSet | None = None) -> DataFrame:
         """``index_name``, ``seq`` and ``raw_line`` of the given indices, or of all."""
-        if self.numbered:
-            rows = self.spark.read.schema(schemas.EXPORT_LINES).json(self.path, mode="FAILFAST")
-        else:
-            rows = self.spark.read.schema("raw_line string, index_name string").text(self.path)
-        rows = named_by_folder(rows)
+        rows = self.read(self.spark.read)
         rows = rows if indices is None else indices.keep(rows)
-        return (rows if self.numbered else _with_line_numbers(rows)).select(*ARRIVAL, "raw_line")
+        return rows if self.numbered else number_lines(rows)
 
+    def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The lines as a batch or a stream. Bare ones still have to go through ``number_lines``.
 
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Count the lines of each file split, then shift each line's place by the lines before it."""
-    lines = rows.select(
-        "*",
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-    )
+        Taking one kind of dump for the other would lose its documents, so that is an error.
+        """
+        line = F.col("raw_line")
+        if self.numbered:
+            rows = reader.schema(schemas.EXPORT_LINES).json(self.path, mode="FAILFAST")
+            line = F.coalesce(line, F.raise_error(f"{self.path} is not a numbered dump"))
+            rows = named_by_folder(rows).select(*ARRIVAL, line.alias("raw_line"))
+            return require_seq(rows, self.path)
+        rows = reader.schema("raw_line string, index_name string").text(self.path)
+        is_numbered = line.rlike(r'^\{"seq": ?-?\d+, ?"raw_line":')
+        line = F.when(is_numbered, F.raise_error(f"{self.path} is a numbered dump")).otherwise(line)
+        rows = rows.select("index_name", line, "_metadata.file_path", "_metadata.file_block_start")
+        return named_by_folder(rows.toDF("index_name", "raw_line", "file", "split"))
+
+
+def require_seq(rows: DataFrame, source: str) -> DataFrame:
+    """Rows without a ``seq`` would all count as copies of each other, so using one is an error."""
+    return rows.withColumn("seq", F.coalesce("seq", F.raise_error(f"a row in {source} has no seq")))
+
+
+def number_lines(lines: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Count through each index's bare lines, from 1 or after its ``last_seq`` in ``taken``.
+
+    Spark may split the files differently each time that it reads them. They are therefore read
+    once and stored with their places, and each place is shifted by the lines of earlier splits.
+    """
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "dump-lines")
     split_keys = ["index_name", "file", "split"]
     splits = lines.groupBy(*split_keys).agg(F.count("*").alias("n"), F.max("place").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy("index_name").orderBy("file", "split"))
+    if taken is not None:
+        last_seqs = taken.groupBy("index_name").agg(F.max("last_seq").alias("last_seq"))
+        splits = splits.join(last_seqs, "index_name", "left")
+        lines_so_far += F.coalesce("last_seq", F.lit(0))
     shifts = splits.select(*split_keys, (lines_so_far - F.col("last")).alias("shift"))
     shifted = lines.join(materialize(shifts, "split-shifts"), split_keys)
-    return shifted.withColumn("seq", F.col("place") + F.col("shift"))
+    return shifted.select("index_name", (F.col("place") + F.col("shift")).alias("seq"), "raw_line")
 
 
 def write_numbered_dump(lines: DataFrame, path: str) -> Dump:
@@ -94,10 +119,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "index_name",
         "seq",
         parse_zoned_time(document["@timestamp"]).alias("ts"),
-        *(
-            F.col(f"document.{schemas.EVENT_FIELDS[name]}").alias(name)
-            for name in ("host_name", "user_name", "user_domain", "outcome", "message")
-        ),
+        parse_zoned_time(document["ingested_at"]).alias("ingested_at"),
+        document["winlog"]["record_id"].try_cast("bigint").alias("record_id"),
+        *(F.col(f"document.{schemas.EVENT_FIELDS[name]}").alias(name) for name in _TEXT_COLUMNS),
         F.coalesce(json_integer(event_id), json_digits(event_id)).try_cast("int").alias("event_id"),
         status.alias("line_status"),
         F.when(status == CORRUPT, raw_line).alias("raw_line"),

@@ -52,6 +52,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    file_system, located = _locate(spark, path)
+    status = file_system.getFileStatus(located)
+    return status.getLen(), status.getModificationTime()
+
+
 def _make_new_folder(spark: SparkSession, path: str):
     file_system, located = _locate(spark, path)
     if file_system.exists(located):

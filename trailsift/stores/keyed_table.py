@@ -37,7 +37,7 @@ class KeyedTable:
         changes = rows.withColumn("is_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("is_removed", F.lit(True)))
-        as_base = len(self.batches.live()) >= self._max_parts
+        as_base = len(self.batches.numbers()) >= self._max_parts
         if as_base:
             numbered = changes.withColumn("batch_no", F.lit(batch_no))
             changes = self._merged(self.batches.read_parquet(self._schema).unionByName(numbered))

@@ -8,9 +8,9 @@ from trailsift.stores import files
 from trailsift.stores.parts import Parts, no_rows
 
 
-def ledger_entries(lines: DataFrame, column: str = "raw_line") -> DataFrame:
+def ledger_entries(lines: DataFrame) -> DataFrame:
     """One ``index_name`` for each line that is not blank. Repeats stay."""
-    return lines.select(strip(column).alias("index_name")).where(F.col("index_name") != "")
+    return lines.select(strip("raw_line").alias("index_name")).where(F.col("index_name") != "")
 
 
 def read_index_names(spark: SparkSession, *paths: str) -> DataFrame:
@@ -26,8 +26,14 @@ def write_index_names(indices: DataFrame, path: str) -> None:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Entries of a ledger file kept by hand or by another tool, whose lines may be padded."""
-    return ledger_entries(read_index_names(spark, path), "index_name")
+    """Entries of a ledger file kept by hand or by another tool, whose lines may be padded.
+
+    In another encoding than UTF-8 it would name no index, so reading it is an error.
+    """
+    line = F.col("index_name")
+    is_sound = F.is_valid_utf8(line) & ~line.contains("\0")
+    checked = F.when(is_sound, line).otherwise(F.raise_error(f"{path} is not UTF-8"))
+    return ledger_entries(read_index_names(spark, path).select(checked.alias("raw_line")))
 
 
 class Ledger:

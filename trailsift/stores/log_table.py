@@ -1,13 +1,17 @@
-"""The flat log table that dumps are loaded into, with a quarantine for their corrupt lines."""
+"""The flat log tables that dumps are loaded into, with a quarantine for their corrupt lines.
+
+Rows lie under ``index_name=<name>/line_status=<sound|corrupt|blank>``. Documents and quarantine
+are sibling folders, so a dump is parsed once and both appear at the same moment.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsift.operators.indices import named_by_folder
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.indices import IndexSet, list_indices, named_by_folder
+from trailsift.schemas import ARRIVAL, EVENT_FIELDS, LOG_LINES
 from trailsift.sources.exports import CORRUPT, SOUND
-from trailsift.stores.parts import Parts
-from trailsift.stores.scratch import materialize
+from trailsift.stores import files
+from trailsift.stores.parts import Parts, Replacer, no_rows, staging
 
 LOG_COLUMNS = (
     "index_name",
@@ -20,10 +24,8 @@ LOG_COLUMNS = (
     "message",
 )
 
-_SCHEMA = """
-    seq bigint, ts timestamp_ntz, host_name string, user_name string, user_domain string,
-    event_id int, message string, raw_line string, line_status string, index_name string
-"""
+_EXTENTS = "index_name string, first_seq bigint, last_seq bigint, load_no int"
+_EXTENTS_FOLDER = "_covers/extents"
 
 
 def loaded_documents(lines: DataFrame) -> DataFrame:
@@ -34,31 +36,76 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_status") == CORRUPT).select("index_name", "seq", "raw_line")
 
 
+def _write(parsed: DataFrame, path: str) -> None:
+    rows = parsed.select(*EVENT_FIELDS, "raw_line", "line_status").hint("rebalance", "index_name")
+    rows.write.partitionBy("index_name", "line_status").parquet(path)
+
+
+def _extents_of(lines: DataFrame) -> DataFrame:
+    ends = F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    return lines.groupBy("index_name").agg(*ends)
+
+
 class LogTable:
-    """Parquet under ``load_no=<n>/line_status=<sound|corrupt|blank>/index_name=<name>``.
+    """A table in which a load replaces the indices that it has, each of them whole."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._replacer = Replacer(spark, path, children=True)
 
-    Documents and quarantine are sibling folders of one load, so a dump is parsed once and
-    both appear at the same moment.
+    def replace_indices(self, parsed: DataFrame) -> None:
+        with staging(self._spark, self._path) as staged:
+            _write(parsed, staged)
+            indices = (name for name in files.child_names(self._spark, staged) if "=" in name)
+            self._replacer.put({name: f"{staged}/{name}" for name in indices})
+
+    def latest_lines(self) -> DataFrame:
+        """Each index as it was last loaded."""
+        self._replacer.settle()
+        return named_by_folder(self._spark.read.schema(LOG_LINES).parquet(self._path))
+
+
+class GrowingLogTable:
+    """A table to whose indices each load, in ``load_no=<n>``, adds lines.
+
+    Every load lists the range of ``seq`` of each index in itself and all loads before it. New
+    lines are checked only against the loads whose ranges they overlap, which are usually none.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.loads = Parts(spark, path, "load_no")
 
-    def add(self, parsed: DataFrame, load_no: int | None = None) -> None:
-        load_no = self.loads.next_number() if load_no is None else load_no
-        rows = parsed.select(*LOG_COLUMNS, "raw_line", "line_status")
-        with self.loads.publishing(load_no) as path:
-            writer = rows.hint("rebalance", "index_name").write
-            writer.partitionBy("line_status", "index_name").parquet(path)
-
-    def all_lines(self) -> DataFrame:
-        """The lines of every load, for a table whose loads add to their indices."""
-        return named_by_folder(self.loads.read_parquet(_SCHEMA))
+    def extents(self) -> DataFrame:
+        """``first_seq`` and ``last_seq`` for each index and load."""
+        if not (numbers := self.loads.numbers()):
+            return no_rows(self._spark, _EXTENTS)
+        path = f"{self.loads.path_of(numbers[-1])}/{_EXTENTS_FOLDER}"
+        return self._spark.read.schema(_EXTENTS).parquet(path)
 
-    def latest_lines(self) -> DataFrame:
-        """Each index as it was last loaded, for a table whose loads replace their indices."""
-        lines = self.all_lines()
-        if len(self.loads.numbers()) < 2:
+    def not_stored(self, lines: DataFrame) -> DataFrame:
+        """Those of the lines whose index and ``seq`` no load has."""
+        if not self.loads.numbers():
+            return lines
+        ranges = _extents_of(lines).toDF("index_name", "low", "high")
+        overlaps = self.extents().join(ranges, "index_name")
+        overlaps = overlaps.where("first_seq <= high AND low <= last_seq")
+        reach = overlaps.agg(F.collect_set("load_no"), F.min("low"), F.max("high"))
+        loads, low, high = reach.first()
+        if not loads:
             return lines
-        latest = lines.groupBy("index_name").agg(F.max("load_no").alias("load_no"))
-        return join_lookup(lines, materialize(latest, "latest-loads"), latest.columns, "left_semi")
+        stored = IndexSet(list_indices(overlaps)).keep(self.all_lines(loads))
+        return lines.join(stored.where(F.col("seq").between(low, high)), [*ARRIVAL], "left_anti")
+
+    def add(self, parsed: DataFrame, load_no: int) -> None:
+        earlier = self.extents()
+        with self.loads.publishing(load_no) as path:
+            _write(parsed, path)
+            written = named_by_folder(self._spark.read.schema(LOG_LINES).parquet(path))
+            own = _extents_of(written).withColumn("load_no", F.lit(load_no))
+            earlier.union(own).hint("rebalance").write.parquet(f"{path}/{_EXTENTS_FOLDER}")
+
+    def all_lines(self, loads: list[int] | None = None) -> DataFrame:
+        """The lines of the given loads, or of all."""
+        return named_by_folder(self.loads.read_parquet(LOG_LINES, loads))

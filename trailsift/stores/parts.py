@@ -1,6 +1,6 @@
 """A folder of numbered parts, the layout behind everything that is kept between runs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,20 +17,75 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _parent_and_name(path: str) -> tuple[str, str]:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return parent if slash else ".", name
+
+
 @contextmanager
-def _staging(spark: SparkSession, folder: str) -> Iterator[str]:
+def staging(spark: SparkSession, folder: str) -> Iterator[str]:
     """An unused path inside the folder that readers of the folder do not see."""
     with files.temporary_folder(spark, f"{folder}/_staging-{uuid4().hex}") as hidden:
         yield f"{hidden}/part"
 
 
+class Replacer:
+    """Puts new folders in the place of the output at ``path``, or of its ``children``.
+
+    A rename cannot exchange two folders, so the old one first steps aside into
+    ``_replacing_<name>``, and ends up in ``_earlier_<name>=<n>``. A reader finds the old folder
+    or the new one, and for an instant neither, but never a mix. Nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, children: bool = False):
+        parent, name = _parent_and_name(path)
+        self._spark = spark
+        self._folder = path if children else parent
+        self._aside = f"{parent}/_replacing_{name}"
+        self._earlier = Parts(spark, parent, f"_earlier_{name}")
+
+    def put(self, staged: Mapping[str, str]) -> None:
+        """Give each name to its staged folder."""
+        spark = self._spark
+        self.settle()
+        try:
+            for name, source in staged.items():
+                if files.exists(spark, target := f"{self._folder}/{name}"):
+                    files.make_folder(spark, self._aside)
+                    files.rename(spark, target, f"{self._aside}/{name}")
+                files.rename(spark, source, target)
+        finally:
+            self.settle()
+
+    def settle(self) -> None:
+        """Bring back whatever stepped aside for a successor that never came, and file the rest."""
+        spark, replaced = self._spark, False
+        for name in files.child_names(spark, self._aside):
+            if files.exists(spark, f"{self._folder}/{name}"):
+                replaced = True
+            else:
+                files.rename(spark, f"{self._aside}/{name}", f"{self._folder}/{name}")
+        if replaced:
+            files.rename(spark, self._aside, self._earlier.path_of(self._earlier.next_number()))
+
+
+@contextmanager
+def overwriting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Yield a path to write to; it takes the place of ``<folder>/<name>`` if the block succeeds.
+
+    Spark's overwrite mode deletes before it writes. Here a failed write leaves the old output.
+    """
+    with staging(spark, folder) as staged:
+        yield staged
+        Replacer(spark, f"{folder}/{name}").put({name: staged})
+
+
 @dataclass(frozen=True)
 class Parts:
     """Subfolders ``<label>=<number>`` that appear whole or not at all, and never change.
 
     A part is written under a hidden name and published by one rename, so a job may stop at
-    any moment. A part can be marked as a base, which replaces all parts before it. There is
-    one writer at a time.
+    any moment. A base part replaces the whole folder. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -40,10 +95,16 @@ class Parts:
     def path_of(self, number: int) -> str:
         return f"{self.path}/{self.label}={number:06d}"
 
+    def _restore(self) -> None:
+        if not files.exists(self.spark, self.path):
+            Replacer(self.spark, self.path).settle()
+
     def __contains__(self, number: int) -> bool:
+        self._restore()
         return files.exists(self.spark, self.path_of(number))
 
     def numbers(self) -> list[int]:
+        self._restore()
         prefix = f"{self.label}="
         names = files.child_names(self.spark, self.path)
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
@@ -54,25 +115,23 @@ class Parts:
     def is_base(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.path_of(number)}/{_BASE_MARKER}")
 
-    def live(self) -> list[int]:
-        """The last base and the parts after it. Earlier parts are no longer read."""
-        numbers = self.numbers()
-        base = next((number for number in reversed(numbers) if self.is_base(number)), 0)
-        return [number for number in numbers if number >= base]
-
     @contextmanager
     def publishing(self, number: int, base: bool = False) -> Iterator[str]:
         """Yield a path to write to; it becomes the part if the block succeeds."""
-        with _staging(self.spark, self.path) as staged:
-            yield staged
-            if base:
+        self._restore()
+        if base:
+            with overwriting(self.spark, *_parent_and_name(self.path)) as folder:
+                yield (staged := Parts(self.spark, folder, self.label).path_of(number))
                 files.touch(self.spark, f"{staged}/{_BASE_MARKER}")
-            files.rename(self.spark, staged, self.path_of(number))
+        else:
+            with staging(self.spark, self.path) as staged:
+                yield staged
+                files.rename(self.spark, staged, self.path_of(number))
 
     def read_parquet(self, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
-        """Rows of the given parts, or of the live ones, with their number in column ``label``."""
+        """Rows of the given parts, or of all, with their number in the column ``label``."""
         schema = f"{schema}, {self.label} int"
-        numbers = self.live() if numbers is None else numbers
+        numbers = self.numbers() if numbers is None else numbers
         if not numbers:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -86,18 +145,3 @@ def publish_version(rows: DataFrame, path: str) -> DataFrame:
     with versions.publishing(number, base=True) as staged:
         rows.write.parquet(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(versions.path_of(number))
-
-
-@contextmanager
-def overwriting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    """Yield a path to write to; it takes the place of ``<folder>/<name>`` if the block succeeds.
-
-    Spark's overwrite mode deletes before it writes. Here a failed write leaves the old output
-    in place, and a replaced one is kept as ``_earlier_<name>=<n>``.
-    """
-    with _staging(spark, folder) as staged:
-        yield staged
-        target, earlier = f"{folder}/{name}", Parts(spark, folder, f"_earlier_{name}")
-        if files.exists(spark, target):
-            files.rename(spark, target, earlier.path_of(earlier.next_number()))
-        files.rename(spark, staged, target)

@@ -1,6 +1,8 @@
 """The action report: CSV files under five fixed headers, one folder for each run."""
 
-from collections.abc import Sequence
+import hashlib
+import re
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +13,13 @@ from trailsift.schemas import HOST_ACTION, REPORT, REPORT_COLUMNS
 from trailsift.stores import files
 from trailsift.stores.csv_files import csv_reader, csv_writer
 from trailsift.stores.ledger import read_index_names, write_index_names
-from trailsift.stores.parts import Parts, no_rows
+from trailsift.stores.parts import Parts, no_rows, overwriting
 
 # A spreadsheet has 2**20 rows, one of which is the header.
 MAX_SHEET_ROWS = 2**20 - 1
 
 _COVERED_INDICES = "_covers/indices"
+_STRICT = {"unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 def with_headers(rows: DataFrame, *extra: str) -> DataFrame:
@@ -35,21 +38,57 @@ def read_report_csv(spark: SparkSession, *paths: str, **options: str) -> DataFra
 
 
 def read_foreign_report(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a report that another tool wrote, with LF or CRLF after each. Missing is empty."""
-    if not files.exists(spark, path):
+    """Rows of a report that another tool wrote. Each file may end its rows in LF or in CRLF.
+
+    Missing is empty, and a row may be cut short. Reading a file that is not UTF-8, or has a
+    quote that is never closed, is an error: it would lose keys, which would be reported again.
+    """
+    names = _files_of(spark, path)
+    if not names:
         return no_rows(spark, REPORT)
-    rows = read_report_csv(spark, path).select(*REPORT_COLUMNS)
-    if not any(_has_crlf_header(spark, unquote(uri)) for uri in rows.inputFiles()[:1]):
-        return rows
+    rows = _errors_for_damage(spark, names)
+    with_crlf = [name for name in names if _has_crlf_header(spark, name)]
+    if with_crlf:
+        rows = rows.union(_read_crlf(spark, with_crlf))
+    if with_lf := sorted({*names} - {*with_crlf}):
+        rows = rows.union(_read(spark, REPORT_HEADERS, map(_as_pattern, with_lf), _STRICT))
+    return rows
+
+
+def _files_of(spark: SparkSession, path: str) -> list[str]:
+    if not files.exists(spark, path):
+        return []
+    return sorted(map(unquote, spark.read.text(_as_pattern(path)).inputFiles()))
+
+
+def _as_pattern(name: str) -> str:
+    """Spark reads a path as a pattern. This one matches the name alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def _errors_for_damage(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """No rows for sound files, and for each damaged one a row that fails whatever reads it."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    fault = F.when(~F.bool_and(F.is_valid_utf8(line)), " is not UTF-8")
+    fault = fault.when(F.sum(quotes) % 2 == 1, " has an unclosed quote")
+    lines = spark.read.text([*map(_as_pattern, names)], lineSep="\n")
+    checked = lines.groupBy("_metadata.file_path").agg(fault.alias("fault"))
+    error = F.raise_error(F.concat("file_path", "fault")).cast("boolean")
+    damaged = checked.where(F.when(F.isnotnull("fault"), error).otherwise(False))
+    return damaged.select(*(F.col("fault").alias(name) for name in REPORT_COLUMNS))
+
+
+def _read_crlf(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     # Told that rows end in CRLF, the CSV parser rewrites the line breaks inside values too.
     # Rows are therefore still split at LF, and the CR is taken off the last cell of each.
-    rows = _read(spark, (*REPORT_HEADERS[:-1], REPORT_HEADERS[-1] + "\r"), [path], {})
+    headers = (*REPORT_HEADERS[:-1], REPORT_HEADERS[-1] + "\r")
     cells = []
     for place, name in enumerate(REPORT_COLUMNS):
         is_last = F.coalesce(*REPORT_COLUMNS[place + 1 :], F.lit(None)).isNull()
         trimmed = F.regexp_replace(name, r"\r\z", "")
         cells.append(F.when(is_last, trimmed).otherwise(F.col(name)).alias(name))
-    return rows.select(*cells)
+    return _read(spark, headers, map(_as_pattern, names), _STRICT).select(*cells)
 
 
 def _has_crlf_header(spark: SparkSession, file: str) -> bool:
@@ -57,7 +96,7 @@ def _has_crlf_header(spark: SparkSession, file: str) -> bool:
 
 
 def _read(
-    spark: SparkSession, headers: Sequence[str], paths: Sequence[str], options: dict[str, str]
+    spark: SparkSession, headers: Sequence[str], paths: Iterable[str], options: dict[str, str]
 ) -> DataFrame:
     schema = ", ".join(f"`{header}` string" for header in headers)
     rows = csv_reader(spark, schema).options(**options).load(list(paths))
@@ -72,7 +111,8 @@ def report_keys(rows: DataFrame, keys: Sequence[str] = HOST_ACTION) -> DataFrame
 class Report:
     """A report that grows by one atomic run at a time.
 
-    ``inherited`` names a CSV report from before the job took over. It is only ever read.
+    ``inherited`` names a CSV report from before the job took over. It is only ever read. As one
+    task has to parse each of its files, it is copied to Parquet, and again only if it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: str | None = None):
@@ -81,9 +121,9 @@ class Report:
         self.runs = Parts(spark, path, "run_no")
 
     def initialize(self) -> None:
-        """Create a header-only report, unless there is a report already."""
+        """Create a header-only report, unless there is one already or its history is damaged."""
         if not self.runs.numbers():
-            self.append(no_rows(self._spark, REPORT), run_no=0)
+            self.append(self.rows().limit(0), run_no=0)
 
     def append(
         self, rows: DataFrame, covers: DataFrame | None = None, run_no: int | None = None
@@ -113,8 +153,19 @@ class Report:
         return read_report_csv(self._spark, *paths, basePath=self.runs.path)
 
     def rows(self) -> DataFrame:
-        live = self.runs.live()
-        own = self.rows_of(live).select(*REPORT_COLUMNS)
-        if self._inherited is None or (live and self.runs.is_base(live[0])):
+        numbers = self.runs.numbers()
+        own = self.rows_of(numbers).select(*REPORT_COLUMNS)
+        if self._inherited is None or (numbers and self.runs.is_base(numbers[0])):
             return own
-        return read_foreign_report(self._spark, self._inherited).unionByName(own)
+        return self._inherited_rows().unionByName(own)
+
+    def _inherited_rows(self) -> DataFrame:
+        spark = self._spark
+        if not (names := _files_of(spark, self._inherited)):
+            return no_rows(spark, REPORT)
+        state = repr([(name, *files.size_and_time(spark, name)) for name in names])
+        folder, name = f"{self.runs.path}/_inherited", hashlib.sha256(state.encode()).hexdigest()
+        if not files.exists(spark, f"{folder}/{name}"):
+            with overwriting(spark, folder, name) as path:
+                read_foreign_report(spark, self._inherited).write.parquet(path)
+        return spark.read.schema(REPORT).parquet(f"{folder}/{name}")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -24,6 +25,7 @@ _WHILE_WRITING = {
 }
 
 _OWN_FOLDER = f"trailsift-{uuid4().hex}"
+_making_folder = Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _working_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -41,8 +43,9 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside a folder that this application makes, and that ends with it."""
     folder = _scope.get() or f"{_shared_folder(spark)}/{_OWN_FOLDER}"
-    if not files.exists(spark, folder):
-        files.make_folder_until_exit(spark, folder)
+    with _making_folder:
+        if not files.exists(spark, folder):
+            files.make_folder_until_exit(spark, folder)
     return f"{folder}/{label}-{uuid4().hex}"
 
 

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.search import is_account
-from trailsift.operators.indices import IndexSet, list_indices
 from trailsift.schemas import ARRIVAL
-from trailsift.sources.exports import BLANK, CORRUPT, SOUND, parse_lines
-from trailsift.stores.log_table import LogTable
+from trailsift.sources.exports import BLANK, CORRUPT, SOUND, number_lines, parse_lines, require_seq
+from trailsift.stores.log_table import GrowingLogTable
 from trailsift.streaming.runner import StreamJob
 
 
 class ExportIngest(StreamJob):
     """Appends documents and corrupt lines to the table ``logs``.
 
-    A line may come again at any time. Keeping every line's key in streaming state would grow
-    without bound, so a batch is instead checked against the stored keys of its own indices.
+    A numbered line may come again at any time. Keeping every line's key in streaming state would
+    grow without bound, so a batch is instead checked against the table. A bare line comes once,
+    with its file, and is numbered after the lines that its index has already.
     """
 
     def __init__(self, spark: SparkSession, account: str, output_dir: str):
         super().__init__(output_dir)
         self._account = account
-        self.table = LogTable(spark, f"{output_dir}/logs")
+        self.table = GrowingLogTable(spark, f"{output_dir}/logs")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving
@@ -44,8 +44,9 @@ class ExportIngest(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self.table.loads:
             return
-        new_lines = batch.dropDuplicates([*ARRIVAL])
-        if self.table.loads.numbers():
-            stored = IndexSet(list_indices(batch)).keep(self.table.all_lines())
-            new_lines = new_lines.join(stored, [*ARRIVAL], "left_anti")
-        self.table.add(parse_lines(new_lines), batch_no)
+        if "seq" in batch.columns:
+            new_lines = self.table.not_stored(require_seq(batch, "the stream"))
+            parsed = parse_lines(new_lines).dropDuplicates([*ARRIVAL])
+        else:
+            parsed = parse_lines(number_lines(batch, self.table.extents()))
+        self.table.add(parsed, batch_no)

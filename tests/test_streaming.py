@@ -6,7 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, bag, column, document, minutes, run_sql
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    column,
+    document,
+    frame,
+    minutes,
+    run_sql,
+)
 from trailsift import schemas
 from trailsift.operators.extract import flatten
 from trailsift.plans import steps, streams
@@ -155,3 +164,19 @@ def test_a_corrupt_line_is_quarantined_once_with_its_text(spark, tmp_path):
         # The corrupt line is made up for this test.
         inbox.deliver([("007", 1, "{cut"), ("007", 2, "{}")])
     assert bag(quarantined_lines(inbox.job().table.all_lines())) == bag([("007", 1, "{cut")])
+
+
+def test_lines_are_checked_only_against_the_loads_that_they_overlap(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, lambda out: ExportIngest(spark, "sa", out), "export_lines")
+    for seqs in ([1, 2], [5, 7]):
+        inbox.deliver([("a", seq, "{}") for seq in seqs])
+    new = inbox.job().table.not_stored(frame(spark, "export_lines", [("a", 6, ""), ("a", 7, "")]))
+    assert column(new, "seq") == [6]
+    assert all("load_no=000001" in name for name in new.inputFiles())
+
+
+def test_the_state_of_new_actions_holds_no_text(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, lambda out: NewActions(spark, "sa", out))
+    assert column(inbox.deliver([document("x" * 60_000)]), "message") == ["x" * 60_000]
+    (state,) = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").collect()
+    assert len(str(state)) < 500

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailsift.operators.dedup import exclude_known, keep_first
 from trailsift.operators.extract import account_actions
-from trailsift.schemas import HOST_ACTION, REPORT_COLUMNS, SEEN_KEYS
+from trailsift.schemas import ARRIVAL, HOST_ACTION, REPORT_COLUMNS, SEEN_KEYS
 from trailsift.stores.parts import Parts, publish_version
 from trailsift.stores.report import Report, read_foreign_report, report_keys
 from trailsift.streaming.runner import StreamJob, advance_state
@@ -15,8 +15,9 @@ class NewActions(StreamJob):
     """Remembers each pair in Spark's state and appends the new ones to the CSV ``report``.
 
     ``dropDuplicates`` would send every row of a flooding action to one task, so the state is
-    an aggregation, which combines them first. "Once ever" rules out a watermark: the state
-    grows as the report does. The pairs of ``earlier_report`` are copied once, to ``earlier_keys``.
+    an aggregation, which combines them first. "Once ever" rules out a watermark, so the state
+    holds just a digest and two times for each pair, and the example is picked within the batch.
+    The pairs of ``earlier_report`` are copied once, to ``earlier_keys``.
     """
 
     output_mode = "update"
@@ -33,18 +34,23 @@ class NewActions(StreamJob):
             publish_version(keys, self._earlier_keys.path)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
+        """The batch's rows, and a row with ``is_new`` for each pair that no earlier batch had."""
         actions = account_actions(arriving, self._account).select(*REPORT_COLUMNS, "seq")
+        digest = F.unhex(F.sha2(F.to_json(F.array(*HOST_ACTION)), 256))
+        actions = actions.withColumn("pair", digest)
         # In a stream this is the start of the batch, and stays the same if the batch is repeated.
-        actions = actions.withColumn("batch_time", F.current_timestamp())
+        timed = actions.select("pair", F.current_timestamp().alias("batch_time"))
         is_first_batch = F.min("batch_time") == F.max("batch_time")
-        return keep_first(actions, HOST_ACTION, is_new=is_first_batch).where("is_new")
+        new_pairs = timed.groupBy("pair").agg(is_first_batch.alias("is_new")).where("is_new")
+        return actions.unionByName(new_pairs, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self._report.runs:
             advance_state(batch)
-        else:
-            known = self._earlier_keys.read_parquet(SEEN_KEYS).select(*HOST_ACTION)
-            self._report.append(exclude_known(batch, known), run_no=batch_no)
+            return
+        examples = keep_first(batch, ["pair"], ["is_new", *ARRIVAL], marks=F.count("is_new"))
+        known = self._earlier_keys.read_parquet(SEEN_KEYS).select(*HOST_ACTION)
+        self._report.append(exclude_known(examples.where("marks > 0"), known), run_no=batch_no)
 
     def result(self) -> DataFrame:
         """All rows that the stream has reported."""

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import catalog_of, column, document, frame
+from trailsift.analytics import accounts, activity
 from trailsift.functions.search import is_account
+from trailsift.jobs import tables
 from trailsift.jobs.audit import Audit, audit_actions, audit_dump
 from trailsift.operators import dedup
 from trailsift.operators.extract import account_actions, flatten, shape_report
+from trailsift.operators.indices import NAMES_PER_PAGE
 from trailsift.operators.joins import join_lookup, join_salted
 from trailsift.operators.ordered import running_sum, scan_in_order
 from trailsift.plans import actions, hosts, steps
@@ -30,6 +34,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plans of all Parquet tables that a test writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key holds a third."""
@@ -48,7 +65,8 @@ def test_the_scan_filters_on_the_account_and_reads_only_audited_leaves(spark, sa
         assert "winlog:struct<event_data:struct<SubjectUserName:string>>" in plan
 
 
-def test_an_audit_never_opens_the_files_of_a_finished_index(spark, tmp_path):
+@pytest.mark.parametrize("further_indices", [0, NAMES_PER_PAGE + 1])
+def test_an_audit_never_opens_the_files_of_a_finished_index(spark, tmp_path, further_indices):
     documents = frame(spark, "winlog_docs", [document(index, index=index) for index in ("1", "2")])
     write_documents(documents, f"{tmp_path}/logs")
 
@@ -60,7 +78,7 @@ def test_an_audit_never_opens_the_files_of_a_finished_index(spark, tmp_path):
     assert run("1") == ["1"]
     # A damaged file, made up for this test, that would fail any read of the index.
     (tmp_path / "logs" / "index_name=1" / "unreadable.parquet").write_text("not Parquet")
-    assert run("1", "2") == ["2"]
+    assert run("1", *(f"empty-{n}" for n in range(further_indices)), "2") == ["2"]
 
 
 def test_a_dump_audit_never_opens_the_files_of_a_finished_index(spark, tmp_path):
@@ -92,7 +110,24 @@ def test_json_is_parsed_once_whatever_filters_follow(spark, sample_dir, plan_of)
     lines = exports.parse_lines(data.export_lines()).where("line_status = 'sound' AND event_id > 0")
     assert plan_of(lines).count("from_json") == 1
     hits = pages.explode_hits(pages.parse_pages(data.result_pages())).where(is_account("sa"))
-    assert plan_of(hits).count("from_json") == len(["page", "hit"])
+    assert plan_of(hits).count("from_json") == len(["page", "page with doubtful hits", "hit"])
+
+
+def test_sessions_read_the_messages_once(spark, sample_dir, written_plans, plan_of):
+    last = plan_of(activity.activity_sessions(Snapshot(spark, sample_dir).events()))
+    assert len(re.findall(r"ReadSchema:.*message", "".join([*written_plans, last]))) == 1
+
+
+def test_no_payload_is_a_shuffle_key(spark, odd_dir, tmp_path, written_plans):
+    tables.load_dump(Snapshot(spark, odd_dir).export_lines(), str(tmp_path))
+    tables.load_pages(Snapshot(spark, odd_dir).result_pages(), str(tmp_path))
+    keys = " ".join(re.findall(r"hashpartitioning\((.*?)\)", "".join(written_plans)))
+    assert {*re.findall(r"(\w+)#", keys)} == {"index_name", "seq", "scan_id", "page_no"}
+
+
+def test_the_domain_reaches_the_scan(spark, sample_dir, written_plans):
+    accounts.domain_user_actions(Snapshot(spark, sample_dir).events(), "sa")
+    assert "EqualTo(winlog.event_data.SubjectDomainName,sa)" in written_plans[0]
 
 
 def test_a_hot_key_is_split_in_a_join_between_two_aggregations(skewed, configure, plan_of):

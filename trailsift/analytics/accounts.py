@@ -10,7 +10,7 @@ from trailsift.functions.text import machine_of
 from trailsift.functions.times import TICK
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.extract import extract_lenient, having
-from trailsift.operators.joins import join_lookup, join_salted, roughly_near
+from trailsift.operators.joins import join_lookup, roughly_near
 from trailsift.operators.ordered import running_max, running_sum, scan_in_order
 from trailsift.operators.sessions import busy_spans, merge_spans
 from trailsift.schemas import ARRIVAL, HOST_ACTION
@@ -24,17 +24,16 @@ def domain_users(events: DataFrame, domain: str) -> DataFrame:
 
 
 def domain_user_actions(events: DataFrame, domain: str) -> DataFrame:
-    """Each action of the domain's users on each host, under any domain, with its times."""
-    users = having(events, "user_name").groupBy("user_name")
-    users = users.agg(
-        F.count("*").alias("documents"), F.bool_or(term("user_domain", domain)).alias("in_domain")
-    )
-    users = materialize(users.where("in_domain").drop("in_domain"), "domain-users")
-    needed = events.select("user_name", "host_name", *ARRIVAL, "message", "ts")
-    theirs = join_salted(needed, users, ["user_name"], "documents")
+    """Each action of the domain's users on each host, under any domain, with its times.
+
+    Spark moves the join below the aggregation if the stored users are few enough to broadcast.
+    Either way, repeats are combined before any message is shuffled.
+    """
+    users = materialize(domain_users(events, domain), "domain-users")
     keys = ["user_name", *HOST_ACTION]
-    actions = extract_lenient(theirs).select(*keys, *ARRIVAL, "message", "ts")
-    return keep_first(actions, keys, first_ts=F.min("ts"), last_ts=F.max("ts")).drop("seq", "ts")
+    actions = extract_lenient(having(events, "user_name")).select(*keys, *ARRIVAL, "message", "ts")
+    firsts = keep_first(actions, keys, first_ts=F.min("ts"), last_ts=F.max("ts")).drop("seq", "ts")
+    return join_lookup(firsts, users, ["user_name"], "left_semi")
 
 
 def account_spellings(events: DataFrame, account: str) -> DataFrame:

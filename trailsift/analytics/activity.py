@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trailsift.functions.search import is_account, is_failure
 from trailsift.functions.text import action_of
-from trailsift.functions.times import is_office_hours, time_cell
+from trailsift.functions.times import is_office_hours
 from trailsift.operators.extract import account_actions, extract_lenient, having
-from trailsift.operators.joins import join_salted
+from trailsift.operators.joins import join_lookup
 from trailsift.operators.ordered import running_sum, scan_in_order
 from trailsift.operators.sessions import busy_spans, with_session_start
 from trailsift.schemas import ACCOUNT_HOST, ARRIVAL, HOST_ACTION
@@ -46,26 +46,24 @@ def activity_rollup(events: DataFrame, account: str) -> DataFrame:
 
 
 def activity_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Periods of continuous work of each account on each host."""
+    """Periods of continuous work of each account on each host.
+
+    Events are read once, and combined into one row for each action in each time cell.
+    """
     actions = having(events, *ACCOUNT_HOST, "ts").withColumn("action", action_of("message"))
-    in_order = F.struct("ts", *ARRIVAL, "action")
+    in_order = F.struct("ts", *ARRIVAL)
     summaries = {"documents": F.count("*"), "first": F.min(in_order), "last": F.max(in_order)}
-    spans = busy_spans(actions, ACCOUNT_HOST, gap, **summaries)
-    spans = materialize(with_session_start(spans, ACCOUNT_HOST, gap), "session-spans")
-    session, cell = [*ACCOUNT_HOST, "session_ts"], [*ACCOUNT_HOST, "cell"]
-    sessions = spans.groupBy(*session).agg(
+    uses = materialize(busy_spans(actions, [*ACCOUNT_HOST, "action"], gap, **summaries), "uses")
+    cell = [*ACCOUNT_HOST, "cell"]
+    ends = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+    spans = with_session_start(uses.groupBy(*cell).agg(*ends), ACCOUNT_HOST, gap)
+    in_sessions = join_lookup(uses, spans.select(*cell, "session_ts"), cell)
+    return in_sessions.groupBy(*ACCOUNT_HOST, F.col("session_ts").alias("start_ts")).agg(
         F.max("end_ts").alias("end_ts"),
         F.sum("documents").alias("documents"),
-        F.min("first")["action"].alias("first_action"),
-        F.max("last")["action"].alias("last_action"),
-    )
-    uses = actions.select(*ACCOUNT_HOST, time_cell(F.col("ts"), gap).alias("cell"), "action")
-    uses = join_salted(uses, spans.select(*cell, "session_ts", "documents"), cell, "documents")
-    variety = uses.groupBy(*session).agg(F.count_distinct("action").alias("actions"))
-    return sessions.join(variety, session).select(
-        *ACCOUNT_HOST,
-        F.col("session_ts").alias("start_ts"),
-        *("end_ts", "documents", "actions", "first_action", "last_action"),
+        F.count_distinct("action").alias("actions"),
+        F.min_by("action", "first").alias("first_action"),
+        F.max_by("action", "last").alias("last_action"),
     )
 
 

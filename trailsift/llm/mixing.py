@@ -105,8 +105,9 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, max_copies: int) -> Data
 def _round_classes(rated: DataFrame) -> DataFrame:
     """Decide how many documents of each class have their rate ``rounded_up``.
 
-    Systematic rounding along the sizes keeps the spread of lengths. The words that a source is
-    then off by are made up from its shortest documents, which overshoot the least.
+    Systematic rounding along the sizes keeps the spread of lengths. Where it misses the target,
+    the shortest documents that can be rounded the other way are, until the target is crossed.
+    A second such pass comes back as near to it as it can.
     """
     source = Window.partitionBy("source")
     so_far = source.orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
@@ -116,13 +117,13 @@ def _round_classes(rated: DataFrame) -> DataFrame:
     systematic = F.floor(running + 0.5) - F.floor(running - expected + 0.5)
     rounded = rated.withColumn("rounded_up", systematic)
 
-    taken = F.sum(size * (documents * F.floor("rate") + up)).over(source)
-    rounded = rounded.withColumn("missing", F.col("target") - taken)
+    missing = F.col("target") - F.sum(size * (documents * F.floor("rate") + up)).over(source)
     room = F.when(F.col("missing") < 0, up).when(expected > 0, documents - up).otherwise(0)
-    left = F.abs("missing") - (F.sum(room * size).over(so_far) - room * size)
-    moved = F.greatest(F.least(F.floor(F.try_divide(left, size) + 0.5), room), F.lit(0))
-    corrected = up + moved * F.signum("missing").cast("long")
-    return rounded.withColumn("rounded_up", corrected).drop("missing")
+    needed = F.try_divide(F.abs("missing") - (F.sum(room * size).over(so_far) - room * size), size)
+    for whole in (F.ceil(needed), F.floor(needed + 0.5)):
+        moved = F.greatest(F.least(whole, room), F.lit(0)) * F.signum("missing").cast("long")
+        rounded = rounded.withColumn("missing", missing).withColumn("rounded_up", up + moved)
+    return rounded.drop("missing")
 
 
 def plan_mix(

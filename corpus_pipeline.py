@@ -3,7 +3,10 @@
     spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on
-everything that the stage before it kept. All but the last return the columns of ``docs``.
+everything that the stage before it kept. All but the last return the columns of ``docs``,
+whatever further ones it has. An empty table stays empty. Null and blank texts are judged like any
+other and leave at the mixing stage, which takes no words from them. Texts are never cut, ties go
+to the smaller ``doc_id``, and of repeated rows one outlasts the near-copy stage.
 """
 
 import argparse
@@ -17,7 +20,7 @@ from trailsift.llm.near_duplicates import drop_near_duplicates
 from trailsift.llm.pieces import PieceVocabulary, encode_pieces
 from trailsift.llm.queries import MIX, PIECE_MODEL, quality_model, read_table, tokenizer_file
 from trailsift.llm.shingles import Similarity
-from trailsift.llm.texts import keeping_columns
+from trailsift.llm.texts import WORD_PATTERN, keeping_columns
 from trailsift.session import build_session
 from trailsift.stores.scratch import release, scratch_scope
 
@@ -29,8 +32,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, and count the characters that are left."""
-    return keeping_columns(docs, dedup_lines).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep one of each group of similar lines. A document that loses all its words goes."""
+    is_left = (F.col("n_removed") == 0) | F.col("text").rlike(WORD_PATTERN)
+    trimmed = keeping_columns(docs, lambda rows: dedup_lines(rows).where(is_left))
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from trailsift.llm.text_statistics import STATISTICS, text_statistics
 from trailsift.llm.texts import Texts, text_bytes
 from trailsift.stores.scratch import materialize, release
 
+_BROADCAST_LABELS = 1_000_000
 _CALIBRATION_STEP = 0.002
 _SUMMING_TASKS = 8
 _BATCH_ROWS = 2_048
@@ -81,7 +82,7 @@ def isotonic_curve(bins: Iterable[tuple[float, float, float]]) -> tuple[np.ndarr
 
 
 def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics are taken before the join, so that no text is shuffled."""
+    """No text is shuffled: few labels pick their texts in place, and many meet the statistics."""
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -90,6 +91,8 @@ def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     marked = labels.where(F.col("quality").isin(0, 1))
     marks = marked.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    if marked.count() <= _BROADCAST_LABELS:
+        docs = docs.join(F.broadcast(marked.select("doc_id")), "doc_id", "left_semi")
     described = docs.select("doc_id", statistics(text_bytes()).alias("statistics"))
     return described.distinct().join(marks, "doc_id").select("statistics", "label")
 

@@ -10,7 +10,7 @@ and the bound tightens as segments shrink (Hwang, Han and Ahn, 2012). As the inn
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -112,17 +112,16 @@ def exact_top_k(
     schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
     arrow_schema = to_arrow_schema(schema)
 
-    def tiled(rows, query_block, block):
-        tile = {"query_block": query_block, "block": block, "dimension": F.size("embedding")}
-        columns = (column.alias(name) for name, column in tile.items())
-        return rows.select("vec_id", "embedding", *columns).toDF("vec_id", "embedding", *tile)
+    def tiled(rows: DataFrame, query_block: Column, block: Column) -> GroupedData:
+        tile = ["query_block", "block", "dimension"]
+        placed = rows.select("vec_id", "embedding", query_block, block, F.size("embedding"))
+        return placed.toDF("vec_id", "embedding", *tile).groupBy(*tile)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not (asked.num_rows and offered.num_rows):
             return arrow_schema.empty_table()
         return pa.table(_search_block(asked, offered, k), schema=arrow_schema)
 
-    keys = ["query_block", "block", "dimension"]
-    left = tiled(queries, own_block(query_blocks), every_block(blocks)).groupBy(*keys)
-    right = tiled(candidates, every_block(query_blocks), own_block(blocks)).groupBy(*keys)
+    left = tiled(queries, own_block(query_blocks), every_block(blocks))
+    right = tiled(candidates, every_block(query_blocks), own_block(blocks))
     return ranked(left.cogroup(right).applyInArrow(search, schema), k)

@@ -55,6 +55,32 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that are not negative in stable order, and where each came from.
+
+    Sorting each key's leading bits together with its index is several times faster than an
+    indirect sort, which is then needed only to touch up keys that agree in those bits.
+    """
+    index_bits, unused = len(keys).bit_length(), 64 - int(keys.max(initial=1)).bit_length()
+    packed = keys.astype(np.uint64) << unused >> index_bits << index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & ((1 << index_bits) - 1)).view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        touched_up = np.argsort(keys, kind="stable")
+        return keys[touched_up], order[touched_up]
+    return keys, order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and for each key its number among them."""
+    keys, order = sort_with_order(keys)
+    firsts, numbers = run_starts(keys), np.empty(len(keys), np.int32)
+    numbers[order] = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(keys)))
+    return keys[firsts], numbers
+
+
 def reduce_ranges(
     operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64
 ) -> np.ndarray:

@@ -7,7 +7,6 @@ travel as packed arrays, at a fraction of the cost of rows. Every step is a writ
 """
 
 import json
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trailsift.llm.arrays import offsets_of, run_starts
+from trailsift.llm.arrays import run_starts
 from trailsift.llm.texts import Texts, regroup
 from trailsift.session import session_setting
 from trailsift.stores.scratch import materialize
@@ -30,7 +29,8 @@ Arrays = dict[str, np.ndarray]
 BLOCK_SCHEMA = "block long, size long, arrays binary"
 KEYS_PER_SHARD = 1_000_000
 
-_PACKET_SCHEMA = "block long, shard long, size long, width long, keys binary, values binary"
+_PACKET_SCHEMA = "block long, shard long, small binary, large binary"
+_LARGE = 255
 _BLOCKS_PER_PARTITION = 1 << 24
 
 # Rows of several megabytes need small row groups, and are compressed already.
@@ -121,16 +121,32 @@ def map_blocks(
     return reduce(lambda left, right: left.join(right, "block"), sides).mapInArrow(run, schema)
 
 
-def _packets(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The rows of a contiguous array, cut at the offsets into binary values."""
-    row_bytes = records.itemsize * math.prod(records.shape[1:])
-    return Texts(records.ravel().view(np.uint8), offsets * row_bytes).to_arrow()
+def _packets(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A flat array, cut at the offsets into binary values."""
+    return Texts(items.view(np.uint8), offsets * items.itemsize).to_arrow()
 
 
-def _values(packets: pa.Table, columns: int) -> np.ndarray:
-    parts = zip(packets["values"].to_pylist(), packets["width"].to_pylist())
-    flat = [np.frombuffer(values, f"<u{width}") for values, width in parts]
-    return np.concatenate(flat, dtype=np.int64, casting="unsafe").reshape(-1, columns)
+def _encode_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Packets of rows of counts. Most counts fit a byte, and the few others travel apart."""
+    flat, offsets = counts.ravel(), offsets * counts.shape[1]
+    large = np.flatnonzero(flat >= _LARGE)
+    return {
+        "small": _packets(np.minimum(flat, _LARGE).astype(np.uint8), offsets),
+        "large": _packets(flat[large].astype(np.int64), large.searchsorted(offsets)),
+    }
+
+
+def _decode_counts(packets: pa.Table, columns: int) -> np.ndarray:
+    flat = Texts.of(packets["small"]).data.astype(np.int64)
+    flat[flat == _LARGE] = Texts.of(packets["large"]).data.view(np.int64)
+    return flat.reshape(-1, columns)
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block sends its keys, and the shard of each key in that order."""
+    owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(owners, kind="stable")
+    return order, owners[order]
 
 
 def exchange(
@@ -154,46 +170,43 @@ def exchange(
 
     def send(block: int, *arrays: Arrays) -> Mapping:
         keys, values = ask(*arrays)
-        order = np.argsort(keys)
-        keys, values = keys[order], _narrow(values)[order]
-        owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+        order, owners = _by_shard(keys, shards)
         # A block without keys sends one empty packet, so that it too gets its row of answers.
         starts = run_starts(owners) if len(keys) else np.zeros(1, np.int64)
         offsets = np.append(starts, len(keys))
         return {
             "block": np.full(len(starts), block),
             "shard": owners[starts] if len(keys) else [block % shards],
-            "size": np.diff(offsets),
-            "width": np.full(len(starts), values.itemsize),
-            "keys": _packets(keys.astype(key_type, copy=False), offsets),
-            "values": _packets(values, offsets),
+            "keys": _packets(keys.astype(key_type, copy=False)[order], offsets),
+            **_encode_counts(values.take(order, axis=0), offsets),
         }
 
     def reply(packets: pa.Table) -> pa.Table:
         packets = packets.sort_by("block")
-        sizes = packets["size"].to_numpy()
-        keys = Texts.of(packets["keys"]).data.view(key_type)
-        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
-        blocks = np.repeat(packets["block"].to_numpy(), sizes)
-        answers = _narrow(answer(groups, firsts, _values(packets, columns[0]), blocks))
-        replies = packets.select(["block", "shard"])
-        replies = replies.append_column("width", [np.full(len(sizes), answers.itemsize)])
-        return replies.append_column("values", _packets(answers, offsets_of(sizes)))
+        keys = Texts.of(packets["keys"])
+        offsets = keys.offsets // np.dtype(key_type).itemsize
+        groups = pa.array(keys.data.view(key_type)).dictionary_encode().indices.to_numpy()
+        firsts = run_starts(np.maximum.accumulate(groups))
+        blocks = packets["block"].to_numpy().repeat(np.diff(offsets))
+        answers = answer(groups, firsts, _decode_counts(packets, columns[0]), blocks)
+        addresses = {name: packets[name] for name in ("block", "shard")}
+        return pa.table(addresses | _encode_counts(answers, offsets))
 
     def gather(replies: pa.Table) -> pa.Table:
-        answers = _values(replies.sort_by("shard"), columns[1])
-        return pa.table(block_row(replies["block"][0].as_py(), len(answers), {"answers": answers}))
+        answers = _decode_counts(replies.sort_by("shard"), columns[1])
+        arrays = {"answers": answers, "shards": np.array([shards])}
+        return pa.table(block_row(replies["block"][0].as_py(), len(answers), arrays))
 
-    packets = map_blocks(tables, send, _PACKET_SCHEMA).groupBy("shard")
-    replies = packets.applyInArrow(reply, "block long, shard long, width long, values binary")
+    packets = map_blocks(tables, send, f"{_PACKET_SCHEMA}, keys binary")
+    replies = packets.groupBy("shard").applyInArrow(reply, _PACKET_SCHEMA)
     return store_blocks(replies.groupBy("block").applyInArrow(gather, BLOCK_SCHEMA), "answers")
 
 
-def answers_to(keys: np.ndarray, *exchanged: Arrays) -> list[np.ndarray]:
-    """A block's answers from exchanges in which it asked about ``keys``, in the keys' order."""
-    ranks = np.empty(len(keys), np.int64)
-    ranks[np.argsort(keys)] = np.arange(len(keys))
-    return [arrays["answers"][ranks] for arrays in exchanged]
+def answers_to(keys: np.ndarray, exchanged: Arrays) -> np.ndarray:
+    """A block's answers from an exchange in which it asked about ``keys``, in the keys' order."""
+    places = np.empty(len(keys), np.int64)
+    places[_by_shard(keys, int(exchanged["shards"][0]))[0]] = np.arange(len(keys))
+    return exchanged["answers"].T.take(places, axis=1).T
 
 
 def summed(groups: np.ndarray, _firsts: np.ndarray, values: np.ndarray, *_) -> np.ndarray:

@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.llm.arrays import GOLDEN, derived_keys, mix, offsets_of, ranges, reduce_ranges
+from trailsift.llm.arrays import (
+    GOLDEN,
+    derived_keys,
+    distinct,
+    mix,
+    offsets_of,
+    ranges,
+    reduce_ranges,
+)
 from trailsift.llm.blocks import (
     BLOCK_SCHEMA,
     Arrays,
@@ -63,14 +71,14 @@ class Grams(NamedTuple):
     @classmethod
     def of(cls, block: Arrays, order: int) -> tuple["Grams", list[np.ndarray]]:
         """The n-grams of a block, and for each length the one that ends at each token."""
-        roots = np.zeros(len(block["words"]) + 1, np.int32)
+        roots = np.zeros(len(block["words"]) + 1, np.int64)
         context, parent, bounds, ending = [roots], [roots], [1, len(roots)], [block["tokens"] + 1]
         for _ in range(order - 1):
-            pairs = np.roll(ending[-1], 1).astype(np.int64) << 32 | ending[-1]
-            pairs, numbers = np.unique(pairs, return_inverse=True)
-            context.append((pairs >> 32).astype(np.int32))
-            parent.append(pairs.astype(np.int32))
-            ending.append(numbers.astype(np.int32) + bounds[-1])
+            bits = bounds[-1].bit_length()
+            pairs, numbers = distinct(np.roll(ending[-1], 1).astype(np.int64) << bits | ending[-1])
+            context.append(pairs >> bits)
+            parent.append(pairs & ((1 << bits) - 1))
+            ending.append(numbers + bounds[-1])
             bounds.append(bounds[-1] + len(pairs))
         links = np.concatenate(context), np.concatenate(parent)
         return cls(block["words"], *links, np.array(bounds)), ending
@@ -113,8 +121,8 @@ class PitmanYor:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0 and min(self.order, self.samples) > 0):
-            raise ValueError("need 0 < discount < 1, and positive strength, order and samples")
+        if self.order < 2 or not 0 < self.discount < 1 or min(self.strength, self.samples) <= 0:
+            raise ValueError("need order >= 2, 0 < discount < 1, and positive strength and samples")
 
     def predict(
         self,
@@ -131,9 +139,9 @@ class PitmanYor:
         """
         before, after = totals
         context = grams.context[level]
-        opening = self.strength + self.discount * after[context, _TABLES]
+        opening = (self.strength + self.discount * after[:, _TABLES])[context]
         joining = _customers(grams, counts, before, level) - self.discount * tables[level]
-        everybody = self.strength + before[context, _SEATED]
+        everybody = (self.strength + before[:, _SEATED])[context]
         return (joining + opening * chances[grams.parent[level]]) / everybody
 
     def reseat(
@@ -142,9 +150,9 @@ class PitmanYor:
         """One Gibbs sweep over a block's dishes, from the root down."""
         salt = derived_keys(self.seed, state.number + 1)[-1]
         tables, chances = np.zeros(len(keys), np.int64), np.full(grams.restaurants, state.base)
+        opening = self.strength + self.discount * before[:, _TABLES]
         for level in grams.levels:
-            opening = self.strength + self.discount * before[grams.context[level], _TABLES]
-            weights = opening * chances[grams.parent[level]]
+            weights = opening[grams.context[level]] * chances[grams.parent[level]]
             customers = _customers(grams, counts, before, level)
             tables[level] = draw_tables(customers, weights, self.discount, keys[level] ^ salt)
             if level.stop <= grams.restaurants:
@@ -201,7 +209,7 @@ def _count_grams(blocks: DataFrame, order: int) -> DataFrame:
         owned[firsts] = 1
         return np.hstack([summed(groups, firsts, counts), owned])
 
-    expected = total_size(blocks) * max(order - 1, 1)
+    expected = total_size(blocks) * (order - 1)
     return exchange([blocks], ask, answer, columns=(1, 2), expected_keys=expected)
 
 
@@ -210,7 +218,7 @@ def _menus(blocks: DataFrame, counted: DataFrame, order: int) -> DataFrame:
 
     def menu(number: int, block: Arrays, answers: Arrays) -> dict:
         grams, _ = Grams.of(block, order)
-        counts = answers_to(grams.keys(), answers)[0].prod(axis=1)
+        counts = np.multiply(*answers_to(grams.keys(), answers).T)
         kept = counts > 0
         vocabulary = np.count_nonzero(kept[grams.levels[0]])
         kept[: grams.restaurants] = True
@@ -232,13 +240,14 @@ def _sample_totals(menus: DataFrame, model: PitmanYor, base: float) -> list[Data
             counts = menu.pop("counts")
             grams = Grams(**menu)
             keys, tables = grams.keys(), np.minimum(counts, 1)
-            for before in answers_to(keys[: grams.restaurants], *last):
+            if last:
+                before = answers_to(keys[: grams.restaurants], *last)
                 tables *= model.reseat(grams, keys, counts, before, state)
             return keys[: grams.restaurants], grams.totals(counts, tables)
 
         inputs = [menus, *chain[-1:]]
         chain.append(exchange(inputs, sweep, summed, columns=(3, 3), expected_keys=expected))
-        if len(chain) > model.samples + 1:
+        if 0 < number <= model.burn_in:
             release(chain.pop(0))
     return chain
 
@@ -274,9 +283,9 @@ def score_documents(
     def score(_: int, block: Arrays, answers: Arrays, *sampled: Arrays) -> dict:
         grams, ending = Grams.of(block, order)
         keys = grams.keys()
-        counts = answers_to(keys, answers)[0][:, 0].copy()
+        counts = answers_to(keys, answers)[:, 0]
         average = np.zeros(len(keys))
-        steps = pairwise(answers_to(keys[: grams.restaurants], *sampled))
+        steps = pairwise(answers_to(keys[: grams.restaurants], totals) for totals in sampled)
         for number, totals in enumerate(steps, model.burn_in + 1):
             tables = model.reseat(grams, keys, counts, totals[0], Sweep(number, base))
             chances = np.full(len(keys), base)

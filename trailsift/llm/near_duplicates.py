@@ -70,7 +70,7 @@ def _profiles(rows: DataFrame, similarity: Similarity, block_bytes: int) -> Data
     def profile(_: int, block: Arrays, answers: Arrays) -> dict:
         tokens = np.sort(block["tokens"], axis=1)
         distinct, kinds = np.unique(tokens, return_inverse=True)
-        postings = answers_to(distinct, answers)[0][kinds, 0]
+        postings = answers_to(distinct, answers)[kinds, 0]
         rarest = np.argsort(postings, axis=1, kind="stable")[:, :prefix_length]
         shared = (np.take_along_axis(postings, rarest, 1) > 1) & (block["n_shingles"] > 0)[:, None]
         prefixes = np.take_along_axis(tokens, rarest, 1)[shared].view(np.int64)

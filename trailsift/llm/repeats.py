@@ -103,7 +103,7 @@ def _passages(number: int, block: Arrays, answers: Arrays, width: int) -> dict:
     data, offsets = texts = Texts(block["data"], block["offsets"])
     anchors, starts, windows = _anchor_runs(texts, width)
     distinct, kinds = np.unique(anchors, return_inverse=True)
-    routes = answers_to(distinct, answers)[0][kinds, 0]
+    routes = answers_to(distinct, answers)[kinds, 0]
 
     # The windows of a crowded anchor travel alone, by their own hashes.
     singles = ranges(starts[routes == _CROWDED], windows[routes == _CROWDED])

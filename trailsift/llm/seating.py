@@ -15,6 +15,10 @@ TABULATED_CUSTOMERS = 64
 _FEW_TABLES = 6
 _POISSON_TERMS = 22
 _NEWTON_STEPS = 4
+_DRAWS_AT_ONCE = 4_096
+
+# These keep a series within floating point. At such a base, everybody sits alone anyway.
+_FIRST_TERM, _LARGEST_BASE = 1e-280, 1e9
 
 
 def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
@@ -27,15 +31,19 @@ def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     return table
 
 
-def _draw_power(log_coefficients: np.ndarray, bases: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each base, draw ``k`` with a chance that goes as ``coefficient[k] * base ** k``."""
+def _draw_power(ratios: np.ndarray, bases: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each base, draw ``k`` with a chance that goes as ``prod(ratios[:k]) * base ** k``."""
     drawn = np.empty(len(keys), np.int64)
-    powers, step = np.arange(len(log_coefficients))[:, None], 65_536 // len(log_coefficients)
-    for start in range(0, len(keys), step):
-        part = slice(start, start + step)
-        log_weights = log_coefficients[:, None] + powers * np.log(bases[part])
-        running = np.exp((log_weights - log_weights.max(axis=0)).clip(-60)).cumsum(axis=0)
-        drawn[part] = (running < uniform(keys[part]) * running[-1]).sum(axis=0)
+    for start in range(0, len(keys), _DRAWS_AT_ONCE):
+        part = slice(start, start + _DRAWS_AT_ONCE)
+        base = np.minimum(bases[part], _LARGEST_BASE)
+        term = np.full(len(base), _FIRST_TERM)
+        running = np.empty((len(ratios) + 1, len(base)))
+        running[0] = term
+        for k, ratio in enumerate(ratios):
+            term *= ratio * base
+            np.add(running[k], term, out=running[k + 1])
+        drawn[part] = (running < uniform(keys[part]) * running[-1]).sum(axis=0, dtype=np.uint8)
     return drawn
 
 
@@ -60,8 +68,7 @@ def _draw_for_crowds(
     normal = np.sqrt(-2 * np.log(uniform(keys))) * np.cos(2 * np.pi * uniform(mix(keys)))
     further = np.rint(mean + deviation * normal).astype(np.int64)
     few = mean < _FEW_TABLES
-    log_factorials = np.log(np.arange(_POISSON_TERMS).clip(1)).cumsum()
-    further[few] = _draw_power(-log_factorials, mean[few], keys[few])
+    further[few] = _draw_power(1 / np.arange(1, _POISSON_TERMS), mean[few], keys[few])
     return np.clip(1 + further, 1, customers)
 
 
@@ -76,7 +83,8 @@ def draw_tables(
     stirling = log_stirling_numbers(discount, TABULATED_CUSTOMERS)
     for dishes in np.split(shared[order], run_starts(sizes[order]))[1:]:
         if (n := customers[dishes[0]]) <= TABULATED_CUSTOMERS:
-            tables[dishes] = 1 + _draw_power(stirling[n, 1 : n + 1], weights[dishes], keys[dishes])
+            ratios = np.exp(np.diff(stirling[n, 1 : n + 1]))
+            tables[dishes] = 1 + _draw_power(ratios, weights[dishes], keys[dishes])
         else:
             crowds = customers[dishes], weights[dishes]
             tables[dishes] = _draw_for_crowds(*crowds, discount, keys[dishes])

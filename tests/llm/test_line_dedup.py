@@ -68,7 +68,7 @@ def test_the_prefix_join_loses_no_link_in_crowded_buckets(spark):
     sets = dict(enumerate(map(shingles_of, texts)))
     links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
     lines = spark.createDataFrame(enumerate(texts), "line_id long, line string")
-    found = dict(line_components(lines, LineSimilarity(), small_bucket=2).collect())
+    found = dict(line_components(lines, LineSimilarity()).collect())
     assert {n: found.get(n, n) for n in sets} == components_of(sets, links)
 
 

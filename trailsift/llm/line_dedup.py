@@ -19,7 +19,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, each known by a 64-bit hash."""
     keyed = docs.select("doc_id", "text", _row_key().alias("row_key"))
     numbered = F.posexplode(F.split("text", "\n")).alias("place", "line")
-    lines = keyed.select("doc_id", "row_key", numbered).where(F.col("line").rlike(WORD_PATTERN))
+    has_words = (F.ascii("line") > ord(" ")) | F.col("line").rlike(WORD_PATTERN)
+    lines = keyed.select("doc_id", "row_key", numbered).where(has_words)
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
@@ -46,19 +47,18 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     lines = _lines(docs)
     occurrences = materialize(lines.drop("line"), "occurrences")
-    copies = occurrences.groupBy("line_id").agg(F.count("*").alias("copies"))
-    components = line_components(lines.select("line_id", "line"), copies, similarity)
+    components = line_components(lines.select("line_id", "line"), similarity)
     later = materialize(_later_lines(occurrences, components), "later")
     if (later.agg(F.sum(F.size("places"))).first()[0] or 0) <= _BROADCAST_PLACES:
         later = F.broadcast(later)
 
     # The two new columns carry the working values, so no other name can clash.
-    split = docs.drop("n_removed").withColumn("n_lines", F.split("text", "\n"))
-    later = later.select(F.struct("row_key", "places").alias("n_removed"))
-    parts, places = F.col("n_lines"), F.col("n_removed.places")
+    later = later.select(F.struct("row_key", "places").alias("n_lines"))
+    joined = docs.drop("n_lines").join(later, _row_key() == F.col("n_lines.row_key"), "left")
+    parts, places = F.col("n_removed"), F.col("n_lines.places")
     staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places)
     rebuilt = F.array_join(F.transform(staying, lambda place: parts[place]), "\n")
-    return split.join(later, _row_key() == F.col("n_removed.row_key"), "left").withColumns(
+    return joined.withColumn("n_removed", F.split("text", "\n")).withColumns(
         {
             "text": F.when(places.isNull(), F.col("text")).otherwise(rebuilt),
             "n_lines": F.coalesce(F.array_size(parts), F.lit(0)),

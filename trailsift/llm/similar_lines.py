@@ -1,8 +1,8 @@
 """Components of similar lines by MinHash banding, in DataFrame operations alone.
 
 Lines that agree in a band of their signatures share a bucket. A bucket's lines are compared with
-one leader, never with each other, which connects a crowd of variants in linear time. Buckets
-that still hold several components go through an exact prefix join, so no link in a bucket is lost.
+one leader, which connects a crowd of variants in linear time. Buckets that then still hold several
+components go through an exact prefix join, so no link within a bucket is lost.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailsift.operators.graph import connected_components
 from trailsift.operators.joins import broadcast_if_small, join_lookup
+from trailsift.session import session_settings
 from trailsift.stores.scratch import materialize, release
 
 # In UTF-16 a character is two bytes, so a shingle is found without scanning the line up to it.
@@ -20,6 +21,9 @@ _CHARACTER_BYTES = 2
 # An empty bin borrows from the first filled one at these distances.
 _BORROW_FROM = (5, 11, 18, 27, 9, 22, 14, 31)
 
+# The many small aggregates of a signature run faster inline than as a method call each.
+_ONE_TIGHT_LOOP = {"spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -42,16 +46,37 @@ class LineSimilarity:
     def shingle(self, encoded: Column | str, start: Column) -> Column:
         return F.substring(encoded, start, self.characters * _CHARACTER_BYTES)
 
-    def shingle_set(self, encoded: str) -> Column:
-        """The distinct 64-bit hashes of a line's shingles."""
-        hashes = F.transform(self.starts(encoded), lambda at: F.xxhash64(self.shingle(encoded, at)))
-        return F.array_distinct(hashes)
+    def hashes(self, line: str, mark: int = 0) -> Column:
+        """63-bit hashes of all of a line's shingles, with ``mark`` as a further, lowest bit."""
+
+        def hash_all(encoded: Column) -> Column:
+            def marked(start: Column) -> Column:
+                return F.shiftleft(F.xxhash64(self.shingle(encoded, start)), 1).bitwiseOR(mark)
+
+            return F.transform(self.starts(encoded), marked)
+
+        # The bytes are bound to a variable. As a column, they would be copied for every shingle.
+        return F.transform(F.array(_encoded(line)), hash_all)[0]
+
+
+def _encoded(line: str) -> Column:
+    return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
-    encoded = F.encode(F.make_valid_utf8("line"), "UTF-16LE")
-    return distinct.select("line_id", encoded.alias("encoded"))
+    return lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+
+
+def _distinct_hashes(rows: DataFrame, hashes: Column) -> DataFrame:
+    """One row for each distinct ``shingle`` of an array, with the next smaller as ``previous``.
+
+    Unlike the set functions on arrays, this builds no hash table for each row.
+    """
+    # An outer generator keeps the optimizer from building the array again to test it for emptiness.
+    elements = F.posexplode_outer("sorted").alias("at", "shingle")
+    exploded = rows.withColumn("sorted", F.sort_array(hashes)).select("*", elements)
+    compared = exploded.withColumn("previous", F.get("sorted", F.col("at") - 1))
+    return compared.where("previous IS DISTINCT FROM shingle")
 
 
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -61,7 +86,8 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     competes for the minimum of one bin, inside a single generated loop.
     """
     bins = similarity.bands * similarity.rows
-    shingles = _distinct_lines(lines).withColumn("at", F.explode(similarity.starts("encoded")))
+    encoded = _distinct_lines(lines).select("line_id", _encoded("line").alias("encoded"))
+    shingles = encoded.withColumn("at", F.explode(similarity.starts("encoded")))
     hashed = shingles.withColumn("hash", F.hash(similarity.shingle("encoded", F.col("at"))))
     binned = hashed.withColumn("bin", F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bins, 16))
     minima = F.array(*(F.expr(f"min(hash) FILTER (WHERE bin = {i})") for i in range(bins)))
@@ -81,7 +107,8 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``line_id``, ``bucket`` and the bucket's ``size``, for buckets of several lines."""
-    keys = materialize(band_keys(lines, similarity), "bands")
+    with session_settings(lines.sparkSession, _ONE_TIGHT_LOOP):
+        keys = materialize(band_keys(lines, similarity), "bands")
     postings = keys.select("line_id", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     sizes = materialize(sizes, "buckets")
@@ -90,26 +117,33 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return shared
 
 
-def _pairs_with_leaders(members: DataFrame, copies: DataFrame) -> DataFrame:
+def _pairs_with_leaders(members: DataFrame, texts: DataFrame) -> DataFrame:
     """A bucket's leader is its most typical line: in the fullest buckets, then most copied."""
-    standing = members.groupBy("line_id").agg(F.sum("size").alias("reach")).join(copies, "line_id")
-    ranked = members.join(standing, "line_id")
+    ends = F.min("line_id").alias("line_id"), F.max("line_id").alias("other")
+    couples = members.where("size = 2").groupBy("bucket").agg(*ends).drop("bucket")
+    members = members.where("size > 2")
+    reach = members.groupBy("line_id").agg(F.sum("size").alias("reach"))
+    ranked = members.join(reach, "line_id").join(texts, "line_id")
     best = F.max(F.struct("reach", "copies", "line_id"))["line_id"]
-    led = join_lookup(members, ranked.groupBy("bucket").agg(best.alias("dst")), ["bucket"])
-    return led.select(F.col("line_id").alias("src"), "dst").where("src <> dst").distinct()
+    led = join_lookup(members, ranked.groupBy("bucket").agg(best.alias("other")), ["bucket"])
+    return _as_pairs(couples.union(led.select(*couples.columns)).where("line_id <> other"))
+
+
+def _as_pairs(ends: DataFrame) -> DataFrame:
+    """Each pair of two columns once, as ``src`` and a greater ``dst``."""
+    ordered = ends.toDF("a", "b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+    return ordered.distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+def _verify(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A stored table that tells of each pair whether its whole shingle sets are ``similar``."""
     for end in ("src", "dst"):
-        pairs = join_lookup(pairs, texts.toDF(end, f"{end}_text"), [end])
-    sets = pairs.select("src", "dst", *map(similarity.shingle_set, ("src_text", "dst_text")))
-    shared, both = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
-    counts = {"shared": shared.cast("long"), "both": both.cast("long")}
-    sizes = sets.toDF("src", "dst", "a", "b").withColumns(counts).drop("a", "b")
-    # Filtering the stored counts keeps the optimizer from building the sets again for the filter.
-    is_similar = 100 * F.col("shared") >= similarity.percent * (F.col("both") - F.col("shared"))
-    return materialize(sizes, "verified").where(is_similar).select("src", "dst")
+        pairs = join_lookup(pairs, texts.select("line_id", "line").toDF(end, f"{end}_line"), [end])
+    both = F.concat(similarity.hashes("src_line"), similarity.hashes("dst_line", mark=1))
+    shingles = _distinct_hashes(pairs, both)
+    shared = F.count_if(F.expr("previous ^ shingle = 1"))
+    similar = 100 * shared >= similarity.percent * (F.count("*") - shared)
+    return materialize(shingles.groupBy("src", "dst").agg(similar.alias("similar")), "verified")
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -118,9 +152,9 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "line_id"))
 
 
-def _unsettled_lines(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The lines of buckets in which two lines are neither connected nor compared yet."""
-    labelled = with_component(members.where("size > 2"), components)
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The lines of buckets in which two lines may be neither connected nor compared yet."""
+    labelled = with_component(members.where("size > 2"), broadcast_if_small(components))
     is_split = F.min("component") < F.max("component")
     spread = labelled.groupBy("bucket").agg(is_split.alias("split"))
     unsettled = join_lookup(labelled, spread.where("split"), ["bucket"], "left_semi")
@@ -133,16 +167,16 @@ def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     If that happens at a shingle with ``left`` shingles to go, the two share no more than those,
     which limits the size of the partner to ``largest_partner``.
     """
-    sets = lines.withColumn("shingles", similarity.shingle_set("encoded")).drop("encoded")
-    sets = materialize(sets, "shingles").withColumn("size", F.size("shingles"))
-    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("holders"), "shingle")
-    left = F.row_number().over(commonest_first)
-    largest = F.floor(left.cast("long") * (100 + similarity.percent) / similarity.percent)
-    postings = join_lookup(shingles, holders, ["shingle"])
-    postings = postings.withColumn("largest_partner", largest - F.col("size")).drop("holders")
-    return postings.where(100 * F.col("largest_partner") >= similarity.percent * F.col("size"))
+    shingles = _distinct_hashes(lines.repartition("line_id"), similarity.hashes("line"))
+    holders = materialize(shingles.groupBy("shingle").count().where("count > 1"), "holders")
+    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("count"), "shingle")
+    whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, left = F.count("*").over(whole_line), F.row_number().over(commonest_first).cast("long")
+    largest = F.floor(left * (100 + similarity.percent) / similarity.percent) - size
+    ranked = join_lookup(shingles, broadcast_if_small(holders), ["shingle"], "left")
+    ranked = ranked.withColumns({"size": size, "largest_partner": largest})
+    in_prefix = ranked.where(f"count > 1 AND 100 * largest_partner >= {similarity.percent} * size")
+    return in_prefix.select("line_id", "component", "shingle", "size", "largest_partner")
 
 
 def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -166,23 +200,24 @@ def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         AND (b.component = b.main OR a.component < b.component)"""
     )
     met = live.where("component <> main").alias("a").join(live.alias("b"), can_match)
-    return met.selectExpr("a.line_id AS src", "b.line_id AS dst").distinct()
+    return _as_pairs(met.select("a.line_id", "b.line_id"))
 
 
-def line_components(lines: DataFrame, copies: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A stored table with the ``component`` of each ``node``, a ``line_id`` that has links.
 
-    ``lines`` has ``line_id`` and ``line``, with repeats, and ``copies`` counts them by id.
+    ``lines`` has ``line_id`` and ``line``, with repeats.
     """
     members = _shared_buckets(lines, similarity)
     ids = broadcast_if_small(materialize(members.select("line_id").distinct(), "ids"))
     texts = materialize(_distinct_lines(lines.join(ids, "line_id", "left_semi")), "texts")
-    pairs = _pairs_with_leaders(members, copies.join(ids, "line_id", "left_semi"))
-    links = _verified(pairs, texts, similarity)
-    components = materialize(connected_components(links), "components")
+    led = _verify(_pairs_with_leaders(members, texts), texts, similarity)
+    components = materialize(connected_components(led.where("similar")), "components")
 
-    unsettled = materialize(_unsettled_lines(members, components).join(texts, "line_id"), "open")
+    unsettled = materialize(_unsettled(members, components).join(texts, "line_id"), "unsettled")
     if unsettled.isEmpty():
         return components
-    links = _verified(_pairs_by_prefix(unsettled, similarity), texts, similarity)
-    return materialize(connected_components(links.union(components)), "components")
+    pairs = _pairs_by_prefix(unsettled, similarity).join(led, ["src", "dst"], "left_anti")
+    further = _verify(pairs, texts, similarity)
+    links = further.where("similar").drop("similar").union(components)
+    return materialize(connected_components(links), "components")

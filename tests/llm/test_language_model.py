@@ -33,14 +33,15 @@ def test_a_draw_has_the_law_of_reseating_customers_one_by_one():
 
 @pytest.mark.parametrize("customers", [2, 64, 65, 800])
 @pytest.mark.parametrize("weight", [0.01, 3.0, 60.0, 1e4, 1e12])
-def test_draws_for_crowds_follow_the_stirling_numbers(customers, weight):
+@pytest.mark.parametrize("discount", [0.3, 0.8, 0.95])
+def test_draws_for_crowds_follow_the_stirling_numbers(customers, weight, discount):
     counts = np.arange(1, customers + 1)
-    logs = log_stirling_numbers(0.8, customers)[customers, 1:] + counts * math.log(weight)
+    logs = log_stirling_numbers(discount, customers)[customers, 1:] + counts * math.log(weight)
     law = np.exp(logs - logs.max())
     mean = np.average(counts, weights=law)
     deviation = np.average((counts - mean) ** 2, weights=law) ** 0.5
-    draws = drawn(customers, weight, 0.8)
-    assert draws.mean() == pytest.approx(mean, abs=0.02 + 0.3 * deviation)
+    draws = drawn(customers, weight, discount)
+    assert draws.mean() == pytest.approx(mean, abs=0.02 + 0.15 * deviation)
     assert draws.std() == pytest.approx(deviation, abs=0.1 + 0.2 * deviation)
 
 

@@ -20,14 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trailsift.llm.arrays import run_starts
-from trailsift.llm.texts import Texts, regroup
-from trailsift.session import session_setting
+from trailsift.llm.texts import Texts, limit_arrow_batches, regroup
 from trailsift.stores.scratch import materialize
 
 Arrays = dict[str, np.ndarray]
 
 BLOCK_SCHEMA = "block long, size long, arrays binary"
-KEYS_PER_SHARD = 1_000_000
+KEYS_PER_SHARD = 400_000
 
 _PACKET_SCHEMA = "block long, shard long, small binary, large binary"
 _LARGE = 255
@@ -76,8 +75,8 @@ def block_row(block: int, size: int, arrays: Arrays) -> dict[str, list]:
 
 
 def store_blocks(blocks: DataFrame, label: str) -> DataFrame:
-    with session_setting(blocks.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
-        return materialize(blocks, label, **_LARGE_ROWS)
+    limit_arrow_batches(blocks.sparkSession)
+    return materialize(blocks, label, **_LARGE_ROWS)
 
 
 def total_size(blocks: DataFrame) -> int:
@@ -211,5 +210,5 @@ def answers_to(keys: np.ndarray, exchanged: Arrays) -> np.ndarray:
 
 def summed(groups: np.ndarray, _firsts: np.ndarray, values: np.ndarray, *_) -> np.ndarray:
     """The answer that tells every block the totals of its keys."""
-    totals = [np.bincount(groups, column).astype(np.int64)[groups] for column in values.T]
-    return np.stack(totals, axis=1)
+    totals = np.stack([np.bincount(groups, column) for column in values.T], axis=1)
+    return _narrow(totals.astype(np.int64)).take(groups, axis=0)

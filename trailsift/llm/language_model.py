@@ -205,7 +205,7 @@ def _count_grams(blocks: DataFrame, order: int) -> DataFrame:
         return grams.keys(), counts[:, None]
 
     def answer(groups: np.ndarray, firsts: np.ndarray, counts: np.ndarray, _) -> np.ndarray:
-        owned = np.zeros_like(counts)
+        owned = np.zeros_like(counts, np.uint8)
         owned[firsts] = 1
         return np.hstack([summed(groups, firsts, counts), owned])
 
@@ -284,26 +284,27 @@ def score_documents(
         grams, ending = Grams.of(block, order)
         keys = grams.keys()
         counts = answers_to(keys, answers)[:, 0]
-        average = np.zeros(len(keys))
+        total = np.zeros(len(keys))
         steps = pairwise(answers_to(keys[: grams.restaurants], totals) for totals in sampled)
         for number, totals in enumerate(steps, model.burn_in + 1):
             tables = model.reseat(grams, keys, counts, totals[0], Sweep(number, base))
             chances = np.full(len(keys), base)
             for level in grams.levels:
                 chances[level] = model.predict(grams, counts, tables, totals, chances, level)
-            average += chances / model.samples
+            total += chances
 
         is_token, lengths = _is_token(block), block["lengths"] - (order - 1)
-        seen, offsets = counts[ending[0][is_token]], offsets_of(lengths)
+        words, offsets, seen = ending[0][is_token], offsets_of(lengths), counts[: grams.bounds[1]]
         add_one = np.log10((seen + 1) / (counts[0] + vocabulary + 1))
+        averaged = np.log10(total / model.samples)
         return {
             "doc_id": doc_ids(block),
             "held_out": block["held_out"],
             "n_tokens": lengths,
-            "n_known": reduce_ranges(np.add, seen > 0, offsets),
+            "n_known": reduce_ranges(np.add, (seen > 0)[words], offsets),
             "train_tokens": np.full(len(lengths), counts[0]),
-            "base_score": reduce_ranges(np.add, add_one, offsets, float),
-            "score": reduce_ranges(np.add, np.log10(average)[ending[-1][is_token]], offsets, float),
+            "base_score": reduce_ranges(np.add, add_one[words], offsets, float),
+            "score": reduce_ranges(np.add, averaged[ending[-1][is_token]], offsets, float),
         }
 
     scores = map_blocks([blocks, counted, *chain], score, _SCORE_SCHEMA)

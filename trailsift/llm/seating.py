@@ -6,6 +6,8 @@ all their seatings at ``t`` tables, and ``z`` is the weight of opening a new tab
 Predictions depend on a seating only through ``t``, so one draw reseats all ``n`` customers.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from trailsift.llm.arrays import mix, run_starts, uniform
@@ -14,7 +16,6 @@ TABULATED_CUSTOMERS = 64
 
 _FEW_TABLES = 6
 _POISSON_TERMS = 22
-_NEWTON_STEPS = 4
 _DRAWS_AT_ONCE = 4_096
 
 # These keep a series within floating point. At such a base, everybody sits alone anyway.
@@ -40,13 +41,29 @@ def _draw_power(ratios: np.ndarray, bases: np.ndarray, keys: np.ndarray) -> np.n
         term = np.full(len(base), _FIRST_TERM)
         running = np.empty((len(ratios) + 1, len(base)))
         running[0] = term
-        for k, ratio in enumerate(ratios):
+        for ratio, (before, after) in zip(ratios.tolist(), pairwise(running)):
             term *= ratio * base
-            np.add(running[k], term, out=running[k + 1])
+            np.add(before, term, out=after)
         drawn[part] = (running < uniform(keys[part]) * running[-1]).sum(axis=0, dtype=np.uint8)
     return drawn
 
 
+def _saddle_points(seats: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
+    """Solve ``(1 - discount) x + weight x / (1 + x) ** discount = seats``.
+
+    The left side is concave, so Newton's method rises to the root from any point below it.
+    """
+    slack = 1 - discount
+    roots, going = seats / (weights + slack), np.arange(len(seats))
+    while len(going):
+        x, wanted = roots[going], seats[going]
+        damped = weights[going] * (1 + x) ** -discount
+        missing = wanted - (slack + damped) * x
+        roots[going] = x + missing / (slack + damped * (1 + slack * x) / (1 + x))
+        going = going[missing > 1e-3 * wanted]
+    return roots
+
+
 def _draw_for_crowds(
     customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray
 ) -> np.ndarray:
@@ -55,16 +72,15 @@ def _draw_for_crowds(
     Beside the first customer's table, tables are a Poisson process tilted by ``x`` so that they
     seat everybody on average. Few of them are drawn as Poisson, many as normal.
     """
-    slack = 1 - discount
-    x = (customers - 1) / (weights + slack)
-    for step in range(_NEWTON_STEPS + 1):
-        decay = (1 + x) ** -discount
-        elsewhere = weights * x * decay
-        seated, variance = slack * x + elsewhere, slack * x * (1 + x) + elsewhere * (1 + slack * x)
-        if step < _NEWTON_STEPS:
-            x = x * ((customers - 1) / seated) ** (seated * (1 + x) / variance)
-    mean = weights / discount * (1 - decay)
+    x, slack = _saddle_points(customers - 1.0, weights, discount), 1 - discount
+    decay = (1 + x) ** -discount
+    mean, elsewhere = weights / discount * (1 - decay), weights * x * decay
+    at_first, at_others = slack * x * (1 + x), elsewhere * (1 + slack * x)
+    variance = at_first + at_others
+    skew = (at_first * (1 + 2 * x + elsewhere) + at_others * (1 + slack * x)) / variance
+    # Given that exactly everybody is seated, the number of tables narrows and shifts a little.
     deviation = np.sqrt(np.maximum(mean - elsewhere**2 / variance, 0))
+    mean = np.maximum(mean + (elsewhere * skew - at_others) / (2 * variance), 0)
     normal = np.sqrt(-2 * np.log(uniform(keys))) * np.cos(2 * np.pi * uniform(mix(keys)))
     further = np.rint(mean + deviation * normal).astype(np.int64)
     few = mean < _FEW_TABLES

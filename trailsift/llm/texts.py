@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.llm.arrays import expand, mix, offsets_of, reduce_ranges, run_starts
@@ -17,10 +17,20 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Array work on about this much text at a time stays in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand texts to Python a few megabytes at a time.
+
+    Spark's default suits short rows. With documents, it costs every task hundreds of megabytes.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

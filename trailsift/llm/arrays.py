@@ -1,5 +1,7 @@
 """Hashing, keyed randomness and ragged ranges on NumPy arrays, for use inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -100,3 +102,19 @@ def count_in_ranges(
         values[start:end].sort()
     firsts = run_starts(values, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)))
     return values[firsts], np.diff(firsts, append=len(values)), np.searchsorted(firsts, offsets)
+
+
+def predecessor_search(members: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """For values below ``size``, finds the index of the last sorted member that is no greater.
+
+    This counts in a bit vector, so it takes constant time and a quarter byte for each value.
+    """
+    words = np.zeros(size // 64 + 1, np.uint64)
+    np.add.at(words, members >> 6, np.uint64(1) << (members & 63).astype(np.uint64))
+    before = offsets_of(np.bitwise_count(words)) - 1
+
+    def find(values: np.ndarray) -> np.ndarray:
+        at, unwanted = values >> 6, (~values & 63).astype(np.uint8)
+        return before[at] + np.bitwise_count(words[at] << unwanted)
+
+    return find

@@ -12,7 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.llm.arrays import GOLDEN, mix, offsets_of, ranges, reduce_ranges, run_starts
+from trailsift.llm.arrays import (
+    GOLDEN,
+    distinct,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    sort_with_order,
+)
 from trailsift.llm.blocks import (
     BLOCK_SCHEMA,
     Arrays,
@@ -75,13 +83,13 @@ def _route_anchors(blocks: DataFrame, width: int, crowded: int) -> DataFrame:
 
     def ask(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
         anchors, starts, _ = _anchor_runs(Texts(block["data"], block["offsets"]), width)
-        order = np.argsort(anchors)
-        anchors, starts = anchors[order], starts[order]
+        anchors, order = sort_with_order(anchors)
         offsets = np.append(run_starts(anchors), len(anchors))
-        first, last = (reduce_ranges(end, starts, offsets) for end in (np.minimum, np.maximum))
+        first = starts[order[offsets[:-1]]]
         counts = np.diff(offsets)
         again = np.flatnonzero(counts > 1)
-        texts = block["offsets"].searchsorted([first[again], last[again]], side="right")
+        last = starts[order[offsets[again + 1] - 1]]
+        texts = block["offsets"].searchsorted([first[again], last], side="right")
         counts[again[texts[0] == texts[1]]] = 1
         return anchors[offsets[:-1]], np.stack([first // _NARROW_SPAN, counts], axis=1)
 
@@ -102,8 +110,8 @@ def _passages(number: int, block: Arrays, answers: Arrays, width: int) -> dict:
     """The stretches of a block's windows that share a route."""
     data, offsets = texts = Texts(block["data"], block["offsets"])
     anchors, starts, windows = _anchor_runs(texts, width)
-    distinct, kinds = np.unique(anchors, return_inverse=True)
-    routes = answers_to(distinct, answers)[kinds, 0]
+    anchors, kinds = distinct(anchors)
+    routes = answers_to(anchors, answers)[kinds, 0]
 
     # The windows of a crowded anchor travel alone, by their own hashes.
     singles = ranges(starts[routes == _CROWDED], windows[routes == _CROWDED])

@@ -9,27 +9,28 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trailsift.llm.arrays import offsets_of, run_starts
+from trailsift.llm.arrays import offsets_of, predecessor_search, run_starts, sort_with_order
 from trailsift.llm.texts import Texts
 
 _SEPARATOR = 0
-_SYMBOL_BITS = 9
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes by prefix multiplying. A suffix that has found its place drops out."""
     size = len(text)
-    suffixes, rows = np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32)
+    suffixes, rows = np.arange(size), np.arange(size)
     # Ranks count from 1, and the one beyond the end is 0.
-    ranks = np.append(text + 1, 0).astype(np.int32)
-    bits, depth = _SYMBOL_BITS, 1
+    ranks = np.append(np.cumsum(np.bincount(text) > 0)[text], 0).astype(np.int32)
+    bits, depth = int(ranks.max()).bit_length(), 1
     while len(rows):
-        open_suffixes, parts = suffixes[rows], 63 // bits
+        open_suffixes = suffixes[rows]
+        parts = (64 - size.bit_length() if depth == 1 else 63) // bits
         keys = np.zeros(len(rows), np.int64)
         for part in range(parts):
             keys <<= bits
-            keys |= ranks.take(open_suffixes + min(part * depth, size), mode="clip")
-        order = np.argsort(keys)
+            keys |= ranks.take(open_suffixes + part * depth, mode="clip")
+        # After the first round, keys are out of order only within ties, which suits a merge sort.
+        order = sort_with_order(keys)[1] if depth == 1 else np.argsort(keys, kind="stable")
         open_suffixes = open_suffixes[order]
         heads = run_starts(keys[order])
         ties = np.diff(heads, append=len(rows))
@@ -89,11 +90,12 @@ class RunLengthIndex(NamedTuple):
         changes to a sampled run end, and the match is measured afresh.
         """
         fresh = _common_lengths(self.text, self.head_samples - 1, self.tail_samples - 1, most)
+        run_of = predecessor_search(self.run_rows, len(self.text))
         sizes = np.diff(self.passage_ends, prepend=-1) - 1
         passages = np.argsort(-sizes, kind="stable")
         rows, lengths = self.end_rows[passages], np.zeros(len(passages), np.int32)
         for going in np.bincount(sizes)[::-1].cumsum()[-2::-1]:
-            runs = self.run_rows.searchsorted(rows[:going], side="right") - 1
+            runs = run_of(rows[:going])
             within = rows[:going] - self.run_rows[runs]
             lengths = np.where(within > 0, np.minimum(lengths[:going] + 1, most), fresh[runs])
             rows = self.run_targets[runs] + within

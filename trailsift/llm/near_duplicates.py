@@ -183,6 +183,8 @@ def near_duplicate_components(
     sets = materialize(posted.groupBy("set_key").agg(first).select("set_key", "first.*"), "sets")
     originals = sets.select("set_key", F.col("doc_id").alias("dst"))
     copies = join_lookup(posted, originals, ["set_key"]).select(F.col("doc_id").alias("src"), "dst")
+    # In a stage of its own, adaptive execution can split this join where a set has many copies.
+    copies = materialize(copies, "copies")
 
     members = _members(sets, rows)
     parts = members.groupBy("hub").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))

@@ -54,7 +54,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
     # The two new columns carry the working values, so no other name can clash.
     later = later.select(F.struct("row_key", "places").alias("n_lines"))
-    joined = docs.drop("n_lines").join(later, _row_key() == F.col("n_lines.row_key"), "left")
+    is_own = _row_key() == F.col("n_lines.row_key")
+    joined = docs.drop("n_lines", "n_removed").join(later, is_own, "left")
     parts, places = F.col("n_removed"), F.col("n_lines.places")
     staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places)
     rebuilt = F.array_join(F.transform(staying, lambda place: parts[place]), "\n")

@@ -9,33 +9,35 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trailsift.llm.arrays import expand, offsets_of, uniform
+from trailsift.llm.arrays import expand, offsets_of, predecessor_search, uniform
 from trailsift.llm.texts import Segments, Texts
 
 
-class PieceTrie(NamedTuple):
+class PieceTrie:
     """Pieces spelled backwards. Node 0 is the root, and as a child it means that there is none."""
 
-    children: np.ndarray
-    piece_at: np.ndarray
-    neighbours: np.ndarray
-
-    @classmethod
-    def of(cls, spellings: dict[bytes, int]) -> "PieceTrie":
+    def __init__(self, spellings: dict[bytes, int]):
         edges: dict[int, int] = {}
-        ends, neighbours = [], np.zeros(1 << 16, bool)
+        ends = []
         for spelling in spellings:
             node = 0
             for byte in reversed(spelling):
                 node = edges.setdefault(node << 8 | byte, len(edges) + 1)
             ends.append(node)
-        children = np.zeros((len(edges) + 1) << 8, np.min_scalar_type(len(edges)))
-        children[list(edges)] = list(edges.values())
-        piece_at = np.full(len(edges) + 1, -1, np.int32)
-        piece_at[ends] = list(spellings.values())
-        parents, letters = np.divmod(list(edges), 256)
-        neighbours[(letters << 8 | letters[parents - 1])[parents > 0]] = True
-        return cls(children, piece_at, neighbours)
+        self.piece_at = np.full(len(edges) + 1, -1, np.int32)
+        self.piece_at[ends] = list(spellings.values())
+
+        keys = np.array(list(edges))
+        parents, letters = np.divmod(keys, 256)
+        self.neighbours = np.zeros(1 << 16, bool)
+        self.neighbours[(letters << 8 | letters[parents - 1])[parents > 0]] = True
+        self._keys, self._children = np.sort(keys), np.argsort(keys) + 1
+        self._find = predecessor_search(self._keys, len(self.piece_at) << 8)
+
+    def children(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        keys = nodes << 8 | letters
+        edges = self._find(keys)
+        return self._children[edges] * (self._keys[edges] == keys)
 
 
 class Lattice(NamedTuple):
@@ -60,7 +62,7 @@ def _matches(trie: PieceTrie, data: np.ndarray, ends: np.ndarray, depths: np.nda
     states = np.zeros(len(nodes), np.int64)
     while len(nodes):
         length = len(found) + 1
-        states = trie.children[states << 8 | data[ends[nodes] - length]].astype(np.int64)
+        states = trie.children(states, data[ends[nodes] - length])
         pieces = trie.piece_at[states]
         hits = np.flatnonzero(pieces >= 0)
         found.append((nodes[hits], pieces[hits]))

@@ -14,10 +14,9 @@ from sentencepiece import SentencePieceProcessor
 
 from trailsift.llm.arrays import offsets_of, ranges
 from trailsift.llm.piece_lattice import PieceTrie, sample_pieces
-from trailsift.llm.texts import Texts, regroup, text_bytes
+from trailsift.llm.texts import SLICE_BYTES, Texts, limit_arrow_batches, regroup, text_bytes
 
 _SPACE_MARK = "▁"
-_BATCH_BYTES = 3 << 20
 
 # Byte pieces are drawn only where no path of ordinary pieces exists.
 _BYTE_LOG_WEIGHT = -1e4
@@ -62,7 +61,7 @@ class PieceVocabulary:
         """Where an ordinary piece spells the same as a byte piece, the ordinary one is used."""
         spellings = self.spellings.to_arrow().to_numpy(zero_copy_only=False)
         bytes_first = np.argsort(~self.is_byte, kind="stable").tolist()
-        return PieceTrie.of({spellings[i]: i for i in bytes_first if spellings[i]})
+        return PieceTrie({spellings[i]: i for i in bytes_first if spellings[i]})
 
     def log_weights(self, alpha: float) -> np.ndarray:
         return np.where(self.is_byte, _BYTE_LOG_WEIGHT, alpha * self.log_probabilities)
@@ -103,7 +102,7 @@ def encode_pieces(
     def encode(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         trie = None
         batches = (pa.record_batch(list(pair), ["key", "text"]) for pair in columns)
-        for rows in regroup(batches, _BATCH_BYTES):
+        for rows in regroup(batches, SLICE_BYTES):
             trie = trie or vocabulary.trie()
             texts, keys = Texts.of(rows["text"]), rows["key"].to_numpy()
             ids, offsets = sample_pieces(trie, log_weights, vocabulary.prepare(texts), keys)
@@ -111,6 +110,7 @@ def encode_pieces(
                 raise RuntimeError("sampled pieces do not decode to their text")
             yield pa.ListArray.from_arrays(offsets, ids)
 
+    limit_arrow_batches(docs.sparkSession)
     ids = encode(F.xxhash64("doc_id", F.lit(seed)), text_bytes())
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), ids))
 
@@ -129,5 +129,6 @@ def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
             for _, part in Texts(ids, offsets).slices():
                 yield vocabulary.decode(*part).to_arrow()
 
+    limit_arrow_batches(encoded.sparkSession)
     text = decode("piece_ids").cast("string")
     return encoded.withColumn("text", F.when(F.col("piece_ids").isNotNull(), text))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.llm.text_statistics import STATISTICS, text_statistics
-from trailsift.llm.texts import Texts, text_bytes
+from trailsift.llm.texts import Texts, limit_arrow_batches, text_bytes
 from trailsift.stores.scratch import materialize, release
 
 _BROADCAST_LABELS = 1_000_000
@@ -63,6 +63,7 @@ class QualityModel:
             # Rounding hides the last bits, in which a matrix product depends on the batch.
             return pa.array(np.interp(ridge, self.knots, self.probabilities).round(6))
 
+        limit_arrow_batches(docs.sparkSession)
         scored = docs.withColumn("score", probability(text_bytes()))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -165,6 +166,7 @@ def fit_quality_model(
     rows without an id, are ignored. Repeated rows count once, and conflicting labels as their
     mean. With no labelled document at all, every text scores 0.5 and so none is rejected.
     """
+    limit_arrow_batches(docs.sparkSession)
     examples = materialize(_labelled_statistics(docs, labels), "examples")
     spreads = [F.stddev_pop(F.col("statistics")[i]) for i in range(len(STATISTICS))]
     prior, *deviations = examples.agg(F.avg("label"), *spreads).first()

@@ -29,6 +29,7 @@ from trailsift.llm.vectors import (
     ranked,
     squared_norm,
 )
+from trailsift.operators.joins import join_lookup
 from trailsift.stores.scratch import materialize
 
 MAX_CENTROIDS = 1_024
@@ -156,9 +157,9 @@ class MultiIndex:
 
     def depth_for(self, recall: float, k: int, probe_rows: int = 256) -> int:
         """How many cells hold that share of the exact neighbours of ``probe_rows`` entries."""
-        scaled = self.entries.withColumn("norm", F.sqrt(squared_norm("embedding")))
-        unit = F.transform("embedding", lambda x: x / F.col("norm"))
-        units = scaled.select("vec_id", unit.alias("embedding"))
+        norms = F.array_repeat(F.sqrt(squared_norm("embedding")), F.size("embedding"))
+        unit = F.zip_with("embedding", norms, lambda x, norm: x / norm)
+        units = self.entries.select("vec_id", unit.alias("embedding"))
         probes = materialize(_sample(units, probe_rows, "probes"), "probes")
         truth = F.broadcast(exact_top_k(probes, units, k)).join(self.entries, "vec_id")
         truth = truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("cell"))
@@ -180,7 +181,8 @@ class MultiIndex:
         """Visit ``depth`` cells for each query, and more while they hold too few entries.
 
         Cells are laid end to end and cut into blocks of about ``block_rows`` entries, so a
-        crowded cell is spread over several tasks.
+        crowded cell is spread over several tasks. A block is repeated for every
+        ``query_block_rows`` queries that visit it.
         """
         codebooks, starts = self.codebooks, offsets_of(self.cell_sizes)
 
@@ -204,14 +206,15 @@ class MultiIndex:
             start, end = starts[cells.to_numpy()], starts[cells.to_numpy() + 1]
             return pa.array((start + hashes.to_numpy() % (end - start)) // block_rows)
 
-        visited_share = min(1.0, depth * block_count(starts[-1], block_rows) / len(self.cell_sizes))
-        query_blocks = block_count(math.ceil(queries.count() * visited_share), query_block_rows)
-        visits = queries.select("vec_id", "embedding").mapInArrow(
-            plan_visits, "vec_id long, embedding array<double>, block long, cells array<int>"
-        )
-        visits = visits.withColumn("query_block", own_block(query_blocks))
+        schema = "vec_id long, embedding array<double>, block long, cells array<int>"
+        visits = queries.select("vec_id", "embedding").mapInArrow(plan_visits, schema)
+        visits = materialize(visits, "visits")
+        parts = F.ceil(F.count("*") / query_block_rows).cast("int").alias("parts")
+        demand = visits.groupBy("block").agg(parts)
         entries = self.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
-        entries = entries.withColumn("query_block", every_block(query_blocks))
+        visits, entries = (join_lookup(side, demand, ["block"]) for side in (visits, entries))
+        visits = visits.withColumn("query_block", own_block(F.col("parts"))).drop("parts")
+        entries = entries.withColumn("query_block", every_block(F.col("parts"))).drop("parts")
         left, right = (side.groupBy("block", "query_block") for side in (visits, entries))
         found = left.cogroup(right).applyInArrow(
             lambda asked, offered: _rerank(asked, offered, k), from_arrow_schema(_FOUND)

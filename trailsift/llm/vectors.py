@@ -33,7 +33,7 @@ def own_block(blocks: int | Column) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
 
-def every_block(blocks: int) -> Column:
+def every_block(blocks: int | Column) -> Column:
     """Repeats a row once for each of the other side's blocks."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 

@@ -55,6 +55,15 @@ def assert_peers_are_near_best(found, sets, tolerance):
     assert near_best >= 0.97 * sum(value >= 0.5 for value in best.values())
 
 
+def assert_no_peer_is_missed(found, sets):
+    best = {a: max(jaccard(sets[a], sets[b]) for b in sets if b != a) for a in sets}
+    with_peer = sum(value >= 0.5 for value in best.values())
+    assert len(found) == with_peer == len({name for name, *_ in found})
+    for name, peer, similarity in found:
+        assert peer != name and similarity == jaccard(sets[name], sets[peer]) >= 0.5
+        assert similarity + 0.1 >= best[name]
+
+
 def members_of(spark, sets):
     rows = [(name, item) for name, items in sets.items() for item in items]
     return spark.createDataFrame(pa.table([*zip(*rows)], names=["set_id", "item"]))
@@ -89,6 +98,22 @@ def test_nearly_every_set_gets_a_peer_near_its_best(spark, tolerance):
     assert_peers_are_near_best(found, sets, tolerance)
 
 
+def test_every_set_with_a_peer_gets_one_in_crowded_buckets(spark):
+    rng = random.Random(0)
+    sets = {n: set(rng.sample(range(40), 12)) for n in range(1_500)}
+    assert_no_peer_is_missed(nearest_peers(members_of(spark, sets), 0.5).collect(), sets)
+
+
+def test_sets_of_any_size_get_the_peers_that_bands_overlook(spark, monkeypatch):
+    nothing = spark.createDataFrame([], "set_id string, other_id string, similarity double")
+    monkeypatch.setattr("trailsift.operators.similarity.peers.likely_matches", lambda *_: nothing)
+    sets = related_sets(6, [*range(1, 41), 200], vocabulary=400)
+    for size in (1, 2, 3, 16, 33):
+        sets[f"half{size}"] = {f"{size}-{n}" for n in range(size)}
+        sets[f"whole{size}"] = {f"{size}-{n}" for n in range(2 * size)}
+    assert_no_peer_is_missed(nearest_peers(members_of(spark, sets), 0.5).collect(), sets)
+
+
 def test_sets_without_rare_items_are_not_compared_pair_by_pair(spark):
     rng, count = random.Random(0), 4_000
     members = members_of(spark, {n: rng.sample(range(200), 20) for n in range(count)})

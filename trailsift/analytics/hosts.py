@@ -87,7 +87,7 @@ def silent_hosts(
 def similar_hosts(events: DataFrame, account: str, threshold: float = 0.5) -> DataFrame:
     """For each host, another on which the account did nearly the same things.
 
-    Nearly every host with a peer of at least ``threshold`` gets its best, or one close to it.
+    Every host with a peer of at least ``threshold`` gets its best, or one within 0.1 of it.
     """
     own = having(events.where(is_account(account)), "host_name", "message")
     members = own.select("host_name", action_key("message")).toDF("set_id", "item").distinct()

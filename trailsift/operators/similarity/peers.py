@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from trailsift.operators.dedup import keep_first
 from trailsift.operators.joins import join_lookup
 from trailsift.operators.similarity.min_hash import likely_matches, min_hashes
+from trailsift.operators.similarity.search import exact_matches, size_and_bitmap
 from trailsift.stores.scratch import materialize
 
+_TOLERANCE = 0.1
+_SIGNATURE_WORDS = 3
+
 
 def nearest_peers(members: DataFrame, threshold: float) -> DataFrame:
-    """For each set, the best peer of at least ``threshold`` that banded MinHash finds.
+    """For every set with a peer of at least ``threshold``, one within 0.1 of its best.
 
-    Equal sets are each other's peers and go on as one. Every similarity is exact, and the work
-    grows in proportion to the sets. A few sets in a hundred miss their best peer.
+    Equal sets are each other's peers and go on as one. A linear pass over min-hashes finds a good
+    peer for most others. An exact search then looks for any peer of the sets that have none yet,
+    and for a clearly better one of the rest. Every similarity is exact.
     """
     members = materialize(members, "members")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(-seed), "item")) for seed in (1, 2)))
     sets = members.groupBy("set_id").agg(
-        F.count("*").alias("size"), fingerprint.alias("fingerprint"), min_hashes()
+        *size_and_bitmap(), fingerprint.alias("fingerprint"), min_hashes()
     )
     equals = sets.groupBy("fingerprint").agg(
         F.min("set_id").alias("first_id"), F.max("set_id").alias("last_id")
@@ -27,8 +32,29 @@ def nearest_peers(members: DataFrame, threshold: float) -> DataFrame:
     twins = sets.where("first_id <> last_id").selectExpr(
         "set_id", "if(set_id = first_id, last_id, first_id) AS other_id", "1D AS similarity"
     )
-    likely = likely_matches(sets.where("set_id = first_id"), members, threshold)
+    distinct_sets = sets.where("set_id = first_id")
+    likely = likely_matches(distinct_sets, members, threshold)
     both_ways = likely.selectExpr(
         "stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)", "similarity"
     )
-    return keep_first(twins.union(both_ways), ["set_id"], [-F.col("similarity"), "other_id"])
+    found = materialize(_best(twins.union(both_ways)), "likely-peers")
+
+    bars = found.select("set_id", (F.col("similarity") + _TOLERANCE).alias("wanted"))
+    seekers = distinct_sets.select("set_id", "size", "bitmap").join(bars, "set_id", "left")
+    seekers = materialize(seekers.fillna({"wanted": threshold}), "seekers")
+    return _best(found.union(_wanted_matches(seekers, members, threshold)))
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return keep_first(matches, ["set_id"], [-F.col("similarity"), "other_id"])
+
+
+def _wanted_matches(seekers: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Every pair that reaches the ``wanted`` similarity of its first set.
+
+    Only two tiny sets can be peers with fewer shared items than a signature holds. They meet
+    through single items.
+    """
+    tiny = seekers.where((_SIGNATURE_WORDS - 1) / F.col("size") >= threshold)
+    matches = exact_matches(seekers, members, threshold, _SIGNATURE_WORDS)
+    return matches.union(exact_matches(tiny, members, threshold, words=1))

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from string import ascii_letters
 
 import pytest
 
@@ -72,6 +73,22 @@ def test_the_prefix_join_loses_no_link_in_crowded_buckets(spark):
     assert {n: found.get(n, n) for n in sets} == components_of(sets, links)
 
 
+@pytest.mark.parametrize("pairs", [1, 900])
+def test_no_link_is_lost_between_lines_of_few_shingles(spark, pairs):
+    # Made-up lines of random letters, short or repetitive, in pairs right at the limit.
+    rng, texts = random.Random(0), []
+    for n in range(pairs):
+        added = rng.choice([1, 1, 1, 2, 3, 10])
+        letters = "".join(rng.sample(ascii_letters, 4 * added + 7))
+        line = letters if n % 3 else letters[7:] * 30
+        texts += [line, line + "0123456789"[:added]]
+        assert jaccard(*map(shingles_of, texts[-2:])) == 0.8
+    lines = spark.createDataFrame(enumerate(texts), "line_id long, line string")
+    found = dict(line_components(lines, LineSimilarity()).collect())
+    linked = sum(found.get(n, n) == found.get(n + 1) for n in range(0, len(texts), 2))
+    assert linked == pairs
+
+
 def test_banding_finds_nearly_all_pairs_at_the_limit(spark):
     originals = [prose(seed, 50, vocabulary=10**6) for seed in range(900)]
     pairs = [(line, edited(line, seed, 2)) for seed, line in enumerate(originals)]

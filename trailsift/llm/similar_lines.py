@@ -2,7 +2,8 @@
 
 Lines that agree in a band of their signatures share a bucket. A bucket's lines are compared with
 one leader, which connects a crowd of variants in linear time. Buckets that then still hold several
-components go through an exact prefix join, so no link within a bucket is lost.
+components go through an exact prefix join, so no link within a bucket is lost. Bands are unreliable
+for lines of few shingles, so all of those share one further bucket.
 """
 
 from dataclasses import dataclass
@@ -20,14 +21,17 @@ _CHARACTER_BYTES = 2
 # An empty bin borrows from the first filled one at these distances.
 _BORROW_FROM = (5, 11, 18, 27, 9, 22, 14, 31)
 
+_SHORT_LINES_BUCKET = 0
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are linked from a Jaccard similarity of ``percent`` between their shingle sets.
 
     A line shorter than ``characters`` is one shingle, and a character beyond U+FFFF counts as
-    two. A pair of similarity J shares a bucket with a chance of ``1 - (1 - J ** rows) ** bands``:
-    by default 99.5% right at the limit, and 99.998% at 0.9.
+    two. A line of at most ``bands * rows`` distinct shingles loses no link. Any other pair of
+    similarity J shares a bucket with a chance of about ``1 - (1 - J ** rows) ** bands``: by default
+    99.5% right at the limit, and 99.998% at 0.9.
     """
 
     characters: int = 8
@@ -75,11 +79,24 @@ def _distinct_hashes(rows: DataFrame, hashes: Column) -> DataFrame:
     return compared.where("previous IS DISTINCT FROM shingle")
 
 
+def _may_have_at_most(shingles: int) -> Column:
+    """An aggregate over a line's hashes. Each sets one bit, so bits never outnumber shingles."""
+    words = shingles // 32 + 1
+    bit = "shiftleft(1L, hash & 63)"
+    bits = (
+        F.expr(f"bit_count(bit_or(if(pmod(hash >> 6, {words}) = {word}, {bit}, 0L)))")
+        for word in range(words)
+    )
+    return sum(bits) <= shingles
+
+
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's ``buckets``, one for each band.
+    """Each distinct line's ``buckets``: one for each band, and perhaps that of the short lines.
 
     This is one-permutation hashing (Li, Owen and Zhang, 2012): a shingle is hashed once and
-    competes for the minimum of one bin, inside a single generated loop.
+    competes for the minimum of one bin, inside a single generated loop. A line with no more
+    shingles than bins borrows so many minima that its bands fail together. It counts as short, as
+    does any line that is small enough to be similar to such a one.
     """
     bins = similarity.bands * similarity.rows
     encoded = _distinct_lines(lines).select("line_id", _encoded("line").alias("encoded"))
@@ -87,7 +104,8 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     hashed = shingles.withColumn("hash", F.hash(similarity.shingle("encoded", F.col("at"))))
     binned = hashed.withColumn("bin", F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bins, 16))
     minima = F.array(*(F.expr(f"min(hash) FILTER (WHERE bin = {i})") for i in range(bins)))
-    sparse = binned.groupBy("line_id").agg(minima.alias("minima"))
+    is_short = _may_have_at_most(100 * bins // similarity.percent)
+    sparse = binned.groupBy("line_id").agg(minima.alias("minima"), is_short.alias("short"))
 
     def filled(value: Column, i: Column) -> Column:
         borrowed = (F.col("minima")[(i + distance) % bins] for distance in _BORROW_FROM)
@@ -98,7 +116,9 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.xxhash64(F.lit(band), rows)
 
     dense = sparse.withColumn("signature", F.transform("minima", filled))
-    return dense.select("line_id", F.array(*map(key, range(similarity.bands))).alias("buckets"))
+    banded = F.array(*map(key, range(similarity.bands)))
+    further = F.array_repeat(F.lit(_SHORT_LINES_BUCKET).cast("long"), F.col("short").cast("int"))
+    return dense.select("line_id", F.concat(banded, further).alias("buckets"))
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -116,7 +136,8 @@ def _pairs_with_leaders(members: DataFrame, texts: DataFrame) -> DataFrame:
     """A bucket's leader is its most typical line: in the fullest buckets, then most copied."""
     ends = F.min("line_id").alias("line_id"), F.max("line_id").alias("other")
     couples = members.where("size = 2").groupBy("bucket").agg(*ends).drop("bucket")
-    members = members.where("size > 2")
+    # Short lines are no crowd of variants, so a leader would connect next to none of them.
+    members = members.where(f"size > 2 AND bucket <> {_SHORT_LINES_BUCKET}")
     reach = members.groupBy("line_id").agg(F.sum("size").alias("reach"))
     ranked = members.join(reach, "line_id").join(texts, "line_id")
     best = F.max(F.struct("reach", "copies", "line_id"))["line_id"]

@@ -8,8 +8,6 @@ from trailsift.llm.texts import WORD_PATTERN
 from trailsift.operators.joins import broadcast_if_small
 from trailsift.stores.scratch import materialize
 
-_BROADCAST_PLACES = 1_000_000
-
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
@@ -29,7 +27,7 @@ def _later_lines(occurrences: DataFrame, components: DataFrame) -> DataFrame:
     labelled = with_component(occurrences, broadcast_if_small(components))
     where = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_key", "place")
     groups = labelled.groupBy("component").agg(F.min(where).alias("first"), F.count("*").alias("n"))
-    firsts = broadcast_if_small(materialize(groups.where("n > 1").drop("n"), "firsts"), 500_000)
+    firsts = broadcast_if_small(materialize(groups.where("n > 1").drop("n"), "firsts"))
     later = labelled.join(firsts, "component").where(where != F.col("first"))
     return later.groupBy("row_key").agg(F.collect_set("place").alias("places"))
 
@@ -48,9 +46,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     lines = _lines(docs)
     occurrences = materialize(lines.drop("line"), "occurrences")
     components = line_components(lines.select("line_id", "line"), similarity)
-    later = materialize(_later_lines(occurrences, components), "later")
-    if (later.agg(F.sum(F.size("places"))).first()[0] or 0) <= _BROADCAST_PLACES:
-        later = F.broadcast(later)
+    later = broadcast_if_small(materialize(_later_lines(occurrences, components), "later"))
 
     # The two new columns carry the working values, so no other name can clash.
     later = later.select(F.struct("row_key", "places").alias("n_lines"))

@@ -21,7 +21,6 @@ from trailsift.stores.scratch import materialize, release
 
 _TOLERANCE = 1e-6
 _LOT_ROWS = 500
-_BROADCAST_ROWS = 200_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -162,7 +161,7 @@ def plan_mix(
 
 def _deal_copies(sized: DataFrame, draws: DataFrame, rounded: DataFrame) -> DataFrame:
     """Round up the first documents of each class. A large class is numbered lot by lot."""
-    rounded = broadcast_if_small(rounded, _BROADCAST_ROWS)
+    rounded = broadcast_if_small(rounded)
     lot = ["source", "size", "lot"]
 
     def in_lots(rows: DataFrame) -> DataFrame:
@@ -171,7 +170,7 @@ def _deal_copies(sized: DataFrame, draws: DataFrame, rounded: DataFrame) -> Data
 
     ahead = F.sum("count").over(Window.partitionBy(*lot[:2]).orderBy("lot")) - F.col("count")
     starts = in_lots(draws).groupBy(*lot).count().select(*lot, ahead.alias("ahead"))
-    starts = broadcast_if_small(materialize(starts, "lots"), _BROADCAST_ROWS)
+    starts = broadcast_if_small(materialize(starts, "lots"))
     place = F.col("ahead") + F.row_number().over(Window.partitionBy(*lot).orderBy("draw"))
     copies = F.floor("rate").cast("int") + (place <= F.col("rounded_up")).cast("int")
     return join_lookup(in_lots(sized), starts, lot).withColumn("copies", copies)

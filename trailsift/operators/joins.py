@@ -1,15 +1,21 @@
 """The joins used wherever one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from trailsift.functions.times import time_cell
 from trailsift.stores.scratch import materialize
 
 ROWS_PER_SALT = 5_000
+BROADCAST_BYTES = 24 << 20
+
+# What a row costs in a hash table beside its values, and the types whose values vary in length.
+_ENTRY_BYTES = 64
+_UNSIZED = (StringType, BinaryType, ArrayType, MapType)
 
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
@@ -30,9 +36,27 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if it has few enough."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def _leaves(value: Column, kind: DataType) -> Iterator[tuple[Column, DataType]]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _leaves(value[field.name], field.dataType)
+    else:
+        yield value, kind
+
+
+def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a stored table would make a hash table of ``max_bytes`` at most."""
+    leaves = [*_leaves(F.struct("*"), table.schema)]
+    room = max_bytes - table.count() * (_ENTRY_BYTES + 8 * len(leaves))
+    lengths = [F.octet_length(v.cast("string")) for v, kind in leaves if isinstance(kind, _UNSIZED)]
+    if room >= 0 and lengths:
+        room -= sum(length or 0 for length in table.agg(*map(F.sum, lengths)).first())
+    return room >= 0
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast only if its measured size allows."""
+    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
 def join_salted(

@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with production parameters.
 
-A corpus folder holds ``documents``, ``embeddings`` and ``labels`` as Parquet. Where SQL can
-state a result, or its exact columns, the DuckDB SQL stands beside the query.
+A corpus folder holds ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as Parquet.
+Where SQL can state a result, or its exact columns, the DuckDB SQL stands beside the query.
 """
 
 import os
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailsift.llm.byte_pairs import BytePairVocabulary
 from trailsift.llm.exact_search import exact_top_k, quantize
+from trailsift.llm.importance import fit_importance, rank_draws
 from trailsift.llm.language_model import score_documents
 from trailsift.llm.line_dedup import dedup_lines
 from trailsift.llm.mixing import plan_mix
@@ -20,6 +21,7 @@ from trailsift.llm.pieces import PieceVocabulary, encode_pieces
 from trailsift.llm.quality import QualityModel, fit_quality_model
 from trailsift.llm.repeats import remove_repeats
 from trailsift.llm.shingles import Similarity
+from trailsift.llm.toxicity import fit_toxicity_model
 from trailsift.llm.training_shards import read_sequences, write_training_shards
 from trailsift.llm.vectors import usable_vectors
 from trailsift.stores.scratch import materialize, scratch_path
@@ -172,3 +174,19 @@ def sampled_pieces(
     vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary)
     return encoded.select("doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids")
+
+
+def importance_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    ranked = rank_draws(model.weigh(docs).drop("text"), percent=5, min_words=20, seed=42)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by two thirds of the labels, and its sentences."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = model.score(docs, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")

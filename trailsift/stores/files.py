@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark gives it, for use outside Spark."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)

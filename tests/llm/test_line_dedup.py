@@ -14,6 +14,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import bag
+from trailsift.llm import similar_lines
 from trailsift.llm.line_dedup import dedup_lines
 from trailsift.llm.similar_lines import LineSimilarity, band_keys, line_components
 
@@ -89,14 +90,42 @@ def test_no_link_is_lost_between_lines_of_few_shingles(spark, pairs):
     assert linked == pairs
 
 
+def pairs_that_meet(lines):
+    """How many of the lines with an even id share a bucket with the next line."""
+    keys = {*band_keys(lines, LineSimilarity()).collect()}
+    return len({n for n, bucket in keys if n % 2 == 0 and (n + 1, bucket) in keys})
+
+
 def test_banding_finds_nearly_all_pairs_at_the_limit(spark):
     originals = [prose(seed, 50, vocabulary=10**6) for seed in range(900)]
     pairs = [(line, edited(line, seed, 2)) for seed, line in enumerate(originals)]
     close = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles_of, pair)) <= 0.86]
     lines = spark.createDataFrame(enumerate(sum(close, ())), "line_id long, line string")
-    buckets = dict(band_keys(lines, LineSimilarity()).collect())
-    met = sum(bool({*buckets[2 * n]} & {*buckets[2 * n + 1]}) for n in range(len(close)))
-    assert len(close) > 300 and met >= 0.99 * len(close)
+    assert len(close) > 300 and pairs_that_meet(lines) >= 0.99 * len(close)
+
+
+@pytest.mark.parametrize("characters", [12, 16, 21, 60, 200])
+def test_banding_is_as_good_at_every_length(spark, characters):
+    # Made-up lines of random letters, each with as much of it as a similar line must have.
+    rng, kept = random.Random(0), characters - (characters - 7) // 5
+    texts = ["".join(rng.choices(ascii_letters, k=characters)) for _ in range(4_000)]
+    both = (line for text in texts for line in (text, text[:kept]))
+    lines = spark.createDataFrame(enumerate(both), "line_id long, line string")
+    assert pairs_that_meet(lines) >= 0.99 * len(texts)
+
+
+def test_lines_of_the_same_few_words_are_not_compared_each_with_each(spark, monkeypatch):
+    verified, verify = [], similar_lines._verify
+
+    def counting(*arguments):
+        verified.append((table := verify(*arguments)).count())
+        return table
+
+    monkeypatch.setattr(similar_lines, "_verify", counting)
+    rng, words = random.Random(0), [prose(seed, 1, 10**6) + str(seed) for seed in range(12)]
+    texts = {" ".join(rng.choices(words, k=8)) for _ in range(8_000)}
+    line_components(spark.createDataFrame(enumerate(texts), ["line_id", "line"]), LineSimilarity())
+    assert sum(verified) < 15 * len(texts)
 
 
 @pytest.mark.parametrize(

@@ -2,8 +2,8 @@
 
 Lines that agree in a band of their signatures share a bucket. A bucket's lines are compared with
 one leader, which connects a crowd of variants in linear time. Buckets that then still hold several
-components go through an exact prefix join, so no link within a bucket is lost. Bands are unreliable
-for lines of few shingles, so all of those share one further bucket.
+components go through an exact prefix join among the lines of their leader, so no link within a
+bucket is lost.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailsift.functions.search import all_of
 from trailsift.operators.graph import connected_components
 from trailsift.operators.joins import broadcast_if_small, join_lookup
 from trailsift.stores.scratch import materialize, release
@@ -18,20 +19,15 @@ from trailsift.stores.scratch import materialize, release
 # In UTF-16 a character is two bytes, so a shingle is found without scanning the line up to it.
 _CHARACTER_BYTES = 2
 
-# An empty bin borrows from the first filled one at these distances.
-_BORROW_FROM = (5, 11, 18, 27, 9, 22, 14, 31)
-
-_SHORT_LINES_BUCKET = 0
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are linked from a Jaccard similarity of ``percent`` between their shingle sets.
 
     A line shorter than ``characters`` is one shingle, and a character beyond U+FFFF counts as
-    two. A line of at most ``bands * rows`` distinct shingles loses no link. Any other pair of
-    similarity J shares a bucket with a chance of about ``1 - (1 - J ** rows) ** bands``: by default
-    99.5% right at the limit, and 99.998% at 0.9.
+    two. A pair of similarity J shares a bucket with a chance of ``1 - (1 - J ** rows) ** bands``
+    or more: by default 99.5% right at the limit, and 99.998% at 0.9. The fewer shingles it has, the
+    nearer that comes to certainty.
     """
 
     characters: int = 8
@@ -79,24 +75,11 @@ def _distinct_hashes(rows: DataFrame, hashes: Column) -> DataFrame:
     return compared.where("previous IS DISTINCT FROM shingle")
 
 
-def _may_have_at_most(shingles: int) -> Column:
-    """An aggregate over a line's hashes. Each sets one bit, so bits never outnumber shingles."""
-    words = shingles // 32 + 1
-    bit = "shiftleft(1L, hash & 63)"
-    bits = (
-        F.expr(f"bit_count(bit_or(if(pmod(hash >> 6, {words}) = {word}, {bit}, 0L)))")
-        for word in range(words)
-    )
-    return sum(bits) <= shingles
-
-
-def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's ``buckets``: one for each band, and perhaps that of the short lines.
+def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct line's ``minima``, by one-permutation hashing (Li, Owen and Zhang, 2012).
 
-    This is one-permutation hashing (Li, Owen and Zhang, 2012): a shingle is hashed once and
-    competes for the minimum of one bin, inside a single generated loop. A line with no more
-    shingles than bins borrows so many minima that its bands fail together. It counts as short, as
-    does any line that is small enough to be similar to such a one.
+    A shingle is hashed once and competes for the minimum of one bin, inside a single generated
+    loop. A bin that gets no shingle is null.
     """
     bins = similarity.bands * similarity.rows
     encoded = _distinct_lines(lines).select("line_id", _encoded("line").alias("encoded"))
@@ -104,45 +87,48 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     hashed = shingles.withColumn("hash", F.hash(similarity.shingle("encoded", F.col("at"))))
     binned = hashed.withColumn("bin", F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bins, 16))
     minima = F.array(*(F.expr(f"min(hash) FILTER (WHERE bin = {i})") for i in range(bins)))
-    is_short = _may_have_at_most(100 * bins // similarity.percent)
-    sparse = binned.groupBy("line_id").agg(minima.alias("minima"), is_short.alias("short"))
+    return binned.groupBy("line_id").agg(minima.alias("minima"))
 
-    def filled(value: Column, i: Column) -> Column:
-        borrowed = (F.col("minima")[(i + distance) % bins] for distance in _BORROW_FROM)
-        return F.coalesce(value, *borrowed, F.array_min("minima"))
 
-    def key(band: int) -> Column:
-        rows = F.slice("signature", band * similarity.rows + 1, similarity.rows)
-        return F.xxhash64(F.lit(band), rows)
+def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A row with ``line_id`` and ``bucket`` for each band of each distinct line.
 
-    dense = sparse.withColumn("signature", F.transform("minima", filled))
-    banded = F.array(*map(key, range(similarity.bands)))
-    further = F.array_repeat(F.lit(_SHORT_LINES_BUCKET).cast("long"), F.col("short").cast("int"))
-    return dense.select("line_id", F.concat(banded, further).alias("buckets"))
+    A band is ``rows`` neighbouring bins. If one of them is empty, each row instead takes the first
+    filled bin in an ordering that no other row uses, so that bands stay independent however few
+    shingles a line has. Few shingles also make a rough sample, so each empty bin adds such a band.
+    """
+    rows, place = range(similarity.rows), F.col("bin")
+    neighbours = [F.get("minima", place + row) for row in rows]
+    is_full = all_of(map(F.isnotnull, neighbours))
+    bins = _signatures(lines, similarity).select("*", F.posexplode("minima").alias("bin", "own"))
+    offers = bins.where((place % len(rows) == 0) | F.isnull("own")).select(
+        "line_id",
+        "bin",
+        F.when(is_full, F.xxhash64(*neighbours)).alias("full"),
+        F.posexplode_outer(F.when(~is_full, F.col("minima"))).alias("source", "minimum"),
+    )
+    turns = (F.shiftleft(F.hash("bin", "source", F.lit(row)).cast("long"), 32) for row in rows)
+    drawn = (F.min(turn.bitwiseOR(F.col("minimum").bitwiseAND(0xFFFFFFFF))) for turn in turns)
+    bands = offers.where("coalesce(full, minimum) IS NOT NULL").groupBy("line_id", "bin", "full")
+    return bands.agg(F.xxhash64("bin", "full", *drawn).alias("bucket")).drop("bin", "full")
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``line_id``, ``bucket`` and the bucket's ``size``, for buckets of several lines."""
-    keys = materialize(band_keys(lines, similarity), "bands")
-    postings = keys.select("line_id", F.explode("buckets").alias("bucket"))
+    postings = materialize(band_keys(lines, similarity), "bands")
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     sizes = materialize(sizes, "buckets")
     shared = materialize(postings.join(broadcast_if_small(sizes), "bucket"), "members")
-    release(keys, sizes)
+    release(postings, sizes)
     return shared
 
 
-def _pairs_with_leaders(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """A bucket's leader is its most typical line: in the fullest buckets, then most copied."""
-    ends = F.min("line_id").alias("line_id"), F.max("line_id").alias("other")
-    couples = members.where("size = 2").groupBy("bucket").agg(*ends).drop("bucket")
-    # Short lines are no crowd of variants, so a leader would connect next to none of them.
-    members = members.where(f"size > 2 AND bucket <> {_SHORT_LINES_BUCKET}")
+def _with_leaders(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """A bucket's ``leader`` is its most typical line: in the fullest buckets, then most copied."""
     reach = members.groupBy("line_id").agg(F.sum("size").alias("reach"))
     ranked = members.join(reach, "line_id").join(texts, "line_id")
     best = F.max(F.struct("reach", "copies", "line_id"))["line_id"]
-    led = join_lookup(members, ranked.groupBy("bucket").agg(best.alias("other")), ["bucket"])
-    return _as_pairs(couples.union(led.select(*couples.columns)).where("line_id <> other"))
+    return join_lookup(members, ranked.groupBy("bucket").agg(best.alias("leader")), ["bucket"])
 
 
 def _as_pairs(ends: DataFrame) -> DataFrame:
@@ -169,12 +155,15 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The lines of buckets in which two lines may be neither connected nor compared yet."""
+    """The lines of buckets in which two lines may be neither connected nor compared yet.
+
+    Each comes with the ``leaders`` of those buckets, which are no more than its bands.
+    """
     labelled = with_component(members.where("size > 2"), broadcast_if_small(components))
     is_split = F.min("component") < F.max("component")
     spread = labelled.groupBy("bucket").agg(is_split.alias("split"))
     unsettled = join_lookup(labelled, spread.where("split"), ["bucket"], "left_semi")
-    return unsettled.select("line_id", "component").distinct()
+    return unsettled.groupBy("line_id", "component").agg(F.collect_set("leader").alias("leaders"))
 
 
 def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -189,14 +178,14 @@ def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, left = F.count("*").over(whole_line), F.row_number().over(commonest_first).cast("long")
     largest = F.floor(left * (100 + similarity.percent) / similarity.percent) - size
-    ranked = join_lookup(shingles, broadcast_if_small(holders), ["shingle"], "left")
+    ranked = join_lookup(shingles, holders, ["shingle"], "left")
     ranked = ranked.withColumns({"size": size, "largest_partner": largest})
     in_prefix = ranked.where(f"count > 1 AND 100 * largest_partner >= {similarity.percent} * size")
     return in_prefix.select("line_id", "component", "shingle", "size", "largest_partner")
 
 
 def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Candidates that include every similar pair of these lines from different components.
+    """Candidates that include every similar pair with one leader and different components.
 
     The lines of a shingle's largest component are joined with its other lines only.
     """
@@ -210,9 +199,12 @@ def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.count("*").alias("components"),
     )
     live = join_lookup(postings, lists.where("components > 1"), ["shingle"])
-    live = materialize(live.where("largest_partner >= smallest"), "prefixes")
+    leaders = lines.select("line_id", F.explode("leaders").alias("leader"))
+    live = materialize(live.where("largest_partner >= smallest").join(leaders, "line_id"), "lists")
+    release(postings)
     can_match = F.expr(
-        """a.shingle = b.shingle AND a.size <= b.largest_partner AND b.size <= a.largest_partner
+        """a.leader = b.leader AND a.shingle = b.shingle
+        AND a.size <= b.largest_partner AND b.size <= a.largest_partner
         AND (b.component = b.main OR a.component < b.component)"""
     )
     met = live.where("component <> main").alias("a").join(live.alias("b"), can_match)
@@ -227,7 +219,9 @@ def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     members = _shared_buckets(lines, similarity)
     ids = broadcast_if_small(materialize(members.select("line_id").distinct(), "ids"))
     texts = materialize(_distinct_lines(lines.join(ids, "line_id", "left_semi")), "texts")
-    led = _verify(_pairs_with_leaders(members, texts), texts, similarity)
+    members = materialize(_with_leaders(members, texts), "members")
+    followers = members.where("line_id <> leader").select("line_id", "leader")
+    led = _verify(_as_pairs(followers), texts, similarity)
     components = materialize(connected_components(led.where("similar")), "components")
 
     unsettled = materialize(_unsettled(members, components).join(texts, "line_id"), "unsettled")

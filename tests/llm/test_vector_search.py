@@ -61,12 +61,26 @@ def test_bounds_prune_most_smooth_vectors_and_no_good_one():
 
 def test_exact_search_equals_brute_force_across_blocks(spark):
     rows = [*random_rows(400, 10), (1000, [0.5, -0.001]), (1001, [0.0, 0.0]), (1010, [3.0])]
-    vectors = quantize(stored(spark, [*rows, *rows[:5], *UNUSABLE, (905, [1e30, 0.0])]), 256)
-    found = exact_top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, 16, 150)
+    vectors = quantize(stored(spark, [*rows, *rows[:5], *UNUSABLE]), 256)
+    found = exact_top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, 16, 150, whole=True)
     floored = [(i, np.floor(256 * np.array(v)).astype(int)) for i, v in rows]
     assert sorted(found.collect()) == sorted(brute_force(floored, np.dot, 5, every=10))
 
 
+def test_every_finite_vector_takes_part_however_long_it_is(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.0, 9e6]), (3, [-1e30, -1e30])]
+    rows += [(4, [2.0**80, 2.0**80, 1.0]), (5, [2.0**70, -(2.0**70), 2.0**45 + 2.0**-7])]
+    vectors = quantize(stored(spark, rows), 256)
+
+    def best(k):
+        found = exact_top_k(vectors.where("vec_id % 2 = 0"), vectors, k, whole=True)
+        return sorted(found.collect())
+
+    assert best(1) == [(0, 1, 1, 655_360_000_000), (2, 1, 0, 0), (4, 1, 5, 2**61 + 2**9)]
+    with pytest.raises(Exception, match="overflows a long"):
+        best(3)
+
+
 def test_the_heap_yields_every_cell_once_by_summed_distance():
     first, second = np.array([3.0, 1.0, 1.0, 7.0]), np.array([2.0, 0.5, 9.0])
     cells = list(cells_by_distance(first, second))

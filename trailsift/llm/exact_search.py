@@ -8,6 +8,8 @@ and the bound tightens as segments shrink (Hwang, Han and Ahn, 2012). As the inn
 (|q|^2 + |x|^2 - |q - x|^2) / 2, the same statistics cap it at sum of n * (m_q m_x + s_q s_x).
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -23,21 +25,37 @@ from trailsift.llm.vectors import (
     inner_products,
     own_block,
     ranked,
-    squared_norm,
 )
 
 # Bounds are widened by this share of |q| |x|, so that rounding never prunes a true neighbour.
 _SLACK = 1e-9
 _SLAB_ROWS = 512
 
+# Whole numbers below this are multiplied and added without rounding.
+_EXACT_DOUBLES = 2.0**52
+_LARGEST_LONG = 2**63 - 1
+
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
-    """Turn each component x into ``floor(scale * x)``.
+    """Turn each component x into ``floor(scale * x)``, a double that may exceed any long."""
 
-    Vectors so long that their inner products could overflow 64 bits are left out.
-    """
-    fitting = vectors.where(squared_norm("embedding") * float(scale) ** 2 < 2.0**62)
-    return fitting.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < _EXACT_DOUBLES, F.floor(x).cast("double")).otherwise(x)
+
+    return vectors.withColumn("embedding", F.transform("embedding", lambda x: floor(x * scale)))
+
+
+def _whole_products(
+    left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """Exact products of chosen pairs of whole vectors, held to the range of a long."""
+    norms = np.linalg.norm(left, axis=1)[left_rows] * np.linalg.norm(right, axis=1)[right_rows]
+    products, is_small = np.empty(len(norms), np.int64), norms < _EXACT_DOUBLES
+    products[is_small] = inner_products(left, right, left_rows[is_small], right_rows[is_small])
+    for pair in np.flatnonzero(~is_small):
+        exact = math.sumprod(map(int, left[left_rows[pair]]), map(int, right[right_rows[pair]]))
+        products[pair] = min(max(exact, -_LARGEST_LONG), _LARGEST_LONG)
+    return products
 
 
 def segment_statistics(matrix: np.ndarray) -> list[np.ndarray]:
@@ -62,25 +80,25 @@ def survivors(
     queries, candidates = np.arange(len(to_beat)), np.arange(len(levels[0]))
     alive = np.ones((len(queries), len(candidates)), bool)
     for query_level, level in zip(query_levels, levels):
-        alive &= query_level[queries] @ level[candidates].T >= to_beat[queries, None]
+        alive &= ~(query_level[queries] @ level[candidates].T < to_beat[queries, None])
         rows, columns = alive.any(axis=1), alive.any(axis=0)
         queries, candidates, alive = queries[rows], candidates[columns], alive[rows][:, columns]
     rows, columns = np.nonzero(alive)
     return queries[rows], candidates[columns]
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> list[np.ndarray]:
+def _search_block(queries: pa.Table, candidates: pa.Table, k: int, whole: bool) -> list[np.ndarray]:
     """Go through the candidates slab by slab, each query's k-th best score rising on the way."""
     query_ids, query_matrix = ids_and_matrix(queries)
     query_levels = segment_statistics(query_matrix)
     to_beat = np.full(len(query_ids), -np.inf)
-    best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, query_matrix.dtype)]
+    best, multiply = [np.zeros(0, np.int64)] * 3, _whole_products if whole else inner_products
     start = 0
     while start < candidates.num_rows:
         ids, matrix = ids_and_matrix(candidates.slice(start, min(start + 4 * k, _SLAB_ROWS)))
         start += len(ids)
         rows, columns = survivors(query_levels, segment_statistics(matrix), to_beat)
-        scores = inner_products(query_matrix, matrix, rows, columns)
+        scores = multiply(query_matrix, matrix, rows, columns)
         good = (scores >= to_beat[rows]) & (query_ids[rows] != ids[columns])
         merged = [np.append(a, b[good]) for a, b in zip(best, (rows, ids[columns], scores))]
         kept = best_of_each(*merged, k)
@@ -96,19 +114,23 @@ def exact_top_k(
     k: int,
     query_block_rows: int = 4_096,
     candidate_block_rows: int = 16_384,
+    whole: bool = False,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both sides come from ``usable_vectors``, which settles nulls and repeated ids, and are read
-    twice, so they are best stored. After ``quantize``, scores are exact integers. A query never
-    finds its own id or a vector of another length. Ties go to the smaller id, a query with
-    fewer candidates gets them all, and an empty side gives no rows. Other columns are ignored.
+    twice, so they are best stored. A query never finds its own id or a vector of another length.
+    Ties go to the smaller id, a query with fewer candidates gets them all, and an empty side gives
+    no rows. Other columns are ignored.
+
+    Say ``whole`` after ``quantize``, and scores are exact longs, however large the components.
+    It is then an error if a score that would be returned reaches either end of their range.
 
     A task holds one block of queries and one of candidates, and nothing is broadcast.
     """
     query_blocks = block_count(queries.count(), query_block_rows)
     blocks = block_count(candidates.count(), candidate_block_rows)
-    score_type = candidates.schema["embedding"].dataType.elementType.simpleString()
+    score_type = "long" if whole else "double"
     schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -120,8 +142,13 @@ def exact_top_k(
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not (asked.num_rows and offered.num_rows):
             return arrow_schema.empty_table()
-        return pa.table(_search_block(asked, offered, k), schema=arrow_schema)
+        return pa.table(_search_block(asked, offered, k, whole), schema=arrow_schema)
 
     left = tiled(queries, own_block(query_blocks), every_block(blocks))
     right = tiled(candidates, every_block(query_blocks), own_block(blocks))
-    return ranked(left.cogroup(right).applyInArrow(search, schema), k)
+    found = ranked(left.cogroup(right).applyInArrow(search, schema), k)
+    if not whole:
+        return found
+    overflow = F.raise_error(F.format_string("a score of query %d overflows a long", "query_id"))
+    score = F.when(F.abs("score") == _LARGEST_LONG, overflow).otherwise(F.col("score"))
+    return found.withColumn("score", score)

@@ -39,7 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which by default is the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -55,7 +57,7 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact best matches of every fiftieth vector, with components in 256ths."""
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
     vectors = materialize(quantize(vectors, 256), "vectors")
-    return exact_top_k(_search_queries(vectors), vectors, NEIGHBOURS)
+    return exact_top_k(_search_queries(vectors), vectors, NEIGHBOURS, whole=True)
 
 
 LARGEST_INNER_PRODUCTS_SQL = """

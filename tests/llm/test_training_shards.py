@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from trailsift.llm import queries
-from trailsift.llm.byte_pairs import BytePairVocabulary, encode_texts
+from trailsift.llm.byte_pairs import WORD_PATTERN, BytePairVocabulary, encode_texts
 from trailsift.llm.feistel import FeistelPermutation
 from trailsift.llm.texts import Texts
 from trailsift.llm.training_shards import read_sequences, shard_name, write_training_shards
@@ -22,6 +22,11 @@ def encoding(vocabulary):
     return vocabulary.encoding()
 
 
+@pytest.fixture(scope="module")
+def word_encoding(vocabulary):
+    return vocabulary.encoding(WORD_PATTERN)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 16, 17, 1_000, 65_537])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation, values = FeistelPermutation(size, seed=7), np.arange(size)
@@ -40,12 +45,18 @@ def test_the_permutation_shuffles_and_depends_on_its_key():
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("as' 1.\n\t\x1c\x85\xa0 　é🔒", max_size=20), min_size=1))
-def test_encoding_by_words_equals_encoding_whole_texts(encoding, texts):
-    ids, offsets = encode_texts(encoding, Texts.of(pa.array(texts)))
+def test_encoding_by_words_equals_encoding_whole_texts(encoding, word_encoding, texts):
+    ids, offsets = encode_texts(word_encoding, Texts.of(pa.array(texts)))
     found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
     assert found == [encoding.encode_ordinary(text) for text in texts]
 
 
+def test_a_very_long_run_of_white_space_keeps_every_token(word_encoding):
+    text = f"a{' ' * 2_000_000}b{'\t' * 1_100_000}c"
+    ids, _ = encode_texts(word_encoding, Texts.of(pa.array([text])))
+    assert word_encoding.decode(ids.tolist()) == text
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_shards_hold_the_whole_stream_in_slot_order(spark, vocabulary, encoding, tmp_path):
     texts = [*(prose(seed, seed) for seed in range(60)), prose(0, 8_000), *ODD_TEXTS]
@@ -77,8 +88,9 @@ def test_shards_hold_the_whole_stream_in_slot_order(spark, vocabulary, encoding,
 
 
 def test_an_empty_table_has_no_shards(spark, vocabulary, tmp_path):
-    assert write_training_shards(documents(spark, []), vocabulary, str(tmp_path)).shard_count == 0
-    assert read_sequences(spark, str(tmp_path)).collect() == []
+    folder = tmp_path / "a b%é"
+    assert write_training_shards(documents(spark, []), vocabulary, str(folder)).shard_count == 0
+    assert read_sequences(spark, str(folder)).collect() == [] and any(folder.iterdir())
 
 
 def test_every_token_of_the_sample_corpus_has_a_slot(spark, encoding, sample_dir):

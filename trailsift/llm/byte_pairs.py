@@ -8,14 +8,19 @@ from pathlib import Path
 import numpy as np
 import tiktoken
 
+from trailsift.functions.text import WHITE_SPACE
 from trailsift.llm.arrays import offsets_of, ranges
-from trailsift.llm.texts import Segments, Texts
+from trailsift.llm.texts import Segments, Texts, eight_bytes, is_between
 
 # How the vocabularies of this family split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first UTF-8 bytes of the white space characters outside ASCII.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Once a text is cut before the last character of each run of white space that does not end it,
+# this splits it the same way. It never looks ahead, which overflows the stack on a long run.
+WORD_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
+
+# The characters outside ASCII that these patterns take for white space.
+_WIDE_SPACES = [space for space in WHITE_SPACE if not space.isascii()]
 
 
 @dataclass(frozen=True)
@@ -34,24 +39,36 @@ class BytePairVocabulary:
     def end_id(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
 
+def _space_widths(data: np.ndarray) -> np.ndarray:
+    """The length of the white space character that starts at each byte and at the end, or 0."""
+    widths = np.append((data == ord(" ")) | is_between(data, "\t", "\r"), False).astype(np.uint8)
+    leads = np.flatnonzero((data == 0xC2) | (data - np.uint8(0xE1) < 3))
+    following = eight_bytes(data)[leads]
+    for space in map(str.encode, _WIDE_SPACES):
+        is_space = following % (1 << 8 * len(space)) == int.from_bytes(space, "little")
+        widths[leads[is_space]] = len(space)
+    return widths
+
+
 def encode_texts(encoding: tiktoken.Encoding, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts and each text's offsets among them, as if each were encoded whole.
 
-    The split pattern always cuts before a space that a visible character follows, so the
-    stretches between such cuts can be encoded on their own. Invalid UTF-8 becomes U+FFFD.
+    The split pattern always cuts before white space that another kind of character follows, so
+    the stretches between such cuts can be encoded on their own, by an encoding with
+    ``WORD_PATTERN``. Invalid UTF-8 becomes U+FFFD.
     """
-    data = texts.data
-    cut = np.zeros(max(len(data) - 1, 0), bool)
-    cut[:-1] = (data[1:-1] == ord(" ")) & (data[2:] > ord(" "))
-    for lead in _SPACE_LEADS:
-        cut[:-1] &= data[2:] != lead
-    words = Segments.of(texts, cut)
+    widths = _space_widths(texts.data)
+    spaces, cut = np.flatnonzero(widths), np.zeros(len(widths), bool)
+    goes_on = widths == 0
+    goes_on[texts.offsets] = False
+    cut[spaces] = goes_on[spaces + widths[spaces]]
+    words = Segments.of(texts, cut[1:-1])
 
     ids, ends = array("I"), array("q", [0])
     for word in words.distinct.to_arrow().to_numpy(zero_copy_only=False):

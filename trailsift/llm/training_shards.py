@@ -29,9 +29,10 @@ from trailsift.llm.blocks import (
     store_blocks,
     total_size,
 )
-from trailsift.llm.byte_pairs import BytePairVocabulary, encode_texts
+from trailsift.llm.byte_pairs import WORD_PATTERN, BytePairVocabulary, encode_texts
 from trailsift.llm.feistel import FeistelPermutation
 from trailsift.llm.texts import Texts, regroup, text_bytes
+from trailsift.stores import files
 from trailsift.stores.scratch import materialize, release
 
 MANIFEST = "manifest.json"
@@ -104,7 +105,7 @@ def _tokenize(docs: DataFrame, vocabulary: BytePairVocabulary, dtype: str) -> Da
     """Blocks of the token stream, each numbered by its range of ids and placed within it."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end_id, start = vocabulary.encoding(), vocabulary.end_id, 0
+        encoding, end_id, start = vocabulary.encoding(WORD_PATTERN), vocabulary.end_id, 0
         for rows in regroup(batches, _BLOCK_BYTES):
             ids, offsets = encode_texts(encoding, Texts.of(rows["text"]))
             tokens = np.insert(ids.astype(dtype), offsets[1:], end_id)
@@ -169,13 +170,15 @@ def write_training_shards(
 ) -> Manifest:
     """Write all of ``docs`` into a folder that every executor can reach and that has no manifest.
 
-    Slots are written in ``passes`` ranges, so that only that share of the tokens is in a shuffle
-    at once. The last sequence is filled up with end tokens, and no token is dropped.
+    A folder without a scheme lies on Spark's default file system. Slots are written in ``passes``
+    ranges, so that only that share of the tokens is in a shuffle at once. The last sequence is
+    filled up with end tokens, and no token is dropped.
 
     A null or empty text is just its end token, and a long one spans sequences. Null ids come
     first, rows that share an id are ordered by a hash of their text, and repeated rows are all
     written. An empty table gives a manifest without shards. Other columns are ignored.
     """
+    folder = files.full_uri(docs.sparkSession, folder)
     file_system, path = _locate(folder)
     if file_system.get_file_info(f"{path}/{MANIFEST}").is_file:
         raise FileExistsError(f"{folder} holds training shards already")
@@ -206,6 +209,7 @@ def read_sequences(spark: SparkSession, folder: str, start_slot: int = 0) -> Dat
     ``sequence_id`` is the place in the stream, ``tokens`` the stored bytes, and ``n_tokens`` the
     number of ids ahead of any filling.
     """
+    folder = files.full_uri(spark, folder)
     manifest = Manifest.read(folder)
     length, per_shard = manifest.sequence_length, manifest.sequences_per_shard
 

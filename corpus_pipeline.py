@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.llm.line_dedup import dedup_lines
-from trailsift.llm.mixing import plan_mix, repeat_copies
+from trailsift.llm.mixing import number_copies, plan_mix, repeat_copies
 from trailsift.llm.near_duplicates import drop_near_duplicates
 from trailsift.llm.pieces import PieceVocabulary, encode_pieces
 from trailsift.llm.queries import MIX, PIECE_MODEL, quality_model, read_table, tokenizer_file
@@ -26,16 +26,21 @@ from trailsift.stores.scratch import release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier of the corpus's labels rejects."""
+    """Drop the documents that a classifier of the corpus's labels rejects, with all their rows."""
     model = quality_model(spark, docs, sf_dir)
     return keeping_columns(docs, lambda rows: model.score(rows).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines. A document that loses all its words goes."""
+    """Keep one of each group of similar lines. A document that loses all its words goes.
+
+    Repeated rows are one document and all stay. ``n_chars``, if there is one, is counted anew.
+    """
     is_left = (F.col("n_removed") == 0) | F.col("text").rlike(WORD_PATTERN)
     trimmed = keeping_columns(docs, lambda rows: dedup_lines(rows).where(is_left))
-    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return trimmed
+    return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +54,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, which are checked to decode to it."""
-    encoded = encode_pieces(docs, PieceVocabulary.load(tokenizer_file(PIECE_MODEL)))
+    """Replace each text by sampled ``piece_ids``, which are checked to decode to it.
+
+    Repeated rows are told apart by ``copy``, and each gets a segmentation of its own. Those two
+    columns and ``n_pieces`` take the place of any with their names.
+    """
+    vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL))
+    encoded = encode_pieces(number_copies(docs), vocabulary, key=("doc_id", "copy"))
     return encoded.withColumn("n_pieces", F.array_size("piece_ids")).drop("text")
 
 

@@ -1,7 +1,9 @@
 import math
 import random
 from collections import defaultdict
+from itertools import cycle
 
+import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, words_of
@@ -24,6 +26,35 @@ def test_the_excess_of_small_sources_is_reshared_by_weight(spark):
     assert targets == pytest.approx({"B": 20, "a": 180, "b": 300, "é": 800, None: 200})
 
 
+def root_of(rising, wanted, low, high):
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < wanted else (low, middle)
+    return low
+
+
+def test_targets_and_rates_are_those_that_bisection_finds(spark):
+    rng, weights = random.Random(1), dict(zip("abcdefg", cycle([5, 2, 1])))
+    sizes = {name: np.array(rng.choices(range(1, 90), k=rng.randint(5, 60))) for name in weights}
+
+    def targets(level):
+        return {name: min(level * weights[name], 2 * own.sum()) for name, own in sizes.items()}
+
+    def rates(tilt, own):
+        return np.minimum(np.exp(tilt * own), 2)
+
+    def tilt_for(own, target):
+        return root_of(lambda tilt: rates(tilt, own) @ own, target, -5, 5)
+
+    words = 1.5 * sum(map(sum, sizes.values()))
+    wanted = targets(root_of(lambda level: sum(targets(level).values()), words, 0, words))
+    tilts = {name: tilt_for(own, wanted[name]) for name, own in sizes.items()}
+    docs = documents(spark, [(0, "w " * size, name) for name in sizes for size in sizes[name]])
+    for row in plan_mix(docs, **queries.MIX).collect():
+        assert row.target == pytest.approx(wanted[row.source])
+        assert row.rate == pytest.approx(rates(tilts[row.source], row["size"]), rel=1e-4)
+
+
 def test_rates_are_tilted_meet_their_targets_and_round_to_copies(spark):
     rng = random.Random(0)
     rows = [(n, "w " * int(300 ** rng.random()), rng.choice("abcd")) for n in range(1_200)]

@@ -11,6 +11,8 @@ from tests.support import bag
 from trailsift.llm import queries
 from trailsift.llm.pieces import PieceVocabulary, decode_pieces
 
+ENCODED = ["copy", "piece_ids", "n_pieces"]
+
 
 @pytest.mark.parametrize(
     ("query", "sql"),
@@ -71,18 +73,51 @@ def test_the_mixing_stage_repeats_and_drops_documents(apply_stage):
     assert Counter(row[2] for row in mixed) == {"a": 24, "b": 20, "c": 10} and {*mixed} <= {*rows}
 
 
+@pytest.mark.parametrize(
+    ("stage", "copies"),
+    [
+        (corpus_pipeline.filter_quality, {0, 2}),
+        (corpus_pipeline.drop_repeated_lines, {2}),
+        (corpus_pipeline.drop_near_copies, {1}),
+        (corpus_pipeline.mix_sources, {3}),
+    ],
+)
+def test_a_stage_takes_a_repeated_and_very_long_text_whole(spark, sample_dir, stage, copies):
+    row = (1, prose(1, 200_000), "a")
+    kept = stage(spark, documents(spark, [row, row]), sample_dir).collect()
+    assert {*kept} <= {row} and len(kept) in copies
+
+
+def test_the_encoding_stage_samples_each_copy_anew(spark, sample_dir):
+    rows = [(1, prose(1, 200_000))] * 2 + [(None, None), (None, None), (2, "")]
+    docs = with_clashing_columns(documents(spark, rows), "row", "copies", *ENCODED)
+    encoded = corpus_pipeline.encode(spark, docs, sample_dir)
+    vocabulary = PieceVocabulary.load(queries.tokenizer_file(queries.PIECE_MODEL))
+    found = decode_pieces(encoded, vocabulary).collect()
+    expected = [(*row, copy, "extra") for row, copy in zip(rows, [0, 1, 0, 1, 0])]
+    assert bag((row.doc_id, row.text, row.copy, row.copies) for row in found) == bag(expected)
+    first, second = (row for row in found if row.doc_id == 1)
+    assert first.piece_ids != second.piece_ids and first.n_pieces == len(first.piece_ids)
+
+
+def test_a_missing_vocabulary_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        queries.tokenizer_file(queries.PIECE_MODEL)
+
+
 @pytest.mark.parametrize("size", [0, 60])
 def test_the_pipeline_turns_a_corpus_into_piece_ids(spark, sample_dir, tmp_path, size):
     for name in ("documents", "labels"):
         part = queries.read_table(spark, sample_dir, name).where(f"doc_id < {size}")
         part.write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "piece_ids", "n_pieces"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", *ENCODED]
 
     vocabulary = PieceVocabulary.load(queries.tokenizer_file(queries.PIECE_MODEL))
     rows = decode_pieces(result, vocabulary).collect()
     originals = dict(read_rows(sample_dir, "documents", "doc_id", "text"))
-    assert 0.8 * size <= len(rows) <= 2 * size
+    assert 0.8 * size <= len(rows) == len({(row.doc_id, row.copy) for row in rows}) <= 2 * size
     for row in rows:
         assert len(row.text) == row.n_chars
         assert {*row.text.split("\n")} <= {*originals[row.doc_id].split("\n")}

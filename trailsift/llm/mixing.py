@@ -180,3 +180,13 @@ def repeat_copies(planned: DataFrame) -> DataFrame:
     """Each row of a plan ``copies`` times, with its ``copy`` numbered from 0."""
     taken = planned.where(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+
+
+def number_copies(docs: DataFrame) -> DataFrame:
+    """Every row with its ``copy``, numbered from 0 among the rows that are equal throughout.
+
+    Other columns pass through, but for one of that name.
+    """
+    rows = docs.drop("copy").select(F.struct("*").alias("row"))
+    counted = rows.groupBy("row").agg(F.count("*").alias("copies"))
+    return repeat_copies(counted).select("row.*", "copy")

@@ -3,7 +3,7 @@
 Both directions map each row on its own, so they need no shuffle and survive lost executors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,11 +85,15 @@ class PieceVocabulary:
 
 
 def encode_pieces(
-    docs: DataFrame, vocabulary: PieceVocabulary, alpha: float = 0.2, seed: int = 0
+    docs: DataFrame,
+    vocabulary: PieceVocabulary,
+    alpha: float = 0.2,
+    seed: int = 0,
+    key: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Every row with ``piece_ids``, drawn with a chance that goes as its probability ** ``alpha``.
 
-    The draw depends on ``doc_id``, the text and ``seed`` alone, so repeated rows and reruns
+    The draw depends on the row's ``key``, the text and ``seed`` alone, so repeated rows and reruns
     agree, and another seed gives another epoch. Texts are not normalised. Every batch is decoded
     again, and the job fails rather than return ids that do not spell the text.
 
@@ -111,7 +115,7 @@ def encode_pieces(
             yield pa.ListArray.from_arrays(offsets, ids)
 
     limit_arrow_batches(docs.sparkSession)
-    ids = encode(F.xxhash64("doc_id", F.lit(seed)), text_bytes())
+    ids = encode(F.xxhash64(*key, F.lit(seed)), text_bytes())
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), ids))
 
 

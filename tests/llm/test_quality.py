@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns
 from trailsift.llm import queries
-from trailsift.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve
+from trailsift.llm.quality import (
+    FourierFeatures,
+    fit_quality_model,
+    isotonic_curve,
+    left_out_scores,
+)
 from trailsift.llm.text_statistics import STATISTICS, text_statistics
 from trailsift.llm.texts import Texts
 
@@ -37,6 +42,18 @@ def test_violators_are_pooled_by_their_weights():
     assert knots.tolist() == [0, 1.75, 3] and values.tolist() == [0, 0.25, 1]
 
 
+def test_left_out_scores_are_those_of_fits_without_each_example():
+    random = np.random.default_rng(0)
+    z, y = random.normal(size=(25, 10)), random.normal(size=25)
+
+    def fit(rows, labels):
+        inverse = np.linalg.inv(rows.T @ rows + 0.1 * np.eye(10))
+        return inverse, inverse @ rows.T @ labels
+
+    refitted = [z[n] @ fit(np.delete(z, n, axis=0), np.delete(y, n))[1] for n in range(25)]
+    assert left_out_scores(z, y, *fit(z, y)) == pytest.approx(refitted)
+
+
 def test_the_distributed_fit_is_the_ridge_solution_and_scores_every_odd_row(spark):
     labels = [(n, int(n % 3 > 0)) for n in range(60)]
     rows = [*enumerate([*TEXTS, *ODD_TEXTS, prose(0, 200_000)]), (1, TEXTS[1]), (None, TEXTS[2])]

@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.llm.sums import tree_sum
 from trailsift.llm.text_statistics import STATISTICS, text_statistics
 from trailsift.llm.texts import Texts, limit_arrow_batches, text_bytes
+from trailsift.operators.joins import fits_broadcast
 from trailsift.stores.scratch import materialize, release
 
-_BROADCAST_LABELS = 1_000_000
 _CALIBRATION_STEP = 0.002
-_SUMMING_TASKS = 8
+_FAN_IN = 8
 _BATCH_ROWS = 2_048
 
 
@@ -92,8 +93,8 @@ def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     marked = labels.where(F.col("quality").isin(0, 1))
     marks = marked.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    if marked.count() <= _BROADCAST_LABELS:
-        docs = docs.join(F.broadcast(marked.select("doc_id")), "doc_id", "left_semi")
+    if fits_broadcast(ids := marked.select("doc_id")):
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     described = docs.select("doc_id", statistics(text_bytes()).alias("statistics"))
     return described.distinct().join(marks, "doc_id").select("statistics", "label")
 
@@ -108,23 +109,21 @@ def _examples(
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures, prior: float) -> np.ndarray:
-    """The matrix ``[Z'Z | Z'y]``, summed in each partition, then in a few tasks, then here."""
-    shape = (len(features.phases), len(features.phases) + 1)
+    """The matrix ``[Z'Z | Z'y]``, summed in each partition and then in a tree."""
 
-    def as_row(terms: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if isinstance(total := sum(terms), np.ndarray):
-            yield pa.record_batch({"sums": [total.tobytes()]})
+    def terms(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for z, y in _examples(batches, features):
+            yield np.column_stack([z.T @ z, z.T @ (y - prior)])
 
-    def sum_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _examples(batches, features)
-        return as_row(np.column_stack([z.T @ z, z.T @ (y - prior)]) for z, y in pairs)
+    return tree_sum(examples, terms, _FAN_IN).reshape(len(features.phases), -1)
 
-    def sum_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_row(np.frombuffer(row.as_buffer()) for batch in batches for row in batch["sums"])
 
-    partial = examples.mapInArrow(sum_examples, "sums binary").repartition(_SUMMING_TASKS)
-    rows = partial.mapInArrow(sum_sums, "sums binary").collect()
-    return sum(np.frombuffer(row.sums) for row in rows).reshape(shape)
+def left_out_scores(
+    z: np.ndarray, y: np.ndarray, inverse: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The ridge score that each example would get had the fit left it out, in closed form."""
+    leverage = ((z @ inverse) * z).sum(axis=1)
+    return (z @ weights - leverage * y) / (1 - leverage)
 
 
 def _calibrate(
@@ -140,13 +139,12 @@ def _calibrate(
     fixed grid, of which the driver sees a couple of thousand bins at most.
     """
 
-    def left_out_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for z, y in _examples(batches, features):
-            leverage = ((z @ inverse) * z).sum(axis=1)
-            ridge = (z @ weights - leverage * (y - prior)) / (1 - leverage)
+            ridge = left_out_scores(z, y - prior, inverse, weights)
             yield pa.record_batch({"ridge": ridge.clip(-2, 2), "label": y})
 
-    scores = examples.mapInArrow(left_out_scores, "ridge double, label double")
+    scores = examples.mapInArrow(score, "ridge double, label double")
     bins = scores.groupBy(F.floor(F.col("ridge") / _CALIBRATION_STEP))
     totals = bins.agg(F.count("*"), F.sum("ridge"), F.sum("label")).collect()
     return isotonic_curve(row[1:] for row in sorted(totals))

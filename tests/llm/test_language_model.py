@@ -1,6 +1,7 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,9 +16,39 @@ from trailsift.llm.seating import draw_tables, log_stirling_numbers
 SHORT_CHAIN = {"burn_in": 1, "samples": 2}
 
 
-def drawn(customers, weight, discount, count=20_000):
+def drawn(customers, weight, discount, count=20_000, **options):
     keys = np.arange(count, dtype=np.uint64)
-    return draw_tables(np.full(count, customers), np.full(count, weight), discount, keys)
+    return draw_tables(np.full(count, customers), np.full(count, weight), discount, keys, **options)
+
+
+class Franchise:
+    """The same model in its plain form, which seats one customer at a time."""
+
+    def __init__(self, model, vocabulary):
+        self.model, self.base, self.rng = model, 1 / (vocabulary + 1), random.Random(0)
+        self.tables = defaultdict(lambda: defaultdict(list))
+
+    def weights(self, context, word):
+        """Those of joining each of the dish's tables, and lastly that of opening one."""
+        laid = sum(map(len, self.tables[context].values()))
+        parent = self.chance(context[1:], word) if context else self.base
+        joining = [size - self.model.discount for size in self.tables[context][word]]
+        return [*joining, (self.model.strength + self.model.discount * laid) * parent]
+
+    def chance(self, context, word):
+        seated = sum(map(sum, self.tables[context].values()))
+        return sum(self.weights(context, word)) / (self.model.strength + seated)
+
+    def move(self, context, word, change):
+        """Seat a customer or send one away, and so in the parent for a table laid or cleared."""
+        own = self.tables[context][word]
+        weights = self.weights(context, word) if change > 0 else own
+        (table,) = self.rng.choices(range(len(weights)), weights)
+        sizes = [*own, 0]
+        sizes[table] += change
+        self.tables[context][word] = [*filter(None, sizes)]
+        if context and len(self.tables[context][word]) != len(own):
+            self.move(context[1:], word, change)
 
 
 def test_a_draw_has_the_law_of_reseating_customers_one_by_one():
@@ -45,6 +76,38 @@ def test_draws_for_crowds_follow_the_stirling_numbers(customers, weight, discoun
     assert draws.std() == pytest.approx(deviation, abs=0.1 + 0.2 * deviation)
 
 
+def test_crowds_are_drawn_exactly_on_request():
+    logs = log_stirling_numbers(0.8, 200)[200] + np.arange(201) * math.log(3.0)
+    law = np.exp(logs - logs.max())
+    shares = np.bincount(drawn(200, 3.0, 0.8, exact_up_to=math.inf), minlength=201) / 20_000
+    assert shares.cumsum() == pytest.approx(law.cumsum() / law.sum(), abs=0.01)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_are_those_of_seating_one_customer_at_a_time(spark, order):
+    model = PitmanYor(order, 0.6, 2.0, burn_in=2, samples=6, exact_up_to=math.inf)
+    texts = [prose(seed, 30, vocabulary=25).replace("lo ", "lo mi ") for seed in range(40)]
+    padded = [["start"] * (order - 1) + [*text.split(), "end"] for text in texts]
+    windows = (zip(*(tokens[n:] for n in range(order))) for tokens in padded)
+    grams = [[(gram[:-1], gram[-1]) for gram in own] for own in windows]
+    learned = sum(grams[:30], [])
+    franchise = Franchise(model, len({word for _, word in learned}))
+    for gram in learned:
+        franchise.move(*gram, 1)
+    chances = Counter()
+    for sweep in range(40):
+        for gram, change in product(learned, (-1, 1)):
+            franchise.move(*gram, change)
+        if sweep >= 10:
+            chances.update({gram: franchise.chance(*gram) / 30 for gram in sum(grams, [])})
+
+    scores = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 30, model)
+    found = [row.score for row in sorted(scores.collect())]
+    expected = [sum(math.log10(chances[gram]) for gram in own) for own in grams]
+    assert found == pytest.approx(expected, rel=0.02)
+    assert sum(found) == pytest.approx(sum(expected), rel=0.003)
+
+
 def test_counts_and_base_scores_are_exact_and_nothing_depends_on_the_blocks(spark):
     texts = [*(prose(seed, 300) for seed in range(20)), prose(99, 60_000).upper(), *ODD_TEXTS]
     rows = [*enumerate(texts), (1, texts[1]), (None, "No Id")]

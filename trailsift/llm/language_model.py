@@ -41,7 +41,7 @@ from trailsift.llm.blocks import (
     summed,
     total_size,
 )
-from trailsift.llm.seating import draw_tables
+from trailsift.llm.seating import TABULATED_CUSTOMERS, draw_tables
 from trailsift.llm.texts import Texts, text_bytes, word_hashes
 from trailsift.stores.scratch import release
 
@@ -111,7 +111,11 @@ class Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The model's order and priors, and how many sweeps are discarded and averaged."""
+    """The model's order and priors, and how many sweeps are discarded and averaged.
+
+    The tables of a dish with over ``exact_up_to`` customers are drawn by a saddle point. With
+    ``math.inf`` every draw is exact, at a cost that goes as the square of the largest count.
+    """
 
     order: int = 2
     discount: float = 0.8
@@ -119,6 +123,7 @@ class PitmanYor:
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
+    exact_up_to: float = TABULATED_CUSTOMERS
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1 or min(self.strength, self.samples) <= 0:
@@ -154,7 +159,8 @@ class PitmanYor:
         for level in grams.levels:
             weights = opening[grams.context[level]] * chances[grams.parent[level]]
             customers = _customers(grams, counts, before, level)
-            tables[level] = draw_tables(customers, weights, self.discount, keys[level] ^ salt)
+            salted = keys[level] ^ salt
+            tables[level] = draw_tables(customers, weights, self.discount, salted, self.exact_up_to)
             if level.stop <= grams.restaurants:
                 both = before, before
                 chances[level] = self.predict(grams, counts, tables, both, chances, level)

@@ -6,7 +6,8 @@ all their seatings at ``t`` tables, and ``z`` is the weight of opening a new tab
 Predictions depend on a seating only through ``t``, so one draw reseats all ``n`` customers.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 
@@ -22,13 +23,20 @@ _DRAWS_AT_ONCE = 4_096
 _FIRST_TERM, _LARGEST_BASE = 1e-280, 1e9
 
 
+def _log_stirling_rows(discount: float) -> Iterator[np.ndarray]:
+    """``log S(n, t)`` for ``t`` from 1 to ``n``, for one ``n`` after the other."""
+    row = np.zeros(1)
+    while True:
+        yield row
+        joining = row + np.log(len(row) - discount * np.arange(1, len(row) + 1))
+        row = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, row))
+
+
 def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     """``log S(n, t)`` for up to ``most`` customers and tables."""
     table = np.full((most + 1, most + 1), -np.inf)
-    table[1, 1] = 0.0
-    for n in range(1, most):
-        joining = table[n, 1 : n + 1] + np.log(n - discount * np.arange(1, n + 1))
-        table[n + 1, 1 : n + 2] = np.logaddexp(np.append(joining, -np.inf), table[n, : n + 1])
+    for row in islice(_log_stirling_rows(discount), most):
+        table[len(row), 1 : len(row) + 1] = row
     return table
 
 
@@ -88,13 +96,36 @@ def _draw_for_crowds(
     return np.clip(1 + further, 1, customers)
 
 
-def draw_tables(
+def _draw_exactly(
     customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray
 ) -> np.ndarray:
-    """The tables of each dish. Equal arguments give equal draws in every task."""
+    """The law itself for any dish, in a time that goes as the square of the most customers."""
+    tables, rows, row = np.empty(len(keys), np.int64), _log_stirling_rows(discount), ()
+    draws = uniform(keys)
+    for dish in np.argsort(customers):
+        while len(row) < customers[dish]:
+            row = next(rows)
+        logs = row + np.arange(len(row)) * np.log(weights[dish])
+        running = np.exp(logs - logs.max()).cumsum()
+        tables[dish] = 1 + running.searchsorted(draws[dish] * running[-1])
+    return tables
+
+
+def draw_tables(
+    customers: np.ndarray,
+    weights: np.ndarray,
+    discount: float,
+    keys: np.ndarray,
+    exact_up_to: float = TABULATED_CUSTOMERS,
+) -> np.ndarray:
+    """The tables of each dish. Equal arguments give equal draws in every task.
+
+    Only dishes of more customers than ``exact_up_to``, and than are tabulated, are approximated.
+    """
     tables = np.minimum(customers, 1)
     shared = np.flatnonzero(customers > 1)
     sizes = np.minimum(customers[shared], TABULATED_CUSTOMERS + 1).astype(np.uint8)
+    sizes += customers[shared] > max(exact_up_to, TABULATED_CUSTOMERS)
     order = np.argsort(sizes, kind="stable")
     stirling = log_stirling_numbers(discount, TABULATED_CUSTOMERS)
     for dishes in np.split(shared[order], run_starts(sizes[order]))[1:]:
@@ -102,6 +133,6 @@ def draw_tables(
             ratios = np.exp(np.diff(stirling[n, 1 : n + 1]))
             tables[dishes] = 1 + _draw_power(ratios, weights[dishes], keys[dishes])
         else:
-            crowds = customers[dishes], weights[dishes]
-            tables[dishes] = _draw_for_crowds(*crowds, discount, keys[dishes])
+            draw = _draw_exactly if n <= exact_up_to else _draw_for_crowds
+            tables[dishes] = draw(customers[dishes], weights[dishes], discount, keys[dishes])
     return tables

@@ -1,4 +1,9 @@
-"""Strict JSON parsing on top of ``from_json``."""
+"""Strict JSON parsing on top of ``from_json``.
+
+Left to itself, that rounds a number to a double before it gives its text, and gives the same text
+for 7 and "7". Numbers are therefore turned into marked strings before they are parsed. Take each
+parsed value through ``json_text``, ``json_integer`` or ``json_digits``, which know the mark.
+"""
 
 from uuid import uuid4
 
@@ -7,8 +12,15 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# No input can know this name, so none can fake its own end.
+# No input can know these names, so none can fake its own end or pass a string off as a number.
 _END = f"_end_{uuid4().hex}"
+_NUMBER_MARK = f"#{uuid4().hex}:"
+
+# All up to the next number that is a value and lies outside any string, and then that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,\]}])"
+)
 
 
 def once(value: Column) -> Column:
@@ -24,11 +36,12 @@ def parse_object(text: Column, fields: str) -> Column:
     """A struct of the declared fields if the text is exactly one JSON object, else null.
 
     A field declared as a struct or an array must be one, or null, or absent. A field declared
-    as a string takes any value, as its compact JSON text.
+    as a string takes any value. Of a repeated key, the last value counts.
     """
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     # ``from_json`` stops reading after the first value. Putting the text in a list before an
     # end marker makes it read on, so that anything after the object is noticed.
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    listed = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":true}}]}}'))
     schema = f"items array<struct<{fields}, {_END}: boolean>>, damage string"
     parsed = F.from_json(listed, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
 
@@ -40,19 +53,26 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(parsed), sole_item)[0]
 
 
-def parse_leniently(text: Column, fields: str) -> Column:
-    """A struct of the declared fields, each null where the text has something else."""
-    return F.from_json(text, f"struct<{fields}>", _STANDARD_JSON)
+def parse_leniently(value: Column, fields: str) -> Column:
+    """A struct of the declared fields, each null where a parsed value has something else."""
+    return F.from_json(value, f"struct<{fields}>", _STANDARD_JSON)
+
+
+def json_text(value: Column) -> Column:
+    """A parsed string as it is, and any other value as compact JSON with its numbers as written."""
+    unmarked = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
 
 
 def json_integer(value: Column) -> Column:
-    """A variant's value if it is written as an integer; null for 7.0, "7" and the like."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """A parsed value if it is written as an integer; null for 7.0, "7" and the like."""
+    is_integer = value.rlike(rf"^{_NUMBER_MARK}-?[0-9]++\z")
+    return F.when(is_integer, F.replace(value, F.lit(_NUMBER_MARK))).try_cast("bigint")
 
 
 def json_digits(value: Column) -> Column:
-    """The number in a variant that is a string of ASCII digits; otherwise null."""
-    return F.regexp_extract(F.to_json(value), r'^"([0-9]+)"\z', 1).try_cast("bigint")
+    """The number in a parsed value that is a string of ASCII digits; otherwise null."""
+    return F.when(value.rlike(r"^[0-9]++\z"), value).try_cast("bigint")
 
 
 def json_type(value: Column) -> Column:

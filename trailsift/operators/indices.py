@@ -20,6 +20,10 @@ def list_indices(rows: DataFrame) -> DataFrame:
     return rows.select("index_name").distinct()
 
 
+def count_per_index(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("index_name").agg(F.count("*").alias(name))
+
+
 def pending_indices(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
     """The indices of the catalogue that the ledger does not name."""
     return catalog.select("index_name").subtract(ledger.select("index_name"))
@@ -34,6 +38,7 @@ class IndexSet:
 
     def __init__(self, indices: DataFrame, page_size: int = NAMES_PER_PAGE):
         names = [name for (name,) in indices.select("index_name").dropna().collect()]
+        self.names = frozenset(names)
         self.is_empty = not names
         pages = batched(names, page_size)
         self._is_member = any_of(F.col("index_name").isin(*page) for page in pages)

@@ -81,6 +81,6 @@ def _carried_into_slices(
     ).where("_continues")
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in ``order``, in which they must be distinct."""
     return scan_in_order(rows, [], order, position=running_sum(F.lit(1)))

@@ -23,11 +23,7 @@ def scan_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCAN_LOGS_SQL = f"""
     WITH {sql.DUMP}
-    SELECT DISTINCT index_name, seq,
-        if(regexp_matches(doc ->> '$."@timestamp"', 'T.*(Z|[+-][0-9:]+)$'),
-            make_timestamp(epoch_us(try_cast(doc ->> '$."@timestamp"' AS TIMESTAMPTZ))), NULL
-        ) AS ts,
-        host_name, user_name, user_domain,
+    SELECT DISTINCT index_name, seq, {sql.DUMPED_TIME} AS ts, host_name, user_name, user_domain,
         if(regexp_full_match(json_extract(doc, '$.winlog.event_id')::TEXT, '-?[0-9]+|"[0-9]+"'),
             try_cast(doc ->> '$.winlog.event_id' AS INT), NULL) AS event_id,
         message

@@ -90,8 +90,8 @@ RUN = f"""
     unreported AS (SELECT * FROM run ANTI JOIN known USING (host_name, short_message))
 """
 
-DUMP = """
-    parsed AS (SELECT *, if(json_valid(raw_line), raw_line, NULL)::JSON AS doc FROM export_lines),
+_DUMPED_LINES = """
+    parsed AS (SELECT *, if(json_valid(raw_line), raw_line, NULL)::JSON AS doc FROM dumped),
     lines AS (
         SELECT index_name, seq, doc,
             CASE
@@ -113,6 +113,21 @@ DUMP = """
     )
 """
 
+DUMP = f"dumped AS (FROM export_lines), {_DUMPED_LINES}"
+
+BARE_DUMP = f"""
+    dumped AS (
+        SELECT * REPLACE (translate(raw_line, chr(13) || chr(10), '  ') AS raw_line)
+        FROM export_lines
+    ),
+    {_DUMPED_LINES}
+"""
+
+DUMPED_TIME = """
+    if(regexp_matches(doc ->> '$."@timestamp"', 'T.*(Z|[+-][0-9:]+)$'),
+        make_timestamp(epoch_us(try_cast(doc ->> '$."@timestamp"' AS TIMESTAMPTZ))), NULL)
+"""
+
 PAGES = """
     bodies AS (SELECT *, if(json_valid(body), body, NULL)::JSON AS page FROM result_pages),
     saved AS (

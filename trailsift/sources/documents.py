@@ -1,12 +1,14 @@
 """Stored event-log documents and the list of their indices."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import schemas
 from trailsift.operators.extract import flatten, having
-from trailsift.operators.indices import named_by_folder
-from trailsift.sources.exports import SOUND, require_seq
+from trailsift.operators.indices import list_indices, named_by_folder
+from trailsift.sources.exports import SOUND, dump_faults, require_seq
 
 
 def read_documents(
@@ -30,13 +32,17 @@ def as_events(rows: DataFrame, path: str) -> DataFrame:
 
 
 def schema_of_events(spark: SparkSession, path: str, source_format: str = "parquet") -> str:
-    """Tell nested documents from a loaded dump by the first row that names an account.
+    """Tell a loaded dump by its folders, and other rows by the first that names an account.
 
-    An audit would find nothing in rows of neither kind and record them as done, so they are an
-    error.
+    An audit would find nothing in rows without an account column and record them as done, so they
+    are an error.
     """
+    reader = spark.read.format(source_format)
+    is_loaded = "line_status" in reader.schema(schemas.DOCUMENTS).load(path).columns
+    if is_loaded and "user_name" in spark.read.format(source_format).load(path).columns:
+        return schemas.LOG_LINES
     for schema in (schemas.DOCUMENTS, schemas.LOG_LINES):
-        rows = spark.read.format(source_format).schema(schema).load(path)
+        rows = reader.schema(schema).load(path)
         if not having(as_events(rows, path), "user_name").isEmpty():
             return schema
     if rows.isEmpty():
@@ -45,10 +51,30 @@ def schema_of_events(spark: SparkSession, path: str, source_format: str = "parqu
     raise ValueError(f"no row in {path} has an account, as {account_fields}")
 
 
-def read_events(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
-    """Flat events from nested documents or from the table that a dump was loaded into."""
+class Logs(NamedTuple):
+    """A table's flat ``events`` and its ``indices``, among them those without a sound line.
+
+    A loaded dump also has ``faults``, for the indices that have lines in quarantine. These are
+    stored and replaced with the index itself, so they always tell of the very events that are read.
+    """
+
+    events: DataFrame
+    indices: DataFrame
+    faults: DataFrame | None
+
+
+def read_logs(spark: SparkSession, path: str, source_format: str = "parquet") -> Logs:
+    """Open nested documents, or the table that a dump was loaded into."""
     schema = schema_of_events(spark, path, source_format)
-    return as_events(spark.read.format(source_format).schema(schema).load(path), path)
+    rows = spark.read.format(source_format).schema(schema).load(path)
+    if schema == schemas.DOCUMENTS:
+        return Logs(as_events(rows, path), list_indices(rows), None)
+    lines = named_by_folder(rows)
+    return Logs(as_events(rows, path), list_indices(lines), dump_faults(lines))
+
+
+def read_events(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
+    return read_logs(spark, path, source_format).events
 
 
 def write_documents(documents: DataFrame, path: str) -> None:

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from trailsift import schemas
-from trailsift.functions.json_values import json_digits, json_integer, once, parse_object
+from trailsift.functions.json_values import (
+    json_digits,
+    json_integer,
+    json_text,
+    once,
+    parse_object,
+)
 from trailsift.functions.times import parse_zoned_time
 from trailsift.operators.indices import IndexSet, list_indices, named_by_folder
 from trailsift.schemas import ARRIVAL
 from trailsift.stores import files
+from trailsift.stores.parts import no_rows
 from trailsift.stores.scratch import materialize
 
 SOUND = "sound"
@@ -26,7 +33,7 @@ _DOCUMENT_FIELDS = """
     `@timestamp`: string, ingested_at: string, message: string, outcome: string,
     host: struct<name: string>,
     winlog: struct<
-        event_id: variant, record_id: string,
+        event_id: string, record_id: string,
         event_data: struct<
             SubjectUserName: string, SubjectDomainName: string, WorkstationName: string>>
 """
@@ -44,9 +51,12 @@ class Dump:
     path: str
     numbered: bool = False
 
+    def _has_folders(self) -> bool:
+        return any("index_name=" in name for name in files.child_names(self.spark, self.path))
+
     def indices(self) -> DataFrame:
         """The indices that have files, from the names of their folders."""
-        if not any("index_name=" in name for name in files.child_names(self.spark, self.path)):
+        if not self._has_folders():
             return list_indices(self.lines())
         listing = self.spark.read.format("binaryFile").schema(_LISTING).load(self.path)
         return list_indices(named_by_folder(listing))
@@ -54,9 +64,16 @@ class Dump:
     def lines(self, indices: IndexSet | None = None) -> DataFrame:
         """``index_name``, ``seq`` and ``raw_line`` of the given indices, or of all."""
         rows = self.read(self.spark.read)
+        if not self._has_folders() and not rows.inputFiles():
+            return no_rows(self.spark, schemas.EXPORT_LINES)
         rows = rows if indices is None else indices.keep(rows)
         return rows if self.numbered else number_lines(rows)
 
+    def events(self, indices: IndexSet | None = None) -> DataFrame:
+        """The sound lines of the given indices, or of all, as flat events."""
+        sound = parse_lines(self.lines(indices)).where(F.col("line_status") == SOUND)
+        return sound.select(*schemas.EVENT_FIELDS)
+
     def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The lines as a batch or a stream. Bare ones still have to go through ``number_lines``.
 
@@ -104,6 +121,14 @@ def write_numbered_dump(lines: DataFrame, path: str) -> Dump:
     return Dump(lines.sparkSession, path, numbered=True)
 
 
+def write_bare_dump(lines: DataFrame, path: str) -> Dump:
+    """Write lines as a server does. To JSON, the space put for a raw line break is the same."""
+    unbroken = F.replace(F.replace("raw_line", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    in_order = lines.orderBy(*ARRIVAL).select("index_name", unbroken.alias("raw_line"))
+    in_order.write.partitionBy("index_name").text(path)
+    return Dump(lines.sparkSession, path)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One flat event for each line, with a ``line_status`` of sound, corrupt or blank.
 
@@ -112,6 +137,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     raw_line, document = F.col("raw_line"), F.col("document")
     event_id = document["winlog"]["event_id"]
+    texts = {name: F.col(f"document.{schemas.EVENT_FIELDS[name]}") for name in _TEXT_COLUMNS}
     status = (
         F.when(document.isNotNull(), SOUND).when(F.trim(raw_line) == "", BLANK).otherwise(CORRUPT)
     )
@@ -120,8 +146,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "seq",
         parse_zoned_time(document["@timestamp"]).alias("ts"),
         parse_zoned_time(document["ingested_at"]).alias("ingested_at"),
-        document["winlog"]["record_id"].try_cast("bigint").alias("record_id"),
-        *(F.col(f"document.{schemas.EVENT_FIELDS[name]}").alias(name) for name in _TEXT_COLUMNS),
+        json_text(document["winlog"]["record_id"]).try_cast("bigint").alias("record_id"),
+        *(json_text(value).alias(name) for name, value in texts.items()),
         F.coalesce(json_integer(event_id), json_digits(event_id)).try_cast("int").alias("event_id"),
         status.alias("line_status"),
         F.when(status == CORRUPT, raw_line).alias("raw_line"),
@@ -137,3 +163,13 @@ def dump_index_status(parsed: DataFrame) -> DataFrame:
         F.min(F.when(is_corrupt, F.col("seq"))).alias("first_corrupt_seq"),
         F.when(F.bool_or(is_corrupt), "failed").otherwise("done").alias("index_status"),
     )
+
+
+def dump_faults(parsed: DataFrame) -> DataFrame:
+    """For each index with corrupt lines, a ``fault`` that tells how many, and about the first."""
+    corrupt = parsed.where(F.col("line_status") == CORRUPT)
+    is_object = parse_object(F.col("raw_line"), "message: string").isNotNull()
+    reason = F.when(F.min_by(is_object, "seq"), "has no object as host, winlog or event_data")
+    details = F.count("*"), F.min("seq"), reason.otherwise("is not one JSON object")
+    fault = F.format_string("corrupt lines: %d; the first, line %d, %s", *details)
+    return corrupt.groupBy("index_name").agg(fault.alias("fault"))

@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift import schemas
-from trailsift.functions.json_values import json_integer, once, parse_leniently, parse_object
+from trailsift.functions.json_values import (
+    json_integer,
+    json_text,
+    once,
+    parse_leniently,
+    parse_object,
+)
 
 HIT_ORDER = ("index_name", "scan_id", "page_no", "hit_no")
 
 # Hits stay text at first, so that an irregular one cannot make its whole page unreadable.
-_PAGE_FIELDS = "hits: struct<total: variant, hits: array<string>>"
+_PAGE_FIELDS = "hits: struct<total: string, hits: array<string>>"
 _HIT_FIELDS = """
     _source: struct<
         message: string, outcome: string, host: struct<name: string>,
@@ -40,12 +46,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A page is readable if its body is a JSON object with an array at ``hits.hits``.
     """
-    total = F.try_variant_get("page.hits.total", "$.value", "variant")
-    return pages.withColumn("page", once(parse_object(F.col("body"), _PAGE_FIELDS))).select(
+    parsed = pages.withColumn("page", once(parse_object(F.col("body"), _PAGE_FIELDS)))
+    return parsed.withColumn("total", F.json_tuple("page.hits.total", "value")).select(
         "scan_id",
         "index_name",
         "page_no",
-        json_integer(total).alias("total_hits"),
+        json_integer(F.col("total")).alias("total_hits"),
         once(_without_strings(F.col("page.hits.hits"), F.col("body"))).alias("hits"),
     )
 
@@ -63,16 +69,15 @@ def explode_hits(parsed: DataFrame) -> DataFrame:
         (F.col("place") + 1).alias("hit_no"),
         "total_hits",
         *(
-            F.col(f"hit._source.{schemas.EVENT_FIELDS[name]}").alias(name)
+            json_text(F.col(f"hit._source.{schemas.EVENT_FIELDS[name]}")).alias(name)
             for name in ("host_name", "user_name", "user_domain", "outcome", "message")
         ),
     )
 
 
-def page_index_status(parsed: DataFrame) -> DataFrame:
-    """For each index, 'failed' if any of its pages is unreadable and else 'done'."""
-    is_unreadable = F.col("hits").isNull()
-    return parsed.groupBy("index_name").agg(
-        F.count_if(is_unreadable).alias("unreadable_pages"),
-        F.when(F.bool_or(is_unreadable), "failed").otherwise("done").alias("index_status"),
-    )
+def page_faults(parsed: DataFrame) -> DataFrame:
+    """For each index with unreadable pages, a ``fault`` that tells how many, and the first."""
+    first = F.min(F.struct("scan_id", "page_no"))
+    details = F.count_distinct("scan_id", "page_no"), first["page_no"], first["scan_id"]
+    fault = F.format_string("unreadable pages: %d; the first is page %d of scan %d", *details)
+    return unreadable_pages(parsed).groupBy("index_name").agg(fault.alias("fault"))

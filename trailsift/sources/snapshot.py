@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailsift import schemas
 from trailsift.operators.extract import flatten
-from trailsift.sources.exports import Dump, write_numbered_dump
+from trailsift.sources.exports import Dump, write_bare_dump, write_numbered_dump
 from trailsift.stores.ledger import ledger_entries
 from trailsift.stores.report import write_report_csv
 from trailsift.stores.scratch import scratch_path
@@ -75,3 +75,6 @@ class Snapshot:
 
     def restore_dump(self) -> Dump:
         return write_numbered_dump(self.export_lines(), scratch_path(self.spark, "dump"))
+
+    def restore_bare_dump(self) -> Dump:
+        return write_bare_dump(self.export_lines(), scratch_path(self.spark, "dump"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from trailsift.operators.indices import IndexSet, list_indices, named_by_folder
 from trailsift.schemas import ARRIVAL, EVENT_FIELDS, LOG_LINES
 from trailsift.sources.exports import CORRUPT, SOUND
-from trailsift.stores import files
-from trailsift.stores.parts import Parts, Replacer, no_rows, staging
+from trailsift.stores.parts import Parts, Replacer, no_rows, replacing_children
 
 LOG_COLUMNS = (
     "index_name",
@@ -52,17 +51,14 @@ class LogTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._replacer = Replacer(spark, path, children=True)
 
     def replace_indices(self, parsed: DataFrame) -> None:
-        with staging(self._spark, self._path) as staged:
-            _write(parsed, staged)
-            indices = (name for name in files.child_names(self._spark, staged) if "=" in name)
-            self._replacer.put({name: f"{staged}/{name}" for name in indices})
+        with replacing_children(self._spark, self._path) as path:
+            _write(parsed, path)
 
     def latest_lines(self) -> DataFrame:
         """Each index as it was last loaded."""
-        self._replacer.settle()
+        Replacer(self._spark, self._path, children=True).settle()
         return named_by_folder(self._spark.read.schema(LOG_LINES).parquet(self._path))
 
 

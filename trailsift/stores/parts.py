@@ -17,7 +17,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _parent_and_name(path: str) -> tuple[str, str]:
+def parent_and_name(path: str) -> tuple[str, str]:
     parent, slash, name = path.rstrip("/").rpartition("/")
     return parent if slash else ".", name
 
@@ -38,7 +38,7 @@ class Replacer:
     """
 
     def __init__(self, spark: SparkSession, path: str, children: bool = False):
-        parent, name = _parent_and_name(path)
+        parent, name = parent_and_name(path)
         self._spark = spark
         self._folder = path if children else parent
         self._aside = f"{parent}/_replacing_{name}"
@@ -80,6 +80,15 @@ def overwriting(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         Replacer(spark, f"{folder}/{name}").put({name: staged})
 
 
+@contextmanager
+def replacing_children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a path for a divided table; each of its partitions replaces its like in the folder."""
+    with staging(spark, folder) as staged:
+        yield staged
+        names = (name for name in files.child_names(spark, staged) if "=" in name)
+        Replacer(spark, folder, children=True).put({name: f"{staged}/{name}" for name in names})
+
+
 @dataclass(frozen=True)
 class Parts:
     """Subfolders ``<label>=<number>`` that appear whole or not at all, and never change.
@@ -120,7 +129,7 @@ class Parts:
         """Yield a path to write to; it becomes the part if the block succeeds."""
         self._restore()
         if base:
-            with overwriting(self.spark, *_parent_and_name(self.path)) as folder:
+            with overwriting(self.spark, *parent_and_name(self.path)) as folder:
                 yield (staged := Parts(self.spark, folder, self.label).path_of(number))
                 files.touch(self.spark, f"{staged}/{_BASE_MARKER}")
         else:

@@ -24,6 +24,7 @@ from trailsift.labels import REPORT_HEADERS
 from trailsift.sources.exports import write_numbered_dump
 from trailsift.sources.snapshot import Snapshot
 from trailsift.stores import files
+from trailsift.stores.report import write_report_csv
 from trailsift.stores.scratch import scratch_path
 
 JOBS = {
@@ -124,6 +125,21 @@ def test_two_runs_over_ascending_indices_equal_one(spark, odd_dir, tmp_path, job
     assert report_after("two", first_half, data.catalog()) == report_after("one", data.catalog())
 
 
+@pytest.mark.parametrize("job", ["once_ever", "per_index", "debut"])
+def test_a_later_run_opens_no_csv_of_an_earlier_one(run, tmp_path, job):
+    run(job, ["idx-a"])
+    for file in part_files(tmp_path / "report"):
+        # Damage made up for this test, which would fail any read of the file.
+        file.write_text("not the report")
+    assert run(job) == ["NA", "OPENED. 4"]
+
+
+def test_a_run_without_stored_keys_is_known_by_its_csv(spark, run, tmp_path):
+    earlier = frame(spark, "prior_report", [("h1", "sa", "idx-0", "Opened", "Opened.")])
+    write_report_csv(earlier, f"{tmp_path}/report/run_no=000001")
+    assert run() == ["NA", "OPENED. 4"]
+
+
 def test_an_audit_goes_on_from_another_tools_files(run, tmp_path):
     ledger, report = tmp_path / "done.txt", tmp_path / "old.csv"
     ledger.write_bytes(b"\n  idx-a \r\nidx-gone\n")
@@ -231,6 +247,24 @@ def test_a_damaged_index_is_retried_while_the_others_go_on(spark, tmp_path, job)
     assert ledger_lines(tmp_path) == ["bad", "good", "quiet"]
 
 
+@pytest.mark.parametrize("stop", ["report", "index_status", "ledger"])
+def test_the_status_is_committed_with_the_rows(spark, tmp_path, monkeypatch, stop):
+    def status():
+        return sorted(Audit(spark, str(tmp_path)).status().collect())
+
+    fault = "corrupt lines: 1; the first, line 2, is not one JSON object"
+    first_run = [("bad", "failed", 0, 0, 1, fault, 1), ("good", "done", 1, 1, 0, None, 1)]
+    first_run.append(("quiet", "done", 0, 0, 0, None, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before(patch, stop)
+        audit_dump(Audit(spark, str(tmp_path)), spark, damaged=True)
+    assert status() == ([] if stop == "report" else first_run)
+    if stop != "report":
+        audit_dump(Audit(spark, str(tmp_path)), spark, damaged=False)
+        assert status() == [("bad", "done", 1, 1, 0, None, 2), *first_run]
+        assert spark.read.parquet(f"{tmp_path}/index_status").count() == 4
+
+
 def test_backfill_recovers_late_actions_once(spark, run, events, tmp_path):
     run()
     ledger = ledger_lines(tmp_path)

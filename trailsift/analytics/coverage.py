@@ -1,6 +1,6 @@
 """How far the audit has come: what each index holds, and what the ledger and report cover."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.search import is_account
@@ -10,6 +10,12 @@ from trailsift.schemas import HOST_ACTION
 from trailsift.stores.report import report_keys
 
 
+def percent_of(part: str, whole: str) -> Column:
+    """One count as a percentage of another, rounded half up to a tenth; null if that is 0."""
+    # Whole numbers keep a value that ends in exactly five hundredths from falling short of it.
+    return F.expr(f"(2000 * {part} + {whole}) div nullif(2 * {whole}, 0)") / 10
+
+
 def _entries_per_index(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("index_name").agg(F.count("*").alias("ledger_entries"))
 
@@ -35,9 +41,7 @@ def backlog_progress(
         F.sum("matches").alias("matches"),
         F.sum(F.when(is_done, F.col("matches"))).alias("processed_matches"),
     )
-    # Whole numbers keep a value that ends in exactly five hundredths from falling short of it.
-    tenths = F.expr("(2000 * processed_matches + matches) div nullif(2 * matches, 0)")
-    return totals.fillna(0).withColumn("percent_done", tenths / 10)
+    return totals.fillna(0).withColumn("percent_done", percent_of("processed_matches", "matches"))
 
 
 def ledger_reconcile(events: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFrame:

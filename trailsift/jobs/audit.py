@@ -1,13 +1,16 @@
 """Incremental audits: report the actions in the indices that no earlier run has finished.
 
-Every audit returns the rows that its run appended, as read back from the report.
+Every audit returns the rows that its run appended, as read back from the report. Input that can be
+damaged comes with ``faults``, a ``fault`` for each damaged ``index_name``. Such an index fails and
+stays out of the ledger, so that each run tries it again until it has been dumped anew.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import quote
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.functions.times import instant
@@ -19,52 +22,36 @@ from trailsift.operators.extract import (
     shape_report,
     strict_rejects,
 )
-from trailsift.operators.indices import IndexSet, list_indices, pending_indices
+from trailsift.operators.indices import IndexSet, count_per_index, list_indices, pending_indices
 from trailsift.schemas import ARRIVAL, HOST_ACTION, REPORT_COLUMNS
 from trailsift.sources import exports, pages
-from trailsift.stores.ledger import Ledger
-from trailsift.stores.parts import Parts
-from trailsift.stores.report import Report, report_keys
+from trailsift.stores.audit import DONE, FAILED, AuditFiles
+from trailsift.stores.report import report_keys
 from trailsift.stores.scratch import materialize
 
+log = logging.getLogger(__name__)
 
-class Audit:
-    """The report and the ledger of one audit, in ``<output_dir>/report`` and ``/ledger``.
 
-    A run publishes its rows together with the list of indices that they cover, and then copies
-    that list to the ledger. If it stops in between, the next run finishes the copy before it
-    looks for work, so rows are neither lost nor repeated.
-
-    A ``sheet`` is an audit of its own in ``<output_dir>/sheet=<label>``, and has its header
-    before it has any rows. After a run on input that can be damaged, ``index_status`` tells
-    which of its indices are done and which failed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        earlier_report: str | None = None,
-        earlier_ledger: str | None = None,
-        sheet: str | None = None,
-    ):
-        if sheet is not None:
-            label = "".join(c if c.isalnum() else quote(c, safe=" ") for c in sheet)
-            output_dir = f"{output_dir}/sheet={label}"
-        self._spark = spark
-        self._output_dir = output_dir
-        self._is_sheet = sheet is not None
-        self.report = Report(spark, f"{output_dir}/report", earlier_report)
-        self.ledger = Ledger(spark, f"{output_dir}/ledger", earlier_ledger)
-        self.index_status: DataFrame | None = None
-
-    def begin(self, catalog: DataFrame) -> IndexSet:
-        """Finish any interrupted run, and return the catalogue's pending indices."""
-        self.settle_ledger()
-        pending = IndexSet(pending_indices(catalog, self.ledger.entries()))
-        if self._is_sheet:
-            self.report.initialize()
-        return pending
+def _index_status(
+    tried: IndexSet, actions: DataFrame, faults: DataFrame, reported: DataFrame
+) -> DataFrame:
+    counted = (
+        tried.table.join(count_per_index(tried.keep(actions), "found"), "index_name", "left")
+        .join(count_per_index(reported, "new_rows"), "index_name", "left")
+        .join(faults, "index_name", "left")
+    )
+    return counted.fillna(0).selectExpr(
+        "index_name",
+        f"nvl2(fault, '{FAILED}', '{DONE}') AS index_status",
+        "nvl2(fault, 0, found) AS matches",
+        "new_rows",
+        "nvl2(fault, found, 0) AS waiting_matches",
+        "fault",
+    )
+
+
+class Audit(AuditFiles):
+    """The files of an audit, and the step that every kind of run takes on them."""
 
     def write_report(
         self,
@@ -73,29 +60,34 @@ class Audit:
         rule: rules.Rule = rules.once_ever,
         order: Sequence[str] = ARRIVAL,
         run_no: int | None = None,
+        faults: DataFrame | None = None,
+        salvage: bool = False,
     ) -> DataFrame:
-        """Append what the rule picks from the indices. Without indices nothing is written."""
-        written = []
-        if not indices.is_empty:
-            columns = dict.fromkeys([*REPORT_COLUMNS, *order])
-            rows = rule(indices.keep(actions).select(*columns), self.report.rows(), order)
-            written.append(self.report.append(rows, indices.table, run_no))
-        return shape_report(self.report.rows_of(written))
-
-    def settle_ledger(self) -> None:
-        """Record the indices of every run that is in the report but not yet in the ledger."""
-        for run_no in sorted({*self.report.runs.numbers()} - {*self.ledger.runs.numbers()}):
-            covered = self.report.covered_indices(run_no)
-            if covered is not None:
-                self.ledger.record(covered, run_no)
-
-    def set_aside(self, rows: DataFrame, name: str) -> DataFrame:
-        """Keep rows for inspection as the next attempt under ``<output_dir>/<name>``."""
-        attempts = Parts(self._spark, f"{self._output_dir}/{name}", "attempt_no")
-        number = attempts.next_number()
-        with attempts.publishing(number) as path:
-            rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(attempts.path_of(number))
+        """Append what the rule picks from the indices. Without indices nothing is written.
+
+        An index with ``faults`` is not finished, and contributes only if it is to be salvaged.
+        """
+        if indices.is_empty:
+            return shape_report(self.report.rows_of([]))
+        finished, status_of = indices, None
+        if faults is not None:
+            faults = materialize(indices.keep(faults), "faults")
+            finished = IndexSet(pending_indices(indices.table, faults))
+            status_of = partial(_index_status, indices, actions, faults)
+        taken = (indices if salvage else finished).keep(actions)
+        taken = taken.select(*dict.fromkeys([*REPORT_COLUMNS, *order]))
+        rows = rule(taken, self.report.keys(), order)
+        run_no = self.publish(rows, finished.table, status_of, run_no)
+        if finished.names != indices.names:
+            for name, fault in faults.orderBy("index_name").toLocalIterator():
+                log.warning("index %s is damaged and stays pending (%s)", name, fault)
+        return shape_report(self.report.rows_of([run_no]))
+
+    def failures(self) -> DataFrame:
+        """The indices that have failed and are not finished since, each with its last ``fault``."""
+        latest = keep_first(self.status(), ["index_name"], [-F.col("run_no")])
+        failed = latest.where(F.col("index_status") == FAILED).select("index_name", "fault")
+        return failed.join(self.finished_indices(), "index_name", "left_anti")
 
 
 def audit_actions(
@@ -104,30 +96,43 @@ def audit_actions(
     catalog: DataFrame,
     wanted: Column,
     rule: rules.Rule = rules.once_ever,
+    faults: DataFrame | None = None,
 ) -> DataFrame:
-    """Audit the ``wanted`` events of the pending indices, with defaults for missing fields."""
-    pending = audit.begin(catalog)
-    appended = audit.write_report(extract_lenient(events.where(wanted)), pending, rule)
+    """Audit the ``wanted`` events of the pending indices, with defaults for missing fields.
+
+    Where the rule allows, the sound events of a damaged index are reported without waiting.
+    """
+    pending, actions = audit.begin(catalog), extract_lenient(events.where(wanted))
+    salvage = rule in rules.PIECEWISE
+    appended = audit.write_report(actions, pending, rule, faults=faults, salvage=salvage)
     audit.settle_ledger()
     return appended
 
 
 def audit_per_index(
-    audit: Audit, events: DataFrame, catalog: DataFrame, wanted: Column
+    audit: Audit,
+    events: DataFrame,
+    catalog: DataFrame,
+    wanted: Column,
+    faults: DataFrame | None = None,
 ) -> DataFrame:
     """Audit each pending index by itself. The number of its matches goes to ``match_counts``."""
     pending = audit.begin(catalog)
     actions = extract_lenient(events.where(wanted))
     if not pending.is_empty:
-        counts = pending.keep(actions).groupBy("index_name").agg(F.count("*").alias("matches"))
+        counts = count_per_index(pending.keep(actions), "matches")
         audit.set_aside(pending.table.join(counts, "index_name", "left").fillna(0), "match_counts")
-    appended = audit.write_report(actions, pending, rules.once_per_index)
+    appended = audit.write_report(actions, pending, rules.once_per_index, faults=faults)
     audit.settle_ledger()
     return appended
 
 
 def catalog_actions(
-    audit: Audit, events: DataFrame, catalog: DataFrame, wanted: Column
+    audit: Audit,
+    events: DataFrame,
+    catalog: DataFrame,
+    wanted: Column,
+    faults: DataFrame | None = None,
 ) -> DataFrame:
     """Append one example of each action. Events without a host or message go to ``rejects``."""
     required = ["host_name", "message"]
@@ -135,37 +140,31 @@ def catalog_actions(
     events = events.where(wanted)
     if not pending.is_empty:
         audit.set_aside(strict_rejects(pending.keep(events), required), "rejects")
-    appended = audit.write_report(extract_strict(events, required), pending, rules.one_example)
+    actions = extract_strict(events, required)
+    appended = audit.write_report(actions, pending, rules.one_example, faults=faults)
     audit.settle_ledger()
     return appended
 
 
 def audit_dump(audit: Audit, dump: exports.Dump, wanted: Column) -> DataFrame:
-    """Audit a JSON-lines dump. An index with a corrupt line fails and stays pending."""
-    parsed = exports.parse_lines(dump.lines(audit.begin(dump.indices())))
-    is_wanted = (F.col("line_status") == exports.SOUND) & wanted
-    texts = (F.when(is_wanted, F.col(c)).alias(c) for c in ("host_name", "user_name", "message"))
-    # The status rests on all lines, but only the wanted ones need their texts.
-    parsed = parsed.select(*ARRIVAL, "line_status", is_wanted.alias("is_wanted"), *texts)
-    parsed = materialize(parsed, "parsed-lines")
-    status = exports.dump_index_status(parsed)
-    return _audit_sound_indices(audit, parsed.where("is_wanted"), status, ARRIVAL)
+    """Audit a JSON-lines dump. An index with a corrupt line fails and contributes nothing."""
+    parsed = exports.parse_lines(dump.lines(pending := audit.begin(dump.indices())))
+    # Of all lines, only the wanted and the corrupt ones are needed again.
+    needed = parsed.where(wanted | (F.col("line_status") == exports.CORRUPT))
+    texts = ["host_name", "user_name", "message", "line_status", "raw_line"]
+    needed = materialize(needed.select(*ARRIVAL, *texts), "parsed-lines")
+    actions = extract_lenient(needed.where(F.col("line_status") == exports.SOUND))
+    appended = audit.write_report(actions, pending, faults=exports.dump_faults(needed))
+    audit.settle_ledger()
+    return appended
 
 
 def audit_pages(audit: Audit, saved_pages: DataFrame) -> DataFrame:
     """Audit search results that the server has filtered. An unreadable page fails its index."""
     pending = audit.begin(list_indices(saved_pages))
     parsed = materialize(pages.parse_pages(pending.keep(saved_pages)), "parsed-pages")
-    status = pages.page_index_status(parsed)
-    return _audit_sound_indices(audit, pages.explode_hits(parsed), status, pages.HIT_ORDER)
-
-
-def _audit_sound_indices(
-    audit: Audit, events: DataFrame, status: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    audit.index_status = status = audit.set_aside(status, "index_status")
-    done = IndexSet(status.where(F.col("index_status") == "done"))
-    appended = audit.write_report(extract_lenient(events), done, order=order)
+    actions, faults = extract_lenient(pages.explode_hits(parsed)), pages.page_faults(parsed)
+    appended = audit.write_report(actions, pending, order=pages.HIT_ORDER, faults=faults)
     audit.settle_ledger()
     return appended
 
@@ -183,7 +182,7 @@ def backfill_late_documents(
     is_late = F.coalesce(F.col("ingested_at") >= instant(closed_at), F.lit(False))
     actions = actions.select(*REPORT_COLUMNS, "seq", is_late.alias("is_late"))
     missed = keep_first(actions, HOST_ACTION, all_late=F.bool_and("is_late")).where("all_late")
-    missed = materialize(exclude_known(missed, report_keys(audit.report.rows())), "missed")
+    missed = materialize(exclude_known(missed, report_keys(audit.report.keys())), "missed")
     written = [] if missed.isEmpty() else [audit.report.append(missed)]
     return shape_report(audit.report.rows_of(written))
 

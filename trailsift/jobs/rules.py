@@ -1,6 +1,6 @@
 """The rules by which an audit picks its report rows.
 
-A rule takes the run's events, with ``short_message``, the rows of the report so far, and the
+A rule takes the run's events, with ``short_message``, the keys of the report so far, and the
 columns that order the events. It returns the events to report.
 """
 
@@ -39,3 +39,7 @@ def whole_debut(actions: DataFrame, report: DataFrame, _order: Sequence[str]) ->
 def one_example(actions: DataFrame, _report: DataFrame, order: Sequence[str]) -> DataFrame:
     """One example of each action of the run, whatever its case and host and the earlier runs."""
     return dedup.first_per_action(actions, order)
+
+
+# The rules that report the same keys whether an index comes whole or in pieces.
+PIECEWISE = (once_ever, once_per_account)

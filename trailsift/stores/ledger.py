@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.text import strip
+from trailsift.operators.indices import pending_indices
 from trailsift.stores import files
 from trailsift.stores.parts import Parts, no_rows
 
@@ -39,7 +40,8 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 class Ledger:
     """A job's own ledger, one part for each run.
 
-    ``inherited`` names a ledger file from before the job took over. It is only ever read.
+    ``inherited`` names a ledger file from before the job took over. It is only ever read, and no
+    longer once an index has been reopened, since the job's own ledger then has all that stay.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: str | None = None):
@@ -48,11 +50,21 @@ class Ledger:
         self.runs = Parts(spark, path, "run_no")
 
     def entries(self) -> DataFrame:
-        own = read_index_names(self._spark, *map(self.runs.path_of, self.runs.numbers()))
-        if self._inherited is None:
+        numbers = self.runs.numbers()
+        own = read_index_names(self._spark, *map(self.runs.path_of, numbers))
+        if self._inherited is None or (numbers and self.runs.is_base(numbers[0])):
             return own
         return own.unionByName(read_ledger(self._spark, self._inherited))
 
+    def reopen(self, indices: DataFrame) -> None:
+        """Replace the whole ledger by one without these indices. A stop leaves the old or the new.
+
+        The new ledger has the number of the last run, so no run before it is recorded again.
+        """
+        staying = pending_indices(self.entries(), indices)
+        with self.runs.publishing(self.runs.next_number() - 1, base=True) as path:
+            write_index_names(staying, path)
+
     def record(self, indices: DataFrame, run_no: int | None = None) -> None:
         run_no = self.runs.next_number() if run_no is None else run_no
         with self.runs.publishing(run_no) as path:

@@ -2,7 +2,8 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from trailsift.labels import REPORT_HEADERS
 from trailsift.schemas import HOST_ACTION, REPORT, REPORT_COLUMNS
 from trailsift.stores import files
 from trailsift.stores.csv_files import csv_reader, csv_writer
-from trailsift.stores.ledger import read_index_names, write_index_names
 from trailsift.stores.parts import Parts, no_rows, overwriting
 
 # A spreadsheet has 2**20 rows, one of which is the header.
 MAX_SHEET_ROWS = 2**20 - 1
 
-_COVERED_INDICES = "_covers/indices"
+_KEY_COLUMNS = REPORT_COLUMNS[:-1]
+_KEYS = "_covers/keys"
 _STRICT = {"unescapedQuoteHandling": "RAISE_ERROR"}
 
 
@@ -111,8 +112,11 @@ def report_keys(rows: DataFrame, keys: Sequence[str] = HOST_ACTION) -> DataFrame
 class Report:
     """A report that grows by one atomic run at a time.
 
-    ``inherited`` names a CSV report from before the job took over. It is only ever read. As one
-    task has to parse each of its files, it is copied to Parquet, and again only if it changes.
+    One task has to parse each CSV file, messages and all. Every run therefore also holds its keys
+    as Parquet, and that is all that later runs read of it.
+
+    ``inherited`` names a CSV report from before the job took over. It is only ever read. It is
+    copied to Parquet once, and again only if it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: str | None = None):
@@ -125,25 +129,27 @@ class Report:
         if not self.runs.numbers():
             self.append(self.rows().limit(0), run_no=0)
 
-    def append(
-        self, rows: DataFrame, covers: DataFrame | None = None, run_no: int | None = None
-    ) -> int:
-        """Publish rows, together with the list of indices that they cover, as a new run."""
-        run_no = self.runs.next_number() if run_no is None else run_no
-        with self.runs.publishing(run_no) as path:
+    @contextmanager
+    def appending(
+        self, rows: DataFrame, run_no: int, base: bool = False
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """Write a run, and yield its folder and keys. It is published if the block succeeds."""
+        with self.runs.publishing(run_no, base) as path:
             write_report_csv(rows, path)
-            if covers is not None:
-                write_index_names(covers, f"{path}/{_COVERED_INDICES}")
-        return run_no
+            keys = read_report_csv(self._spark, path).select(*_KEY_COLUMNS)
+            keys.write.parquet(f"{path}/{_KEYS}")
+            yield path, self._stored_keys([path])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish rows that take the place of the whole report, inherited rows included."""
-        with self.runs.publishing(self.runs.next_number(), base=True) as path:
-            write_report_csv(rows, path)
+    def append(self, rows: DataFrame, run_no: int | None = None) -> int:
+        """Publish rows as a new run, and return its number."""
+        run_no = self.runs.next_number() if run_no is None else run_no
+        with self.appending(rows, run_no):
+            return run_no
 
-    def covered_indices(self, run_no: int) -> DataFrame | None:
-        path = f"{self.runs.path_of(run_no)}/{_COVERED_INDICES}"
-        return read_index_names(self._spark, path) if files.exists(self._spark, path) else None
+    def replace(self, rows: DataFrame) -> int:
+        """Publish a run that takes the place of the whole report, inherited rows included."""
+        with self.appending(rows, run_no := self.runs.next_number(), base=True):
+            return run_no
 
     def rows_of(self, run_numbers: Sequence[int]) -> DataFrame:
         """The rows that the given runs wrote, with their ``run_no``."""
@@ -153,11 +159,27 @@ class Report:
         return read_report_csv(self._spark, *paths, basePath=self.runs.path)
 
     def rows(self) -> DataFrame:
-        numbers = self.runs.numbers()
-        own = self.rows_of(numbers).select(*REPORT_COLUMNS)
-        if self._inherited is None or (numbers and self.runs.is_base(numbers[0])):
+        return self._with_inherited(self.rows_of(self.runs.numbers()).select(*REPORT_COLUMNS))
+
+    def keys(self) -> DataFrame:
+        """All rows without their messages. Only a run that has no stored keys is parsed."""
+        folders = {number: self.runs.path_of(number) for number in self.runs.numbers()}
+        bare = [n for n, at in folders.items() if not files.exists(self._spark, f"{at}/{_KEYS}")]
+        keys = self._stored_keys([at for n, at in folders.items() if n not in bare])
+        if bare:
+            keys = keys.unionByName(self.rows_of(bare).select(*_KEY_COLUMNS))
+        return self._with_inherited(keys)
+
+    def _stored_keys(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, REPORT).select(*_KEY_COLUMNS)
+        paths = (f"{folder}/{_KEYS}" for folder in folders)
+        return self._spark.read.schema(REPORT).parquet(*paths).select(*_KEY_COLUMNS)
+
+    def _with_inherited(self, own: DataFrame) -> DataFrame:
+        if self._inherited is None or any(map(self.runs.is_base, self.runs.numbers()[:1])):
             return own
-        return self._inherited_rows().unionByName(own)
+        return self._inherited_rows().select(*own.columns).unionByName(own)
 
     def _inherited_rows(self) -> DataFrame:
         spark = self._spark

@@ -53,6 +53,11 @@ def test_seen_keys_are_kept_for_the_next_run(spark, tmp_path):
     expected = [("old", True, False), ("first", True, True), ("second", False, True)]
     assert bag(merged.drop("host_name")) == bag(expected)
 
+    tables.update_seen_keys(keys("old"), keys("second", "second"), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/seen_keys").select("short_message", "run_no")
+    assert bag(stored) == bag([("old", 1), ("first", 1), ("second", 2)])
+    assert [path.name for path in tmp_path.iterdir()] == ["seen_keys"]
+
 
 def test_no_index_is_merged_twice(spark, tmp_path):
     visits = [("a", "x"), ("a", "y"), ("b", "y"), ("b", "z")]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailsift import schemas
-from trailsift.operators.dedup import drop_resent, merge_keys
+from trailsift.operators.dedup import drop_resent
 from trailsift.operators.indices import IndexSet, named_by_folder, pending_indices
 from trailsift.sources import exports, pages
 from trailsift.sources.documents import write_documents
+from trailsift.stores.key_set import KeySet
 from trailsift.stores.ledger import Ledger, read_index_names, write_index_names
 from trailsift.stores.log_table import LogTable, loaded_documents
 from trailsift.stores.parts import Parts, publish_version
@@ -60,10 +61,9 @@ def clean_documents(documents: DataFrame, output_dir: str) -> DataFrame:
 
 
 def update_seen_keys(reported: DataFrame, found: DataFrame, output_dir: str) -> DataFrame:
-    """Merge a report's pairs and a run's pairs into the stored set ``seen_keys``."""
-    path = f"{output_dir}/seen_keys"
-    stored = Parts(found.sparkSession, path, "version").read_parquet(schemas.SEEN_KEYS)
-    return publish_version(merge_keys(stored.drop("version").unionByName(reported), found), path)
+    """Merge a report's pairs and a run's pairs into ``seen_keys``, writing only the new ones."""
+    seen = KeySet(found.sparkSession, f"{output_dir}/seen_keys", schemas.SEEN_KEYS)
+    return seen.merge(reported, found)
 
 
 def upsert_account_hosts(events: DataFrame, indices: DataFrame, output_dir: str) -> DataFrame:

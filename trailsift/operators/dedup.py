@@ -62,16 +62,6 @@ def debut_index_rows(rows: DataFrame, known: DataFrame | None = None) -> DataFra
     return join_salted(rows, materialize(debuts, "debuts"), [*HOST_ACTION, "index_name"], "count")
 
 
-def merge_keys(history: DataFrame, found: DataFrame) -> DataFrame:
-    """The union of two tables of keys, with flags that tell which of them has each key."""
-    both = history.withColumn("_old", F.lit(True)).unionByName(
-        found.withColumn("_old", F.lit(False))
-    )
-    return both.groupBy(*history.columns).agg(
-        F.bool_or("_old").alias("in_history"), F.bool_or(~F.col("_old")).alias("in_run")
-    )
-
-
 def drop_resent(documents: DataFrame) -> DataFrame:
     """Each event once, as its earliest delivery, with the number of its ``copies``.
 

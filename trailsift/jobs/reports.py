@@ -1,4 +1,4 @@
-"""Reports that each run writes anew: hosts, users of a domain, and spreadsheet exports.
+"""Reports that each run writes anew: hosts, users of a domain, timelines and spreadsheet exports.
 
 Each job overwrites folders of fixed names inside ``output_dir``, and nothing else.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailsift import labels
-from trailsift.analytics import accounts
+from trailsift.analytics import accounts, forensics
 from trailsift.functions.search import is_account
 from trailsift.functions.text import format_host_line
 from trailsift.operators.dedup import keep_first
@@ -78,6 +78,14 @@ def report_domain_actions(events: DataFrame, domain: str, output_dir: str) -> Da
     return csv_reader(events.sparkSession, actions.schema).load(f"{output_dir}/actions")
 
 
+def write_timeline(events: DataFrame, account: str, output_dir: str) -> DataFrame:
+    """Write the account's events to ``timeline``, CSV files that follow in name order."""
+    timeline = materialize(forensics.account_timeline(events, account), "timeline")
+    with overwriting(events.sparkSession, output_dir, "timeline") as path:
+        csv_writer(timeline.orderBy("event_no")).save(path, maxRecordsPerFile=MAX_SHEET_ROWS)
+    return csv_reader(events.sparkSession, timeline.schema).load(f"{output_dir}/timeline")
+
+
 def export_sheets(
     events: DataFrame, account: str, output_dir: str, sheet_rows: int = SHEET_ROWS
 ) -> DataFrame:

@@ -36,6 +36,14 @@ COMMANDS = {
     "stream_account_sessions": "stream-sessions --documents {documents}",
     "stream_failures_then_success": "stream-alerts --documents {documents}",
     "stream_export_ingest": "stream-dump --dump {dump} --numbered",
+    "stream_dump_audit": "stream-audit --dump {bare_dump} --earlier-report {report}",
+    "repair_ledger": f"repair-ledger --documents {{documents}} {HISTORY}",
+    "account_timeline": "timeline --documents {documents}",
+    "pseudonymise_logs": (
+        "pseudonymise --documents {documents} --secret-file {private}/secret --private {private}"
+    ),
+    "sign_in_trail": "analyze sign_in_trail --documents {documents}",
+    "log_wipes": "analyze log_wipes --documents {documents}",
     "rare_actions": "analyze rare_actions --documents {documents} --account sa",
     "activity_times": "analyze activity_times --documents {documents}",
     "action_changes": "analyze action_changes --documents {documents} --cutoff 2024-03-04",
@@ -47,9 +55,13 @@ COMMANDS = {
 
 
 @pytest.fixture(scope="module")
-def paths(spark, odd_dir):
-    data = Snapshot(spark, odd_dir)
+def paths(spark, odd_dir, tmp_path_factory):
+    data, private = Snapshot(spark, odd_dir), tmp_path_factory.mktemp("private")
+    # The secret is made up for this test.
+    (private / "secret").write_text("not a real one\n")
     return {
+        "private": private,
+        "bare_dump": data.restore_bare_dump().path,
         "snapshot": odd_dir,
         "documents": data.path_of("winlog_docs"),
         "catalog": data.path_of("index_catalog"),

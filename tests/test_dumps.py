@@ -3,12 +3,15 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import bag, column, frame, part_files, read_text, write_snapshot
+from tests.support import bag, column, frame, part_files, read_csv, read_text, write_snapshot
 from trailsift.cli import main
-from trailsift.labels import UNKNOWN
+from trailsift.labels import REPORT_HEADERS, UNKNOWN
 from trailsift.plans import audits, ingest
 from trailsift.sources.exports import Dump, parse_lines
+from trailsift.stores import files
+from trailsift.streaming.dump_audit import DumpAudit
 
 
 def line(number, user="sa"):
@@ -22,6 +25,20 @@ def line(number, user="sa"):
     )
 
 
+def damaged(index, line_no, reason="is not one JSON object"):
+    fault = f"corrupt lines: 1; the first, line {line_no}, {reason}"
+    return f"index {index} is damaged and stays pending ({fault})"
+
+
+def reported(folder):
+    tables = map(read_csv, (file for file in part_files(folder) if file.suffix == ".csv"))
+    return sorted(row[3] for table in tables for row in table[1:])
+
+
+def recorded(folder):
+    return sorted("".join(map(read_text, folder.rglob("ledger"))).split())
+
+
 @pytest.fixture
 def land(tmp_path):
     def write(index, name, lines):
@@ -77,7 +94,8 @@ def test_a_loaded_dump_feeds_the_other_commands(spark, tmp_path, land, command):
     land("007", "1.jsonl", [*map(line, range(50)), line(99, "ann"), "{cut", ""])
     warning = "index 007 has lines in quarantine"
     assert command("load-dump --dump @dump --output @out") == (51, [warning])
-    assert command("action-audit --documents @out/logs --output @audit") == (50, [])
+    audited = command("action-audit --documents @out/logs --output @audit")
+    assert audited == (50, [damaged("007", 52)])
     assert command("analyze record_gaps --documents @out/logs --output @gaps") == (46, [])
     assert command("clean-documents --documents @out/logs --output @clean") == (51, [])
     command("host-inventory --documents @out/logs --output @hosts")
@@ -85,13 +103,120 @@ def test_a_loaded_dump_feeds_the_other_commands(spark, tmp_path, land, command):
 
     command("analyze backlog_progress --documents @out/logs --audit @audit --output @progress")
     progress = spark.read.parquet(f"{tmp_path}/progress/backlog_progress")
-    assert progress.select("matches", "percent_done").collect() == [(50, 100.0)]
-
+    assert progress.select("matches", "percent_done").collect() == [(50, 0.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "salvaged"),
+    [
+        ("action-audit", 1),
+        ("audit-all-accounts", 1),
+        ("audit-per-index", 0),
+        ("debut-report", 0),
+        ("action-catalog", 0),
+    ],
+)
+def test_a_damaged_index_stays_pending_until_it_is_loaded_whole(
+    tmp_path, land, command, job, salvaged
+):
+    # The corrupt line is made up for this test.
+    land("bad", "1.jsonl", [line(1), line(2)[:-5]])
+    land("good", "1.jsonl", [line(3)])
+    land("blank", "1.jsonl", [" "])
+    load = "load-dump --dump @dump --output @out"
+    audit = f"{job} --documents @out/logs --output @audit"
+    command(load)
+    assert command(audit) == (1 + salvaged, [damaged("bad", 2)])
+    if job == "action-audit":
+        assert command(audit) == (0, [damaged("bad", 2)])
+    assert recorded(tmp_path / "audit") == ["blank", "good"]
+
+    land("bad", "1.jsonl", [line(1), line(2)])
+    command(load)
+    assert command(audit) == (2 - salvaged, [])
+    assert reported(tmp_path / "audit") == ["Action 1", "Action 2", "Action 3"]
+    assert recorded(tmp_path / "audit") == ["bad", "blank", "good"]
+
+
+def test_a_damaged_index_is_neither_confirmed_nor_merged_nor_retired(tmp_path, land, command):
+    # The corrupt line is made up for this test.
+    land("bad", "1.jsonl", [line(1, "ann"), "{cut"])
+    land("good", "1.jsonl", [line(2, "ann")])
+    (tmp_path / "done.txt").write_text("bad\ngood\n")
+    command("load-dump --dump @dump --output @out")
+    assert command("account-hosts --documents @out/logs --output @hosts") == (1, [])
+    given = "--documents @out/logs --earlier-ledger @done.txt --output @audit"
+    warning = "index bad was not audited in full and is pending again"
+    assert command(f"repair-ledger {given}") == (2, [warning])
+    retired = command(f"retire-indices {given} --account ann --before 2025-01-01")
+    assert retired == (2, ["index bad is old but not audited"])
+    assert [path.name for path in (tmp_path / "out" / "logs").iterdir()] == ["index_name=bad"]
+    assert len(part_files(tmp_path / "audit" / "archive")) == 1
+
+
+def test_progress_shows_done_failed_and_pending_indices(tmp_path, land, command, capsys):
+    def progress():
+        main(f"audit-progress --dump {tmp_path}/dump --output {tmp_path}/audit".split())
+        return [row.split("\t") for row in capsys.readouterr().out.splitlines()[1:-1]]
 
-def test_rows_without_an_account_field_are_refused(spark, tmp_path, command):
-    spark.range(3).selectExpr("'a' AS index_name", "id AS seq").write.parquet(f"{tmp_path}/rows")
+    # The corrupt line is made up for this test.
+    land("bad", "1.jsonl", [line(1), '{"host":"h1"}', line(2)])
+    land("good", "1.jsonl", [line(1), line(1), line(3), line(4, "ann")])
+    reason = "has no object as host, winlog or event_data"
+    assert command("audit-dump --dump @dump --output @audit") == (2, [damaged("bad", 2, reason)])
+    land("new", "1.jsonl", [line(5)])
+    # A file made up so that it cannot be unpacked: a finished index is never opened again.
+    land("good", "2.jsonl.gz", ["not packed"])
+    assert progress() == [
+        ["bad", "failed", "2", "0", "1", f"corrupt lines: 1; the first, line 2, {reason}"],
+        ["good", "done", "3", "2", "1", ""],
+        ["new", "pending", "1", "", "0", ""],
+        ["indices: 1 done, 1 failed, 1 pending"],
+        ["matches done: 3 of 6 (50.0%)"],
+    ]
+
+    land("bad", "1.jsonl", [line(1), line(2)])
+    assert command("audit-dump --dump @dump --output @audit") == (2, [])
+    shown = progress()
+    assert shown[0] == ["bad", "done", "2", "1", "2", ""]
+    assert shown[-1] == ["matches done: 6 of 6 (100.0%)"]
+
+
+@pytest.mark.parametrize("store", ["logs", "pair_counts", "report"])
+def test_a_stream_audit_loses_and_repeats_nothing_after_a_stop(
+    spark, tmp_path, land, command, monkeypatch, store
+):
+    def rename_and_stop(session, source, target, rename=files.rename):
+        rename(session, source, target)
+        if target.startswith(f"{tmp_path}/out/{store}/"):
+            raise InterruptedError
+
+    (tmp_path / "old.csv").write_text(f"{','.join(REPORT_HEADERS)}\nh0,sa,x,Action 0,\n", "utf-8")
+    stream = "stream-audit --dump @dump --earlier-report @old.csv --output @out"
+    land("007", "b.jsonl", [line(0), line(1), line(1), line(9, "ann")])
+    assert command(stream) == (1, [])
+    # The corrupt line is made up for this test.
+    land("007", "a.jsonl", [line(1), "{cut", "", line(2)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interr"):
+        patch.setattr(files, "rename", rename_and_stop)
+        command(stream)
+    land("other", "a.jsonl", [line(2), line(3)])
+    assert command(stream) == (3, [])
+
+    assert reported(tmp_path / "out") == ["Action 1", "Action 2", "Action 3"]
+    pairs = DumpAudit(spark, "sa", f"{tmp_path}/out").result().select("host_name", "documents")
+    assert dict(pairs.collect()) == {"h1": 3, "h2": 2, "h3": 1}
+    lines = spark.read.parquet(f"{tmp_path}/out/logs").where("line_status <> 'blank'")
+    assert bag(lines.select("raw_line")) == {(None,): 8, ("{cut",): 1}
+
+
+@pytest.mark.parametrize("job", ["action-audit", "host-inventory"])
+@pytest.mark.parametrize("folders", [[], ["index_name", "line_status"]])
+def test_rows_without_an_account_field_are_refused(spark, tmp_path, command, job, folders):
+    rows = spark.range(3).selectExpr("'a' AS index_name", "id AS seq", "'sound' AS line_status")
+    rows.write.partitionBy(*folders).parquet(f"{tmp_path}/rows")
     with pytest.raises(ValueError, match="has an account"):
-        command("action-audit --documents @rows --output @audit")
+        command(f"{job} --documents @rows --output @audit")
     assert not (tmp_path / "audit").exists()
 
 
@@ -101,7 +226,8 @@ def test_failed_indices_are_named(land, command, job):
     land("bad", "1.jsonl", ["{cut"])
     land("good", "1.jsonl", [line(1)])
     _, warnings = command(f"{job} --dump @dump --output @out")
-    assert warnings == ["index bad is damaged and stays pending"]
+    in_short = "index bad is damaged and stays pending"
+    assert warnings == [damaged("bad", 1) if job == "audit-dump" else in_short]
 
 
 def test_a_line_cannot_fake_the_end_of_the_input(spark):

@@ -9,7 +9,9 @@ from trailsift.functions.search import is_account
 from trailsift.functions.text import action_key, action_of, machine_of
 from trailsift.labels import UNKNOWN
 from trailsift.operators.extract import having
+from trailsift.operators.ordered import with_position
 from trailsift.operators.similarity.peers import nearest_peers
+from trailsift.schemas import ARRIVAL
 from trailsift.stores.scratch import materialize
 
 
@@ -18,6 +20,19 @@ def count_hosts(events: DataFrame, account: str) -> DataFrame:
     return events.where(is_account(account)).agg(F.count_distinct("host_name").alias("hosts"))
 
 
+def host_summary(events: DataFrame, account: str) -> DataFrame:
+    """The account's hosts in order of first appearance, with its documents, actions and times."""
+    own = having(events.where(is_account(account)), "host_name")
+    hosts = own.groupBy("host_name").agg(
+        F.count("*").alias("documents"),
+        F.count_distinct(action_of("message")).alias("actions"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min(F.struct(*ARRIVAL)).alias("arrival"),
+    )
+    return with_position(hosts, ["arrival"]).selectExpr("position AS host_no", *hosts.columns[:-1])
+
+
 def host_name_variants(events: DataFrame, account: str) -> DataFrame:
     """Machines whose name is spelled in more than one way."""
     names = events.groupBy("host_name").agg(

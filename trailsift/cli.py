@@ -2,9 +2,13 @@
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from operator import methodcaller
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +21,24 @@ from trailsift.analytics import (
     context,
     coverage,
     estimates,
+    forensics,
     hosts,
     messages,
     quality,
     sign_ins,
 )
 from trailsift.functions.search import is_account
-from trailsift.jobs import audit, reports, rules, summaries, tables
+from trailsift.jobs import (
+    audit,
+    progress,
+    repair,
+    reports,
+    retention,
+    rules,
+    sharing,
+    summaries,
+    tables,
+)
 from trailsift.models import (
     event_codes,
     host_clusters,
@@ -33,21 +48,26 @@ from trailsift.models import (
     volume_forecast,
 )
 from trailsift.operators.extract import nest
-from trailsift.operators.indices import list_indices
+from trailsift.operators.indices import list_indices, pending_indices
 from trailsift.plans.registry import all_plans
 from trailsift.session import build_session
 from trailsift.sources.documents import (
+    Logs,
     as_events,
     read_catalog,
     read_documents,
     read_events,
+    read_logs,
     schema_of_events,
 )
 from trailsift.sources.exports import Dump
 from trailsift.sources.pages import read_pages
+from trailsift.stores.index_table import IndexTable
 from trailsift.stores.log_table import LogTable, quarantined_lines
 from trailsift.stores.parts import publish_version
+from trailsift.stores.scratch import materialize
 from trailsift.streaming.account_sessions import AccountSessions
+from trailsift.streaming.dump_audit import DumpAudit
 from trailsift.streaming.export_ingest import ExportIngest
 from trailsift.streaming.host_inventory import HostInventory
 from trailsift.streaming.hourly_activity import HourlyActivity
@@ -86,9 +106,13 @@ _ANALYSES = {
         estimates.approx_hosts_per_account,
         estimates.heavy_host_actions,
         event_codes.classify_events,
+        forensics.clock_shifts,
+        forensics.log_wipes,
+        forensics.sign_in_trail,
         host_clusters.host_behaviour_clusters,
         hosts.host_name_variants,
         hosts.host_profiles,
+        hosts.host_summary,
         hosts.similar_hosts,
         likely_hosts.expected_hosts,
         message_templates.learned_message_templates,
@@ -131,6 +155,14 @@ _OPTIONS = {
         "type": datetime.fromisoformat,
         "help": "UTC time that ends the earlier period, for analyses that compare or predict",
     },
+    "--before": {
+        "required": True,
+        "type": datetime.fromisoformat,
+        "help": "UTC time before which an index must have had its last event and arrival",
+    },
+    "--dry-run": {"action": "store_true", "help": "only show what would be done"},
+    "--secret-file": {"required": True, "type": Path, "help": "local file that holds the secret"},
+    "--private": {"required": True, "help": "folder for the aliases, outside --output"},
     "--dump": {"required": True, "help": "JSON-lines files in folders index_name=<name>"},
     "--numbered": {"action": "store_true", "help": "each line holds a seq and a raw_line"},
     "--pages": {"required": True, "help": "table of saved result pages"},
@@ -145,10 +177,11 @@ _ACCOUNT = ("--account", "--by-word")
 _HISTORY = ("--earlier-report", "--earlier-ledger")
 _PACE = ("--every", "--batch-bytes")
 
-_COMMANDS: dict[Command, Sequence[str]] = {}
+# A command takes exactly one of the options that are given to it as a tuple.
+_COMMANDS: dict[Command, Sequence[str | tuple[str, ...]]] = {}
 
 
-def _command(*options: str) -> Callable[[Command], Command]:
+def _command(*options: str | tuple[str, ...]) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
         _COMMANDS[command] = (*options, "--output")
         return command
@@ -160,9 +193,13 @@ def _events(spark: SparkSession, args: Args) -> DataFrame:
     return read_events(spark, args.documents, args.format)
 
 
+def _logs(spark: SparkSession, args: Args) -> Logs:
+    logs = read_logs(spark, args.documents, args.format)
+    return logs._replace(indices=read_catalog(spark, args.catalog)) if args.catalog else logs
+
+
 def _listed_events(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]:
-    events = _events(spark, args)
-    return events, read_catalog(spark, args.catalog) if args.catalog else list_indices(events)
+    return _logs(spark, args)[:2]
 
 
 def _dump(spark: SparkSession, args: Args) -> Dump:
@@ -186,13 +223,20 @@ def _arriving_events(spark: SparkSession, args: Args) -> DataFrame:
     return as_events(rows, args.documents)
 
 
+def _arriving_lines(spark: SparkSession, args: Args) -> DataFrame:
+    pace = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    return _dump(spark, args).read(spark.readStream.options(**pace))
+
+
 def _warn_of(indices: DataFrame, trouble: str) -> None:
     for (name,) in list_indices(indices).orderBy("index_name").toLocalIterator():
         print(f"index {name} {trouble}", file=sys.stderr)
 
 
-def _warn_of_failures(status: DataFrame) -> None:
-    _warn_of(status.where(F.col("index_status") == "failed"), "is damaged and stays pending")
+def _print_table(indices: DataFrame) -> None:
+    print(*indices.columns, sep="\t")
+    for row in indices.orderBy("index_name").toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 @_command(*_DOCUMENTS, "--catalog", "--account")
@@ -204,51 +248,88 @@ def host_inventory(spark: SparkSession, args: Args) -> DataFrame:
 @_command(*_DOCUMENTS, "--catalog", *_ACCOUNT, *_HISTORY)
 def action_audit(spark: SparkSession, args: Args) -> DataFrame:
     """Append each new action of the account on each host once."""
-    return audit.audit_actions(_audit(spark, args), *_listed_events(spark, args), _wanted(args))
+    events, indices, faults = _logs(spark, args)
+    return audit.audit_actions(_audit(spark, args), events, indices, _wanted(args), faults=faults)
 
 
 @_command(*_DOCUMENTS, "--catalog", *_ACCOUNT, *_HISTORY)
 def audit_per_index(spark: SparkSession, args: Args) -> DataFrame:
     """Append each new action on each host once for every index, and count each index's matches."""
-    return audit.audit_per_index(_audit(spark, args), *_listed_events(spark, args), _wanted(args))
+    events, indices, faults = _logs(spark, args)
+    return audit.audit_per_index(_audit(spark, args), events, indices, _wanted(args), faults)
 
 
 @_command(*_DOCUMENTS, "--catalog", *_ACCOUNT, *_HISTORY, "--sheet")
 def debut_report(spark: SparkSession, args: Args) -> DataFrame:
     """Append every occurrence of a new action in the index where it first shows up."""
-    job, source = _audit(spark, args), _listed_events(spark, args)
-    return audit.audit_actions(job, *source, _wanted(args), rules.whole_debut)
+    job, (events, indices, faults) = _audit(spark, args), _logs(spark, args)
+    return audit.audit_actions(job, events, indices, _wanted(args), rules.whole_debut, faults)
 
 
 @_command(*_DOCUMENTS, "--catalog", *_ACCOUNT, "--earlier-ledger", "--sheet")
 def action_catalog(spark: SparkSession, args: Args) -> DataFrame:
     """Append one example of each action, whatever its case and host."""
-    return audit.catalog_actions(_audit(spark, args), *_listed_events(spark, args), _wanted(args))
+    events, indices, faults = _logs(spark, args)
+    return audit.catalog_actions(_audit(spark, args), events, indices, _wanted(args), faults)
 
 
 @_command(*_DOCUMENTS, "--catalog", *_HISTORY)
 def audit_all_accounts(spark: SparkSession, args: Args) -> DataFrame:
     """Append each new action of every account on each host once."""
-    job, source = _audit(spark, args), _listed_events(spark, args)
-    return audit.audit_actions(job, *source, F.isnotnull("user_name"), rules.once_per_account)
+    job, (events, indices, faults) = _audit(spark, args), _logs(spark, args)
+    has_account = F.isnotnull("user_name")
+    return audit.audit_actions(job, events, indices, has_account, rules.once_per_account, faults)
 
 
 @_command("--dump", "--numbered", *_ACCOUNT, *_HISTORY)
 def audit_dump(spark: SparkSession, args: Args) -> DataFrame:
-    """Run the action audit from a JSON-lines dump."""
-    job = _audit(spark, args)
-    appended = audit.audit_dump(job, _dump(spark, args), _wanted(args))
-    _warn_of_failures(job.index_status)
-    return appended
+    """Run the action audit from a JSON-lines dump, or retry the indices that failed in it."""
+    return audit.audit_dump(_audit(spark, args), _dump(spark, args), _wanted(args))
 
 
 @_command("--pages", "--format", *_HISTORY)
 def audit_pages(spark: SparkSession, args: Args) -> DataFrame:
     """Run the action audit from saved result pages."""
-    job = _audit(spark, args)
-    appended = audit.audit_pages(job, read_pages(spark, args.pages, args.format))
-    _warn_of_failures(job.index_status)
-    return appended
+    return audit.audit_pages(_audit(spark, args), read_pages(spark, args.pages, args.format))
+
+
+@_command(("--documents", "--dump"), "--format", "--catalog", "--numbered", *_ACCOUNT, *_HISTORY)
+def audit_progress(spark: SparkSession, args: Args) -> DataFrame:
+    """Show the done, failed and pending indices of the audit in --output, which is only read."""
+    if args.dump:
+        indices, read = (dump := _dump(spark, args)).indices(), dump.events
+    else:
+        events, indices = _listed_events(spark, args)
+        read = methodcaller("keep", events)
+    states = progress.index_progress(_audit(spark, args), indices, read, _wanted(args))
+    _print_table(states := materialize(states, "progress"))
+    total = progress.total_progress(states).first()
+    share = f" ({total.percent_done}%)" if total.matches else ""
+    print(f"indices: {total.done} done, {total.failed} failed, {total.pending} pending")
+    print(f"matches done: {total.done_matches} of {total.matches}{share}")
+    return states
+
+
+@_command(*_DOCUMENTS, *_ACCOUNT, *_HISTORY, "--dry-run")
+def repair_ledger(spark: SparkSession, args: Args) -> DataFrame:
+    """Reopen the indices that are recorded as done although the report lacks their actions."""
+    job, (events, _, faults) = _audit(spark, args), read_logs(spark, args.documents, args.format)
+    if not args.dry_run:
+        return repair.repair_ledger(job, events, _wanted(args), faults)
+    findings = materialize(repair.verify_ledger(job, events, _wanted(args), faults), "findings")
+    _print_table(findings)
+    return findings
+
+
+@_command("--documents", "--account", "--audit", "--earlier-ledger", "--before")
+def retire_indices(spark: SparkSession, args: Args) -> DataFrame:
+    """Take old, audited indices out of the log table, and archive the account's documents."""
+    job = audit.Audit(spark, args.audit or args.output, earlier_ledger=args.earlier_ledger)
+    table, ledger = IndexTable(spark, args.documents), job.finished_indices()
+    indices = retention.retire_indices(table, ledger, args.account, args.before, args.output)
+    indices = publish_version(indices, f"{args.output}/retention")
+    _warn_of(indices.where(F.col("index_status") == retention.OVERDUE), "is old but not audited")
+    return indices
 
 
 @_command(*_DOCUMENTS, *_ACCOUNT, *_HISTORY, "--closed-at")
@@ -282,6 +363,19 @@ def export_sheets(spark: SparkSession, args: Args) -> DataFrame:
     return reports.export_sheets(_events(spark, args), args.account, args.output, args.sheet_rows)
 
 
+@_command(*_DOCUMENTS, "--account")
+def timeline(spark: SparkSession, args: Args) -> DataFrame:
+    """Write the account's events on all machines in time order, with fast clocks corrected."""
+    return reports.write_timeline(_events(spark, args), args.account, args.output)
+
+
+@_command(*_DOCUMENTS, "--account", "--secret-file", "--private")
+def pseudonymise(spark: SparkSession, args: Args) -> DataFrame:
+    """Export the log with aliases for hosts, domains, addresses and all other accounts."""
+    events, secret = _events(spark, args), args.secret_file.read_text("utf-8").strip()
+    return sharing.pseudonymise(events, args.account, secret, args.output, args.private)
+
+
 @_command("--dump", "--numbered")
 def load_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Load a dump into a flat log table, with corrupt lines set aside."""
@@ -295,7 +389,7 @@ def load_dump(spark: SparkSession, args: Args) -> DataFrame:
 def check_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Give each index of a dump a status, and record the undamaged ones."""
     status = tables.check_dump(_dump(spark, args).lines(), args.output)
-    _warn_of_failures(status)
+    _warn_of(status.where(F.col("index_status") == "failed"), "is damaged and stays pending")
     return status
 
 
@@ -310,8 +404,10 @@ def clean_documents(spark: SparkSession, args: Args) -> DataFrame:
 
 @_command(*_DOCUMENTS, "--catalog")
 def account_hosts(spark: SparkSession, args: Args) -> DataFrame:
-    """Merge new indices into the table of where and when each account was active."""
-    return tables.upsert_account_hosts(*_listed_events(spark, args), args.output)
+    """Merge new, undamaged indices into the table of where and when each account was active."""
+    events, indices, faults = _logs(spark, args)
+    whole = indices if faults is None else pending_indices(indices, faults)
+    return tables.upsert_account_hosts(events, whole, args.output)
 
 
 @_command(*_DOCUMENTS, "--account", "--earlier-report", *_PACE)
@@ -352,9 +448,15 @@ def stream_alerts(spark: SparkSession, args: Args) -> DataFrame:
 @_command("--dump", "--numbered", "--account", *_PACE)
 def stream_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Load the files of a dump as they land, each line once."""
-    pace = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    lines = _dump(spark, args).read(spark.readStream.options(**pace))
-    return ExportIngest(spark, args.account, args.output).run(lines, args.every)
+    job = ExportIngest(spark, args.account, args.output)
+    return job.run(_arriving_lines(spark, args), args.every)
+
+
+@_command("--dump", "--numbered", "--account", "--earlier-report", *_PACE)
+def stream_audit(spark: SparkSession, args: Args) -> DataFrame:
+    """Load the files of a dump as they land, and report the account's new actions in them."""
+    job = DumpAudit(spark, args.account, args.output, args.earlier_report)
+    return job.run(_arriving_lines(spark, args), args.every)
 
 
 @_command("analysis", *_DOCUMENTS, "--catalog", "--account", "--cutoff", "--audit", *_HISTORY)
@@ -373,8 +475,8 @@ def analyze(spark: SparkSession, args: Args) -> DataFrame:
         "catalog": lambda: catalog,
         "cutoff": lambda: given("cutoff"),
         "start": lambda: given("cutoff").date(),
-        "ledger": lambda: history().ledger.entries(),
-        "report": lambda: history().report.rows(),
+        "ledger": lambda: history().finished_indices(),
+        "report": lambda: history().report.keys(),
         "output_dir": lambda: args.output,
     }
     parameters = inspect.signature(analysis).parameters
@@ -397,11 +499,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            if isinstance(option, str):
+                subparser.add_argument(option, **_OPTIONS[option])
+                continue
+            choice = subparser.add_mutually_exclusive_group(required=True)
+            for alternative in option:
+                choice.add_argument(alternative, **_OPTIONS[alternative] | {"required": False})
     return parser
 
 
+@contextmanager
+def _printing_warnings() -> Iterator[None]:
+    logger, handler = logging.getLogger("trailsift"), logging.StreamHandler()
+    logger.addHandler(handler)
+    try:
+        yield
+    finally:
+        logger.removeHandler(handler)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"trailsift {args.command.__name__}")
-    print(f"{args.command(spark, args).count()} rows in {args.output}")
+    with _printing_warnings():
+        print(f"{args.command(spark, args).count()} rows in {args.output}")

@@ -43,6 +43,13 @@ def test_stored_classifier_reads_both_languages(spark, tmp_path):
     assert [row.predicted_id for row in event_codes.predict(model, later).collect()] == [1, -2]
 
 
+def test_the_classifier_tells_thousands_of_codes_apart(spark):
+    word = "translate(string(id), '0123456789', 'abcdefghij')"
+    coded = spark.range(5_000).selectExpr("int(id) AS event_id", f"{word} || ' 7.' AS message")
+    judged = event_codes.predict(event_codes.train(coded), coded)
+    assert judged.where("predicted_id = event_id").count() == 5_000
+
+
 def distances_to_means(data_dir, rows):
     counts = Counter(exact(data_dir, "SELECT machine, event_id FROM flat"))
     counts = {key: count for key, count in counts.items() if None not in key}

@@ -1,70 +1,90 @@
-"""A naive Bayes classifier that reads the event code from the message, in any language."""
+"""A naive Bayes classifier that reads the event code from the message, in any language.
+
+The model is two tables, which are joined to the terms of each distinct message. Neither the
+number of codes nor that of terms is therefore limited by the memory of one machine.
+"""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.text import letter_words, mask_numbers
 from trailsift.functions.times import instant
 from trailsift.operators.extract import having
+from trailsift.operators.joins import join_lookup
 from trailsift.schemas import ARRIVAL
 from trailsift.stores.parts import Parts
 from trailsift.stores.scratch import materialize
 
-_FEATURES = 2**14
 _SMOOTHING = 0.01
 
 
-def _terms(masked_message: Column) -> Column:
+class CodeModel(NamedTuple):
+    """Logarithms of chances, by ``code`` and, for the pairs that were seen, by ``term``.
+
+    ``codes`` has each code's ``prior`` and its chance of an ``unseen`` term, and ``gains`` the
+    ``gain`` of a term over such a one.
+    """
+
+    codes: DataFrame
+    gains: DataFrame
+
+
+def _terms(masked_message: str) -> Column:
     """The words of the whole message, and again those of its first line, which names the event."""
     text = F.lower(masked_message)
     first_line = F.regexp_extract(text, r"\p{L}.*", 0)
     leading = F.transform(letter_words(first_line), lambda word: F.concat(F.lit("^"), word))
-    return F.concat(letter_words(text), leading, F.array(first_line))
+    whole_line = F.array(F.concat(F.lit("="), first_line))
+    return F.explode(F.concat(letter_words(text), leading, whole_line)).alias("term")
 
 
-def train(labelled: DataFrame, max_codes: int = 4_096) -> PipelineModel | None:
-    """Fit a model to distinct documents with ``message`` and ``event_id``; None without any.
-
-    The driver holds 128 kB of weights for each code, so more than ``max_codes`` are an error.
-    """
-    texts = labelled.groupBy(mask_numbers("message").alias("text"), "event_id").count()
-    examples = texts.select(_terms(F.col("text")).alias("terms"), "event_id", "count")
-    examples = materialize(examples, "examples")
-    code_count = examples.select("event_id").distinct().count()
-    if not code_count:
+def train(labelled: DataFrame) -> CodeModel | None:
+    """Fit a model to distinct documents with ``message`` and ``event_id``; None without any."""
+    texts = labelled.groupBy(mask_numbers("message"), "event_id").count().toDF("text", "code", "n")
+    counts = texts.select("code", "n", _terms("text")).groupBy("term", "code")
+    counts = materialize(counts.agg(F.sum("n").alias("n")), "term-counts")
+    if not (vocabulary := counts.select("term").distinct().count()):
         return None
-    if code_count > max_codes:
-        raise ValueError(f"{code_count} event codes are more than a model of {max_codes} holds")
-    codes = StringIndexer(inputCol="event_id", outputCol="label", stringOrderType="alphabetAsc")
-    codes = codes.fit(examples)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    bayes = NaiveBayes(
-        weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
+    # Every document has exactly one term for its whole first line.
+    codes = counts.groupBy("code").agg(
+        F.log(F.sum(F.when(F.col("term").startswith("="), F.col("n")))).alias("prior"),
+        F.log(_SMOOTHING / (F.sum("n") + _SMOOTHING * vocabulary)).alias("unseen"),
     )
-    bayes = bayes.fit(hashing.transform(codes.transform(examples)))
-    decoding = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
-    return PipelineModel([hashing, bayes, decoding])
+    return CodeModel(codes, counts.withColumn("gain", F.log1p(F.col("n") / _SMOOTHING)).drop("n"))
 
 
-def predict(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Add ``predicted_id`` to documents that have a ``message``."""
-    scored = model.transform(documents.withColumn("terms", _terms(mask_numbers("message"))))
-    return scored.select(*documents.columns, F.col("code").cast("int").alias("predicted_id"))
+def predict(model: CodeModel, documents: DataFrame) -> DataFrame:
+    """Add ``predicted_id`` to documents that have a ``message``.
+
+    That is the likeliest of the codes that were seen with any of its terms, and else the commonest
+    code. Ties go to the greater code.
+    """
+    masked = mask_numbers("message")
+    texts = documents.select(masked.alias("text")).distinct()
+    terms = materialize(texts.select(F.xxhash64("text").alias("_text"), _terms("text")), "terms")
+    gained = join_lookup(terms, model.gains, ["term"]).groupBy("_text", "code").sum("gain")
+    sizes = terms.groupBy("_text").count()
+    scored = join_lookup(gained, model.codes, ["code"]).join(sizes, "_text")
+    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")
+    best = scored.groupBy("_text").agg(F.max(F.struct(F.round(score, 6), "code")).alias("_best"))
+    commonest = model.codes.agg(F.max(F.struct("prior", "code"))["code"]).scalar()
+    judged = join_lookup(documents.withColumn("_text", F.xxhash64(masked)), best, ["_text"], "left")
+    predicted = F.coalesce("_best.code", commonest).alias("predicted_id")
+    return judged.select(*documents.columns, predicted)
 
 
 def _versions(spark: SparkSession, output_dir: str) -> Parts:
     return Parts(spark, f"{output_dir}/model", "version")
 
 
-def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+def load_model(spark: SparkSession, output_dir: str) -> CodeModel:
     """The model that ``classify_events`` last stored, for ``predict`` on later documents."""
     versions = _versions(spark, output_dir)
-    return PipelineModel.load(versions.path_of(versions.next_number() - 1))
+    path = versions.path_of(versions.next_number() - 1)
+    return CodeModel(*(spark.read.parquet(f"{path}/{name}") for name in CodeModel._fields))
 
 
 def classify_events(events: DataFrame, cutoff: datetime, output_dir: str) -> DataFrame:
@@ -72,14 +92,15 @@ def classify_events(events: DataFrame, cutoff: datetime, output_dir: str) -> Dat
 
     The model is stored as the next version under ``model``.
     """
-    documents = having(events, "message")
+    spark, documents = events.sparkSession, having(events, "message")
     is_training = F.isnotnull("event_id") & (F.col("ts") < instant(cutoff)).eqNullSafe(True)
     columns = [*ARRIVAL, "event_id", "message"]
-    others = documents.where(~is_training).select(*columns).distinct()
+    others = documents.where(~is_training).select(*columns)
     model = train(documents.where(is_training).select(*columns).distinct())
     if model is None:
         return others.limit(0).select(*ARRIVAL, "event_id", F.col("event_id").alias("predicted_id"))
-    versions = _versions(events.sparkSession, output_dir)
+    versions = _versions(spark, output_dir)
     with versions.publishing(versions.next_number(), base=True) as path:
-        model.save(path)
-    return predict(model, others).drop("message")
+        for name, table in model._asdict().items():
+            table.write.parquet(f"{path}/{name}")
+    return predict(load_model(spark, output_dir), others).drop("message").distinct()

@@ -1,6 +1,7 @@
 """Dumps as a server gives them, from their files through the commands to a report."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from trailsift.plans import audits, ingest
 from trailsift.sources.exports import Dump, parse_lines
 from trailsift.stores import files
 from trailsift.streaming.dump_audit import DumpAudit
+from trailsift.streaming.runner import stream_reader
 
 
 def line(number, user="sa"):
@@ -210,6 +212,22 @@ def test_a_stream_audit_loses_and_repeats_nothing_after_a_stop(
     assert bag(lines.select("raw_line")) == {(None,): 8, ("{cut",): 1}
 
 
+def test_a_stream_audit_may_start_before_any_file_and_takes_files_of_any_age(spark, tmp_path):
+    (dump := tmp_path / "dump").mkdir()
+    job = DumpAudit(spark, "sa", f"{tmp_path}/out")
+    running = job.start(Dump(spark, str(dump)).read(stream_reader(spark)), every="1 second")
+    try:
+        for number, dated in enumerate([2e9, 1e9]):
+            (file := tmp_path / "a.jsonl").write_text(line(number))
+            os.utime(file, (dated, dated))
+            (folder := dump / f"index_name=00{number}").mkdir()
+            file.rename(folder / file.name)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert column(job.result(), "index_name") == ["000", "001"]
+
+
 @pytest.mark.parametrize("job", ["action-audit", "host-inventory"])
 @pytest.mark.parametrize("folders", [[], ["index_name", "line_status"]])
 def test_rows_without_an_account_field_are_refused(spark, tmp_path, command, job, folders):

@@ -72,7 +72,7 @@ from trailsift.streaming.export_ingest import ExportIngest
 from trailsift.streaming.host_inventory import HostInventory
 from trailsift.streaming.hourly_activity import HourlyActivity
 from trailsift.streaming.new_actions import NewActions
-from trailsift.streaming.runner import read_arriving
+from trailsift.streaming.runner import read_arriving, stream_reader
 from trailsift.streaming.sign_in_alerts import SignInAlerts
 
 Args = argparse.Namespace
@@ -224,8 +224,7 @@ def _arriving_events(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _arriving_lines(spark: SparkSession, args: Args) -> DataFrame:
-    pace = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    return _dump(spark, args).read(spark.readStream.options(**pace))
+    return _dump(spark, args).read(stream_reader(spark, maxBytesPerTrigger=args.batch_bytes))
 
 
 def _warn_of(indices: DataFrame, trouble: str) -> None:

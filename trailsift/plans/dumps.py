@@ -11,6 +11,7 @@ from trailsift.sources.documents import read_logs
 from trailsift.sources.snapshot import Snapshot
 from trailsift.stores.scratch import scratch_path
 from trailsift.streaming.dump_audit import DumpAudit
+from trailsift.streaming.runner import stream_reader
 
 
 def audit_loaded_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def stream_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's new actions in dump files as they land, with the documents of each."""
     data = Snapshot(spark, data_dir)
     job = DumpAudit(spark, DEFAULT_ACCOUNT, scratch_path(spark, "stream"), data.restore_report())
-    return job.run(data.restore_bare_dump().read(spark.readStream))
+    return job.run(data.restore_bare_dump().read(stream_reader(spark)))
 
 
 STREAM_DUMP_AUDIT_SQL = f"""

@@ -69,7 +69,8 @@ class AuditFiles:
         run_no: int | None = None,
     ) -> int:
         """Commit a run. ``status_of`` makes the status of its indices from the keys of its rows."""
-        run_no = self.report.runs.next_number() if run_no is None else run_no
+        if run_no is None:
+            run_no = max(self.report.runs.next_number(), self.ledger.runs.next_number())
         with self.report.appending(rows, run_no) as (path, keys):
             write_index_names(finished, f"{path}/{_FINISHED}")
             if status_of is not None:

@@ -3,11 +3,21 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from trailsift.stores import files
 from trailsift.stores.scratch import scratch_scope
 
+# By default a stream passes over any file that is dated a week before the newest it has seen,
+# as a copied file that keeps its date may well be.
+_ANY_AGE = "1000000d"
+
+
+def stream_reader(spark: SparkSession, **options) -> DataStreamReader:
+    """A reader of every file that lands, with those of the options that are not None."""
+    given = {name: value for name, value in options.items() if value is not None}
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **given)
+
 
 def read_arriving(
     spark: SparkSession, path: str, schema: str, source_format: str = "parquet", **options
@@ -19,8 +29,7 @@ def read_arriving(
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so the name is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    given = {name: value for name, value in options.items() if value is not None}
-    return spark.readStream.format(source_format).schema(schema).options(**given).load(path)
+    return stream_reader(spark, **options).format(source_format).schema(schema).load(path)
 
 
 def advance_state(batch: DataFrame) -> None:

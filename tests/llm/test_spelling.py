@@ -26,7 +26,9 @@ def is_near(a, b):
 def brute_force(words, min_length=6, min_count=5):
     counts = Counter(word for word in words if word is not None and len(word) >= min_length)
     counts = {word: n for word, n in counts.items() if n >= min_count}
-    near = {word: [other for other in counts if is_near(word, other)] for word in counts}
+    # One edit cannot change both ends of a word.
+    alike = ((a, [b for b in counts if a[:2] == b[:2] or a[-2:] == b[-2:]]) for a in counts)
+    near = {word: [other for other in others if is_near(word, other)] for word, others in alike}
     best = {w: min(near[w], key=lambda other: (-counts[other], other)) for w in counts if near[w]}
     forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
     for word, n in counts.items():

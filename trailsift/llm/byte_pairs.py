@@ -4,14 +4,17 @@ import base64
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
-import tiktoken
 
 from trailsift.functions.text import WHITE_SPACE
 from trailsift.llm.arrays import offsets_of, ranges
 from trailsift.llm.texts import Segments, Texts, eight_bytes, is_between
 
+if TYPE_CHECKING:
+    from tiktoken import Encoding
+
 # How the vocabularies of this family split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,10 +42,10 @@ class BytePairVocabulary:
     def end_id(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
-        )
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> "Encoding":
+        from tiktoken import Encoding
+
+        return Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
 
 def _space_widths(data: np.ndarray) -> np.ndarray:
@@ -56,7 +59,7 @@ def _space_widths(data: np.ndarray) -> np.ndarray:
     return widths
 
 
-def encode_texts(encoding: tiktoken.Encoding, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(encoding: "Encoding", texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts and each text's offsets among them, as if each were encoded whole.
 
     The split pattern always cuts before white space that another kind of character follows, so

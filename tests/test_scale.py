@@ -14,7 +14,7 @@ from trailsift.jobs.audit import Audit, audit_actions, audit_dump
 from trailsift.operators import dedup
 from trailsift.operators.extract import account_actions, flatten, shape_report
 from trailsift.operators.indices import NAMES_PER_PAGE
-from trailsift.operators.joins import join_lookup, join_salted
+from trailsift.operators.joins import fits_broadcast, join_lookup, join_salted, screen
 from trailsift.operators.ordered import running_sum, scan_in_order
 from trailsift.plans import actions, hosts, steps
 from trailsift.sources import exports, pages
@@ -145,6 +145,19 @@ def test_a_hot_key_is_split_in_a_join_between_two_aggregations(skewed, configure
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_broadcast_is_bounded_in_bytes_and_not_in_rows(spark):
+    rows = spark.range(1_000)
+    assert fits_broadcast(rows, 100_000) and not fits_broadcast(spark.range(2_000), 100_000)
+    for wide in ("repeat('x', 99)", "struct(id, sequence(1, 50))"):
+        assert not fits_broadcast(rows.selectExpr(wide), 100_000)
+
+
+def test_a_screen_passes_every_key_and_next_to_nothing_else(spark):
+    keys = spark.range(0, ROWS, 3)
+    passed = screen(spark.range(ROWS), keys, "passes").where("passes")
+    assert keys.count() == passed.where("id % 3 = 0").count() > 0.99 * passed.count()
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_salting_spreads_a_hot_key_and_keeps_every_row(skewed, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.skewJoin.enabled": "false"})

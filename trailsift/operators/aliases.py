@@ -1,13 +1,13 @@
 """Putting consistent aliases in the place of names and addresses, in fields and inside messages.
 
 Which words are names is learned from the whole log, and that list grows with the fleet. It is
-therefore joined to the words of each message, and a message is rewritten with its own few.
+therefore joined to the likely words of each message, which is then rewritten with its own few.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.joins import broadcast_if_small, join_lookup
+from trailsift.operators.joins import join_lookup, screen
 from trailsift.schemas import ARRIVAL
 
 NAME_FIELDS = ("host_name", "user_name", "user_domain", "workstation")
@@ -47,9 +47,11 @@ def known_names(events: DataFrame, account: str) -> DataFrame:
 def sensitive_words(events: DataFrame, names: DataFrame) -> DataFrame:
     """For each event whose message has any, the addresses and stored ``names`` that it ``says``."""
     words = events.select(*ARRIVAL, F.explode(_words("message")).alias("word"))
-    listed = broadcast_if_small(names).withColumn("is_name", F.lit(True))
-    marked = join_lookup(words.withColumn("word", F.lower("word")), listed, ["word"], "left")
-    found = marked.where(F.col("is_name") | F.col("word").contains("."))
+    is_address = F.col("word").contains(".")
+    screened = screen(words.withColumn("word", F.lower("word")), names, "may_be_name")
+    likely = screened.where(F.col("may_be_name") | is_address)
+    marked = join_lookup(likely, names.withColumn("is_name", F.lit(True)), ["word"], "left")
+    found = marked.where(F.col("is_name") | is_address)
     return found.groupBy(*ARRIVAL).agg(F.collect_set("word").alias("says"))
 
 

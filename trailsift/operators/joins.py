@@ -19,6 +19,7 @@ _UNSIZED = (StringType, BinaryType, ArrayType, MapType)
 
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
+_SCREEN_WORDS = 1 << 18
 
 
 def join_lookup(
@@ -59,6 +60,23 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
+def screen(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for the rows that have one of the keys, and for a few others.
+
+    Each key sets two bits in a broadcast bitmap of fixed size. Of the rows without a partner, some
+    98% then need not be shuffled to a join with a million keys, and half with ten million.
+    """
+    hashes = [F.xxhash64(F.lit(seed), *keys.columns) for seed in range(3)]
+    slot = F.pmod(hashes[0], F.lit(_SCREEN_WORDS))
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, (h % 64).cast("int")) for h in hashes[1:])
+    bits = first.bitwiseOR(second)
+    bitmap = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), slot == F.col("_slot"), "left")
+    has_bits = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(flag, has_bits).drop("_slot", "_bits")
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,8 +1,8 @@
 """A set of keys that only grows, at the cost of the added keys alone."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from trailsift.operators.dedup import exclude_known, merge_keys
 from trailsift.stores.parts import Parts
 from trailsift.stores.scratch import materialize
 
@@ -24,13 +24,10 @@ class KeySet:
         that it is in ``found``. A merge that brings no new key writes nothing.
         """
         stored = self.keys()
-        sides = {"is_stored": stored, "is_reported": history, "in_run": found}
-        first, second, third = (keys.withColumn("side", F.lit(n)) for n, keys in sides.items())
-        flags = (F.bool_or(F.col("side") == name).alias(name) for name in sides)
-        merged = first.unionByName(second).unionByName(third).groupBy(*stored.columns).agg(*flags)
-        merged = materialize(merged, "keys")
-        if not (added := merged.where("NOT is_stored")).isEmpty():
+        offered = materialize(merge_keys(history, found), "keys")
+        added = materialize(exclude_known(offered, stored).select(*stored.columns), "added-keys")
+        if not added.isEmpty():
             with self.runs.publishing(self.runs.next_number()) as path:
-                added.select(*stored.columns).write.parquet(path)
-        in_history = (F.col("is_stored") | F.col("is_reported")).alias("in_history")
-        return merged.select(*stored.columns, in_history, "in_run")
+                added.write.parquet(path)
+        old, new = (offered.where(has).select(*added.columns) for has in ("in_history", "in_run"))
+        return merge_keys(stored.unionByName(old), new)

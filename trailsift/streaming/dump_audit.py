@@ -20,6 +20,7 @@ class DumpAudit(ExportIngest):
     Each of the three is published under the batch's number, and the last two are made from the
     stored load. A repeated batch thus adds exactly what the stopped one had not published. The
     report's own keys say what is known, so the stream keeps no state that would grow in memory.
+    Once the report has its header, a batch without new pairs adds no file to it.
     """
 
     def __init__(
@@ -44,7 +45,9 @@ class DumpAudit(ExportIngest):
         known = report_keys(self._report.keys())
         if fits_broadcast(asked := pairs.select(*HOST_ACTION)):
             known = known.join(F.broadcast(asked), [*HOST_ACTION], "left_semi")
-        self._report.append(exclude_known(pairs, known), run_no=batch_no)
+        new_pairs = materialize(exclude_known(pairs, known), "new-pairs")
+        if not (new_pairs.isEmpty() and self._report.runs.numbers()):
+            self._report.append(new_pairs, run_no=batch_no)
 
     def result(self) -> DataFrame:
         """The rows that the stream has reported, each with the ``documents`` of its pair so far."""

@@ -260,6 +260,7 @@ def test_the_status_is_committed_with_the_rows(spark, tmp_path, monkeypatch, sto
         audit_dump(Audit(spark, str(tmp_path)), spark, damaged=True)
     assert status() == ([] if stop == "report" else first_run)
     if stop != "report":
+        assert Audit(spark, str(tmp_path)).failures().collect() == [("bad", fault)]
         audit_dump(Audit(spark, str(tmp_path)), spark, damaged=False)
         assert status() == [("bad", "done", 1, 1, 0, None, 2), *first_run]
         assert spark.read.parquet(f"{tmp_path}/index_status").count() == 4

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import bag, catalog_of, column, document, events_of, frame, read_text
 from tests.test_replacement import STOPS, stop_at_rename
+from trailsift.cli import main
 from trailsift.functions.search import is_account
 from trailsift.jobs.audit import Audit, audit_actions, compact_report
 from trailsift.jobs.repair import repair_ledger, verify_ledger
@@ -77,6 +78,14 @@ def test_audits_and_repairs_take_turns(spark, opened, events):
     assert finished(opened()) == sorted([*INHERITED, "pending"])
 
 
+def test_inherited_entries_are_reopened_by_name(opened, tmp_path):
+    command = f"reopen-indices --earlier-ledger {tmp_path}/done.txt --output {tmp_path}/out".split()
+    with pytest.raises(SystemExit, match="does not have Lost"):
+        main([*command, "--index", "Lost", "whole"])
+    main([*command, "--index", "lost", "lost too"])
+    assert finished(opened()) == STAYING
+
+
 @STOPS
 def test_a_stop_leaves_the_old_or_the_new_ledger(
     spark, opened, events, monkeypatch, number, for_good

@@ -48,7 +48,7 @@ from trailsift.models import (
     volume_forecast,
 )
 from trailsift.operators.extract import nest
-from trailsift.operators.indices import list_indices, pending_indices
+from trailsift.operators.indices import IndexSet, list_indices, pending_indices
 from trailsift.plans.registry import all_plans
 from trailsift.session import build_session
 from trailsift.sources.documents import (
@@ -160,6 +160,7 @@ _OPTIONS = {
         "type": datetime.fromisoformat,
         "help": "UTC time before which an index must have had its last event and arrival",
     },
+    "--index": {"required": True, "nargs": "+", "help": "names of indices"},
     "--dry-run": {"action": "store_true", "help": "only show what would be done"},
     "--secret-file": {"required": True, "type": Path, "help": "local file that holds the secret"},
     "--private": {"required": True, "help": "folder for the aliases, outside --output"},
@@ -320,6 +321,18 @@ def repair_ledger(spark: SparkSession, args: Args) -> DataFrame:
     return findings
 
 
+@_command("--index", "--earlier-ledger")
+def reopen_indices(spark: SparkSession, args: Args) -> DataFrame:
+    """Take the named indices out of the ledger, so that the next audit reads them again."""
+    (job := _audit(spark, args)).settle_ledger()
+    recorded = list_indices(job.ledger.entries())
+    named = IndexSet(recorded.where(F.col("index_name").isin(args.index)))
+    if unknown := {*args.index} - named.names:
+        sys.exit(f"the ledger does not have {', '.join(sorted(unknown))}")
+    job.ledger.reopen(named.table)
+    return named.table
+
+
 @_command("--documents", "--account", "--audit", "--earlier-ledger", "--before")
 def retire_indices(spark: SparkSession, args: Args) -> DataFrame:
     """Take old, audited indices out of the log table, and archive the account's documents."""

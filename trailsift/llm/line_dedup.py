@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.functions.json_values import once
 from trailsift.llm.similar_lines import LineSimilarity, line_components, with_component
 from trailsift.llm.texts import WORD_PATTERN
 from trailsift.operators.joins import broadcast_if_small
@@ -55,7 +56,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     parts, places = F.col("n_removed"), F.col("n_lines.places")
     staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places)
     rebuilt = F.array_join(F.transform(staying, lambda place: parts[place]), "\n")
-    return joined.withColumn("n_removed", F.split("text", "\n")).withColumns(
+    return joined.withColumn("n_removed", once(F.split("text", "\n"))).withColumns(
         {
             "text": F.when(places.isNull(), F.col("text")).otherwise(rebuilt),
             "n_lines": F.coalesce(F.array_size(parts), F.lit(0)),

@@ -118,7 +118,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     postings = materialize(band_keys(lines, similarity), "bands")
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     sizes = materialize(sizes, "buckets")
-    shared = materialize(postings.join(broadcast_if_small(sizes), "bucket"), "members")
+    shared = materialize(postings.join(sizes, "bucket"), "members")
     release(postings, sizes)
     return shared
 
@@ -178,7 +178,7 @@ def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, left = F.count("*").over(whole_line), F.row_number().over(commonest_first).cast("long")
     largest = F.floor(left * (100 + similarity.percent) / similarity.percent) - size
-    ranked = join_lookup(shingles, holders, ["shingle"], "left")
+    ranked = shingles.join(holders, "shingle", "left")
     ranked = ranked.withColumns({"size": size, "largest_partner": largest})
     in_prefix = ranked.where(f"count > 1 AND 100 * largest_partner >= {similarity.percent} * size")
     return in_prefix.select("line_id", "component", "shingle", "size", "largest_partner")

@@ -124,6 +124,28 @@ def test_sets_without_rare_items_are_not_compared_pair_by_pair(spark):
     assert compared.count() < 0.015 * math.comb(count, 2)
 
 
+def candidates_among(spark, sets, words):
+    members = members_of(spark, sets)
+    seekers = members.groupBy("set_id").agg(*size_and_bitmap()).selectExpr("*", "0.7D AS wanted")
+    pairs = candidate_pairs(seekers, members, 0.7, words, max_partners=4)
+    return pairs.select("set_id", "other_id")
+
+
+def test_lengthening_the_signatures_of_crowded_lists_loses_no_pair(spark):
+    sets = related_sets(7, [*range(1, 31)] * 2, vocabulary=45)
+    alike = {(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.7}
+    assert alike <= {*candidates_among(spark, sets, words=1).distinct().collect()}
+
+
+def test_candidates_grow_far_slower_than_the_square_of_the_sets(spark):
+    rng = random.Random(0)
+    sets = [*enumerate(rng.sample(range(200), 20) for _ in range(4_000))]
+    small, middle, large = (
+        candidates_among(spark, dict(sets[:count]), words=2).count() for count in (1000, 2000, 4000)
+    )
+    assert middle < 3 * small and large < 3 * middle
+
+
 def test_similar_hosts_agree_with_brute_force(spark, data_dir):
     sql = f"""
         WITH {sql_views.EVENTS} SELECT host_name, list(action_key) FROM own

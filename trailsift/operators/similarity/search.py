@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from trailsift.operators.joins import join_lookup
 from trailsift.operators.ordered import running_sum, scan_in_order
-from trailsift.stores.scratch import materialize
+from trailsift.stores.scratch import materialize, release
 
 _BITMAP_WORDS = 4
 _OVERLAP_PER_CLASS = 8
+_MAX_WORDS = 6
+_SHELF = ("signature", "other_size", "other_rest", "other_group")
 _SHELF_PART_ROWS = 500
 
 
@@ -77,36 +79,71 @@ def with_similarity(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return shared.groupBy(*pairs.columns).agg(similarity).select("set_id", "other_id", "similarity")
 
 
-def candidate_pairs(sets: DataFrame, members: DataFrame, threshold: float, words: int) -> DataFrame:
-    """The columns of two sets for each signature under which they could reach ``wanted``.
+def _shelves_and_visits(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings on their shelves, and each seeking posting with the shelves that it visits.
 
     Postings are shelved by signature, size and rest, and a set visits only the shelves that can
     reach its bar (Xiao et al., 2008). Large shelves are salted.
     """
-    if "group" not in sets.columns:
-        sets = sets.withColumn("group", F.lit(None).cast("string"))
-    signatures = materialize(_signatures(sets, members, threshold, words), "signatures")
-    in_company = signatures.groupBy("signature").count().where("count > 1")
-    postings = join_lookup(signatures, in_company, ["signature"], "left_semi")
-    postings = materialize(join_lookup(postings, sets, ["set_id"]), "postings")
     others = postings.select(
         "signature",
         F.col("set_id").alias("other_id"),
         *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "group", "bitmap")),
     )
-    shelf = ["signature", "other_size", "other_rest", "other_group"]
-    shelves = others.groupBy(*shelf).agg(F.ceil(F.count("*") / _SHELF_PART_ROWS).alias("parts"))
-    shelved = join_lookup(others, shelves, shelf)
-    shelved = shelved.withColumn("part", F.pmod(F.xxhash64("other_id"), "parts")).drop("parts")
+    shelves = others.groupBy(*_SHELF).agg(F.count("*").alias("on_shelf"))
+    parts = F.ceil(F.col("on_shelf") / _SHELF_PART_ROWS)
+    shelved = join_lookup(others, shelves, _SHELF)
+    shelved = shelved.withColumn("part", F.pmod(F.xxhash64("other_id"), parts)).drop("on_shelf")
 
     seeking = postings.where(F.col("rest") / F.col("size") >= F.col("wanted"))
     visits = (
         join_lookup(seeking, shelves, ["signature"])
         .where(_can_reach(F.least("rest", "other_rest")))
         .where("(`group` = other_group) IS NOT TRUE")
-        .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
-    return join_lookup(visits, shelved, [*shelf, "part"]).where("set_id <> other_id")
+    return shelved, visits
+
+
+def _pairs_of(postings: DataFrame) -> DataFrame:
+    shelved, visits = _shelves_and_visits(postings)
+    return join_lookup(visits, shelved, [*_SHELF, "part"]).where("set_id <> other_id")
+
+
+def _crowded_signatures(postings: DataFrame, max_partners: int) -> DataFrame:
+    """Those in whose lists a set would meet over ``max_partners`` others on average."""
+    _, visits = _shelves_and_visits(postings)
+    loads = visits.where("part = 0").groupBy("signature", "listed").sum("on_shelf")
+    crowded = loads.where(F.col("sum(on_shelf)") > max_partners * F.col("listed"))
+    return materialize(crowded.select("signature", F.lit(True).alias("is_crowded")), "crowded")
+
+
+def candidate_pairs(
+    sets: DataFrame, members: DataFrame, threshold: float, words: int, max_partners: int = 64
+) -> DataFrame:
+    """The columns of two sets for each signature under which they could reach ``wanted``.
+
+    A crowded list is not joined. Its sets are searched again with one more word in a signature,
+    which a pair that could only have met there is sure to share, unless both its sets are tiny.
+    """
+    if "group" not in sets.columns:
+        sets = sets.withColumn("group", F.lit(None).cast("string"))
+    signatures = materialize(_signatures(sets, members, threshold, words), "signatures")
+    lists = signatures.groupBy("signature").agg(F.count("*").alias("listed"))
+    postings = join_lookup(signatures, lists.where("listed > 1"), ["signature"])
+    postings = materialize(join_lookup(postings, sets, ["set_id"]), "postings")
+    release(signatures)
+    in_long_lists = postings.where(F.col("listed") > max_partners)
+    if words >= _MAX_WORDS or in_long_lists.isEmpty():
+        return _pairs_of(postings)
+    if (crowded := _crowded_signatures(in_long_lists, max_partners)).isEmpty():
+        return _pairs_of(postings)
+
+    marked = join_lookup(postings, crowded, ["signature"], "left")
+    joinable = marked.where(F.isnull("is_crowded") | (words / F.col("size") >= threshold))
+    put_off = materialize(marked.where("is_crowded").select(*sets.columns).distinct(), "sets")
+    later = candidate_pairs(put_off, members, threshold, words + 1, max_partners)
+    return _pairs_of(joinable.drop("is_crowded")).unionByName(later)
 
 
 def _can_reach(shared: Column) -> Column:

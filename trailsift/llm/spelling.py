@@ -22,6 +22,9 @@ from trailsift.stores.scratch import materialize, release
 # ASCII letters and the upper half of the Latin-1 supplement.
 LETTERS = r"A-Za-zÀ-ÿ"
 
+# Words take little room but much work, so tasks are sized by their number and not by bytes.
+_WORDS_PER_TASK = 30_000
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _DECOMPOSED = """
     word string, n long, grams array<string>, affected int,
@@ -133,7 +136,8 @@ def group_spellings(
     # As one condition, the test of the length is not moved to every occurrence.
     surplus = F.array(F.col("n") - min_count, F.length("word") - min_length)
     vocabulary = materialize(counted.where(F.forall(surplus, lambda x: x >= 0)), "vocabulary")
-    pairs = near_words(vocabulary, build_dictionary(vocabulary))
+    dealt = vocabulary.repartition(vocabulary.count() // _WORDS_PER_TASK + 1, "word")
+    pairs = near_words(dealt, build_dictionary(dealt))
 
     ends = pairs.toDF("own", "other").union(pairs.select("b", "a"))
     best = F.min(F.struct((-F.col("other.n")).alias("deficit"), "other.word"))

@@ -86,3 +86,27 @@ def test_an_analysis_that_predicts_needs_its_cutoff(paths, tmp_path):
         main([*command, "--output", str(tmp_path)])
     main([*command, "--output", str(tmp_path), "--cutoff", "2024-03-25"])
     assert (tmp_path / "daily_volume_forecast").exists()
+
+
+def printed_by(command, paths, output, capsys):
+    main([*(word.format(**paths) for word in command.split()), "--output", str(output)])
+    return capsys.readouterr().out.splitlines()
+
+
+def test_progress_on_documents_agrees_with_the_backlog(paths, odd_dir, tmp_path, capsys):
+    printed = printed_by(f"audit-progress {LISTED} {HISTORY}", paths, tmp_path, capsys)
+    backlog = run_sql(odd_dir, sql_of(all_plans()["backlog_progress"])).fetchone()
+    indices, pending, matches, done_matches, percent = backlog
+    assert printed[-3:-1] == [
+        f"indices: {indices - pending} done, 0 failed, {pending} pending",
+        f"matches done: {done_matches} of {matches} ({percent}%)",
+    ]
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_dry_repair_prints_its_findings_and_leaves_the_ledger(paths, odd_dir, tmp_path, capsys):
+    command = f"repair-ledger --documents {{documents}} {HISTORY} --dry-run"
+    findings = sorted(run_sql(odd_dir, sql_of(all_plans()["repair_ledger"])).fetchall())
+    printed = printed_by(command, paths, tmp_path, capsys)
+    assert printed[1:-1] == ["\t".join(map(str, row)) for row in findings]
+    assert not (tmp_path / "ledger").exists()

@@ -6,7 +6,12 @@ import pytest
 from tests.llm.support import embeddings, read_rows, with_clashing_columns
 from trailsift.llm import queries
 from trailsift.llm.exact_search import exact_top_k, quantize, segment_statistics, survivors
-from trailsift.llm.multi_index import MultiIndex, cells_by_distance, nearest_neighbours
+from trailsift.llm.multi_index import (
+    MultiIndex,
+    cells_by_distance,
+    nearest_cells,
+    nearest_neighbours,
+)
 from trailsift.llm.vectors import usable_vectors
 from trailsift.stores.scratch import materialize
 
@@ -88,6 +93,19 @@ def test_the_heap_yields_every_cell_once_by_summed_distance():
     assert sorted(cells) == list(range(12)) and summed[cells].tolist() == sorted(summed)
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (5, 9), (70, 45)])
+@pytest.mark.parametrize(("depth", "least"), [(1, 1), (1, 60), (30, 6), (900, 6), (1, 10**6)])
+def test_the_heap_over_patches_finds_exactly_the_nearest_cells(shape, depth, least):
+    random = np.random.default_rng(4)
+    (first, second), sizes = map(random.random, shape), random.poisson(1, shape).ravel()
+    sums = np.add.outer(first, second).ravel()
+    order = np.argsort(sums)
+    before = sizes[order].cumsum() - sizes[order]
+    expected = order[(np.arange(len(order)) < depth) | (before < least)]
+    cells, limit = nearest_cells(first, second, sizes, depth, least)
+    assert sorted(cells) == sorted(expected) and limit == sums[expected].max()
+
+
 def test_a_search_of_all_cells_is_exact_although_a_crowded_cell_is_split(spark):
     rows = random_rows(600, 9)
     vectors = stored(spark, rows)

@@ -7,7 +7,6 @@ reranked by their exact cosine. How many cells it must visit is measured, not gu
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trailsift.llm.arrays import offsets_of, run_starts
+from trailsift.llm.arrays import offsets_of, ranges, run_starts
 from trailsift.llm.exact_search import exact_top_k
 from trailsift.llm.vectors import (
     best_of_each,
@@ -36,6 +35,9 @@ MAX_CENTROIDS = 1_024
 
 _ENTRIES_PER_CELL = 8
 _LLOYD_STEPS = 10
+_HEAP_SIDE = 16
+_BLOCKS_PER_CORE = 4
+_LEAST_BLOCK_ROWS = 256
 _ROUNDING = 1e-12
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -89,8 +91,42 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(heap, (down[i + 1] + across[0], i + 1, 0))
 
 
-def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` among one block's entries in the cells that it visits."""
+def nearest_cells(
+    first: np.ndarray, second: np.ndarray, sizes: np.ndarray, depth: int, least: int
+) -> tuple[np.ndarray, float]:
+    """A query's ``depth`` nearest cells, or as many as hold ``least`` entries, and their limit.
+
+    In large codebooks the heap steps over patches of centroids that are neighbours by distance,
+    so that it takes a few hundred steps however many cells there are.
+    """
+    step = -(-max(len(first), len(second)) // _HEAP_SIDE)
+    rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
+    down, across, width = first[rows], second[columns], len(columns[::step])
+
+    def nearest_of(patches: list[np.ndarray]) -> tuple[np.ndarray, float]:
+        cells = np.concatenate(patches, axis=None)
+        sums = first[cells // len(second)] + second[cells % len(second)]
+        order = np.argsort(sums)
+        enough = max(depth, sizes[cells[order]].cumsum().searchsorted(least) + 1)
+        farthest = sums[order[:enough][-1]]
+        return cells[sums <= farthest], farthest
+
+    seen, cell_count, entry_count, limit = [], 0, 0, np.inf
+    for patch in cells_by_distance(down[::step], across[::step]):
+        i, j = patch // width * step, patch % width * step
+        if down[i] + across[j] > limit:
+            break
+        seen.append(rows[i : i + step, None] * len(second) + columns[j : j + step])
+        if limit == np.inf:
+            cell_count += seen[-1].size
+            entry_count += sizes[seen[-1]].sum() if entry_count < least else 0
+            if cell_count >= depth and entry_count >= least:
+                _, limit = nearest_of(seen)
+    return nearest_of(seen)
+
+
+def _rerank(visits: pa.Table, entries: pa.Table, codebooks: list[np.ndarray], k: int) -> pa.Table:
+    """Each query's best ``k`` among one block's entries in the cells within its ``limit``."""
     if not (visits.num_rows and entries.num_rows):
         return _FOUND.empty_table()
     entries = entries.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
@@ -102,14 +138,13 @@ def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     query_norms, norms = np.linalg.norm(queries, axis=1), np.linalg.norm(matrix, axis=1)
     query_units, units = _unit(queries), _unit(matrix)
 
-    wanted = visits["cells"].combine_chunks()
-    order = np.argsort(visited := wanted.flatten().to_numpy())
-    visited, visitors = visited[order], wanted.value_parent_indices().to_numpy()[order]
+    first, second = map(_distances, _halves(queries), codebooks)
+    limits = visits["limit"].to_numpy() + _ROUNDING
     leading = np.full((len(queries), k + 1), -np.inf)
     pairs = []
     for members in np.split(np.arange(len(cells)), run_starts(cells)[1:]):
-        cell = cells[members[0]]
-        asking = visitors[slice(*visited.searchsorted(np.array([cell, cell + 1], visited.dtype)))]
+        i, j = divmod(cells[members[0]], len(codebooks[1]))
+        asking = np.flatnonzero(first[:, i] + second[:, j] <= limits)
         for rows in np.array_split(asking, block_count(len(asking) * len(members), 1 << 20)):
             rough = query_units[rows] @ units[members].T
             leading[rows] = np.sort(np.hstack([leading[rows], rough]), axis=1)[:, -k - 1 :]
@@ -180,33 +215,37 @@ class MultiIndex:
     ) -> DataFrame:
         """Visit ``depth`` cells for each query, and more while they hold too few entries.
 
-        Cells are laid end to end and cut into blocks of about ``block_rows`` entries, so a
-        crowded cell is spread over several tasks. A block is repeated for every
-        ``query_block_rows`` queries that visit it.
+        Cells are laid end to end and cut into blocks of about ``block_rows`` entries, or fewer if
+        cores would stay idle, so a crowded cell is spread over several tasks. A query brings to a
+        block only the limit of its distance. A block is repeated for every ``query_block_rows``
+        queries that visit it.
         """
-        codebooks, starts = self.codebooks, offsets_of(self.cell_sizes)
+        codebooks, sizes, starts = self.codebooks, self.cell_sizes, offsets_of(self.cell_sizes)
+        tasks = _BLOCKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+        block_rows = min(block_rows, max(block_count(starts[-1], tasks), _LEAST_BLOCK_ROWS))
+
+        def blocks_in_reach(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, float]:
+            cells, limit = nearest_cells(first, second, sizes, depth, k + 1)
+            cells = cells[sizes[cells] > 0]
+            lows, highs = starts[cells] // block_rows, (starts[cells + 1] - 1) // block_rows
+            return np.unique(ranges(lows, highs - lows + 1)), limit
 
         def plan_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bounds = starts.tolist()
             for batch in batches:
                 for part in pa.table(batch).to_batches(max_chunksize=64):
                     _, matrix = ids_and_matrix(pa.table(part))
-                    distances = zip(*map(_distances, _halves(matrix), codebooks))
-                    planned = [
-                        (row, block, cells)
-                        for row, halves in enumerate(distances)
-                        for block, cells in _visits(halves, bounds, depth, k + 1, block_rows)
-                    ]
-                    rows, blocks, cells = zip(*planned)
-                    visits = part.take(list(rows)).append_column("block", pa.array(blocks))
-                    yield visits.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+                    distances = map(_distances, _halves(matrix), codebooks)
+                    blocks, limits = zip(*map(blocks_in_reach, *distances))
+                    rows = np.arange(len(blocks)).repeat([*map(len, blocks)])
+                    visits = part.append_column("limit", pa.array(limits)).take(rows)
+                    yield visits.append_column("block", pa.array(np.concatenate(blocks)))
 
         @F.arrow_udf("long")
         def block_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
             start, end = starts[cells.to_numpy()], starts[cells.to_numpy() + 1]
             return pa.array((start + hashes.to_numpy() % (end - start)) // block_rows)
 
-        schema = "vec_id long, embedding array<double>, block long, cells array<int>"
+        schema = "vec_id long, embedding array<double>, limit double, block long"
         visits = queries.select("vec_id", "embedding").mapInArrow(plan_visits, schema)
         visits = materialize(visits, "visits")
         parts = F.ceil(F.count("*") / query_block_rows).cast("int").alias("parts")
@@ -217,27 +256,11 @@ class MultiIndex:
         entries = entries.withColumn("query_block", every_block(F.col("parts"))).drop("parts")
         left, right = (side.groupBy("block", "query_block") for side in (visits, entries))
         found = left.cogroup(right).applyInArrow(
-            lambda asked, offered: _rerank(asked, offered, k), from_arrow_schema(_FOUND)
+            lambda asked, offered: _rerank(asked, offered, codebooks, k), from_arrow_schema(_FOUND)
         )
         return ranked(found, k)
 
 
-def _visits(
-    distances: tuple[np.ndarray, np.ndarray], bounds: list[int], depth: int, least: int, rows: int
-) -> Iterable[tuple[int, list[int]]]:
-    """One query's blocks of ``rows`` entries, with the cells that it visits in each."""
-    by_block, found = defaultdict(list), 0
-    for visited, cell in enumerate(cells_by_distance(*distances)):
-        if visited >= depth and found >= least:
-            break
-        start, end = bounds[cell], bounds[cell + 1]
-        if end > start:
-            found += end - start
-            for block in range(start // rows, (end - 1) // rows + 1):
-                by_block[block].append(cell)
-    return by_block.items()
-
-
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int, recall: float = 0.98
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trailsift.functions.text import letter_words, mask_numbers
 from trailsift.functions.times import instant
 from trailsift.operators.extract import having
-from trailsift.operators.joins import join_lookup
+from trailsift.operators.joins import broadcast_if_small, join_lookup
 from trailsift.schemas import ARRIVAL
 from trailsift.stores.parts import Parts
 from trailsift.stores.scratch import materialize
@@ -63,9 +63,12 @@ def predict(model: CodeModel, documents: DataFrame) -> DataFrame:
     code. Ties go to the greater code.
     """
     masked = mask_numbers("message")
-    texts = documents.select(masked.alias("text")).distinct()
+    # A text is little to read but much to join, so adaptive execution must not merge these tasks.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(masked.alias("text")).distinct().repartition(tasks)
     terms = materialize(texts.select(F.xxhash64("text").alias("_text"), _terms("text")), "terms")
-    gained = join_lookup(terms, model.gains, ["term"]).groupBy("_text", "code").sum("gain")
+    matched = join_lookup(terms, broadcast_if_small(model.gains), ["term"])
+    gained = matched.groupBy("_text", "code").sum("gain")
     sizes = terms.groupBy("_text").count()
     scored = join_lookup(gained, model.codes, ["code"]).join(sizes, "_text")
     score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")

@@ -5,12 +5,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from trailsift.llm import blocks
 from trailsift.llm.arrays import distinct, sort_with_order
+from trailsift.llm.routing import FAN_OUT
 from trailsift.llm.texts import Texts, regroup, text_bytes, word_hashes
 
 examples = settings(max_examples=100, deadline=None, database=None, derandomize=True)
@@ -41,7 +43,8 @@ def test_regrouping_keeps_every_text_whole_and_in_order():
     assert sum(groups, []) == texts and len(groups) == 4
 
 
-def test_an_exchange_tells_every_block_the_totals_of_its_words(spark):
+@pytest.mark.parametrize("fan_out", [2, 3, FAN_OUT])
+def test_an_exchange_tells_every_block_the_totals_of_its_words(spark, fan_out):
     texts = [*(prose(seed, 400) for seed in range(12)), "hot " * 70_000, *ODD_TEXTS]
     rows = documents(spark, enumerate(texts)).select("doc_id", text_bytes())
 
@@ -57,8 +60,8 @@ def test_an_exchange_tells_every_block_the_totals_of_its_words(spark):
         return {"doc_id": block["doc_id"], "totals": [blocks.answers_to(keys, answers)[numbers, 0]]}
 
     stored = blocks.make_blocks(rows, describe, block_bytes=1)
-    many = 5 * blocks.KEYS_PER_SHARD
-    totals = blocks.exchange([stored], ask, blocks.summed, columns=(1, 1), expected_keys=many)
+    sizes = {"expected_keys": 5 * blocks.KEYS_PER_SHARD, "fan_out": fan_out}
+    totals = blocks.exchange([stored], ask, blocks.summed, columns=(1, 1), **sizes)
     found = blocks.map_blocks([stored, totals], look_up, "doc_id long, totals array<long>")
     counts = Counter(word for text in texts for word in words_of(text))
     expected = ([counts[word] for word in words_of(text)] for text in texts)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trailsift.llm.arrays import run_starts
+from trailsift.llm.routing import FAN_OUT, Route, parcel_schema, unbundle
 from trailsift.llm.texts import Texts, limit_arrow_batches, regroup
 from trailsift.stores.scratch import materialize
 
@@ -28,7 +29,8 @@ Arrays = dict[str, np.ndarray]
 BLOCK_SCHEMA = "block long, size long, arrays binary"
 KEYS_PER_SHARD = 400_000
 
-_PACKET_SCHEMA = "block long, shard long, small binary, large binary"
+_QUESTIONS = parcel_schema("keys", "small", "large")
+_REPLIES = parcel_schema("small", "large")
 _LARGE = 255
 _BLOCKS_PER_PARTITION = 1 << 24
 
@@ -156,6 +158,7 @@ def exchange(
     columns: tuple[int, int],
     expected_keys: int,
     key_type: type = np.uint64,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Bring equal keys of all blocks together, and store the answers for ``answers_to``.
 
@@ -164,8 +167,10 @@ def exchange(
     the number of each entry's key and the first entry of each key. It gives a row of counts for
     each entry. ``columns`` has the lengths of those two kinds of rows. A shorter ``key_type``
     saves traffic where it does no harm that a shard now and then takes two keys for one.
+    ``fan_out`` bounds the rows that a block sends, and changes no answer.
     """
     shards = expected_keys // KEYS_PER_SHARD + 1
+    route = Route(shards, fan_out)
 
     def send(block: int, *arrays: Arrays) -> Mapping:
         keys, values = ask(*arrays)
@@ -173,15 +178,17 @@ def exchange(
         # A block without keys sends one empty packet, so that it too gets its row of answers.
         starts = run_starts(owners) if len(keys) else np.zeros(1, np.int64)
         offsets = np.append(starts, len(keys))
-        return {
+        packets = {
             "block": np.full(len(starts), block),
             "shard": owners[starts] if len(keys) else [block % shards],
             "keys": _packets(keys.astype(key_type, copy=False)[order], offsets),
             **_encode_counts(values.take(order, axis=0), offsets),
         }
+        parcels = route.bundle(pa.table(packets), level=1)
+        return {name: parcels[name].combine_chunks() for name in parcels.column_names}
 
-    def reply(packets: pa.Table) -> pa.Table:
-        packets = packets.sort_by("block")
+    def reply(parcels: pa.Table) -> pa.Table:
+        packets = unbundle(parcels).sort_by("block")
         keys = Texts.of(packets["keys"])
         offsets = keys.offsets // np.dtype(key_type).itemsize
         groups = pa.array(keys.data.view(key_type)).dictionary_encode().indices.to_numpy()
@@ -189,16 +196,17 @@ def exchange(
         blocks = packets["block"].to_numpy().repeat(np.diff(offsets))
         answers = answer(groups, firsts, _decode_counts(packets, columns[0]), blocks)
         addresses = {name: packets[name] for name in ("block", "shard")}
-        return pa.table(addresses | _encode_counts(answers, offsets))
+        return route.bundle(pa.table(addresses | _encode_counts(answers, offsets)), route.hops - 1)
 
-    def gather(replies: pa.Table) -> pa.Table:
+    def gather(parcels: pa.Table) -> pa.Table:
+        replies = unbundle(parcels)
         answers = _decode_counts(replies.sort_by("shard"), columns[1])
         arrays = {"answers": answers, "shards": np.array([shards])}
         return pa.table(block_row(replies["block"][0].as_py(), len(answers), arrays))
 
-    packets = map_blocks(tables, send, f"{_PACKET_SCHEMA}, keys binary")
-    replies = packets.groupBy("shard").applyInArrow(reply, _PACKET_SCHEMA)
-    return store_blocks(replies.groupBy("block").applyInArrow(gather, BLOCK_SCHEMA), "answers")
+    questions = route.to_shards(map_blocks(tables, send, _QUESTIONS))
+    replies = route.to_blocks(questions.groupBy("stop").applyInArrow(reply, _REPLIES))
+    return store_blocks(replies.groupBy("stop").applyInArrow(gather, BLOCK_SCHEMA), "answers")
 
 
 def answers_to(keys: np.ndarray, exchanged: Arrays) -> np.ndarray:

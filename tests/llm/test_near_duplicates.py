@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -14,8 +14,9 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import bag
-from trailsift.llm import collision_join
+from trailsift.llm import collision_join, near_duplicates
 from trailsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from trailsift.llm.rare_shingles import hubs_by_rare_shingles
 from trailsift.llm.shingles import Similarity
 from trailsift.llm.texts import Texts
 
@@ -85,6 +86,48 @@ def test_a_crowd_of_near_copies_takes_one_comparison_each(monkeypatch):
     assert links["dst"].to_pylist() == [0] * 299 and len(compared) == 299
 
 
+def template_pages(count):
+    """Pages that share 83% of their shingles. Every tenth has one near copy among the others."""
+    own = [" ".join(f"p{page}w{word}" for word in range(10)) for page in range(count)]
+    pages = [f"{prose(0, 102)} {words}" for words in own]
+    return [*enumerate([*pages, *(f"{page} again" for page in pages[::10])])]
+
+
+def test_texts_of_a_crowd_just_below_the_limit_travel_in_proportion_to_it(spark, monkeypatch):
+    travelled, join_tiles, similarity = [], near_duplicates._join_tiles, Similarity(3, 85)
+
+    def counting(tiles, *rest):
+        travelled[-1] += tiles.count()
+        return join_tiles(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_join_tiles", counting)
+    for count in (150, 300, 600):
+        travelled.append(0)
+        rows = template_pages(count)
+        found = near_duplicate_components(documents(spark, rows), similarity, tile_weight=20_000)
+        assert bag(found) == bag(brute_force(rows, similarity))
+        assert found.where("kept").count() == count
+    assert all(larger < 2.5 * smaller for smaller, larger in pairwise(travelled))
+
+
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_every_similar_pair_of_two_components_shares_a_hub(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample("abcdefghijklmn", draw.randint(1, 14))) for _ in range(200)]
+    rows = [(i, i, i % 40, " ".join(words).encode()) for i, words in enumerate(sets)]
+    docs = spark.createDataFrame(rows, "doc_id long, row_key long, component long, text binary")
+    hubs = [set() for _ in sets]
+    for row_key, hub in hubs_by_rare_shingles(docs, Similarity(1, percent)).collect():
+        hubs[row_key].add(hub)
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if (a - b) % 40 and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+    assert similar and all(hubs[a] & hubs[b] for a, b in similar)
+    assert all(hub in hubs[hub] for own in hubs for hub in own)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text, other = prose(0, 200), prose(1, 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (7, other), (7, other), (None, text), (8, None)]

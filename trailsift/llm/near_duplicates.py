@@ -8,6 +8,8 @@
 3. Within tiles of bounded size, lists are merged, collisions counted and full sets compared. A
    crowded hub's documents are first dealt into tiles that each hold the hub. Only those that
    then lie outside its largest component go on to meet all the others.
+4. Where such outsiders are many, as among pages of one template, that would take quadratic work.
+   Those crowds are first gathered around new hubs, by the rarest shingles of their full sets.
 """
 
 import numpy as np
@@ -28,6 +30,7 @@ from trailsift.llm.blocks import (
     total_size,
 )
 from trailsift.llm.collision_join import LINK_SCHEMA, spanning_links
+from trailsift.llm.rare_shingles import hubs_by_rare_shingles
 from trailsift.llm.shingles import Similarity
 from trailsift.llm.texts import Texts, column_named, text_bytes
 from trailsift.operators.graph import connected_components
@@ -37,6 +40,9 @@ from trailsift.stores.scratch import materialize, release
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 1_000
 
+# A hub's texts travel once more for each part of outsiders. For a few, that beats regrouping them.
+_FEW_PARTS = 3
+
 _PROFILE_SCHEMA = (
     "doc_id long, row_key long, n_shingles long, set_key binary, commonness long, "
     "prefix array<long>"
@@ -103,7 +109,8 @@ def _members(sets: DataFrame, rows: DataFrame) -> DataFrame:
     members = sets.join(hubs, "row_key").join(texts, ["row_key", "doc_id"])
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
     members = members.select("doc_id", "row_key", weight, "prefix", "text", "hubs")
-    return materialize(members, "members").withColumn("hub", F.explode("hubs")).drop("hubs")
+    members = materialize(members, "members").withColumn("component", F.col("doc_id"))
+    return members.withColumn("hub", F.explode("hubs")).drop("hubs")
 
 
 def _part(parts: Column | str) -> Column:
@@ -123,26 +130,28 @@ def _links_around_hubs(members: DataFrame, crowded: DataFrame, similarity: Simil
     dealt = join_lookup(members, crowded, ["hub"], "left").fillna({"parts": 1})
     all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     parts = F.when(F.col("row_key") == F.col("hub"), all_parts).otherwise(F.array(_part("parts")))
-    tiles = dealt.withColumns({"component": F.col("doc_id"), "side": F.lit(0)})
-    return _join_tiles(tiles.withColumn("part", F.explode(parts)), ["hub", "part"], similarity)
-
+    tiles = dealt.withColumn("side", F.lit(0)).withColumn("part", F.explode(parts))
+    return _join_tiles(tiles, ["hub", "part"], similarity)
 
-def _links_of_outsiders(
-    members: DataFrame, components: DataFrame, similarity: Similarity, tile_weight: int
-) -> DataFrame:
-    """Let every part of a crowded hub's outsiders meet every other part of that hub.
 
-    The outsiders' parts are numbered first, and those of the largest component after them.
-    """
-    labelled = materialize(_with_component(members, components, "component"), "labelled")
-    weights = labelled.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+def _split_hubs(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Hubs of several components: the ``largest``, its ``inner`` parts and the ``outer`` ones."""
+    weights = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
     plans = weights.groupBy("hub").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil(F.max("weight") / tile_weight).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer"),
     )
+    return materialize(plans.where(F.col("outer") > 0), "plans")
+
+
+def _links_of_outsiders(members: DataFrame, plans: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let every part of a split hub's outsiders meet every other part of that hub.
+
+    The outsiders' parts are numbered first, and those of the largest component after them.
+    """
     inside, outer = F.col("component") == F.col("largest"), F.col("outer")
-    dealt = join_lookup(labelled, plans.where(outer > 0), ["hub"])
+    dealt = join_lookup(members, plans, ["hub"])
     dealt = dealt.withColumn("part", F.when(inside, outer + _part("inner")).otherwise(_part(outer)))
     partners = F.when(inside, outer).otherwise(outer + F.col("inner"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
@@ -156,6 +165,33 @@ def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFr
     return joined.withColumn(name, F.coalesce(name, "doc_id"))
 
 
+def _regrouped(members: DataFrame, similarity: Similarity) -> DataFrame:
+    docs = materialize(members.drop("hub").dropDuplicates(["row_key"]), "crowds")
+    return docs.join(hubs_by_rare_shingles(docs, similarity), "row_key")
+
+
+def _connect(
+    members: DataFrame, known: DataFrame, similarity: Similarity, tile_weight: int, regroup: bool
+) -> DataFrame:
+    """The components of the ``known`` links together with all links between members of one hub."""
+    parts = members.groupBy("hub").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))
+    crowded = broadcast_if_small(materialize(parts.where("parts > 1"), "crowded"))
+    links = known.union(_links_around_hubs(members, crowded, similarity))
+    components = materialize(connected_components(links), "components")
+    if crowded.isEmpty():
+        return components
+
+    crowds = join_lookup(members.drop("component"), crowded.select("hub"), ["hub"], "left_semi")
+    crowds = materialize(_with_component(crowds, components, "component"), "labelled")
+    plans, has_many = _split_hubs(crowds, tile_weight), F.col("outer") > _FEW_PARTS
+    if regroup and not (loose := plans.where(has_many).select("hub")).isEmpty():
+        regrouped = _regrouped(join_lookup(crowds, loose, ["hub"], "left_semi"), similarity)
+        known, plans = components.toDF("src", "dst"), plans.where(~has_many)
+        components = _connect(regrouped, known, similarity, tile_weight, regroup=False)
+    more = materialize(_links_of_outsiders(crowds, plans, similarity), "links")
+    return components if more.isEmpty() else connected_components(more.union(components))
+
+
 def near_duplicate_components(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -186,17 +222,7 @@ def near_duplicate_components(
     # In a stage of its own, adaptive execution can split this join where a set has many copies.
     copies = materialize(copies, "copies")
 
-    members = _members(sets, rows)
-    parts = members.groupBy("hub").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))
-    crowded = broadcast_if_small(materialize(parts.where("parts > 1"), "crowded"))
-    links = copies.union(_links_around_hubs(members, crowded, similarity))
-    components = materialize(connected_components(links), "components")
-    if not crowded.isEmpty():
-        in_crowds = join_lookup(members, crowded.select("hub"), ["hub"], "left_semi")
-        more = _links_of_outsiders(in_crowds, components, similarity, tile_weight)
-        if not (more := materialize(more, "links")).isEmpty():
-            components = connected_components(more.union(components))
-
+    components = _connect(_members(sets, rows), copies, similarity, tile_weight, regroup=True)
     labelled = _with_component(profiles.select("doc_id", "n_shingles"), components, "component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

@@ -2,14 +2,18 @@
 
 import json
 import os
+import shutil
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import bag, column, frame, part_files, read_csv, read_text, write_snapshot
 from trailsift.cli import main
+from trailsift.jobs.tables import reload_damaged
 from trailsift.labels import REPORT_HEADERS, UNKNOWN
 from trailsift.plans import audits, ingest
+from trailsift.sources.documents import read_logs
 from trailsift.sources.exports import Dump, parse_lines
 from trailsift.stores import files
 from trailsift.streaming.dump_audit import DumpAudit
@@ -43,8 +47,8 @@ def recorded(folder):
 
 @pytest.fixture
 def land(tmp_path):
-    def write(index, name, lines):
-        folder = tmp_path / "dump" / f"index_name={index}"
+    def write(index, name, lines, dump="dump"):
+        folder = tmp_path / dump / f"index_name={index}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("".join(f"{text}\n" for text in lines))
 
@@ -212,6 +216,67 @@ def test_a_stream_audit_loses_and_repeats_nothing_after_a_stop(
     assert bag(lines.select("raw_line")) == {(None,): 8, ("{cut",): 1}
 
 
+def test_a_streamed_index_is_audited_once_after_it_is_reloaded(spark, tmp_path, land, command):
+    stream, reload = "stream-dump --dump @dump", "reload-damaged --dump @again --output @out"
+    audit = "action-audit --documents @out/logs --output @audit"
+    # The corrupt lines are made up for this test.
+    land("007", "a.jsonl", [line(0), "{cut"])
+    land("lost", "a.jsonl", ["{cut"])
+    land("worse", "a.jsonl", [line(7), "{cut"])
+    land("whole", "a.jsonl", [line(8)])
+    command(f"{stream} --output @out")
+    assert command(audit)[0] == 3 and recorded(tmp_path / "audit") == ["whole"]
+
+    land("007", "a.jsonl", [line(0), line(1), "", line(2)], dump="again")
+    land("worse", "a.jsonl", ["{cut"], dump="again")
+    # Reading this line would be an error, since it belongs in a numbered dump.
+    land("whole", "a.jsonl", [json.dumps({"seq": 1, "raw_line": "{}"})], dump="again")
+    left = ["index worse is damaged in this dump too", "index lost is damaged and not in this dump"]
+    assert command(reload) == (1, left)
+    assert command(reload) == (0, left)
+
+    land("007", "b.jsonl", [line(3)])
+    command(f"{stream} --output @out")
+    events = read_logs(spark, f"{tmp_path}/out/logs").events
+    assert column(events.where("index_name = '007'"), "seq") == [1, 2, 4, 5]
+    assert command(audit)[0] == 3 and recorded(tmp_path / "audit") == ["007", "whole"]
+    assert reported(tmp_path / "audit") == [f"Action {n}" for n in (0, 1, 2, 3, 7, 8)]
+    assert spark.read.parquet(f"{tmp_path}/out/_earlier_logs=000001").count() == 2
+
+
+def test_a_stopped_reload_leaves_an_index_damaged(spark, tmp_path, monkeypatch, land, command):
+    # The corrupt lines are made up for this test.
+    for name, lines in {"a.jsonl": [line(0), "{cut"], "b.jsonl": ["{cut", line(3)]}.items():
+        land("a", name, lines)
+        command("stream-dump --dump @dump --output @out")
+    land("a", "a.jsonl", map(line, range(4)), dump="again")
+    dump, rename = Dump(spark, f"{tmp_path}/again"), files.rename
+
+    for stop_at in range(5):
+        out, renames = str(shutil.copytree(tmp_path / "out", tmp_path / f"out{stop_at}")), count()
+
+        def rename_or_stop(*arguments):
+            if next(renames) == stop_at:
+                raise InterruptedError
+            rename(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "rename", rename_or_stop)
+            reload_damaged(dump, out)
+        assert column(reload_damaged(dump, out), "index_status") == ["reloaded"]
+        logs = read_logs(spark, f"{out}/logs")
+        assert logs.faults.isEmpty() and column(logs.events, "record_id") == [0, 2, 4, 6]
+
+
+def test_only_the_table_of_a_dump_stream_is_reloaded(land, command):
+    land("a", "a.jsonl", [line(0)])
+    with pytest.raises(ValueError, match="no stream has loaded"):
+        command("reload-damaged --dump @dump --output @out")
+    command("stream-audit --dump @dump --output @out")
+    with pytest.raises(SystemExit, match="belongs to stream-audit"):
+        command("reload-damaged --dump @dump --output @out")
+
+
 def test_a_stream_audit_may_start_before_any_file_and_takes_files_of_any_age(spark, tmp_path):
     (dump := tmp_path / "dump").mkdir()
     job = DumpAudit(spark, "sa", f"{tmp_path}/out")

@@ -397,6 +397,18 @@ def load_dump(spark: SparkSession, args: Args) -> DataFrame:
     return loaded
 
 
+@_command("--dump", "--numbered")
+def reload_damaged(spark: SparkSession, args: Args) -> DataFrame:
+    """Replace the damaged indices in the table of a stopped stream-dump from a new dump."""
+    if DumpAudit(spark, labels.DEFAULT_ACCOUNT, args.output).has_run():
+        sys.exit(f"{args.output} belongs to stream-audit, whose report would miss the new lines")
+    status = tables.reload_damaged(_dump(spark, args), args.output)
+    outcome = F.col("index_status")
+    _warn_of(status.where(outcome == "failed"), "is damaged in this dump too")
+    _warn_of(status.where(outcome == "missing"), "is damaged and not in this dump")
+    return status.where(outcome == "reloaded")
+
+
 @_command("--dump", "--numbered")
 def check_dump(spark: SparkSession, args: Args) -> DataFrame:
     """Give each index of a dump a status, and record the undamaged ones."""

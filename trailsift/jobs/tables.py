@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from trailsift import schemas
 from trailsift.operators.dedup import drop_resent
-from trailsift.operators.indices import IndexSet, named_by_folder, pending_indices
+from trailsift.operators.indices import IndexSet, list_indices, named_by_folder, pending_indices
 from trailsift.sources import exports, pages
 from trailsift.sources.documents import write_documents
 from trailsift.stores.key_set import KeySet
 from trailsift.stores.ledger import Ledger, read_index_names, write_index_names
-from trailsift.stores.log_table import LogTable, loaded_documents
+from trailsift.stores.log_table import (
+    GrowingLogTable,
+    LogTable,
+    loaded_documents,
+    quarantined_lines,
+)
 from trailsift.stores.parts import Parts, publish_version
 from trailsift.stores.scratch import materialize
 
@@ -33,6 +38,30 @@ def load_dump(lines: DataFrame, output_dir: str, has_copies: bool = True) -> Dat
     return loaded_documents(table.latest_lines())
 
 
+def reload_damaged(dump: exports.Dump, output_dir: str) -> DataFrame:
+    """Mend the table ``logs`` of a stopped dump stream from a new dump of its damaged indices.
+
+    Only the damaged indices are read from the dump. Each gets a row, whose ``index_status`` is
+    'reloaded', 'failed' if its new dump has corrupt lines too, or 'missing' if that has no lines.
+    Those of the last two kinds stay as they were.
+    """
+    table = GrowingLogTable(dump.spark, f"{output_dir}/logs")
+    if not table.loads.numbers():
+        raise ValueError(f"no stream has loaded anything into {output_dir}")
+    damaged = IndexSet(list_indices(quarantined_lines(table.all_lines())))
+    parsed = exports.parse_lines(dump.lines(damaged))
+    parsed = parsed.dropDuplicates([*schemas.ARRIVAL]) if dump.numbered else parsed
+    parsed = materialize(parsed, "parsed-lines")
+
+    status = exports.dump_index_status(parsed).replace("done", "reloaded", "index_status")
+    status = damaged.table.join(status, "index_name", "left").fillna({"index_status": "missing"})
+    status = materialize(status, "index-status")
+    whole = IndexSet(status.where(F.col("index_status") == "reloaded"))
+    if not whole.is_empty:
+        table.replace_damaged(whole.keep(parsed))
+    return status
+
+
 def load_pages(saved_pages: DataFrame, output_dir: str) -> DataFrame:
     """The hits of saved result pages, each page once. The rest go to ``unreadable_pages``."""
     parsed = pages.parse_pages(saved_pages).dropDuplicates(["scan_id", "page_no"])

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from trailsift.operators.indices import IndexSet, list_indices, named_by_folder
 from trailsift.schemas import ARRIVAL, EVENT_FIELDS, LOG_LINES
 from trailsift.sources.exports import CORRUPT, SOUND
-from trailsift.stores.parts import Parts, Replacer, no_rows, replacing_children
+from trailsift.stores import files
+from trailsift.stores.parts import (
+    Parts,
+    Replacer,
+    earlier_versions,
+    no_rows,
+    replacing_children,
+    staging,
+)
 
 LOG_COLUMNS = (
     "index_name",
@@ -45,6 +53,22 @@ def _extents_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy("index_name").agg(*ends)
 
 
+def _partitions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in files.child_names(spark, path) if "=" in name]
+
+
+def _status_folders(spark: SparkSession, load: str, indices: set[str]) -> set[str]:
+    """The paths, within a load, of the folders that hold the lines of some index folders."""
+    present = indices.intersection(_partitions(spark, load))
+    return {f"{at}/{status}" for at in present for status in _partitions(spark, f"{load}/{at}")}
+
+
+def _move(spark: SparkSession, folders: set[str], source: str, target: str) -> None:
+    for folder in sorted(folders):
+        files.make_folder(spark, f"{target}/{folder.rpartition('/')[0]}")
+        files.rename(spark, f"{source}/{folder}", f"{target}/{folder}")
+
+
 class LogTable:
     """A table in which a load replaces the indices that it has, each of them whole."""
 
@@ -98,10 +122,40 @@ class GrowingLogTable:
         earlier = self.extents()
         with self.loads.publishing(load_no) as path:
             _write(parsed, path)
-            written = named_by_folder(self._spark.read.schema(LOG_LINES).parquet(path))
-            own = _extents_of(written).withColumn("load_no", F.lit(load_no))
+            own = self._written_extents(path, load_no)
             earlier.union(own).hint("rebalance").write.parquet(f"{path}/{_EXTENTS_FOLDER}")
 
+    def replace_damaged(self, parsed: DataFrame) -> None:
+        """Put whole, undamaged indices in the place of their namesakes that have corrupt lines.
+
+        The new lines join the latest load, the old ones move beside the table, and no other index
+        is touched. The quarantine moves last. Wherever this stops, an index is therefore either
+        whole or still damaged, and no audit records it as done too early.
+        """
+        spark, latest = self._spark, self.loads.numbers()[-1]
+        load = self.loads.path_of(latest)
+        earlier = earlier_versions(spark, self.loads.path)
+        aside = earlier.path_of(earlier.next_number())
+        with staging(spark, self.loads.path) as staged:
+            _write(parsed, staged)
+            # A range that no longer has lines does no harm, so the old ones stay listed.
+            extents = self._written_extents(staged, latest)
+            extents.write.mode("append").parquet(f"{load}/{_EXTENTS_FOLDER}")
+            indices = {*_partitions(spark, staged)}
+            old = [
+                f"{part}/{folder}"
+                for part in _partitions(spark, self.loads.path)
+                for folder in _status_folders(spark, f"{self.loads.path}/{part}", indices)
+            ]
+            quarantine = {folder for folder in old if folder.endswith(f"/line_status={CORRUPT}")}
+            _move(spark, {*old} - quarantine, self.loads.path, aside)
+            _move(spark, _status_folders(spark, staged, indices), staged, load)
+            _move(spark, quarantine, self.loads.path, aside)
+
+    def _written_extents(self, path: str, load_no: int) -> DataFrame:
+        written = named_by_folder(self._spark.read.schema(LOG_LINES).parquet(path))
+        return _extents_of(written).withColumn("load_no", F.lit(load_no))
+
     def all_lines(self, loads: list[int] | None = None) -> DataFrame:
         """The lines of the given loads, or of all."""
         return named_by_folder(self.loads.read_parquet(LOG_LINES, loads))

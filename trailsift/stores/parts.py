@@ -42,7 +42,7 @@ class Replacer:
         self._spark = spark
         self._folder = path if children else parent
         self._aside = f"{parent}/_replacing_{name}"
-        self._earlier = Parts(spark, parent, f"_earlier_{name}")
+        self._earlier = earlier_versions(spark, path)
 
     def put(self, staged: Mapping[str, str]) -> None:
         """Give each name to its staged folder."""
@@ -147,6 +147,12 @@ class Parts:
         return reader.parquet(*map(self.path_of, numbers))
 
 
+def earlier_versions(spark: SparkSession, path: str) -> Parts:
+    """The folders beside an output that keep whatever was replaced in it."""
+    parent, name = parent_and_name(path)
+    return Parts(spark, parent, f"_earlier_{name}")
+
+
 def publish_version(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the next ``version`` of a Parquet table, and read them back."""
     versions = Parts(rows.sparkSession, path, "version")

@@ -30,6 +30,9 @@ class DumpAudit(ExportIngest):
         self._report = Report(spark, f"{output_dir}/report", earlier_report)
         self._counts = Parts(spark, f"{output_dir}/pair_counts", "batch_no")
 
+    def has_run(self) -> bool:
+        return bool(self._counts.numbers())
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
         super().store(batch, batch_no)
         if batch_no in self._report.runs:

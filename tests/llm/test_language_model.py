@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag
-from trailsift.llm import queries
+from trailsift.llm import blocks, queries
 from trailsift.llm.language_model import PitmanYor, score_documents
+from trailsift.llm.routing import FAN_OUT, Route
 from trailsift.llm.seating import draw_tables, log_stirling_numbers
 
 SHORT_CHAIN = {"burn_in": 1, "samples": 2}
@@ -154,3 +155,23 @@ def test_held_out_perplexity_is_far_below_that_of_unigrams(spark, sample_dir):
     unseen = queries.language_model_scores(spark, sample_dir).where("held_out")
     gain = (F.sum("score") - F.sum("base_score")) / F.sum("n_tokens")
     assert 10 ** unseen.agg(gain).first()[0] > 2
+
+
+def test_blocks_meet_their_totals_without_a_shuffle(spark, configure, monkeypatch, capsys):
+    docs = documents(spark, [(seed, prose(seed, 300)) for seed in range(12)])
+    held_out, model = F.col("doc_id") > 9, PitmanYor(burn_in=1, samples=1)
+    expected, tables = bag(score_documents(docs, held_out, model)), spark.catalog.listTables()
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(blocks, "SLICE_BYTES", 10_000)
+    monkeypatch.setattr(blocks, "KEYS_PER_SHARD", 300)
+    scores = score_documents(docs, held_out, model, block_bytes=4_000)
+    scores.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert bag(scores) == expected and spark.catalog.listTables() == tables
+
+
+def test_only_small_packets_take_a_relay():
+    assert Route(4_000, blocks.fan_out_for(1_000_000)).hops == 1
+    assert Route(400_000, blocks.fan_out_for(1_000_000)).hops == 2
+    assert blocks.fan_out_for(1_000) == FAN_OUT

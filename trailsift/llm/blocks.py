@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from trailsift.llm.arrays import run_starts
 from trailsift.llm.routing import FAN_OUT, Route, parcel_schema, unbundle
-from trailsift.llm.texts import Texts, limit_arrow_batches, regroup
-from trailsift.stores.scratch import materialize
+from trailsift.llm.texts import SLICE_BYTES, Texts, limit_arrow_batches, regroup
+from trailsift.stores.scratch import materialize, materialize_buckets
 
 Arrays = dict[str, np.ndarray]
 
@@ -33,6 +33,10 @@ _QUESTIONS = parcel_schema("keys", "small", "large")
 _REPLIES = parcel_schema("small", "large")
 _LARGE = 255
 _BLOCKS_PER_PARTITION = 1 << 24
+_BLOCKS_PER_BUCKET = 4
+
+# A packet of this many keys is worth a row of its own, and a relay would only shuffle it twice.
+_KEYS_PER_ROW = 128
 
 # Rows of several megabytes need small row groups, and are compressed already.
 _LARGE_ROWS = {
@@ -76,8 +80,19 @@ def block_row(block: int, size: int, arrays: Arrays) -> dict[str, list]:
     return {"block": [block], "size": [size], "arrays": [_pack(arrays)]}
 
 
-def store_blocks(blocks: DataFrame, label: str) -> DataFrame:
+def count_buckets(rows: DataFrame, block_bytes: int) -> int:
+    """Enough buckets that each holds a few blocks of the rows' ``text``, and no core is idle."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    filled = size // max(_BLOCKS_PER_BUCKET * block_bytes, SLICE_BYTES)
+    return filled + min(cores, size // SLICE_BYTES + 1)
+
+
+def store_blocks(blocks: DataFrame, label: str, buckets: int | None = None) -> DataFrame:
+    """Tables that are stored in the same number of ``buckets`` are joined where they lie."""
     limit_arrow_batches(blocks.sparkSession)
+    if buckets:
+        return materialize_buckets(blocks, label, "block", buckets, **_LARGE_ROWS)
     return materialize(blocks, label, **_LARGE_ROWS)
 
 
@@ -85,8 +100,16 @@ def total_size(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("size")).first()[0] or 0
 
 
+def fan_out_for(keys_per_block: int) -> int:
+    """How many shards a block of this size should reach without a relay."""
+    return max(FAN_OUT, keys_per_block // _KEYS_PER_ROW)
+
+
 def make_blocks(
-    rows: DataFrame, describe: Callable[[pa.Table], tuple[int, Arrays]], block_bytes: int
+    rows: DataFrame,
+    describe: Callable[[pa.Table], tuple[int, Arrays]],
+    block_bytes: int,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store ``describe`` of every ``block_bytes`` of ``text``, along with the ``doc_id`` values."""
 
@@ -98,7 +121,7 @@ def make_blocks(
             arrays["lacks_id"] = table["doc_id"].is_null().to_numpy()
             yield pa.record_batch(block_row(block, size, arrays))
 
-    return store_blocks(rows.mapInArrow(cut, BLOCK_SCHEMA), "blocks")
+    return store_blocks(rows.mapInArrow(cut, BLOCK_SCHEMA), "blocks", buckets)
 
 
 def doc_ids(block: Arrays) -> pa.Array:
@@ -159,6 +182,7 @@ def exchange(
     expected_keys: int,
     key_type: type = np.uint64,
     fan_out: int = FAN_OUT,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Bring equal keys of all blocks together, and store the answers for ``answers_to``.
 
@@ -206,7 +230,10 @@ def exchange(
 
     questions = route.to_shards(map_blocks(tables, send, _QUESTIONS))
     replies = route.to_blocks(questions.groupBy("stop").applyInArrow(reply, _REPLIES))
-    return store_blocks(replies.groupBy("stop").applyInArrow(gather, BLOCK_SCHEMA), "answers")
+    if buckets:
+        replies = replies.repartition(buckets, "stop")
+    gathered = replies.groupBy("stop").applyInArrow(gather, BLOCK_SCHEMA)
+    return store_blocks(gathered, "answers", buckets)
 
 
 def answers_to(keys: np.ndarray, exchanged: Arrays) -> np.ndarray:
@@ -220,3 +247,15 @@ def summed(groups: np.ndarray, _firsts: np.ndarray, values: np.ndarray, *_) -> n
     """The answer that tells every block the totals of its keys."""
     totals = np.stack([np.bincount(groups, column) for column in values.T], axis=1)
     return _narrow(totals.astype(np.int64)).take(groups, axis=0)
+
+
+def summed_and_numbered(
+    groups: np.ndarray, firsts: np.ndarray, values: np.ndarray, *_
+) -> np.ndarray:
+    """The totals, and in a last column the number of each key within its shard."""
+    return np.hstack([summed(groups, firsts, values), groups[:, None]])
+
+
+def short_keys(keys: np.ndarray, numbered: Arrays) -> np.ndarray:
+    """Keys that reach the same shards, and that their lower 32 bits tell apart there exactly."""
+    return keys >> 32 << 32 | answers_to(keys, numbered)[:, -1].astype(np.uint64)

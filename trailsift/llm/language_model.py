@@ -7,7 +7,8 @@ totals of the sweep before, and predictions are averaged over the last sweeps.
 
 The model is never in one place. A block of the corpus knows only its own n-grams, and gets
 their corpus-wide counts and totals by exchange. Draws are keyed by the n-gram, so all blocks
-that hold an n-gram agree on its seating, and one of them, its owner, reports it.
+that hold an n-gram agree on its seating, and one of them, its owner, reports it. All tables of
+blocks share their buckets, so only questions and answers are shuffled, never the blocks.
 """
 
 from dataclasses import dataclass
@@ -33,12 +34,16 @@ from trailsift.llm.blocks import (
     Arrays,
     answers_to,
     block_row,
+    count_buckets,
     doc_ids,
     exchange,
+    fan_out_for,
     make_blocks,
     map_blocks,
+    short_keys,
     store_blocks,
     summed,
+    summed_and_numbered,
     total_size,
 )
 from trailsift.llm.seating import TABULATED_CUSTOMERS, draw_tables
@@ -200,7 +205,7 @@ def _is_token(block: Arrays) -> np.ndarray:
     return (block["words"] != _START)[block["tokens"]]
 
 
-def _count_grams(blocks: DataFrame, order: int) -> DataFrame:
+def _count_grams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     """Tell each block the training count of each of its n-grams, and whether it owns it."""
 
     def ask(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
@@ -216,10 +221,12 @@ def _count_grams(blocks: DataFrame, order: int) -> DataFrame:
         return np.hstack([summed(groups, firsts, counts), owned])
 
     expected = total_size(blocks) * (order - 1)
-    return exchange([blocks], ask, answer, columns=(1, 2), expected_keys=expected)
+    fan_out = fan_out_for(expected // max(blocks.count(), 1))
+    sizes = {"expected_keys": expected, "fan_out": fan_out, "buckets": buckets}
+    return exchange([blocks], ask, answer, columns=(1, 2), **sizes)
 
 
-def _menus(blocks: DataFrame, counted: DataFrame, order: int) -> DataFrame:
+def _menus(blocks: DataFrame, counted: DataFrame, order: int, buckets: int) -> DataFrame:
     """What the sweeps need of each block: its restaurants and the dishes that it owns."""
 
     def menu(number: int, block: Arrays, answers: Arrays) -> dict:
@@ -234,27 +241,42 @@ def _menus(blocks: DataFrame, counted: DataFrame, order: int) -> DataFrame:
         return row | {"vocabulary": [vocabulary]}
 
     schema = f"{BLOCK_SCHEMA}, vocabulary long"
-    return store_blocks(map_blocks([blocks, counted], menu, schema), "menus")
+    return store_blocks(map_blocks([blocks, counted], menu, schema), "menus", buckets)
 
 
-def _sample_totals(menus: DataFrame, model: PitmanYor, base: float) -> list[DataFrame]:
-    """Run the chain from one table for each dish. Returns the totals around the kept sweeps."""
-    expected, chain = total_size(menus), []
-    for number in range(model.burn_in + model.samples + 1):
+def _sample_totals(
+    menus: DataFrame, model: PitmanYor, base: float, buckets: int
+) -> list[DataFrame]:
+    """Run the chain from one table for each dish. Returns the totals around the kept sweeps.
 
-        def sweep(menu: Arrays, *last: Arrays, state=Sweep(number, base)) -> tuple:
+    The first exchange numbers the restaurants, and the sweeps send those numbers for the hashes.
+    """
+
+    def start(menu: Arrays) -> tuple:
+        counts = menu.pop("counts")
+        grams = Grams(**menu)
+        return grams.keys()[: grams.restaurants], grams.totals(counts, np.minimum(counts, 1))
+
+    sizes = {"expected_keys": total_size(menus), "buckets": buckets}
+    first = exchange([menus], start, summed_and_numbered, columns=(3, 4), **sizes)
+    chain = []
+    for number in range(1, model.burn_in + model.samples + 1):
+
+        def sweep(menu: Arrays, *earlier: Arrays, state=Sweep(number, base)) -> tuple:
             counts = menu.pop("counts")
             grams = Grams(**menu)
-            keys, tables = grams.keys(), np.minimum(counts, 1)
-            if last:
-                before = answers_to(keys[: grams.restaurants], *last)
-                tables *= model.reseat(grams, keys, counts, before, state)
-            return keys[: grams.restaurants], grams.totals(counts, tables)
-
-        inputs = [menus, *chain[-1:]]
-        chain.append(exchange(inputs, sweep, summed, columns=(3, 3), expected_keys=expected))
-        if 0 < number <= model.burn_in:
+            keys = grams.keys()
+            before = answers_to(keys[: grams.restaurants], earlier[-1])
+            tables = np.minimum(counts, 1) * model.reseat(grams, keys, counts, before, state)
+            return short_keys(keys[: grams.restaurants], earlier[0]), grams.totals(counts, tables)
+
+        inputs = [menus, first, *chain[-1:]]
+        chain.append(exchange(inputs, sweep, summed, columns=(3, 3), key_type=np.uint32, **sizes))
+        if 1 < number <= model.burn_in:
             release(chain.pop(0))
+    if not model.burn_in:
+        return [first, *chain]
+    release(first)
     return chain
 
 
@@ -278,12 +300,13 @@ def score_documents(
     """
     order = model.order
     rows = docs.select("doc_id", text_bytes(), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = make_blocks(rows, lambda table: _tokenize(table, order), block_bytes)
-    counted = _count_grams(blocks, order)
-    menus = _menus(blocks, counted, order)
+    buckets = count_buckets(rows, block_bytes)
+    blocks = make_blocks(rows, lambda table: _tokenize(table, order), block_bytes, buckets)
+    counted = _count_grams(blocks, order, buckets)
+    menus = _menus(blocks, counted, order, buckets)
     vocabulary = menus.agg(F.sum("vocabulary")).first()[0] or 0
     base = 1 / (vocabulary + 1)
-    chain = _sample_totals(menus, model, base)
+    chain = _sample_totals(menus, model, base, buckets)
     release(menus)
 
     def score(_: int, block: Arrays, answers: Arrays, *sampled: Arrays) -> dict:

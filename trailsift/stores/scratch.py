@@ -79,6 +79,25 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     return table
 
 
+def materialize_buckets(
+    rows: DataFrame, label: str, key: str, buckets: int, **options: str
+) -> DataFrame:
+    """Like ``materialize``, but tables with equal ``buckets`` join on ``key`` without a shuffle."""
+    spark = rows.sparkSession
+    path, name = scratch_path(spark, label), f"trailsift_{uuid4().hex}"
+    writer = rows.limit(0).write.options(path=path, **_NO_MARKER, **options)
+    writer.bucketBy(buckets, key).saveAsTable(name, format="parquet")
+    try:
+        with session_settings(spark, _WHILE_WRITING):
+            rows.write.insertInto(name)
+        table = spark.table(name)
+    finally:
+        # Only a catalog can tell Spark of buckets. The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+    _working_tables[table] = path
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned in this run and that nothing will read again."""
     for table in tables:

@@ -202,3 +202,22 @@ def test_templates_are_recovered_from_their_messages(spark):
         "Door closed",
         "Odd <*> sign",
     }
+
+
+@pytest.mark.parametrize(("room", "travelling"), [(1_000, 120), (0, 360)])
+def test_only_rare_lines_travel_to_their_templates(spark, monkeypatch, room, travelling):
+    sent, join = [], message_templates.join_salted
+
+    def counting(rows, lookup, keys, row_count):
+        if keys == ["line"]:
+            sent.append(rows.count())
+        return join(rows, lookup, keys, row_count)
+
+    monkeypatch.setattr(message_templates, "join_salted", counting)
+    monkeypatch.setattr(message_templates, "BROADCAST_BYTES", room, raising=False)
+    documents = [document(f"Done.\n\tJob:\t{n}\nBye", seq=n) for n in range(60)]
+    found = message_templates.learned_message_templates(events_of(spark, documents * 2))
+    assert sorted(found.select("seq", "template_text", "slot_values").collect()) == [
+        (n, "Done.\n\tJob:\t<*>\nBye", [str(n)]) for n in range(60)
+    ]
+    assert sent == [travelling]

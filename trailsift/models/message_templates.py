@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.operators.extract import having
-from trailsift.operators.joins import join_salted
+from trailsift.operators.joins import BROADCAST_BYTES, join_lookup, join_salted
 from trailsift.schemas import ARRIVAL
-from trailsift.stores.scratch import materialize
+from trailsift.stores.scratch import materialize, release
 
 SLOT = "<*>"
 
@@ -21,13 +21,17 @@ _WORD = r"\S++"
 # A line keeps its line break and any empty lines after it.
 _LINE = r"[^\n]++[\r\n]*+|[\r\n]++|^\z"
 
+# What a line takes in memory beside its text, and how much of that one task puts together.
+_LINE_BYTES = 128
+_TASK_BYTES = 64 << 20
+
 
 def _words(line: str) -> Column:
     return F.regexp_extract_all(line, F.lit(_WORD), 0)
 
 
 def _find_slots(lines: DataFrame, min_values: int) -> DataFrame:
-    """For each ``line_id`` with words, an array ``is_slot`` with one flag for each word."""
+    """For each ``line_id`` with words, their ``steps`` along its path and its ``first_slot``."""
     layout = F.xxhash64(F.regexp_replace("line", _WORD, "w"))
     words = lines.withColumn("layout", layout).select(
         "line_id", "layout", F.posexplode(_words("line")).alias("place", "word")
@@ -39,27 +43,31 @@ def _find_slots(lines: DataFrame, min_values: int) -> DataFrame:
 
     along_path = Window.partitionBy("line_id").orderBy(F.desc("support"), "place")
     trunk = F.bit_xor(F.xxhash64(*cell)).over(along_path.rowsBetween(Window.unboundedPreceding, -1))
-    steps = join_salted(words, counts, cell, "lines").withColumn("trunk", trunk)
-    steps = materialize(steps, "line-paths")
+    steps = join_salted(words, counts, cell, "lines")
+    steps = steps.withColumns({"trunk": trunk, "step": F.row_number().over(along_path)})
+    steps = materialize(steps.drop("layout", "support"), "line-paths")
+    release(words, counts)
     # A line's most widely shared word has no trunk before it and is always fixed wording.
-    fans_out = F.isnotnull("trunk") & (F.count_distinct("word") >= min_values)
-    fork = ["trunk", "place"]
-    forks = steps.groupBy(*fork).agg(fans_out.alias("fans_out"), F.count("*").alias("lines"))
-    steps = join_salted(steps, materialize(forks, "forks"), fork, "lines")
-
-    # A word that looks like the slot sign has to be a slot, or the template would be ambiguous.
-    is_slot = F.max("fans_out").over(along_path) | F.col("word").contains(SLOT)
-    flagged = steps.withColumn("is_slot", is_slot)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "is_slot")))
-    return flagged.groupBy("line_id").agg(in_order["is_slot"].alias("is_slot"))
+    fork, fans_out = ["trunk", "place"], F.count_distinct("word") >= min_values
+    forks = steps.where(F.isnotnull("trunk")).groupBy(*fork).agg(fans_out.alias("fans_out"))
+    steps = join_lookup(steps, materialize(forks.where("fans_out"), "forks"), fork, "left")
+    return steps.groupBy("line_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "step")))["step"].alias("steps"),
+        F.min(F.when(F.col("fans_out"), F.col("step"))).alias("first_slot"),
+    )
 
 
 def learn_line_templates(lines: DataFrame, min_values: int) -> DataFrame:
     """Add the ``pattern`` and the slot ``values`` to a table with each ``line`` once."""
-    keyed = lines.withColumn("line_id", F.unhex(F.md5("line")))
+
+    def is_slot(word: Column, step: Column) -> Column:
+        # A word that looks like the slot sign has to be a slot, or the template would be ambiguous.
+        return (step >= F.col("first_slot")) | word.contains(SLOT)
+
+    keyed = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()), "lines")
     flagged = keyed.join(_find_slots(keyed, min_values), "line_id", "left")
-    shown = F.zip_with("words", "is_slot", lambda word, slot: F.when(slot, SLOT).otherwise(word))
-    hidden = F.zip_with("words", "is_slot", lambda word, slot: F.when(slot, word))
+    shown = F.zip_with("words", "steps", lambda w, n: F.when(is_slot(w, n), SLOT).otherwise(w))
+    hidden = F.zip_with("words", "steps", lambda w, n: F.when(is_slot(w, n), w))
     spaced = F.zip_with(F.split("line", _WORD), shown, lambda gap, word: F.concat_ws("", gap, word))
     return flagged.withColumn("words", _words("line")).select(
         *lines.columns,
@@ -68,23 +76,64 @@ def learn_line_templates(lines: DataFrame, min_values: int) -> DataFrame:
     )
 
 
+def _lines(messages: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.regexp_extract_all("message", F.lit(_LINE), 0))
+    return messages.select("doc", numbered.alias("line_no", "line"))
+
+
+def _measure(patterns: DataFrame) -> tuple[int, int]:
+    """The ``count`` from which all lines fit a broadcast, and the tasks that the messages fill."""
+    size = F.octet_length("line") * 2 + F.size("values") * 16 + _LINE_BYTES
+    by_frequency = patterns.groupBy(F.floor(8 * F.log2("count")).alias("band"))
+    bands = by_frequency.agg(F.max("count"), F.sum(size), F.sum(size * F.col("count"))).collect()
+    common_from, room = 1, BROADCAST_BYTES
+    for _, most, stored, _ in sorted(bands, reverse=True):
+        if (room := room - stored) < 0:
+            common_from = most + 1
+            break
+    return common_from, sum(band[-1] for band in bands) // _TASK_BYTES
+
+
+def _parts(messages: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each ``doc`` with the templates of its lines as ``parts``, in no order.
+
+    A message is shuffled once and whole, and looks its common lines up in a broadcast. Only the
+    other lines travel to their templates.
+    """
+    common_from, tasks = _measure(patterns)
+    tasks = max(tasks, messages.sparkSession.sparkContext.defaultParallelism)
+    is_common = F.col("count") >= common_from
+    common = F.broadcast(patterns.where(is_common).drop("count"))
+
+    def collected(lines: DataFrame, name: str) -> DataFrame:
+        part = F.when(F.isnotnull("pattern"), F.struct("line_no", "pattern", "values"))
+        # Collecting sorts the lines, which is far quicker by a leading number than by a struct.
+        groups = lines.groupBy(F.xxhash64("doc").alias("hash"), "doc")
+        return groups.agg(F.collect_list(part).alias(name)).drop("hash")
+
+    lines = _lines(messages.repartition(tasks, "doc").distinct())
+    documents = collected(lines.join(common, "line", "left"), "parts")
+    if common_from == 1:
+        return documents
+    rare = _lines(messages).join(common, "line", "left_anti")
+    rare = join_salted(rare, patterns.where(~is_common), ["line"], "count")
+    rare = collected(rare.repartition(tasks, "doc").distinct(), "rare")
+    parts = F.coalesce(F.concat("parts", "rare"), "parts")
+    return documents.join(rare, "doc", "left").select("doc", parts.alias("parts"))
+
+
 def learned_message_templates(events: DataFrame, min_values: int = 5) -> DataFrame:
     """Each document with a message, with its ``template_text`` and its ``slot_values`` in order.
 
     A place becomes a slot once ``min_values`` different words have followed the same wording.
     """
-    messages = having(events, "message").select(*ARRIVAL, "message").distinct()
-    numbered = F.posexplode(F.regexp_extract_all("message", F.lit(_LINE), 0))
-    lines = materialize(messages, "messages").select(*ARRIVAL, numbered.alias("line_no", "line"))
-    distinct_lines = materialize(lines.groupBy("line").count(), "lines")
+    messages = having(events, "message").select(F.struct(*ARRIVAL).alias("doc"), "message")
+    distinct_lines = _lines(messages).groupBy("line").count()
     patterns = materialize(learn_line_templates(distinct_lines, min_values), "line-templates")
-    # Collecting lines before the shuffle would only sort them twice, so they are shuffled first.
-    parts = join_salted(lines, patterns, ["line"], "count").repartition(*ARRIVAL)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "pattern", "values")))
+    documents = _parts(messages, patterns).withColumn("parts", F.sort_array("parts"))
     template = F.array_join("parts.pattern", "")
-    documents = parts.groupBy(*ARRIVAL).agg(in_order.alias("parts"))
     return documents.select(
-        *ARRIVAL,
+        "doc.*",
         F.xxhash64(template).alias("template_id"),
         template.alias("template_text"),
         F.flatten("parts.values").alias("slot_values"),

@@ -10,6 +10,7 @@ from tests.support import bag, document, events_of, minutes, part_files, read_cs
 from trailsift.analytics import forensics
 from trailsift.functions.times import TICK, instant
 from trailsift.jobs import reports, sharing
+from trailsift.operators import aliases
 
 
 def ticketed(seq, minute, ticket="0xA", label="Ticket", **fields):
@@ -137,6 +138,22 @@ def test_a_word_has_one_alias_wherever_it_stands(spark, tmp_path):
     assert [file.parent.name for file in part_files(folders[0])] == ["index_name=idx-a"]
 
 
+def test_a_repeated_line_is_searched_for_names_once(spark, tmp_path, monkeypatch):
+    searched, screen = [], aliases.screen
+
+    def counting(rows, keys, flag):
+        if keys.columns == ["word"]:
+            searched.append(rows.count())
+        return screen(rows, keys, flag)
+
+    monkeypatch.setattr(aliases, "screen", counting)
+    text = "Door opened.\r\n\n\tLogin:\t{0}\n\tLogin:\t{0}\n"
+    events = events_of(spark, [document(text.format("Ann"), seq=n) for n in range(50)] * 2)
+    export = sharing.pseudonymise(events, "sa", SECRET, f"{tmp_path}/a", f"{tmp_path}/b")
+    assert [row.message for row in export.collect()] == [text.format(alias("ann"))] * 50
+    assert searched == [4]
+
+
 @pytest.mark.parametrize(("secret", "private"), [(SECRET, "a"), (SECRET, "b/../a/c"), ("", "b")])
 def test_an_export_that_would_give_its_aliases_away_is_refused(spark, tmp_path, secret, private):
     folders = f"{tmp_path}/a", f"{tmp_path}/{private}"

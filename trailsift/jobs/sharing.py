@@ -30,16 +30,23 @@ def pseudonymise(
     if not secret:
         raise ValueError("without a secret, anybody could work out the aliases")
 
-    names = materialize(aliases.known_names(events, account), "names")
-    said = materialize(aliases.sensitive_words(events, names), "sensitive")
+    lines = materialize(aliases.distinct_lines(events), "lines")
+    values = materialize(aliases.field_values(events), "field-values")
+    common = materialize(aliases.common_names(values, account, secret), "common-names")
+    names = materialize(aliases.known_names(values, lines, account), "names")
+    said = aliases.aliased_lines(aliases.sensitive_words(lines, names), secret)
+    said = materialize(said, "sensitive")
     words = names.union(said.select(F.explode("says"))).distinct()
     with overwriting(spark, private_dir, "aliases") as path:
         words.withColumn("alias", aliases.alias_of(F.col("word"), secret)).write.parquet(path)
 
-    documents = events.select(*EXPORTED).dropDuplicates([*ARRIVAL]).join(said, [*ARRIVAL], "left")
-    export = aliases.with_aliases(documents, account, secret).select(*EXPORTED)
+    # Copies are few, so dropping them before the shuffle too would only sort the log twice.
+    key = aliases.DOCUMENT_KEY
+    documents = events.select(*EXPORTED).repartition(*key).dropDuplicates(key)
+    documents = documents.join(aliases.message_edits(events, said), key, "left")
+    export = aliases.with_aliases(documents, common, account, secret).select(*EXPORTED)
     with overwriting(spark, output_dir, "export") as path:
         write_documents(export, path)
-    release(names, said)
+    release(lines, values, common, names, said)
     read_back = spark.read.schema(export.schema).parquet(f"{output_dir}/export")
     return named_by_folder(read_back).select(*EXPORTED)

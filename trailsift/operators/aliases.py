@@ -1,9 +1,12 @@
 """Putting consistent aliases in the place of names and addresses, in fields and inside messages.
 
 Which words are names is learned from the whole log, and that list grows with the fleet. It is
-therefore joined to the likely words of each message, which is then rewritten with its own few.
+therefore joined to the likely words of each line, which is then rewritten with its own few. No word
+spans a line feed, so each distinct line is read once, however many messages repeat it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,12 @@ from trailsift.schemas import ARRIVAL
 
 NAME_FIELDS = ("host_name", "user_name", "user_domain", "workstation")
 
+# Names of indices begin alike, so documents sort far quicker with their number first.
+DOCUMENT_KEY = [*reversed(ARRIVAL)]
+
+# So many short names are rewritten once and broadcast. Any other is rewritten where it stands.
+_COMMON_NAMES, _COMMON_NAME_BYTES = 150_000, 48
+
 _LETTER = r"\p{L}\p{N}_"
 _ADDRESS = r"[0-9]++(?:\.[0-9]++){3}"
 _WORD = rf"{_ADDRESS}|[{_LETTER}]++(?:-[{_LETTER}]++)*+"
@@ -35,39 +44,93 @@ def _is_open(word: Column, account: str) -> Column:
     return F.array_contains(_words(F.lower(F.lit(account))), word)
 
 
-def known_names(events: DataFrame, account: str) -> DataFrame:
+def _rewritten(text: str, is_sensitive: Callable[[Column], Column], secret: str) -> Column:
+    def replace(piece: Column) -> Column:
+        return F.when(is_sensitive(piece), alias_of(F.lower(piece), secret)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
+    return F.array_join(F.transform(pieces, replace), "")
+
+
+def _aliased_name(field: str, account: str, secret: str) -> Column:
+    def is_name(piece: Column) -> Column:
+        return piece.rlike(f"^[{_LETTER}]") & ~_is_open(F.lower(piece), account)
+
+    return _rewritten(field, is_name, secret)
+
+
+def _message_lines() -> Column:
+    return F.split("message", "\n")
+
+
+def distinct_lines(events: DataFrame) -> DataFrame:
+    """Each ``line`` of the messages once, with a ``line_id`` that is fixed once it is stored."""
+    lines = events.select(F.explode(_message_lines()).alias("line")).distinct()
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def field_values(events: DataFrame) -> DataFrame:
+    """Each ``name`` that stands in a name field, with its ``count``."""
+    return events.select(F.explode(F.array(*NAME_FIELDS)).alias("name")).groupBy("name").count()
+
+
+def common_names(values: DataFrame, account: str, secret: str) -> DataFrame:
+    """The commonest field values, each ``name`` with its ``aliased`` form."""
+    short = values.where((F.col("count") > 1) & (F.octet_length("name") <= _COMMON_NAME_BYTES))
+    common = short.orderBy(F.desc("count"), "name").limit(_COMMON_NAMES)
+    return common.select("name", _aliased_name("name", account, secret).alias("aliased"))
+
+
+def known_names(values: DataFrame, lines: DataFrame, account: str) -> DataFrame:
     """Each ``word``, in lower case, of any name field or login, but for those of the account."""
-    logins = F.regexp_extract_all(F.coalesce("message", F.lit("")), F.lit(_AFTER_LOGIN), 1)
-    names = events.select(F.explode(F.concat(F.array(*NAME_FIELDS), logins)).alias("name"))
+    logins = lines.select(F.explode(F.regexp_extract_all("line", F.lit(_AFTER_LOGIN), 1)))
+    names = values.select("name").union(logins)
     words = names.distinct().select(F.explode(_words("name")).alias("word"))
     words = words.select(F.lower("word").alias("word")).distinct()
     return words.where(~_is_open(F.col("word"), account))
 
 
-def sensitive_words(events: DataFrame, names: DataFrame) -> DataFrame:
-    """For each event whose message has any, the addresses and stored ``names`` that it ``says``."""
-    words = events.select(*ARRIVAL, F.explode(_words("message")).alias("word"))
+def sensitive_words(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """For each ``line`` that has any, the addresses and stored ``names`` that it ``says``.
+
+    ``lines`` is stored with a ``line_id``, so that a long line does not travel with each word.
+    """
+    words = lines.select("line_id", F.explode(_words("line")).alias("word"))
     is_address = F.col("word").contains(".")
     screened = screen(words.withColumn("word", F.lower("word")), names, "may_be_name")
     likely = screened.where(F.col("may_be_name") | is_address)
     marked = join_lookup(likely, names.withColumn("is_name", F.lit(True)), ["word"], "left")
     found = marked.where(F.col("is_name") | is_address)
-    return found.groupBy(*ARRIVAL).agg(F.collect_set("word").alias("says"))
+    said = found.groupBy("line_id").agg(F.collect_set("word").alias("says"))
+    return lines.join(said, "line_id").drop("line_id")
+
+
+def aliased_lines(said: DataFrame, secret: str) -> DataFrame:
+    """Add each ``line`` as ``aliased``, with an alias for each word that it ``says``."""
+    aliased = _rewritten("line", lambda piece: F.array_contains("says", F.lower(piece)), secret)
+    return said.withColumn("aliased", aliased)
+
 
+def message_edits(events: DataFrame, aliased: DataFrame) -> DataFrame:
+    """For each event with any of the stored lines, their ``line_nos`` and their ``new_lines``."""
+    lines = events.select(*DOCUMENT_KEY, F.posexplode(_message_lines()).alias("line_no", "line"))
+    likely = screen(lines, aliased.select("line"), "may_change").where("may_change")
+    changed = join_lookup(likely, aliased.select("line", "aliased"), ["line"])
+    # Collecting lines before the shuffle would only sort them twice, so they are shuffled first.
+    by_document = changed.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
+    edits = by_document.agg(F.collect_list(F.struct("line_no", "aliased")).alias("edit"))
+    return edits.selectExpr(*DOCUMENT_KEY, "edit.line_no AS line_nos", "edit.aliased AS new_lines")
 
-def with_aliases(events: DataFrame, account: str, secret: str) -> DataFrame:
-    """Rewrite the name fields, and in the message the words that it ``says``. Other text stays."""
 
-    def rewritten(field: str) -> Column:
-        def replace(piece: Column) -> Column:
-            word = F.lower(piece)
-            if field in NAME_FIELDS:
-                is_sensitive = piece.rlike(f"^[{_LETTER}]") & ~_is_open(word, account)
-            else:
-                is_sensitive = F.array_contains("says", word)
-            return F.when(is_sensitive, alias_of(word, secret)).otherwise(piece)
+def with_aliases(events: DataFrame, common: DataFrame, account: str, secret: str) -> DataFrame:
+    """Rewrite the name fields, and put the ``new_lines`` into the message. Other text stays."""
 
-        pieces = F.regexp_extract_all(field, F.lit(_WORD_OR_GAP), 0)
-        return F.array_join(F.transform(pieces, replace), "")
+    def edited(line: Column, number: Column) -> Column:
+        place = F.array_position("line_nos", number).cast("int") - 1
+        return F.coalesce(F.get("new_lines", place), line)
 
-    return events.withColumns({name: rewritten(name) for name in (*NAME_FIELDS, "message")})
+    for field in NAME_FIELDS:
+        looked_up = events.join(F.broadcast(common.toDF(field, "_aliased")), field, "left")
+        aliased = F.coalesce("_aliased", _aliased_name(field, account, secret))
+        events = looked_up.withColumn(field, aliased).drop("_aliased")
+    return events.withColumn("message", F.array_join(F.transform(_message_lines(), edited), "\n"))

@@ -170,7 +170,8 @@ def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line under those of its rarest shingles at which a similar line could first meet it.
 
     If that happens at a shingle with ``left`` shingles to go, the two share no more than those,
-    which limits the size of the partner to ``largest_partner``.
+    which limits the size of the partner to ``largest_partner``. Each shingle flips one bit of its
+    line's ``parity``, so two lines differ in at least as many shingles as their parities in bits.
     """
     shingles = _distinct_hashes(lines.repartition("line_id"), similarity.hashes("line"))
     holders = materialize(shingles.groupBy("shingle").count().where("count > 1"), "holders")
@@ -178,10 +179,11 @@ def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, left = F.count("*").over(whole_line), F.row_number().over(commonest_first).cast("long")
     largest = F.floor(left * (100 + similarity.percent) / similarity.percent) - size
+    parity = F.bit_xor(F.expr("shiftleft(1L, int(shiftright(shingle, 58)))")).over(whole_line)
     ranked = shingles.join(holders, "shingle", "left")
-    ranked = ranked.withColumns({"size": size, "largest_partner": largest})
+    ranked = ranked.withColumns({"size": size, "largest_partner": largest, "parity": parity})
     in_prefix = ranked.where(f"count > 1 AND 100 * largest_partner >= {similarity.percent} * size")
-    return in_prefix.select("line_id", "component", "shingle", "size", "largest_partner")
+    return in_prefix.select("line_id", "component", "shingle", "size", "largest_partner", "parity")
 
 
 def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -207,6 +209,8 @@ def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         AND a.size <= b.largest_partner AND b.size <= a.largest_partner
         AND (b.component = b.main OR a.component < b.component)"""
     )
+    differing, both = F.expr("bit_count(a.parity ^ b.parity)"), F.expr("a.size + b.size")
+    can_match &= 100 * (both - differing) >= similarity.percent * (both + differing)
     met = live.where("component <> main").alias("a").join(live.alias("b"), can_match)
     return _as_pairs(met.select("a.line_id", "b.line_id"))
 

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag
-from trailsift.llm import blocks, queries
+from trailsift.llm import blocks, language_model, queries
 from trailsift.llm.language_model import PitmanYor, score_documents
 from trailsift.llm.routing import FAN_OUT, Route
 from trailsift.llm.seating import draw_tables, log_stirling_numbers
@@ -171,6 +172,41 @@ def test_blocks_meet_their_totals_without_a_shuffle(spark, configure, monkeypatc
     assert bag(scores) == expected and spark.catalog.listTables() == tables
 
 
+def test_scoring_a_block_takes_few_bytes_for_each_token(spark, monkeypatch):
+    peak = spark.sparkContext.accumulator(0)
+
+    def map_traced(tables, compute, schema):
+        def traced(*arguments):
+            tracemalloc.start()
+            columns = compute(*arguments)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            return columns
+
+        return blocks.map_blocks(tables, traced, schema)
+
+    monkeypatch.setattr(language_model, "map_blocks", map_traced)
+    words = np.random.default_rng(0).integers(5_000, size=(1_000, 1_000)).astype(str)
+    docs = documents(spark, enumerate(map(" ".join, words)), 1)
+    scores = score_documents(docs, F.col("doc_id") < 100, PitmanYor(burn_in=0, samples=2))
+    peak.value = 0
+    assert sum(row.n_tokens for row in scores.collect()) == words.size + len(words)
+    assert 0 < peak.value < 64 * words.size
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_probabilities_do_not_depend_on_how_many_are_made_at_once(monkeypatch, order):
+    tokens = np.random.default_rng(0).zipf(1.5, 3_000).clip(max=50).astype(np.int32) - 1
+    block = {"words": np.arange(50, dtype=np.uint64), "tokens": tokens}
+    grams, ending = language_model.Grams.of(block, order)
+    counts = np.bincount(np.concatenate(ending))
+    chain = [grams.totals(counts, np.minimum(counts, tables)) for tables in (1, 2, 3, 2)]
+    whole = PitmanYor(order).log_chances(grams, grams.keys(), counts, chain, 1 / 51)
+    monkeypatch.setattr(language_model, "_GRAMS_AT_ONCE", 17)
+    in_parts = PitmanYor(order).log_chances(grams, grams.keys(), counts, chain, 1 / 51)
+    assert in_parts.tolist() == whole.tolist()
+
+
 def test_only_small_packets_take_a_relay():
     assert Route(4_000, blocks.fan_out_for(1_000_000)).hops == 1
     assert Route(400_000, blocks.fan_out_for(1_000_000)).hops == 2

@@ -67,7 +67,8 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = keys.astype(np.uint64) << unused >> index_bits << index_bits
     packed |= np.arange(len(keys), dtype=np.uint64)
     packed.sort()
-    order = (packed & ((1 << index_bits) - 1)).view(np.int64)
+    packed &= (1 << index_bits) - 1
+    order = packed.view(np.int64)
     keys = keys[order]
     if (keys[1:] < keys[:-1]).any():
         touched_up = np.argsort(keys, kind="stable")
@@ -78,9 +79,10 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and for each key its number among them."""
     keys, order = sort_with_order(keys)
-    firsts, numbers = run_starts(keys), np.empty(len(keys), np.int32)
-    numbers[order] = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(keys)))
-    return keys[firsts], numbers
+    is_first, numbers = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_first[1:] = keys[1:] != keys[:-1]
+    numbers[order] = is_first.cumsum(dtype=np.int32) - 1
+    return keys[is_first], numbers
 
 
 def reduce_ranges(

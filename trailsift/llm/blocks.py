@@ -48,7 +48,7 @@ _LARGE_ROWS = {
 }
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
+def narrow(values: np.ndarray) -> np.ndarray:
     """Integers that are not negative, in the smallest type that holds them."""
     return np.ascontiguousarray(values, np.min_scalar_type(values.max(initial=0)))
 
@@ -57,7 +57,7 @@ def _pack(arrays: Arrays) -> bytes:
     """Compress integer arrays by byte planes, in which small numbers are long runs of zeros."""
     layout, frames = [], []
     for name, array in arrays.items():
-        stored = _narrow(array) if array.min(initial=0) >= 0 else array
+        stored = narrow(array) if array.min(initial=0) >= 0 else array
         planes = stored.T.ravel().view(np.uint8).reshape(-1, stored.itemsize).T
         frames.append(zstandard.compress(planes.ravel(), 1))
         layout.append([name, array.dtype.str, stored.dtype.str, array.shape, len(frames[-1])])
@@ -139,6 +139,8 @@ def map_blocks(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
+                # A worker outlives its tasks, and NumPy cannot use what Arrow's pool keeps of them.
+                pa.default_memory_pool().release_unused()
                 columns = compute(block, *(_unpack(batch[name][row].as_py()) for name in names))
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
@@ -238,15 +240,17 @@ def exchange(
 
 def answers_to(keys: np.ndarray, exchanged: Arrays) -> np.ndarray:
     """A block's answers from an exchange in which it asked about ``keys``, in the keys' order."""
-    places = np.empty(len(keys), np.int64)
-    places[_by_shard(keys, int(exchanged["shards"][0]))[0]] = np.arange(len(keys))
-    return exchanged["answers"].T.take(places, axis=1).T
+    order = _by_shard(keys, int(exchanged["shards"][0]))[0]
+    answers = np.empty_like(exchanged["answers"], order="F")
+    for column, arrived in zip(answers.T, exchanged["answers"].T):
+        column[order] = arrived
+    return answers
 
 
 def summed(groups: np.ndarray, _firsts: np.ndarray, values: np.ndarray, *_) -> np.ndarray:
     """The answer that tells every block the totals of its keys."""
     totals = np.stack([np.bincount(groups, column) for column in values.T], axis=1)
-    return _narrow(totals.astype(np.int64)).take(groups, axis=0)
+    return narrow(totals.astype(np.int64)).take(groups, axis=0)
 
 
 def summed_and_numbered(

@@ -11,6 +11,7 @@ that hold an n-gram agree on its seating, and one of them, its owner, reports it
 blocks share their buckets, so only questions and answers are shuffled, never the blocks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -40,6 +41,7 @@ from trailsift.llm.blocks import (
     fan_out_for,
     make_blocks,
     map_blocks,
+    narrow,
     short_keys,
     store_blocks,
     summed,
@@ -56,6 +58,9 @@ _START, _END = 0, 1
 # The totals of an n-gram: its customers as a dish, and its customers and tables as a context.
 _SENT, _SEATED, _TABLES = range(3)
 
+# Draws and predictions take a dozen working arrays, which are made for this many n-grams at a time.
+_GRAMS_AT_ONCE = 1 << 17
+
 _SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -76,13 +81,13 @@ class Grams(NamedTuple):
     @classmethod
     def of(cls, block: Arrays, order: int) -> tuple["Grams", list[np.ndarray]]:
         """The n-grams of a block, and for each length the one that ends at each token."""
-        roots = np.zeros(len(block["words"]) + 1, np.int64)
+        roots = np.zeros(len(block["words"]) + 1, np.int32)
         context, parent, bounds, ending = [roots], [roots], [1, len(roots)], [block["tokens"] + 1]
         for _ in range(order - 1):
             bits = bounds[-1].bit_length()
             pairs, numbers = distinct(np.roll(ending[-1], 1).astype(np.int64) << bits | ending[-1])
-            context.append(pairs >> bits)
-            parent.append(pairs & ((1 << bits) - 1))
+            context.append((pairs >> bits).astype(np.int32))
+            parent.append((pairs & ((1 << bits) - 1)).astype(np.int32))
             ending.append(numbers + bounds[-1])
             bounds.append(bounds[-1] + len(pairs))
         links = np.concatenate(context), np.concatenate(parent)
@@ -97,11 +102,17 @@ class Grams(NamedTuple):
         """How many n-grams are short enough to be contexts. They come first."""
         return self.bounds[-2]
 
+    def parts(self, first_level: int = 0) -> Iterator[slice]:
+        """The levels in their order, cut into runs of bounded length."""
+        for level in self.levels[first_level:]:
+            for start in range(level.start, level.stop, _GRAMS_AT_ONCE):
+                yield slice(start, min(start + _GRAMS_AT_ONCE, level.stop))
+
     def keys(self) -> np.ndarray:
         keys = np.zeros(self.bounds[-1], np.uint64)
         keys[self.levels[0]] = mix(self.words)
-        for level in self.levels[1:]:
-            keys[level] = mix(keys[self.context[level]] * GOLDEN + keys[self.parent[level]])
+        for part in self.parts(first_level=1):
+            keys[part] = mix(keys[self.context[part]] * GOLDEN + keys[self.parent[part]])
         return keys
 
     def totals(self, counts: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -141,36 +152,61 @@ class PitmanYor:
         tables: np.ndarray,
         totals: tuple[np.ndarray, np.ndarray],
         chances: np.ndarray,
-        level: slice,
+        part: slice,
     ) -> np.ndarray:
-        """The probabilities of a level's n-grams, given their parents' ``chances``.
+        """The probabilities of a part of a level, from its ``tables`` and its parents' ``chances``.
 
         ``totals`` are those that the tables were drawn from, and those that they add up to.
         """
         before, after = totals
-        context = grams.context[level]
-        opening = (self.strength + self.discount * after[:, _TABLES])[context]
-        joining = _customers(grams, counts, before, level) - self.discount * tables[level]
-        everybody = (self.strength + before[:, _SEATED])[context]
-        return (joining + opening * chances[grams.parent[level]]) / everybody
+        context = grams.context[part]
+        opening = self.strength + self.discount * after[:, _TABLES][context]
+        joining = _customers(grams, counts, before, part) - self.discount * tables
+        everybody = float(self.strength) + before[:, _SEATED][context]
+        return (joining + opening * chances[grams.parent[part]]) / everybody
 
-    def reseat(
+    def seatings(
         self, grams: Grams, keys: np.ndarray, counts: np.ndarray, before: np.ndarray, state: "Sweep"
-    ) -> np.ndarray:
-        """One Gibbs sweep over a block's dishes, from the root down."""
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """One Gibbs sweep over a block's dishes, from the root down: each part with its tables."""
         salt = derived_keys(self.seed, state.number + 1)[-1]
-        tables, chances = np.zeros(len(keys), np.int64), np.full(grams.restaurants, state.base)
+        chances = np.full(grams.restaurants, state.base)
         opening = self.strength + self.discount * before[:, _TABLES]
-        for level in grams.levels:
-            weights = opening[grams.context[level]] * chances[grams.parent[level]]
-            customers = _customers(grams, counts, before, level)
-            salted = keys[level] ^ salt
-            tables[level] = draw_tables(customers, weights, self.discount, salted, self.exact_up_to)
-            if level.stop <= grams.restaurants:
-                both = before, before
-                chances[level] = self.predict(grams, counts, tables, both, chances, level)
+        for part in grams.parts():
+            weights = opening[grams.context[part]] * chances[grams.parent[part]]
+            customers = _customers(grams, counts, before, part)
+            salted = keys[part] ^ salt
+            tables = draw_tables(customers, weights, self.discount, salted, self.exact_up_to)
+            if part.stop <= grams.restaurants:
+                chances[part] = self.predict(grams, counts, tables, (before, before), chances, part)
+            yield part, tables
+
+    def reseat(
+        self, grams: Grams, keys: np.ndarray, counts: np.ndarray, before: np.ndarray, state: "Sweep"
+    ) -> np.ndarray:
+        """The tables of all of a block's dishes after one sweep."""
+        tables = np.zeros(len(keys), np.int64)
+        for part, drawn in self.seatings(grams, keys, counts, before, state):
+            tables[part] = drawn
         return tables
 
+    def log_chances(
+        self, grams: Grams, keys: np.ndarray, counts: np.ndarray, chain: list, base: float
+    ) -> np.ndarray:
+        """The log10 of each n-gram's mean probability, from the totals around the kept sweeps."""
+        total = np.zeros(len(keys))
+        for number, totals in enumerate(pairwise(chain), self.burn_in + 1):
+            chances = np.full(grams.restaurants, base)
+            for part, tables in self.seatings(grams, keys, counts, totals[0], Sweep(number, base)):
+                predicted = self.predict(grams, counts, tables, totals, chances, part)
+                if part.stop <= grams.restaurants:
+                    chances[part] = predicted
+                else:
+                    total[part] += predicted
+            total[: grams.restaurants] += chances
+        total /= self.samples
+        return np.log10(total, out=total)
+
 
 class Sweep(NamedTuple):
     """A sweep's number, and the uniform probability of a word at the top of the hierarchy."""
@@ -179,9 +215,17 @@ class Sweep(NamedTuple):
     base: float
 
 
-def _customers(grams: Grams, counts: np.ndarray, totals: np.ndarray, level: slice) -> np.ndarray:
+def _customers(grams: Grams, counts: np.ndarray, totals: np.ndarray, part: slice) -> np.ndarray:
     """The longest n-grams seat their occurrences, the others the tables of their children."""
-    return counts[level] if level.stop > grams.restaurants else totals[level, _SENT]
+    seated = counts[part] if part.stop > grams.restaurants else totals[part, _SENT]
+    return seated.astype(np.int64, copy=False)
+
+
+def _take_answers(keys: np.ndarray, exchanged: Arrays) -> np.ndarray:
+    """Like ``answers_to``, but empties ``exchanged``, so that the answers are held only once."""
+    answers = answers_to(keys, exchanged)
+    exchanged.clear()
+    return answers
 
 
 def _tokenize(rows: pa.Table, order: int) -> tuple[int, Arrays]:
@@ -230,14 +274,16 @@ def _menus(blocks: DataFrame, counted: DataFrame, order: int, buckets: int) -> D
     """What the sweeps need of each block: its restaurants and the dishes that it owns."""
 
     def menu(number: int, block: Arrays, answers: Arrays) -> dict:
-        grams, _ = Grams.of(block, order)
-        counts = np.multiply(*answers_to(grams.keys(), answers).T)
+        answers["answers"] = narrow(np.multiply(*answers["answers"].T)[:, None])
+        grams = Grams.of(block, order)[0]
+        counts = _take_answers(grams.keys(), answers)[:, 0]
         kept = counts > 0
         vocabulary = np.count_nonzero(kept[grams.levels[0]])
         kept[: grams.restaurants] = True
         bounds = np.append(grams.bounds[:-1], kept.sum())
         owned = Grams(grams.words, grams.context[kept], grams.parent[kept], bounds)
-        row = block_row(number, grams.restaurants, owned._asdict() | {"counts": counts[kept]})
+        counts = counts[kept].astype(np.int64)
+        row = block_row(number, grams.restaurants, owned._asdict() | {"counts": counts})
         return row | {"vocabulary": [vocabulary]}
 
     schema = f"{BLOCK_SCHEMA}, vocabulary long"
@@ -310,28 +356,26 @@ def score_documents(
     release(menus)
 
     def score(_: int, block: Arrays, answers: Arrays, *sampled: Arrays) -> dict:
+        answers["answers"] = answers["answers"][:, :1]
+        for exchanged in (answers, *sampled):
+            exchanged["answers"] = narrow(exchanged["answers"])
         grams, ending = Grams.of(block, order)
         keys = grams.keys()
-        counts = answers_to(keys, answers)[:, 0]
-        total = np.zeros(len(keys))
-        steps = pairwise(answers_to(keys[: grams.restaurants], totals) for totals in sampled)
-        for number, totals in enumerate(steps, model.burn_in + 1):
-            tables = model.reseat(grams, keys, counts, totals[0], Sweep(number, base))
-            chances = np.full(len(keys), base)
-            for level in grams.levels:
-                chances[level] = model.predict(grams, counts, tables, totals, chances, level)
-            total += chances
+        counts = _take_answers(keys, answers)[:, 0]
+        totals = [_take_answers(keys[: grams.restaurants], sample) for sample in sampled]
+        averaged = model.log_chances(grams, keys, counts, totals, base)
+        seen = counts[: grams.bounds[1]].astype(np.int64)
+        del grams, keys, counts, totals
 
         is_token, lengths = _is_token(block), block["lengths"] - (order - 1)
-        words, offsets, seen = ending[0][is_token], offsets_of(lengths), counts[: grams.bounds[1]]
-        add_one = np.log10((seen + 1) / (counts[0] + vocabulary + 1))
-        averaged = np.log10(total / model.samples)
+        words, offsets = ending[0][is_token], offsets_of(lengths)
+        add_one = np.log10((seen + 1) / (seen[0] + vocabulary + 1))
         return {
             "doc_id": doc_ids(block),
             "held_out": block["held_out"],
             "n_tokens": lengths,
             "n_known": reduce_ranges(np.add, (seen > 0)[words], offsets),
-            "train_tokens": np.full(len(lengths), counts[0]),
+            "train_tokens": np.full(len(lengths), seen[0]),
             "base_score": reduce_ranges(np.add, add_one[words], offsets, float),
             "score": reduce_ranges(np.add, averaged[ending[-1][is_token]], offsets, float),
         }

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 from string import ascii_letters
 
@@ -74,6 +75,48 @@ def test_the_prefix_join_loses_no_link_in_crowded_buckets(spark):
     assert {n: found.get(n, n) for n in sets} == components_of(sets, links)
 
 
+@pytest.mark.parametrize(
+    "limits", [{}, {"_PAIRED_LINES": 0}, {"_PAIRED_LINES": 40}, {"_LONG_LINE": 10}]
+)
+def test_only_crowds_shuffle_their_shingles_and_no_link_is_lost(spark, monkeypatch, limits):
+    posted, post = [], similar_lines._prefix_postings
+
+    def counting(lines, similarity):
+        posted.append(lines.count())
+        return post(lines, similarity)
+
+    for name, value in {"_prefix_postings": counting, **limits}.items():
+        monkeypatch.setattr(similar_lines, name, value)
+    variants = [edited(prose(2, 40), seed, 3) for seed in range(90)]
+    texts = sorted({*variants, *(text + "!" for text in variants[::2])})
+    sets = dict(enumerate(map(shingles_of, texts)))
+    links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    lines = spark.createDataFrame(enumerate(texts), "line_id long, line string")
+    one_bucket = lines.selectExpr("line_id", "0L AS bucket")
+    monkeypatch.setattr(similar_lines, "band_keys", lambda *_: one_bucket)
+    found = dict(line_components(lines, LineSimilarity()).collect())
+    assert {n: found.get(n, n) for n in sets} == components_of(sets, links)
+    assert posted == ([len(texts)] if limits else [])
+
+
+def test_bands_with_empty_bins_take_the_first_filled_bin_of_each_ordering(spark):
+    similarity, expected, found = LineSimilarity(), defaultdict(set), defaultdict(set)
+    texts = [prose(1, 80)[:length] for length in range(1, 300, 3)]
+    lines = spark.createDataFrame(enumerate(texts), "line_id long, line string")
+    orderings = similar_lines._orderings(spark, similarity)
+    for line_id, minima in similar_lines._signatures(lines, similarity).collect():
+        filled = {name: m for name, m in zip(sorted(orderings[0]), minima) if m is not None}
+        for at in (at for at, own in enumerate(minima) if at % 4 == 0 or own is None):
+            band = minima[at : at + 4]
+            if None in band:
+                orders = orderings[4 * at : 4 * at + 4]
+                band = ["drawn", *(filled[min(filled, key=order.index)] for order in orders)]
+            expected[at, *band].add(line_id)
+    for line_id, bucket in band_keys(lines, similarity).collect():
+        found[bucket].add(line_id)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
 @pytest.mark.parametrize("pairs", [1, 900])
 def test_no_link_is_lost_between_lines_of_few_shingles(spark, pairs):
     # Made-up lines of random letters, short or repetitive, in pairs right at the limit.

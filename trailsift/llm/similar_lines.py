@@ -2,23 +2,32 @@
 
 Lines that agree in a band of their signatures share a bucket. A bucket's lines are compared with
 one leader, which connects a crowd of variants in linear time. Buckets that then still hold several
-components go through an exact prefix join among the lines of their leader, so no link within a
-bucket is lost.
+components go through an exact search among the lines of their leader, so no link within a bucket is
+lost: pair by pair on short bit strings where those lines are few, and by a prefix join otherwise.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailsift.functions.search import all_of
 from trailsift.operators.graph import connected_components
-from trailsift.operators.joins import broadcast_if_small, join_lookup
+from trailsift.operators.joins import broadcast_if_small, join_lookup, screen
 from trailsift.stores.scratch import materialize, release
 
 # In UTF-16 a character is two bytes, so a shingle is found without scanning the line up to it.
 _CHARACTER_BYTES = 2
 
+# Bins are named by the characters from this one on, so that a list of bins is a string.
+_FIRST_NAME = ord("0")
+
+# Up to this many lines of one leader, testing the parities of all pairs costs less than shuffling
+# their shingles. A parity says little of a long line, so only a few of them may be long.
+_PAIRED_LINES, _PAIRED_LONG_LINES = 1_024, 16
+_PARITY_WORDS = 16
+_LONG_LINE = 2 * 64 * _PARITY_WORDS
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -90,6 +99,15 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return binned.groupBy("line_id").agg(minima.alias("minima"))
 
 
+def _orderings(spark: SparkSession, similarity: LineSimilarity) -> list[str]:
+    """For each bin and each row of its band, the names of all bins in an order of their own."""
+    bins, rows = similarity.bands * similarity.rows, similarity.rows
+    turn = f"hash(int(draw DIV {rows}), source, draw % {rows})"
+    order = f"sort_array(transform(sequence(0, {bins - 1}), source -> struct({turn}, source)))"
+    orders = spark.sql(f"SELECT transform(sequence(0, {bins * rows - 1}), draw -> {order})").first()
+    return ["".join(chr(_FIRST_NAME + source) for _, source in turns) for turns in orders[0]]
+
+
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A row with ``line_id`` and ``bucket`` for each band of each distinct line.
 
@@ -100,17 +118,17 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rows, place = range(similarity.rows), F.col("bin")
     neighbours = [F.get("minima", place + row) for row in rows]
     is_full = all_of(map(F.isnotnull, neighbours))
-    bins = _signatures(lines, similarity).select("*", F.posexplode("minima").alias("bin", "own"))
-    offers = bins.where((place % len(rows) == 0) | F.isnull("own")).select(
-        "line_id",
-        "bin",
-        F.when(is_full, F.xxhash64(*neighbours)).alias("full"),
-        F.posexplode_outer(F.when(~is_full, F.col("minima"))).alias("source", "minimum"),
-    )
-    turns = (F.shiftleft(F.hash("bin", "source", F.lit(row)).cast("long"), 32) for row in rows)
-    drawn = (F.min(turn.bitwiseOR(F.col("minimum").bitwiseAND(0xFFFFFFFF))) for turn in turns)
-    bands = offers.where("coalesce(full, minimum) IS NOT NULL").groupBy("line_id", "bin", "full")
-    return bands.agg(F.xxhash64("bin", "full", *drawn).alias("bucket")).drop("bin", "full")
+    orderings = _orderings(lines.sparkSession, similarity)
+    empty = F.filter(F.lit(sorted(orderings[0])), lambda _, at: F.isnull(F.get("minima", at)))
+    signatures = _signatures(lines, similarity).withColumn("empty", F.array_join(empty, ""))
+    bins = signatures.select("*", F.posexplode_outer("minima").alias("bin", "own"))
+    bands = bins.where((place % len(rows) == 0) | F.isnull("own"))
+
+    listed = F.split(F.lit(" ".join(orderings)), " ")
+    filled = (F.ltrim(F.get(listed, place * len(rows) + row), F.col("empty")) for row in rows)
+    drawn = (F.get("minima", F.ascii(names) - _FIRST_NAME) for names in filled)
+    bucket = F.when(is_full, F.xxhash64(place, *neighbours))
+    return bands.select("line_id", bucket.otherwise(F.xxhash64(-1 - place, *drawn)).alias("bucket"))
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -118,14 +136,19 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     postings = materialize(band_keys(lines, similarity), "bands")
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     sizes = materialize(sizes, "buckets")
-    shared = materialize(postings.join(sizes, "bucket"), "members")
+    likely = screen(postings, sizes.select("bucket"), "likely").where("likely").drop("likely")
+    shared = materialize(likely.join(sizes, "bucket"), "members")
     release(postings, sizes)
     return shared
 
 
 def _with_leaders(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """A bucket's ``leader`` is its most typical line: in the fullest buckets, then most copied."""
+    """The members of buckets of over two lines, each with the bucket's ``leader``.
+
+    That is its most typical line: in the fullest buckets, then most copied.
+    """
     reach = members.groupBy("line_id").agg(F.sum("size").alias("reach"))
+    members = members.where("size > 2")
     ranked = members.join(reach, "line_id").join(texts, "line_id")
     best = F.max(F.struct("reach", "copies", "line_id"))["line_id"]
     return join_lookup(members, ranked.groupBy("bucket").agg(best.alias("leader")), ["bucket"])
@@ -159,13 +182,52 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
     Each comes with the ``leaders`` of those buckets, which are no more than its bands.
     """
-    labelled = with_component(members.where("size > 2"), broadcast_if_small(components))
+    labelled = with_component(members, broadcast_if_small(components))
     is_split = F.min("component") < F.max("component")
     spread = labelled.groupBy("bucket").agg(is_split.alias("split"))
     unsettled = join_lookup(labelled, spread.where("split"), ["bucket"], "left_semi")
     return unsettled.groupBy("line_id", "component").agg(F.collect_set("leader").alias("leaders"))
 
 
+def _mark_crowds(lines: DataFrame) -> DataFrame:
+    """Each line with its ``leaders`` that are too ``crowded`` to pair off, and with the others."""
+    is_long = (F.length("line") > _LONG_LINE).alias("is_long")
+    led = lines.select("line_id", is_long, F.explode("leaders").alias("leader"))
+    is_crowded = (F.count("*") > _PAIRED_LINES) | (F.count_if("is_long") > _PAIRED_LONG_LINES)
+    marked = join_lookup(led, led.groupBy("leader").agg(is_crowded.alias("crowded")), ["leader"])
+    split = marked.groupBy("line_id", "crowded").agg(F.collect_set("leader").alias("leaders"))
+    return split.join(lines.drop("leaders"), "line_id")
+
+
+def _can_be_similar(differing: Column, similarity: LineSimilarity) -> Column:
+    """Whether lines ``a`` and ``b`` can reach the limit with so many ``differing`` shingles."""
+    both = F.expr("a.size + b.size")
+    return (100 + similarity.percent) * differing <= (100 - similarity.percent) * both
+
+
+def _pairs_by_parity(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Candidates that include every similar pair with one leader and different components.
+
+    Each shingle flips one bit of its line's parity, so two lines differ in at least as many
+    shingles as their parities in bits. Only parities are shuffled, and each pair is tested.
+    """
+    words = range(_PARITY_WORDS)
+    shingles = _distinct_hashes(lines.repartition("line_id"), similarity.hashes("line")).selectExpr(
+        "line_id",
+        f"shiftright(shingle, 1) & {_PARITY_WORDS - 1} AS word",
+        "shiftleft(1L, int(shiftright(shingle, 58))) AS bit",
+    )
+    flips = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {i}), 0) AS p{i}") for i in words)
+    parities = shingles.groupBy("line_id").agg(F.count("*").alias("size"), *flips)
+    leaders = lines.select("line_id", "component", F.explode("leaders").alias("leader"))
+    led = leaders.join(materialize(parities, "parities"), "line_id")
+    flipped = " + ".join(f"bit_count(a.p{i} ^ b.p{i})" for i in words)
+    can_match = F.expr("a.leader = b.leader AND a.component < b.component")
+    can_match &= _can_be_similar(F.expr(f"greatest({flipped}, abs(a.size - b.size))"), similarity)
+    met = led.alias("a").join(led.alias("b"), can_match)
+    return _as_pairs(met.select("a.line_id", "b.line_id"))
+
+
 def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line under those of its rarest shingles at which a similar line could first meet it.
 
@@ -209,8 +271,7 @@ def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         AND a.size <= b.largest_partner AND b.size <= a.largest_partner
         AND (b.component = b.main OR a.component < b.component)"""
     )
-    differing, both = F.expr("bit_count(a.parity ^ b.parity)"), F.expr("a.size + b.size")
-    can_match &= 100 * (both - differing) >= similarity.percent * (both + differing)
+    can_match &= _can_be_similar(F.expr("bit_count(a.parity ^ b.parity)"), similarity)
     met = live.where("component <> main").alias("a").join(live.alias("b"), can_match)
     return _as_pairs(met.select("a.line_id", "b.line_id"))
 
@@ -223,15 +284,20 @@ def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     members = _shared_buckets(lines, similarity)
     ids = broadcast_if_small(materialize(members.select("line_id").distinct(), "ids"))
     texts = materialize(_distinct_lines(lines.join(ids, "line_id", "left_semi")), "texts")
+    couples = members.where("size = 2").groupBy("bucket").agg(F.min("line_id"), F.max("line_id"))
     members = materialize(_with_leaders(members, texts), "members")
     followers = members.where("line_id <> leader").select("line_id", "leader")
-    led = _verify(_as_pairs(followers), texts, similarity)
+    led = _verify(_as_pairs(followers.union(couples.drop("bucket"))), texts, similarity)
     components = materialize(connected_components(led.where("similar")), "components")
 
     unsettled = materialize(_unsettled(members, components).join(texts, "line_id"), "unsettled")
     if unsettled.isEmpty():
         return components
-    pairs = _pairs_by_prefix(unsettled, similarity).join(led, ["src", "dst"], "left_anti")
-    further = _verify(pairs, texts, similarity)
+    marked = materialize(_mark_crowds(unsettled), "unsettled")
+    release(unsettled)
+    pairs = _pairs_by_parity(marked.where("NOT crowded"), similarity)
+    if not (crowds := marked.where("crowded")).isEmpty():
+        pairs = pairs.union(_pairs_by_prefix(crowds, similarity)).distinct()
+    further = _verify(pairs.join(led, ["src", "dst"], "left_anti"), texts, similarity)
     links = further.where("similar").drop("similar").union(components)
     return materialize(connected_components(links), "components")

@@ -99,6 +99,58 @@ def test_only_crowds_shuffle_their_shingles_and_no_link_is_lost(spark, monkeypat
     assert posted == ([len(texts)] if limits else [])
 
 
+def crowd_with_strays():
+    """Near copies of one line, and lines too far from it, some of which resemble a near copy."""
+    original = prose(4, 80, vocabulary=10**6)
+    near = [edited(original, seed, 1 + seed % 3) for seed in range(200)]
+    further = [edited(text, 500 + seed, 3) for seed, text in enumerate(near[2:45:3])]
+    shortened = [text[:-40] for text in near[47:75:3]]
+    far = [edited(original, seed, 5) for seed in range(300, 315)]
+    return sorted({original, *near, *further, *shortened, *far}), original
+
+
+def assert_whole_components(spark, monkeypatch, texts, leader):
+    """With all texts in one bucket under the leader, the components are those of brute force."""
+    sets = dict(enumerate(map(shingles_of, texts)))
+    links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    rows = [*enumerate(texts), (texts.index(leader), leader)]
+    lines = spark.createDataFrame(rows, "line_id long, line string")
+    one_bucket = lines.selectExpr("line_id", "0L AS bucket").distinct()
+    monkeypatch.setattr(similar_lines, "band_keys", lambda *_: one_bucket)
+    found = dict(line_components(lines, LineSimilarity()).collect())
+    expected = components_of(sets, links)
+    assert expected != components_of(sets, [ends for ends in links if texts.index(leader) in ends])
+    assert {n: found.get(n, n) for n in sets} == expected
+
+
+def test_a_few_strays_do_not_make_near_copies_shuffle_their_shingles(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_PAIRED_LINES", 50)
+    monkeypatch.setattr(similar_lines, "_prefix_postings", lambda *_: pytest.fail("shuffled"))
+    assert_whole_components(spark, monkeypatch, *crowd_with_strays())
+
+
+def test_many_strays_are_not_compared_with_each_near_copy(spark, monkeypatch):
+    verified, verify = [], similar_lines._verify
+
+    def counting(*arguments):
+        verified.append((table := verify(*arguments)).count())
+        return table
+
+    monkeypatch.setattr(similar_lines, "_verify", counting)
+    monkeypatch.setattr(similar_lines, "_PAIRED_LINES", 0)
+    texts, leader = crowd_with_strays()
+    assert_whole_components(spark, monkeypatch, texts, leader)
+    assert sum(verified) < 2 * len(texts)
+
+
+def test_the_prefix_join_finds_links_right_at_the_limit(spark, monkeypatch):
+    # Made-up lines of random letters, in a chain whose sizes in shingles step by exactly 80%.
+    letters = "".join(random.Random(0).choices(ascii_letters, k=632))
+    texts = [letters[: shingles + 7] for shingles in (256, 320, 400, 500, 625)]
+    monkeypatch.setattr(similar_lines, "_PAIRED_LINES", 0)
+    assert_whole_components(spark, monkeypatch, texts, texts[2])
+
+
 def test_bands_with_empty_bins_take_the_first_filled_bin_of_each_ordering(spark):
     similarity, expected, found = LineSimilarity(), defaultdict(set), defaultdict(set)
     texts = [prose(1, 80)[:length] for length in range(1, 300, 3)]

@@ -3,12 +3,13 @@
 Lines that agree in a band of their signatures share a bucket. A bucket's lines are compared with
 one leader, which connects a crowd of variants in linear time. Buckets that then still hold several
 components go through an exact search among the lines of their leader, so no link within a bucket is
-lost: pair by pair on short bit strings where those lines are few, and by a prefix join otherwise.
+lost. Only strays, the lines outside the largest component, look for partners: pair by pair on short
+bit strings if they are few, and else by a prefix join on what sets each line apart from the leader.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.search import all_of
@@ -22,8 +23,8 @@ _CHARACTER_BYTES = 2
 # Bins are named by the characters from this one on, so that a list of bins is a string.
 _FIRST_NAME = ord("0")
 
-# Up to this many lines of one leader, testing the parities of all pairs costs less than shuffling
-# their shingles. A parity says little of a long line, so only a few of them may be long.
+# Up to this many strays of one leader, testing a line's parity against each costs less than
+# shuffling its shingles. A parity says little of a long line, so only a few lines may be long.
 _PAIRED_LINES, _PAIRED_LONG_LINES = 1_024, 16
 _PARITY_WORDS = 16
 _LONG_LINE = 2 * 64 * _PARITY_WORDS
@@ -190,12 +191,23 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mark_crowds(lines: DataFrame) -> DataFrame:
-    """Each line with its ``leaders`` that are too ``crowded`` to pair off, and with the others."""
+    """Each line with its ``leaders`` that are too ``crowded`` to pair off, and with the others.
+
+    A ``leader`` comes with the number of its ``lines`` and their largest component as ``main``.
+    """
     is_long = (F.length("line") > _LONG_LINE).alias("is_long")
-    led = lines.select("line_id", is_long, F.explode("leaders").alias("leader"))
-    is_crowded = (F.count("*") > _PAIRED_LINES) | (F.count_if("is_long") > _PAIRED_LONG_LINES)
-    marked = join_lookup(led, led.groupBy("leader").agg(is_crowded.alias("crowded")), ["leader"])
-    split = marked.groupBy("line_id", "crowded").agg(F.collect_set("leader").alias("leaders"))
+    led = lines.select("line_id", "component", is_long, F.explode("leaders").alias("leader"))
+    groups = led.groupBy("leader", "component").agg(
+        F.count("*").alias("members"), F.count_if("is_long").alias("long")
+    )
+    strays = F.sum("members") - F.max("members")
+    leaders = groups.groupBy("leader").agg(
+        F.sum("members").alias("lines"),
+        F.max(F.struct("members", "component"))["component"].alias("main"),
+        ((strays > _PAIRED_LINES) | (F.sum("long") > _PAIRED_LONG_LINES)).alias("crowded"),
+    )
+    marked = join_lookup(led, leaders, ["leader"]).groupBy("line_id", "crowded")
+    split = marked.agg(F.collect_list(F.struct("leader", "lines", "main")).alias("leaders"))
     return split.join(lines.drop("leaders"), "line_id")
 
 
@@ -205,73 +217,124 @@ def _can_be_similar(differing: Column, similarity: LineSimilarity) -> Column:
     return (100 + similarity.percent) * differing <= (100 - similarity.percent) * both
 
 
-def _pairs_by_parity(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Candidates that include every similar pair with one leader and different components.
-
-    Each shingle flips one bit of its line's parity, so two lines differ in at least as many
-    shingles as their parities in bits. Only parities are shuffled, and each pair is tested.
-    """
-    words = range(_PARITY_WORDS)
-    shingles = _distinct_hashes(lines.repartition("line_id"), similarity.hashes("line")).selectExpr(
-        "line_id",
+def _with_parity(shingles: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Aggregate to ``more`` and to a parity, of which each distinct ``shingle`` flips one bit."""
+    placed = shingles.selectExpr(
+        "*",
         f"shiftright(shingle, 1) & {_PARITY_WORDS - 1} AS word",
         "shiftleft(1L, int(shiftright(shingle, 58))) AS bit",
     )
+    words = range(_PARITY_WORDS)
     flips = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {i}), 0) AS p{i}") for i in words)
-    parities = shingles.groupBy("line_id").agg(F.count("*").alias("size"), *flips)
-    leaders = lines.select("line_id", "component", F.explode("leaders").alias("leader"))
+    return placed.groupBy(*keys).agg(*more, *flips)
+
+
+def _differing_bits() -> Column:
+    """Sets ``a`` and ``b`` differ in at least as many shingles as their parities in bits."""
+    return F.expr(" + ".join(f"bit_count(a.p{i} ^ b.p{i})" for i in range(_PARITY_WORDS)))
+
+
+def _pairs_by_parity(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Candidates that include every similar pair with one leader and different components.
+
+    Only parities are shuffled. A leader's lines are dealt into tiles, each of which meets all the
+    strays, so that neither the tests of a line nor those of a tile grow with the main component.
+    """
+    shingles = _distinct_hashes(lines.repartition("line_id"), similarity.hashes("line"))
+    parities = _with_parity(shingles, ["line_id"], F.count("*").alias("size"))
+    leaders = lines.select("line_id", "component", F.inline("leaders"))
     led = leaders.join(materialize(parities, "parities"), "line_id")
-    flipped = " + ".join(f"bit_count(a.p{i} ^ b.p{i})" for i in words)
-    can_match = F.expr("a.leader = b.leader AND a.component < b.component")
-    can_match &= _can_be_similar(F.expr(f"greatest({flipped}, abs(a.size - b.size))"), similarity)
-    met = led.alias("a").join(led.alias("b"), can_match)
+    last_tile = F.expr(f"lines DIV {_PAIRED_LINES + 1}")
+    dealt = led.withColumn("tile", F.pmod(F.xxhash64("line_id"), last_tile + 1))
+    every_tile = F.explode(F.sequence(F.lit(0), last_tile))
+    strays = led.where("component <> main").withColumn("tile", every_tile)
+    can_match = F.expr(
+        """a.leader = b.leader AND a.tile = b.tile
+        AND (b.component = b.main OR a.component < b.component)"""
+    )
+    differing = F.greatest(_differing_bits(), F.expr("abs(a.size - b.size)"))
+    can_match &= _can_be_similar(differing, similarity)
+    met = strays.alias("a").join(dealt.alias("b"), can_match)
     return _as_pairs(met.select("a.line_id", "b.line_id"))
 
 
+def _departures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each line and leader of it, the ``departures``: shingles that only one of the two has.
+
+    The line has ``size`` shingles, ``growth`` more than the leader, and may be ``linked`` with it.
+    """
+    led = lines.select("line_id", "component", "line", F.explode("leaders.leader").alias("leader"))
+    leaders = led.where("line_id = leader").drop("leader").toDF("leader", "centre", "model")
+    led = join_lookup(led, leaders, ["leader"]).repartition("line_id")
+    hashed = led.withColumns({"a": similarity.hashes("line"), "b": similarity.hashes("model")})
+    compared = hashed.selectExpr("*", "array_except(a, b) AS added", "array_except(b, a) AS lost")
+    return compared.selectExpr(
+        "line_id",
+        "leader",
+        "component",
+        "component = centre AS linked",
+        "bigint(size(array_distinct(a))) AS size",
+        "bigint(size(added) - size(lost)) AS growth",
+        "concat(added, lost) AS departures",
+    )
+
+
 def _prefix_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line under those of its rarest shingles at which a similar line could first meet it.
+    """Each line under those of its rarest departures at which a new link could first show.
+
+    Two lines differ in just those departures that they do not share. Some are ``unshared`` by any
+    other component, and the parity is of the rest. Lines that first meet at a departure differ in
+    all that they have ``passed``, and share no more than they have ``ahead``.
 
-    If that happens at a shingle with ``left`` shingles to go, the two share no more than those,
-    which limits the size of the partner to ``largest_partner``. Each shingle flips one bit of its
-    line's ``parity``, so two lines differ in at least as many shingles as their parities in bits.
+    A line outside the leader's component is too far from the leader. It can be similar to one
+    inside only if that is nearer to it, and so if it shares about half of that one's departures.
     """
-    shingles = _distinct_hashes(lines.repartition("line_id"), similarity.hashes("line"))
-    holders = materialize(shingles.groupBy("shingle").count().where("count > 1"), "holders")
-    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("count"), "shingle")
-    whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, left = F.count("*").over(whole_line), F.row_number().over(commonest_first).cast("long")
-    largest = F.floor(left * (100 + similarity.percent) / similarity.percent) - size
-    parity = F.bit_xor(F.expr("shiftleft(1L, int(shiftright(shingle, 58)))")).over(whole_line)
-    ranked = shingles.join(holders, "shingle", "left")
-    ranked = ranked.withColumns({"size": size, "largest_partner": largest, "parity": parity})
-    in_prefix = ranked.where(f"count > 1 AND 100 * largest_partner >= {similarity.percent} * size")
-    return in_prefix.select("line_id", "component", "shingle", "size", "largest_partner", "parity")
+    percent, keys = similarity.percent, ["leader", "shingle"]
+    counted = lines.withColumn("total", F.size("departures").cast("long"))
+    shingles = counted.withColumn("shingle", F.explode("departures")).drop("departures")
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    holders = shingles.groupBy(*keys).agg(F.count("*").alias("holders"), is_shared)
+    holders = materialize(holders.where("is_shared").drop("is_shared"), "holders")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    whole_line = counted.drop("departures").columns
+    shared = join_lookup(shingles, broadcast_if_small(holders), keys)
+    ranked = _with_parity(shared, whole_line, rarest_first.alias("shared"))
+    ranked = ranked.withColumn("unshared", F.col("total") - F.size("shared"))
+    placed = ranked.select("*", F.posexplode("shared").alias("at", "shingle"))
+    passed = F.col("unshared") + F.col("at")
+    placed = placed.withColumns({"passed": passed, "ahead": F.col("total") - passed})
+    in_prefix = placed.where(f"{percent} * passed <= {100 - percent} * size").where(
+        f"NOT linked OR {100 + percent} * (passed - ahead) < {100 - percent} * growth"
+    )
+    return in_prefix.drop("linked", "growth", "total", "shared", "at")
 
 
 def _pairs_by_prefix(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Candidates that include every similar pair with one leader and different components.
 
-    The lines of a shingle's largest component are joined with its other lines only.
+    The lines of a list's largest component are joined with its other lines only.
     """
-    postings = materialize(_prefix_postings(lines, similarity), "prefixes")
-    groups = postings.groupBy("shingle", "component").agg(
-        F.count("*").alias("lines"), F.min("size").alias("smallest")
+    keys = ["leader", "shingle"]
+    departures = materialize(_departures(lines, similarity), "departures")
+    postings = materialize(_prefix_postings(departures, similarity), "prefixes")
+    slack = F.expr(f"{100 - similarity.percent} * size - {100 + similarity.percent} * passed")
+    groups = postings.groupBy(*keys, "component").agg(
+        F.count("*").alias("lines"), F.max(slack).alias("most_slack")
     )
-    lists = groups.groupBy("shingle").agg(
+    lists = groups.groupBy(*keys).agg(
         F.max(F.struct("lines", "component"))["component"].alias("main"),
-        F.min("smallest").alias("smallest"),
+        F.max("most_slack").alias("most_slack"),
         F.count("*").alias("components"),
     )
-    live = join_lookup(postings, lists.where("components > 1"), ["shingle"])
-    leaders = lines.select("line_id", F.explode("leaders").alias("leader"))
-    live = materialize(live.where("largest_partner >= smallest").join(leaders, "line_id"), "lists")
-    release(postings)
+    live = join_lookup(postings, lists.where("components > 1"), keys)
+    live = materialize(live.where(slack + F.col("most_slack") >= 0), "lists")
+    release(departures, postings)
     can_match = F.expr(
         """a.leader = b.leader AND a.shingle = b.shingle
-        AND a.size <= b.largest_partner AND b.size <= a.largest_partner
         AND (b.component = b.main OR a.component < b.component)"""
     )
-    can_match &= _can_be_similar(F.expr("bit_count(a.parity ^ b.parity)"), similarity)
+    can_match &= _can_be_similar(F.expr("a.passed + b.passed + abs(a.ahead - b.ahead)"), similarity)
+    can_match &= _can_be_similar(F.expr("a.unshared + b.unshared") + _differing_bits(), similarity)
     met = live.where("component <> main").alias("a").join(live.alias("b"), can_match)
     return _as_pairs(met.select("a.line_id", "b.line_id"))
 

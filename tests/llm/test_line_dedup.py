@@ -169,6 +169,13 @@ def test_bands_with_empty_bins_take_the_first_filled_bin_of_each_ordering(spark)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_banding_interprets_no_function(spark, capsys):
+    lines = spark.createDataFrame([(1, prose(1, 20))], "line_id long, line string")
+    band_keys(lines, LineSimilarity()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "AS empty" in plan and "lambdafunction" not in plan
+
+
 @pytest.mark.parametrize("pairs", [1, 900])
 def test_no_link_is_lost_between_lines_of_few_shingles(spark, pairs):
     # Made-up lines of random letters, short or repetitive, in pairs right at the limit.

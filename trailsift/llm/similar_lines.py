@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trailsift.functions.search import all_of
 from trailsift.operators.graph import connected_components
 from trailsift.operators.joins import broadcast_if_small, join_lookup, screen
+from trailsift.session import session_setting
 from trailsift.stores.scratch import materialize, release
 
 # In UTF-16 a character is two bytes, so a shingle is found without scanning the line up to it.
@@ -29,6 +30,8 @@ _PAIRED_LINES, _PAIRED_LONG_LINES = 1_024, 16
 _PARITY_WORDS = 16
 _LONG_LINE = 2 * 64 * _PARITY_WORDS
 
+_TWO_LEVEL_AGGREGATION = "spark.sql.codegen.aggregate.map.twolevel.enabled"
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -120,8 +123,10 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     neighbours = [F.get("minima", place + row) for row in rows]
     is_full = all_of(map(F.isnotnull, neighbours))
     orderings = _orderings(lines.sparkSession, similarity)
-    empty = F.filter(F.lit(sorted(orderings[0])), lambda _, at: F.isnull(F.get("minima", at)))
-    signatures = _signatures(lines, similarity).withColumn("empty", F.array_join(empty, ""))
+    # Spark would interpret a filter on the array, once for each bin. This is compiled.
+    named = enumerate(sorted(orderings[0]))
+    empty = (F.when(F.isnull(F.get("minima", at)), name) for at, name in named)
+    signatures = _signatures(lines, similarity).withColumn("empty", F.concat_ws("", *empty))
     bins = signatures.select("*", F.posexplode_outer("minima").alias("bin", "own"))
     bands = bins.where((place % len(rows) == 0) | F.isnull("own"))
 
@@ -136,7 +141,9 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``line_id``, ``bucket`` and the bucket's ``size``, for buckets of several lines."""
     postings = materialize(band_keys(lines, similarity), "bands")
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sizes = materialize(sizes, "buckets")
+    # Nearly all buckets differ, so a small first hash map is soon full and then only costs probes.
+    with session_setting(lines.sparkSession, _TWO_LEVEL_AGGREGATION, "false"):
+        sizes = materialize(sizes, "buckets")
     likely = screen(postings, sizes.select("bucket"), "likely").where("likely").drop("likely")
     shared = materialize(likely.join(sizes, "bucket"), "members")
     release(postings, sizes)
